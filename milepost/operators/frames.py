@@ -1,0 +1,41 @@
+"""Small building blocks that have nothing to do with trucks."""
+
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+IS_TOTAL = "is_total"
+
+
+def with_known(df: DataFrame, *columns: str) -> DataFrame:
+    """The rows without a null in the given columns. Unlike ``dropna``, this reaches the scan."""
+    return df.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of frames that have the same columns."""
+    return reduce(DataFrame.unionByName, frames)
+
+
+def with_grand_total(df: DataFrame, key: str, *measures: Column) -> DataFrame:
+    """One row of measures per value of ``key``, and always one over all rows.
+
+    The total has ``is_total`` true and a null key. A rollup of no rows has no total, so the
+    measures over no rows, which must each be 0 or null, stand in for it.
+    """
+    rolled_up = df.rollup(key).agg((F.grouping(key) == 1).alias(IS_TOTAL), *measures)
+    of_nothing = df.limit(0).agg(*measures)
+    empty_total = of_nothing.withColumn(IS_TOTAL, F.lit(True))
+    return (
+        rolled_up.unionByName(empty_total, allowMissingColumns=True)
+        .groupBy(IS_TOTAL, key)
+        .agg(*(F.max(measure).alias(measure) for measure in of_nothing.columns))
+    )
+
+
+def with_all_row(df: DataFrame, label: str, *measures: Column) -> DataFrame:
+    """One row of measures per value of ``label``, and always one labelled ``ALL``."""
+    named = F.when(F.col(IS_TOTAL), "ALL").otherwise(F.col(label))
+    return with_grand_total(df, label, *measures).withColumn(label, named).drop(IS_TOTAL)

@@ -1,0 +1,100 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Adaptive execution splits a skewed partition only where both sides come straight from a shuffle.
+A lookup that was just aggregated on the join key does not, so these joins spread rows themselves.
+"""
+
+import operator
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+HOT_KEYS = 10_000
+CATEGORY_SALTS = 32
+
+
+def attach_global_stats(df: DataFrame, stats: DataFrame) -> DataFrame:
+    """Add the columns of a one-row aggregate to every row, through a scalar subquery."""
+    packed = stats.select(F.struct(*stats.columns)).scalar()
+    return df.withColumn("_stats", packed).select(*df.columns, "_stats.*")
+
+
+def join_category(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "left", spread_by: str = "driverid"
+) -> DataFrame:
+    """Join on a key with few, uneven values, such as the truck model.
+
+    Spark broadcasts the lookup if it measures it as small. Otherwise each category is dealt out
+    over several tasks by ``spread_by``, which adaptive execution is then free to split further.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(CATEGORY_SALTS)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(CATEGORY_SALTS - 1))))
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def join_hot_keys(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    *,
+    weight: str,
+    spread_by: str,
+    keep_unmatched: bool = False,
+    hot_keys: int = HOT_KEYS,
+) -> DataFrame:
+    """Join a lookup that has one row per key but is too large to broadcast or to copy.
+
+    The lookup's ``weight`` column says how many of ``rows`` have each key. The ``hot_keys``
+    heaviest entries are broadcast. Their rows, and those with a null key, cross the shuffle
+    scattered by ``spread_by``, so no key that is joined there has over 1 / hot_keys of the rows.
+    """
+    attached = [column for column in lookup.columns if column not in (key, weight)]
+    entries = lookup.select(key, F.struct(weight, *attached).alias("_entry"))
+    heaviest = entries.orderBy(F.desc(f"_entry.{weight}"), key).limit(hot_keys)
+    settled = F.col("_hot").isNotNull() | F.col(key).isNull()
+    joined = (
+        rows.join(F.broadcast(heaviest.withColumnRenamed("_entry", "_hot")), key, "left")
+        .withColumn("_salt", F.when(settled, F.hash(spread_by)).otherwise(F.hash(key)))
+        .join(entries.withColumn("_salt", F.hash(key)), [key, "_salt"], "left")
+        .withColumn("_entry", F.coalesce("_hot", "_entry"))
+    )
+    if not keep_unmatched:
+        joined = joined.where(F.col("_entry").isNotNull())
+    return joined.select(*rows.columns, *(f"_entry.{column}" for column in attached))
+
+
+def rows_present_in(rows: DataFrame, other: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows that equal some row of ``other`` in the given columns; null equals null."""
+    return _filter_by(rows, other, columns, "left_semi")
+
+
+def rows_absent_from(rows: DataFrame, other: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows that equal no row of ``other`` in the given columns; null equals null."""
+    return _filter_by(rows, other, columns, "left_anti")
+
+
+def _filter_by(rows: DataFrame, other: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
+    renamed = other.select(*columns).toDF(*(f"_other_{column}" for column in columns))
+    equal = (F.col(column).eqNullSafe(F.col(f"_other_{column}")) for column in columns)
+    return rows.join(renamed, reduce(operator.and_, equal), how)
+
+
+def split_large_groups(df: DataFrame, key: str, max_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups with at most ``max_rows`` rows, and those of larger groups, if any.
+
+    Counts the groups right away, which reads only the key column.
+    """
+    sizes = df.groupBy(key).count()
+    large = sizes.where(F.col("count") > max_rows).withColumn("_large", F.lit(True))
+    if large.isEmpty():
+        return df, None
+    rows = df.withColumn("_content", F.xxhash64(*df.columns))
+    marked = join_hot_keys(
+        rows, large, key, weight="count", spread_by="_content", keep_unmatched=True
+    )
+    return (
+        marked.where(F.col("_large").isNull()).select(*df.columns),
+        marked.where(F.col("_large")).select(*df.columns),
+    )

@@ -1,0 +1,32 @@
+"""Exact quantiles of groups that are too large to hold in one task."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from milepost.functions.numeric import interpolate
+from milepost.operators.frames import with_known
+from milepost.operators.ranking import running_total
+
+
+def exact_quantiles(
+    df: DataFrame, key: str, value: str, quantiles: Mapping[str, float]
+) -> DataFrame:
+    """Linearly interpolated quantiles of the non-null values per key, one column for each.
+
+    Equal values are counted once, the counts are summed in order across tasks, and a last
+    aggregation picks the two values around each wanted position.
+    """
+    histogram = with_known(df, key, value).groupBy(key, value).count()
+    placed = running_total(histogram, F.col("count"), [key], [value])
+
+    def value_at(position: Column) -> Column:
+        return F.min(F.when(F.col("running_total") > position, F.col(value)))
+
+    def quantile(share: float) -> Column:
+        position = (F.col("group_total") - 1) * share
+        low, high = value_at(F.floor(position)), value_at(F.ceil(position))
+        return interpolate(low, high, F.max(position))
+
+    return placed.groupBy(key).agg(*(quantile(q).alias(name) for name, q in quantiles.items()))

@@ -1,0 +1,110 @@
+"""Top lists, and exact ranks over groups that are too large to sort in one task."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from milepost.sources.scratch import checkpointed
+
+SLICE = "_slice"
+
+
+def top_lists(
+    df: DataFrame, scores: Mapping[str, Column], k: int, label: str, tie_breaker: str
+) -> DataFrame:
+    """The ``k`` rows with the highest value of each score, nulls last, from one pass.
+
+    Adds the score's name as ``label`` and a ``place`` from 1. Spark applies the limit in every
+    task before it shuffles, so only ``k`` rows per list and task travel.
+    """
+    entries = (
+        F.struct(F.lit(name).alias(label), score.cast("double").alias("_score"))
+        for name, score in scores.items()
+    )
+    standing = Window.partitionBy(label).orderBy(F.desc_nulls_last("_score"), tie_breaker)
+    return (
+        df.select(F.inline(F.array(*entries)), "*")
+        .withColumn("place", F.row_number().over(standing))
+        .where(F.col("place") <= k)
+        .select(label, "place", *df.columns)
+    )
+
+
+def in_slices(df: DataFrame, *order: Column | str) -> DataFrame:
+    """Cut rows into numbered, evenly sized slices that follow each other in the given order.
+
+    The order should tell rows apart, since equal rows share a slice. Spark finds the cuts by
+    sampling, so the result is checkpointed: a recomputation could place them elsewhere.
+    """
+    return checkpointed(df.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+
+
+def running_total(
+    df: DataFrame, amount: Column, group: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """Add the ``running_total`` of ``amount`` up to and including each row, and ``group_total``.
+
+    ``order`` must tell the rows of a group apart, and group columns must not be null. Slices are
+    summed on their own and shifted by the totals of earlier slices.
+    """
+    sliced = in_slices(df, *group, *order)
+    part = [*group, SLICE]
+    sizes = sliced.groupBy(*part).agg(F.sum(amount).alias("_size"))
+    group_total = F.sum("_size").over(Window.partitionBy(*group)).alias("group_total")
+    so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        sliced.withColumn("_local", F.sum(amount).over(so_far))
+        .join(sizes.select(*part, _offset(group).alias("_offset"), group_total), part)
+        .withColumn("running_total", F.col("_offset") + F.col("_local"))
+        .select(*df.columns, "running_total", "group_total")
+    )
+
+
+def competition_ranks(
+    df: DataFrame, groups: Mapping[str, Sequence[str]], standing: Column, row_id: str
+) -> DataFrame:
+    """Rank rows by ascending ``standing``; equal rows share a rank and leave a gap (1, 1, 3).
+
+    ``groups`` maps each rank column to the columns within which it counts. Rows with a null in
+    those get no rank. A tie of any size is spread over several slices by ``row_id``.
+    """
+    sliced = in_slices(df.withColumn("_standing", standing), "_standing", row_id)
+    ranked = sliced
+    for name, group in groups.items():
+        part = [*group, SLICE]
+        local = F.rank().over(Window.partitionBy(*part).orderBy("_standing"))
+        starts = _slice_starts(sliced.withColumn("_local", local), group)
+        rank = F.when(F.col("_local") == 1, F.col("_first_rank"))
+        ranked = (
+            ranked.withColumn("_local", local)
+            .join(starts, part, "left")
+            .withColumn(name, rank.otherwise(F.col("_offset") + F.col("_local")))
+            .drop("_local", "_offset", "_first_rank")
+        )
+    return ranked.select(*df.columns, *groups)
+
+
+def _slice_starts(locally_ranked: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per slice, the rows before it and the rank of its first row, whose tie may begin earlier."""
+    slices = locally_ranked.groupBy(*group, SLICE).agg(
+        F.count("*").alias("_size"),
+        F.min("_standing").alias("_first"),
+        F.max("_standing").alias("_last"),
+        F.max("_local").alias("_last_local"),
+    )
+    in_order = Window.partitionBy(*group).orderBy(SLICE)
+    same_ending = Window.partitionBy(*group, "_last")
+    continues_tie = F.lag("_last").over(in_order) == F.col("_first")
+    first_rank = F.when(continues_tie, F.lag("_last_rank").over(in_order))
+    return (
+        slices.withColumn("_offset", _offset(group))
+        .withColumn("_last_rank", F.min(F.col("_offset") + F.col("_last_local")).over(same_ending))
+        .withColumn("_first_rank", first_rank.otherwise(F.col("_offset") + 1))
+        .select(*group, SLICE, "_offset", "_first_rank")
+    )
+
+
+def _offset(group: Sequence[str]) -> Column:
+    """The size of a group's earlier slices. The window holds one row per slice."""
+    return F.sum("_size").over(Window.partitionBy(*group).orderBy(SLICE)) - F.col("_size")

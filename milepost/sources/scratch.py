@@ -1,0 +1,56 @@
+"""Intermediate results, kept on storage that all executors share so that none dies with one."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from milepost.errors import ConfigurationError
+from milepost.sources import storage
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints.
+
+    A local session that names none gets a temporary folder. On a cluster that would be a
+    different folder on every machine, so there the setting is required.
+    """
+    context = spark.sparkContext
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
+    if not folder:
+        if not context.master.startswith("local"):
+            raise ConfigurationError(f"set {CHECKPOINT_SETTING} to a folder that executors share")
+        folder = tempfile.mkdtemp(prefix="milepost-")
+    if not in_use:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new, empty folder on shared storage that lasts until the application ends."""
+    path = storage.join(shared_folder(spark), f"milepost-{uuid.uuid4().hex}")
+    files, created = storage.file_system(spark, path)
+    files.mkdirs(created)
+    files.deleteOnExit(created)
+    return path
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute a frame once, now, and continue from the copy on shared storage."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Cache a frame for the length of a block. Its lineage stays, so lost parts are rebuilt."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()

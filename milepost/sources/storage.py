@@ -1,0 +1,49 @@
+"""File operations through Hadoop, so that every path that Spark can read works here too."""
+
+from pyspark.sql import SparkSession
+
+
+def join(folder: str, *names: str) -> str:
+    """A path below a folder. Works for URIs, which ``pathlib`` would mangle."""
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that serves a path, and the path as Hadoop sees it."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its scheme. The catalog would resolve a relative one against its warehouse."""
+    files, location = file_system(spark, path)
+    return files.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    files, location = file_system(spark, path)
+    return files.exists(location)
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern, sorted."""
+    files, location = file_system(spark, pattern)
+    return sorted(status.getPath().toString() for status in files.globStatus(location) or ())
+
+
+def folders_with(spark: SparkSession, parent: str, marker: str) -> list[str]:
+    """The sorted names of the folders in ``parent`` that hold a file called ``marker``."""
+    return [path.split("/")[-2] for path in glob(spark, join(parent, "*", marker))]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file, and the folders above it."""
+    files, location = file_system(spark, path)
+    files.create(location).close()
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The total length of the files at or below a path."""
+    files, location = file_system(spark, path)
+    return files.getContentSummary(location).getLength()
