@@ -24,6 +24,6 @@ class RowCountError(MilepostError):
 class StepFailedError(MilepostError):
     """A named step of a job failed. The original error is its ``__cause__``."""
 
-    def __init__(self, step: str):
-        super().__init__(f"{step} failed")
+    def __init__(self, step: str, cause: Exception):
+        super().__init__(f"{step} failed: {cause}")
         self.step = step

@@ -10,14 +10,38 @@ from milepost.operators import summaries, usage
 from milepost.sources import catalog, folders
 from milepost.sources.csv_files import conform
 
+DERIVATIONS: dict[str, Callable[["Fleet"], DataFrame]] = {
+    "driver_risk": lambda fleet: summaries.driver_risk(fleet.pings),
+    "driver_mpg": lambda fleet: summaries.driver_mpg(fleet.readings),
+    "model_risk": lambda fleet: summaries.model_risk(fleet.driver_risk, fleet.roster),
+    "city_risk": lambda fleet: summaries.city_risk(fleet.pings),
+    "event_type_counts": lambda fleet: summaries.event_type_counts(fleet.pings),
+}
+
+
+def _dataset(name: str, description: str) -> cached_property:
+    attribute = cached_property(lambda fleet: fleet.dataset(name))
+    attribute.__doc__ = description
+    return attribute
+
 
 class Fleet:
     """A fleet's raw tables and summaries, each opened on first use.
 
     A summary is read where the source holds it ready-made, and derived from the raw tables
-    otherwise. ``find`` returns a dataset by name, or ``None``; ``dict.get`` will do.
+    otherwise. ``find`` returns a dataset by name, or ``None``; the ``get`` of a dict will do.
     """
 
+    pings = _dataset("geolocation", "The log of position pings.")
+    trucks = _dataset("trucks", "The wide roster, with miles and gas for each past month.")
+    readings = _dataset("trucks_mg", "The fuel readings of the current period.")
+    uploads = _dataset("uploads", "The files that depots have sent.")
+    upload_lines = _dataset("upload_lines", "The raw lines of those files.")
+    driver_risk = _dataset("driver_risk", "Risky events per driver.")
+    driver_mpg = _dataset("driver_mpg", "Current miles, gas and MPG per driver.")
+    model_risk = _dataset("model_risk", "Risky events per truck model.")
+    city_risk = _dataset("city_risk", "Risky events per city.")
+
     def __init__(self, find: Callable[[str], DataFrame | None]):
         self._find = cache(find)
 
@@ -25,9 +49,9 @@ class Fleet:
     def from_folder(cls, spark: SparkSession, folder: str) -> "Fleet":
         """The datasets in a folder, as Parquet or CSV."""
 
-        def find(dataset: str) -> DataFrame | None:
-            path = folders.find_dataset(spark, folder, dataset)
-            return None if path is None else folders.read_dataset(spark, path, dataset)
+        def find(name: str) -> DataFrame | None:
+            path = folders.find_dataset(spark, folder, name)
+            return None if path is None else folders.read_dataset(spark, path, name)
 
         return cls(find)
 
@@ -35,50 +59,25 @@ class Fleet:
     def from_catalog(cls, spark: SparkSession, database: str) -> "Fleet":
         """The tables of a catalog database."""
 
-        def find(dataset: str) -> DataFrame | None:
-            if not catalog.table_exists(spark, database, dataset):
+        def find(name: str) -> DataFrame | None:
+            if not catalog.table_exists(spark, database, name):
                 return None
-            return conform(catalog.catalog_scan(spark, database, dataset), dataset)
+            return conform(catalog.catalog_scan(spark, database, name), name)
 
         return cls(find)
 
-    def with_tables(self, **tables: DataFrame) -> "Fleet":
+    def with_datasets(self, **datasets: DataFrame) -> "Fleet":
         """The same fleet with some datasets replaced or added."""
-        return Fleet(lambda dataset: tables[dataset] if dataset in tables else self._find(dataset))
+        return Fleet(lambda name: datasets[name] if name in datasets else self._find(name))
 
-    def table(self, dataset: str, derive: Callable[[], DataFrame] | None = None) -> DataFrame:
-        """A dataset by name, or the result of ``derive`` if the source lacks it."""
-        stored = self._find(dataset)
+    def dataset(self, name: str) -> DataFrame:
+        """A dataset by name: as stored, or else derived."""
+        stored = self._find(name)
         if stored is not None:
             return stored
-        if derive is None:
-            raise MissingDatasetError(f"the fleet's data has no {dataset}")
-        return derive()
-
-    @cached_property
-    def pings(self) -> DataFrame:
-        """The log of position pings."""
-        return self.table("geolocation")
-
-    @cached_property
-    def trucks(self) -> DataFrame:
-        """The wide roster, with miles and gas for each past month."""
-        return self.table("trucks")
-
-    @cached_property
-    def readings(self) -> DataFrame:
-        """The fuel readings of the current period."""
-        return self.table("trucks_mg")
-
-    @cached_property
-    def uploads(self) -> DataFrame:
-        """The files that depots have sent."""
-        return self.table("uploads")
-
-    @cached_property
-    def upload_lines(self) -> DataFrame:
-        """The raw lines of those files."""
-        return self.table("upload_lines")
+        if name not in DERIVATIONS:
+            raise MissingDatasetError(f"the fleet's data has no {name}")
+        return DERIVATIONS[name](self)
 
     @cached_property
     def roster(self) -> DataFrame:
@@ -90,30 +89,10 @@ class Fleet:
         """The cleaned monthly series of the roster."""
         return usage.trucks_time_series(self.trucks)
 
-    @cached_property
-    def driver_risk(self) -> DataFrame:
-        """Risky events per driver."""
-        return self.table("driver_risk", lambda: summaries.driver_risk(self.pings))
-
     @cached_property
     def drivers_with_events(self) -> DataFrame:
         """``driver_risk`` without its zeros, which takes only the risky pings to derive."""
-        counts = self.table(
-            "driver_risk", lambda: summaries.driver_risk(summaries.risky_events(self.pings))
-        )
-        return counts.where("risky_event_count > 0")
-
-    @cached_property
-    def driver_mpg(self) -> DataFrame:
-        """Current miles, gas and MPG per driver."""
-        return self.table("driver_mpg", lambda: summaries.driver_mpg(self.readings))
-
-    @cached_property
-    def model_risk(self) -> DataFrame:
-        """Risky events per truck model."""
-        return self.table("model_risk", lambda: summaries.model_risk(self.driver_risk, self.roster))
-
-    @cached_property
-    def city_risk(self) -> DataFrame:
-        """Risky events per city."""
-        return self.table("city_risk", lambda: summaries.city_risk(self.pings))
+        stored = self._find("driver_risk")
+        if stored is not None:
+            return stored.where("risky_event_count > 0")
+        return summaries.driver_risk(summaries.risky_events(self.pings))

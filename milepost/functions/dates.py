@@ -5,8 +5,8 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DAY_FIRST = r"\A *([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) *\z"
-_EARLIEST_YEAR = 1900
+# Day, month and a year from 1900 on, between optional spaces.
+_DAY_FIRST = r"\A *([0-9]{1,2})/([0-9]{1,2})/(19[0-9]{2}|[2-9][0-9]{3}) *\z"
 
 
 def microseconds(duration: timedelta) -> int:
@@ -50,8 +50,12 @@ def month_label(day: Column) -> Column:
     return F.substring(day.cast("string"), 1, 7)
 
 
+def month_index_label(month_index: Column) -> Column:
+    """The month that lies ``month_index`` months after January of the year 0, as ``2013-06``."""
+    return month_label(F.make_date(F.floor(month_index / 12), month_index % 12 + 1, F.lit(1)))
+
+
 def day_first_date(text: Column) -> Column:
     """Read ``3/4/2014`` or ``03/04/2014`` as 3 April; anything else is null, never an error."""
     year_first = F.when(text.rlike(_DAY_FIRST), F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1"))
-    day = year_first.try_cast("date")
-    return F.when(F.year(day) >= _EARLIEST_YEAR, day)
+    return year_first.try_cast("date")

@@ -6,6 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A standard deviation this small is floating-point noise on equal values.
+FLAT_DEVIATION = 1e-6
+
 # Digits of a double beyond this many places are noise from the order of additions.
 _SIGNIFICANT_PLACES = 12
 _ANY_BIGINT = "decimal(20, 0)"

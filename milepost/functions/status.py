@@ -13,6 +13,5 @@ def first_that_applies(otherwise: str = OK, **conditions: Column) -> Column:
 
 
 def all_that_apply(**conditions: Column) -> Column:
-    """The names of all conditions that hold, as an array."""
-    named = (F.when(condition, name) for name, condition in conditions.items())
-    return F.array_compact(F.array(*named))
+    """The names of all conditions that hold, separated by commas; empty if none does."""
+    return F.concat_ws(",", *(F.when(condition, name) for name, condition in conditions.items()))

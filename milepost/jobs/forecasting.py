@@ -11,24 +11,6 @@ from milepost.models.fuel_forecast import HORIZON, ORIGIN, TEST_YEAR, FleetForec
 from milepost.operators import trends, usage
 from milepost.sources import folders, storage
 from milepost.sources.csv_files import csv_scan_inferred, csv_scan_typed, csv_sink
-from milepost.sources.schemas import ROSTER_IDS
-
-
-def forecast_outputs(result: FleetForecast) -> dict[str, DataFrame]:
-    """What is kept of a forecast, by the name under which it is stored."""
-    return {
-        "fuel_predictions": result.predictions.drop("error"),
-        "fuel_forecast": result.forecast,
-        "yearly_trends": result.yearly,
-    }
-
-
-def _report(result: FleetForecast) -> None:
-    log_table("coefficients and training fit", result.fit_report)
-    log_table("fit on the held-out year", result.metrics)
-    log_table("yearly trends", result.yearly)
-    log_table("seasonal patterns", trends.seasonal_patterns(result.monthly))
-    log_table("outlook", result.outlook)
 
 
 def publish_fuel_forecast(
@@ -40,19 +22,22 @@ def publish_fuel_forecast(
     horizon: int = HORIZON,
     single_file: bool = False,
 ) -> DataFrame:
-    """Fit the MPG model, and replace the tables and exports ``fuel_predictions``, ``fuel_forecast``.
+    """Train the fleet MPG model, test it on one year and forecast the months after the origin.
 
-    Returns the forecast. If none can be made, the job warns and leaves an earlier one in place.
+    Replaces the tables and CSV exports ``fuel_predictions`` and ``fuel_forecast``, and returns the
+    forecast. If none can be made, the job warns and leaves an earlier one in place.
     """
-    result = FleetForecast.fit(Fleet.from_catalog(spark, database).series, test_year, origin, horizon)
+    series = Fleet.from_catalog(spark, database).series
+    result = FleetForecast.fit(series, test_year, origin, horizon)
     outputs = forecast_outputs(result)
     names = ["fuel_predictions"]
     if outputs["fuel_forecast"].isEmpty():
         log.warning("no forecast written: the history lacks %s or months to train on", origin)
     else:
         names.append("fuel_forecast")
-    run_together(spark, (partial(publish, outputs[name], name, database, output, single_file) for name in names))
-    _report(result)
+    write = partial(publish, database=database, output=output, single_file=single_file)
+    run_together(spark, [partial(write, outputs[name], name) for name in names])
+    report_forecast(result)
     return outputs["fuel_forecast"]
 
 
@@ -70,10 +55,7 @@ def export_fuel_forecast(
 
     The exports go to the same folder unless ``output`` names another. Returns them as read back.
     """
-    roster = csv_scan_inferred(spark, folders.require_dataset(spark, source, "trucks"), multiline)
-    # A month without any value is inferred to be text.
-    text = [name for name, kind in roster.dtypes if kind == "string" and name.lower() not in ROSTER_IDS]
-    roster = roster.withColumns({name: F.col(name).cast("int") for name in text})
+    roster = _inferred_roster(spark, source, multiline)
     result = FleetForecast.fit(usage.trucks_time_series(roster), test_year, origin, horizon)
 
     def export(name: str, df: DataFrame) -> tuple[str, DataFrame]:
@@ -81,6 +63,33 @@ def export_fuel_forecast(
         csv_sink(df, path, single_file=single_file)
         return name, csv_scan_typed(spark, path, df.schema)
 
-    exports = run_together(spark, (partial(export, *item) for item in forecast_outputs(result).items()))
-    _report(result)
-    return dict(exports)
+    writes = [partial(export, name, df) for name, df in forecast_outputs(result).items()]
+    exports = dict(run_together(spark, writes))
+    report_forecast(result)
+    return exports
+
+
+def forecast_outputs(result: FleetForecast) -> dict[str, DataFrame]:
+    """What is kept of a forecast, by the name under which it is stored."""
+    return {
+        "fuel_predictions": result.predictions().drop("error"),
+        "fuel_forecast": result.forecast(),
+        "yearly_trends": result.yearly(),
+    }
+
+
+def report_forecast(result: FleetForecast) -> None:
+    """Log how well the model fits, and the trends around the forecast."""
+    log_table("coefficients and training fit", result.fit_report)
+    log_table("fit on the held-out year", result.metrics)
+    log_table("yearly trends", result.yearly)
+    log_table("seasonal patterns", trends.seasonal_patterns, result.monthly)
+    log_table("outlook", result.outlook)
+
+
+def _inferred_roster(spark: SparkSession, source: str, multiline: bool) -> DataFrame:
+    """The roster with inferred types. A month without any value comes out as text, so is cast."""
+    roster = csv_scan_inferred(spark, folders.require_dataset(spark, source, "trucks"), multiline)
+    figures = {name for month in usage.roster_months(roster) for name in (month.miles, month.gas)}
+    text = [name for name, kind in roster.dtypes if kind == "string" and name.lower() in figures]
+    return roster.withColumns({name: F.col(name).cast("int") for name in text})

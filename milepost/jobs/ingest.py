@@ -5,9 +5,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.fleet import Fleet
+from milepost.fleet import DERIVATIONS, Fleet
 from milepost.jobs.support import log, log_table, run_together, step
-from milepost.operators import summaries
 from milepost.operators.profiling import table_contents, table_preview, table_row_counts
 from milepost.sources import catalog, csv_files, folders, schemas, storage
 
@@ -63,6 +62,13 @@ def declare_datasets(
     return tables
 
 
+def declare_folder(spark: SparkSession, database: str, source: str) -> None:
+    """Create a database unless it exists, and declare whichever datasets a folder holds."""
+    catalog.create_database(spark, database)
+    held = [name for name in schemas.FLEET_DATASETS if folders.find_dataset(spark, source, name)]
+    declare_datasets(spark, database, source, held)
+
+
 def register_external_tables(
     spark: SparkSession,
     database: str,
@@ -78,7 +84,7 @@ def register_external_tables(
     tables = declare_datasets(spark, database, source, datasets, multiline)
     for name in _PREVIEWED:
         if name in tables:
-            log_table(f"{name}, three rows", table_preview(tables[name]))
+            log_table(f"{name}, three rows", table_preview, tables[name])
     log.info("tables in %s: %s", database, ", ".join(catalog.list_tables(spark, database)))
     return table_row_counts(tables)
 
@@ -96,19 +102,12 @@ def store_summaries(spark: SparkSession, database: str) -> None:
     """Derive the five summaries from a database's raw tables and store them beside those."""
     fleet = Fleet.from_catalog(spark, database)
 
-    def store(name: str, df: DataFrame) -> DataFrame:
-        return catalog.table_sink(df, database, name)
+    def store(name: str, source: Fleet) -> DataFrame:
+        return catalog.table_sink(DERIVATIONS[name](source), database, name)
 
     def store_driver_and_model_risk() -> None:
-        driver_risk = store("driver_risk", summaries.driver_risk(fleet.pings))
-        store("model_risk", summaries.model_risk(driver_risk, fleet.roster))
-
-    run_together(
-        spark,
-        [
-            store_driver_and_model_risk,
-            partial(store, "driver_mpg", summaries.driver_mpg(fleet.readings)),
-            partial(store, "city_risk", summaries.city_risk(fleet.pings)),
-            partial(store, "event_type_counts", summaries.event_type_counts(fleet.pings)),
-        ],
-    )
+        store("model_risk", fleet.with_datasets(driver_risk=store("driver_risk", fleet)))
+
+    others = ("driver_mpg", "city_risk", "event_type_counts")
+    tasks = [store_driver_and_model_risk, *(partial(store, name, fleet) for name in others)]
+    run_together(spark, tasks)

@@ -8,24 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milepost.fleet import Fleet
 from milepost.operators import corrections, uploads
+from milepost.sources import storage
 from milepost.sources.keyed_table import KeyedTable
 
 
-def readings_table(spark: SparkSession, folder: str) -> KeyedTable:
+def readings_table(spark: SparkSession, output: str) -> KeyedTable:
     """The stored readings. ``upload_id`` names the upload that a row came from, if any."""
     schema = (
         "driverid string, truckid string, read_on date,"
         " model string, miles int, gas int, upload_id bigint"
     )
+    folder = storage.join(output, "merged_readings")
     return KeyedTable(spark, folder, schema, corrections.READING_KEY)
 
 
-def series_table(spark: SparkSession, folder: str) -> KeyedTable:
+def series_table(spark: SparkSession, output: str) -> KeyedTable:
     """The stored monthly series. ``upload_id`` names the upload that a row came from, if any."""
     schema = (
         "driverid string, truckid string, year_month string,"
         " miles int, gas int, mpg double, upload_id bigint"
     )
+    folder = storage.join(output, "merged_series")
     return KeyedTable(spark, folder, schema, corrections.MONTH_KEY)
 
 

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from milepost.fleet import Fleet
 from milepost.jobs import forecasting, ingest, reporting, scoring
@@ -95,7 +96,7 @@ class Stages:
 
     def risk_factor(self) -> None:
         fleet = self._fleet()
-        risk = scoring.checked_comprehensive_risk(fleet, fleet.table("fuel_warnings"))
+        risk = scoring.checked_comprehensive_risk(fleet, fleet.dataset("fuel_warnings"))
         self._publish("comprehensive_risk", risk)
 
     def composite_score(self) -> None:
@@ -138,4 +139,4 @@ def full_refresh(
         progress.record(name)
     progress.complete()
     stored = {name: catalog.catalog_scan(spark, database, name) for name in OUTPUTS}
-    return table_row_counts(stored).select("table_name", "row_count").toDF("output_name", "row_count")
+    return table_row_counts(stored).select(F.col("table_name").alias("output_name"), "row_count")

@@ -60,7 +60,7 @@ def _deliver(report: DataFrame, output: str, title: str, single_file: bool) -> D
     path = storage.join(output, title)
     csv_sink(report, path, single_file=single_file)
     delivered = csv_scan_typed(report.sparkSession, path, report.schema, multiline=True)
-    log_table(title, delivered)
+    log_table(title, lambda: report)
     return delivered
 
 
@@ -90,8 +90,9 @@ def rebuild_time_series(
     """
     series = table_sink(Fleet.from_catalog(spark, database).series, database, "trucks_time_series")
     log.info("trucks_time_series holds %d rows", series.count())
-    run_together(
-        spark,
-        (partial(_deliver, build(series), output, name, single_file) for name, build in TREND_REPORTS.items()),
-    )
+    deliveries = [
+        partial(_deliver, build(series), output, name, single_file)
+        for name, build in TREND_REPORTS.items()
+    ]
+    run_together(spark, deliveries)
     return series

@@ -1,4 +1,4 @@
-"""Fuel warnings and the two risk scores, checked and published."""
+"""Fuel warnings and the two risk scores of a fleet, checked and published."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,75 +13,16 @@ from milepost.sources.csv_files import csv_scan_typed, csv_sink
 from milepost.sources.scratch import checkpointed
 
 
-def _checked(result: DataFrame, base: DataFrame, **attached: tuple[DataFrame, str]) -> DataFrame:
-    """Compute ``result``, and stop unless it has as many rows as the ``base`` it was joined onto.
-
-    Left joins drop nothing, so equal counts clear every join at once. Only if they differ are the
-    ``attached`` inputs searched for a repeated key, to name the one at fault.
-    """
-    result = checkpointed(result)
-    found, expected = result.count(), base.count()
-    if found == expected:
-        return result
-    repeating = [
-        f"{name} repeats a {key}"
-        for name, (df, key) in attached.items()
-        if not with_known(df, key).groupBy(key).count().where(F.col("count") > 1).isEmpty()
-    ]
-    raise RowCountError(f"joins turned {expected} rows into {found}: {', '.join(repeating)}")
-
-
-def fuel_alerts(fleet: Fleet) -> DataFrame:
-    """Each driver's alert against their own history: all that the risk factor needs of fuel use."""
-    return alerts.personal_alerts(fleet.driver_mpg, baselines.driver_moments(fleet.trucks))
-
-
-def risk_factors(fleet: Fleet) -> DataFrame:
-    """The points, risk factor and flags of a fleet's drivers."""
-    return risk_factor.risk_factors(fleet.driver_risk, fuel_alerts(fleet), fleet.model_risk)
-
-
-def checked_fuel_warnings(fleet: Fleet) -> DataFrame:
-    """The fuel warnings of a fleet, after checking that no baseline multiplied a driver."""
-    driver_mpg = checkpointed(fleet.driver_mpg)
-    of_driver = baselines.driver_baseline(fleet.trucks)
-    of_model = baselines.model_baseline(fleet.trucks)
-    warnings = alerts.fuel_warnings(driver_mpg, of_driver, of_model, baselines.fleet_moments(fleet.trucks))
-    return _checked(
-        warnings, driver_mpg, driver_baseline=(of_driver, "driverid"), model_baseline=(of_model, "model")
-    )
-
-
-def checked_comprehensive_risk(fleet: Fleet, warnings: DataFrame | None = None) -> DataFrame:
-    """The full risk table of a fleet, after checking that no input multiplied a driver."""
-    if warnings is None:
-        warnings = fuel_alerts(fleet)
-    fleet = fleet.with_tables(driver_risk=checkpointed(fleet.driver_risk))
-    factors = risk_factor.risk_factors(fleet.driver_risk, warnings, fleet.model_risk)
-    return _checked(
-        risk_factor.comprehensive_risk(factors, locations.driver_locations(fleet.pings), fleet.city_risk),
-        fleet.driver_risk,
-        fuel_warnings=(warnings, "driverid"),
-        model_risk=(fleet.model_risk, "model"),
-        city_risk=(fleet.city_risk, "city"),
-    )
-
-
-def composite_scores(fleet: Fleet) -> DataFrame:
-    """The partial and composite scores of a fleet's drivers."""
-    exposure = locations.driver_geo_exposure(fleet.pings)
-    return composite.driver_risk_scores(
-        fleet.driver_risk, fleet.driver_mpg, exposure, fleet.roster, fleet.model_risk
-    )
-
-
 def export_fuel_warnings(
     spark: SparkSession, source: str, output: str, single_file: bool = False
 ) -> DataFrame:
-    """Flag drivers whose MPG departs from their history, and replace the export ``fuel_warnings``."""
+    """Flag drivers whose MPG departs from their own history.
+
+    Replaces the CSV export ``fuel_warnings`` in the output folder, and returns its rows.
+    """
     warnings = checked_fuel_warnings(Fleet.from_folder(spark, source))
     csv_sink(warnings, storage.join(output, "fuel_warnings"), single_file=single_file)
-    log_table("drivers by alert", alerts.alert_distribution(warnings))
+    log_table("drivers by alert", alerts.alert_distribution, warnings)
     return warnings
 
 
@@ -92,16 +33,19 @@ def export_comprehensive_risk(
     warnings_export: str | None = None,
     single_file: bool = False,
 ) -> DataFrame:
-    """Give each driver a risk factor from 1 to 10, and replace the export ``comprehensive_risk``.
+    """Give each driver a risk factor from 1 to 10, and flag those who also have a fuel alert.
 
-    Fuel alerts come from a saved ``warnings_export`` if one is named, and are derived otherwise.
+    Alerts come from a saved ``warnings_export`` if one is named, and are derived otherwise.
+    Replaces the CSV export ``comprehensive_risk`` in the output folder, and returns its rows.
     """
-    warnings = None
-    if warnings_export is not None:
+    fleet = Fleet.from_folder(spark, source)
+    if warnings_export is None:
+        warnings = fuel_alerts(fleet)
+    else:
         warnings = csv_scan_typed(spark, warnings_export, alerts.WARNINGS_SCHEMA, multiline=True)
-    risk = checked_comprehensive_risk(Fleet.from_folder(spark, source), warnings)
+    risk = checked_comprehensive_risk(fleet, warnings)
     csv_sink(risk, storage.join(output, "comprehensive_risk"), single_file=single_file)
-    log_table("drivers by risk level", risk_factor.risk_summary(risk))
+    log_table("drivers by risk level", risk_factor.risk_summary, risk)
     return risk
 
 
@@ -114,8 +58,74 @@ def explain_driver(spark: SparkSession, source: str, driverid: str) -> DataFrame
 def publish_risk_scores(
     spark: SparkSession, database: str, output: str, single_file: bool = False
 ) -> DataFrame:
-    """Score each driver from 0 to 100, and replace the table and export ``driver_risk_scores``."""
+    """Score each driver from 0 to 100 by behaviour, fuel efficiency, geography and vehicle.
+
+    Replaces the table and the CSV export ``driver_risk_scores``, and returns the stored rows.
+    """
     scores = composite_scores(Fleet.from_catalog(spark, database))
     stored = publish(scores, "driver_risk_scores", database, output, single_file)
-    log_table("drivers by risk category", composite.composite_score_summary(stored))
+    log_table("drivers by risk category", composite.composite_score_summary, stored)
     return stored
+
+
+def fuel_alerts(fleet: Fleet) -> DataFrame:
+    """Each driver's alert against their own history: all that the risk factor needs of fuel use."""
+    return alerts.personal_alerts(fleet.driver_mpg, baselines.driver_moments(fleet.trucks))
+
+
+def risk_factors(fleet: Fleet) -> DataFrame:
+    """The points, risk factor and flags of a fleet's drivers."""
+    return risk_factor.risk_factors(fleet.driver_risk, fuel_alerts(fleet), fleet.model_risk)
+
+
+def composite_scores(fleet: Fleet) -> DataFrame:
+    """The partial and composite scores of a fleet's drivers."""
+    exposure = locations.driver_geo_exposure(fleet.pings)
+    return composite.driver_risk_scores(
+        fleet.driver_risk, fleet.driver_mpg, exposure, fleet.roster, fleet.model_risk
+    )
+
+
+def checked_fuel_warnings(fleet: Fleet) -> DataFrame:
+    """The fuel warnings of a fleet, after checking that no baseline multiplied a driver."""
+    current = checkpointed(fleet.driver_mpg)
+    of_driver = baselines.driver_baseline(fleet.trucks)
+    of_model = baselines.model_baseline(fleet.trucks)
+    return _checked(
+        alerts.fuel_warnings(current, of_driver, of_model, baselines.fleet_moments(fleet.trucks)),
+        current,
+        driver_baseline=(of_driver, "driverid"),
+        model_baseline=(of_model, "model"),
+    )
+
+
+def checked_comprehensive_risk(fleet: Fleet, warnings: DataFrame) -> DataFrame:
+    """The full risk table of a fleet, after checking that no input multiplied a driver."""
+    fleet = fleet.with_datasets(driver_risk=checkpointed(fleet.driver_risk))
+    factors = risk_factor.risk_factors(fleet.driver_risk, warnings, fleet.model_risk)
+    places = locations.driver_locations(fleet.pings)
+    return _checked(
+        risk_factor.comprehensive_risk(factors, places, fleet.city_risk),
+        fleet.driver_risk,
+        fuel_warnings=(warnings, "driverid"),
+        model_risk=(fleet.model_risk, "model"),
+        city_risk=(fleet.city_risk, "city"),
+    )
+
+
+def _checked(result: DataFrame, base: DataFrame, **attached: tuple[DataFrame, str]) -> DataFrame:
+    """Compute ``result``, and stop unless it has as many rows as the ``base`` it was joined onto.
+
+    Left joins drop nothing, so equal counts clear every join at once. Only if they differ are the
+    ``attached`` inputs searched for a repeated key, to name the one at fault.
+    """
+    result = checkpointed(result)
+    found, expected = result.count(), base.count()
+    if found == expected:
+        return result
+    repeating = [
+        f"{name} repeats a {key}"
+        for name, (df, key) in attached.items()
+        if not with_known(df, key).groupBy(key).count().where(F.col("count") > 1).isEmpty()
+    ]
+    raise RowCountError(f"joins turned {expected} rows into {found}: {', '.join(repeating)}")

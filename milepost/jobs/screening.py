@@ -1,6 +1,6 @@
 """Jobs that store the usable rows of an input and quarantine the rest, with the reason.
 
-Each replaces its output as a whole, so running it again stores no row twice.
+Each replaces its own folder below the output folder, so running it again stores no row twice.
 """
 
 from pyspark.sql import SparkSession
@@ -10,19 +10,21 @@ from milepost.fleet import Fleet
 from milepost.functions.status import OK
 from milepost.jobs.support import require_row_count
 from milepost.operators import uploads, validation
+from milepost.sources import storage
 from milepost.sources.screened import Screened, screened_sink
 
 
 def screen_readings(spark: SparkSession, source: str, output: str) -> Screened:
     """Store the distinct fuel readings with typed dates, and quarantine bad ones by status."""
     readings = validation.validate_readings(Fleet.from_folder(spark, source).readings)
-    return screened_sink(readings, output, F.col("status") == OK)
+    return screened_sink(readings, storage.join(output, "readings"), F.col("status") == OK)
 
 
 def screen_pings(spark: SparkSession, source: str, output: str) -> Screened:
     """Store the pings without issues, and quarantine each other ping once with its issues."""
     pings = Fleet.from_folder(spark, source).pings
-    screened = screened_sink(validation.validate_pings(pings), output, F.size("issues") == 0)
+    judged = validation.validate_pings(pings)
+    screened = screened_sink(judged, storage.join(output, "pings"), F.col("issues") == "")
     require_row_count("clean and quarantined pings", screened.rows.count(), pings.count())
     return screened
 
@@ -31,4 +33,4 @@ def load_uploaded_pings(spark: SparkSession, source: str, output: str) -> Screen
     """Store the typed lines of accepted ping files, and quarantine malformed ones as raw text."""
     fleet = Fleet.from_folder(spark, source)
     lines = uploads.parse_uploads(fleet.uploads, fleet.upload_lines, "geolocation")
-    return screened_sink(lines, output, F.col("status") == OK)
+    return screened_sink(lines, storage.join(output, "uploaded_pings"), F.col("status") == OK)

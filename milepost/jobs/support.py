@@ -28,7 +28,7 @@ def step(name: str) -> Iterator[None]:
     try:
         yield
     except Exception as error:
-        raise StepFailedError(name) from error
+        raise StepFailedError(name, error) from error
 
 
 def run_together(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
@@ -44,10 +44,11 @@ def require_row_count(what: str, found: int, expected: int) -> None:
         raise RowCountError(f"{what}: expected {expected} rows, found {found}")
 
 
-def log_table(title: str, df: DataFrame) -> None:
-    """Log the start of a small result. Nothing is computed unless the log would show it."""
+def log_table(title: str, build: Callable[..., DataFrame], *inputs: DataFrame) -> None:
+    """Log the start of a small result. It is not even built unless the log would show it."""
     if log.isEnabledFor(logging.INFO):
-        log.info("%s\n%s", title, df.limit(_MAX_LOGGED_ROWS).toPandas().to_string(index=False))
+        shown = build(*inputs).limit(_MAX_LOGGED_ROWS).toPandas()
+        log.info("%s\n%s", title, shown.to_string(index=False, max_colwidth=40))
 
 
 def publish(

@@ -1,19 +1,20 @@
 """Each driver's MPG one month ahead, from one regression learned across all drivers.
 
 A driver's level is the median of their last twelve values, which entry errors barely move. The
-regression learns how the next month departs from that level, given the driver's most recent
-departures and the season. Departures are log ratios, so drivers of all levels share one model.
+regression learns how the next month departs from that level, given the most recent departures and
+the season. Departures are log ratios, so drivers of all levels share one model.
 """
 
 import math
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.numeric import clip, sorted_quantile
-from milepost.models.elastic_net import LinearModel, prediction, with_model
+from milepost.functions.dates import month_index_label
+from milepost.functions.numeric import clip, round_half_even, sorted_quantile
 from milepost.models.features import assemble_features
+from milepost.models.linear import LinearModel, prediction, with_model
 from milepost.sources.scratch import checkpointed
 
 LEVEL_MONTHS = 12
@@ -24,59 +25,74 @@ MAX_DEPARTURE = 0.2
 
 _FEATURES = ("last_departure", "recent_departure", "season_sin", "season_cos")
 
-# Coefficients are cut to this many places, so the order of rows in the sums cannot show.
+# Coefficients are cut to this many places, so that the order of rows in the sums cannot show.
 _PLACES = 8
 
 
-def driver_mpg_prediction(driver_months: DataFrame, test_year: int = 2013) -> DataFrame:
-    """Predict each month of ``test_year`` that follows at least three, learning from earlier years."""
-    months = checkpointed(_with_features(driver_months))
-    year = F.substring("year_month", 1, 4).cast("int")
-    model = _fit(months.where(year < test_year))
-    departure = clip(prediction([F.col(name) for name in _FEATURES]), -MAX_DEPARTURE, MAX_DEPARTURE)
-    predicted = (F.col("level") * F.exp(departure)).alias("predicted_mpg")
-    test = with_model(months.where(year == test_year), model)
-    return test.select("driverid", "year_month", "mpg", "previous_mpg", predicted)
+def driver_mpg_prediction(histories: DataFrame, test_year: int = 2013) -> DataFrame:
+    """Predict the months of ``test_year``, learning from the years before it.
 
-
-def _with_features(driver_months: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("driverid").orderBy("month_index")
-    lags = [F.lag("mpg", back).over(in_order) for back in range(1, LEVEL_MONTHS + 1)]
-
-    def median(values: list[Column]) -> Column:
-        return sorted_quantile(F.sort_array(F.array_compact(F.array(*values))), 0.5)
-
-    def departure(column: str) -> Column:
-        return clip(F.log(F.col(column) / F.col("level")), -MAX_DEPARTURE, MAX_DEPARTURE)
-
-    season = F.col("month_index") % 12 * (math.tau / 12)
-    history = driver_months.withColumns(
-        {
-            "previous_mpg": lags[0],
-            "has_history": lags[RECENT_MONTHS - 1].isNotNull(),
-            "recent": median(lags[:RECENT_MONTHS]),
-            "level": median(lags),
-        }
-    )
-    return history.where("has_history").select(
+    ``histories`` is the result of ``usage.driver_histories``. A month is predicted if its driver
+    has at least three earlier values.
+    """
+    months = _with_features(checkpointed(histories))
+    model = _fit(months.where(F.col("year") < test_year))
+    departure = _limited(prediction([F.col(name) for name in _FEATURES]))
+    return with_model(months.where(F.col("year") == test_year), model).select(
         "driverid",
         "year_month",
         "mpg",
         "previous_mpg",
-        "level",
-        departure("mpg").alias("departure"),
-        departure("previous_mpg").alias("last_departure"),
-        departure("recent").alias("recent_departure"),
-        F.sin(season).alias("season_sin"),
-        F.cos(season).alias("season_cos"),
+        (F.col("level") * F.exp(departure)).alias("predicted_mpg"),
+    )
+
+
+def _limited(departure: Column) -> Column:
+    return clip(departure, -MAX_DEPARTURE, MAX_DEPARTURE)
+
+
+def _with_features(histories: DataFrame) -> DataFrame:
+    """One row per driver and month, with its earlier departures in steps of 1%."""
+    at, month = F.col("at"), F.col("month_index")
+
+    def sorted_last(count: int) -> Column:
+        length = F.least(at, F.lit(count))
+        return F.sort_array(F.slice("mpgs", at - length + 1, length))
+
+    def departure(mpg: str) -> Column:
+        return _limited(F.log(F.col(mpg) / F.col("level")))
+
+    season = month % 12 * (math.tau / 12)
+    return (
+        histories.select("driverid", "mpgs", F.posexplode("months").alias("at", "month_index"))
+        .where(at >= RECENT_MONTHS)
+        .withColumns({"level": sorted_last(LEVEL_MONTHS), "recent": sorted_last(RECENT_MONTHS)})
+        .withColumns({name: sorted_quantile(F.col(name), 0.5) for name in ("level", "recent")})
+        .withColumns({"mpg": F.get("mpgs", at), "previous_mpg": F.get("mpgs", at - 1)})
+        .withColumns(
+            {
+                "year": F.floor(month / 12),
+                "year_month": month_index_label(month),
+                "departure": departure("mpg"),
+                "last_departure": round_half_even(departure("previous_mpg"), 2),
+                "recent_departure": round_half_even(departure("recent"), 2),
+                "season_sin": F.sin(season),
+                "season_cos": F.cos(season),
+            }
+        )
     )
 
 
 def _fit(train: DataFrame) -> LinearModel:
-    """Least squares in one pass. With nothing to learn from, the level itself is the prediction."""
-    if train.isEmpty():
+    """Least squares on the mean departure at each of the at most 41 x 41 x 12 feature values.
+
+    With nothing to learn from, the level itself is the prediction.
+    """
+    measures = F.avg("departure").alias("label"), F.count("*").alias("months")
+    cells = checkpointed(train.groupBy(*_FEATURES).agg(*measures))
+    if cells.isEmpty():
         return LinearModel([0.0] * len(_FEATURES), 0.0)
-    regression = LinearRegression(labelCol="departure", regParam=1e-6, solver="normal")
-    fitted = regression.fit(assemble_features(train, _FEATURES))
+    regression = LinearRegression(weightCol="months", regParam=1e-6, solver="normal")
+    fitted = regression.fit(assemble_features(cells, _FEATURES))
     coefficients = [round(float(value), _PLACES) for value in fitted.coefficients]
     return LinearModel(coefficients, round(fitted.intercept, _PLACES))

@@ -1,44 +1,20 @@
 """Elastic-net regression (Zou and Hastie, 2005): one model with MLlib, or one for each group."""
 
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.models.features import Scaling, assemble_features
+from milepost.models.linear import LinearModel
 
 _TOLERANCE = 1e-12
 
 
-@dataclass(frozen=True)
-class LinearModel:
-    """Coefficients in the features' own units and order."""
-
-    coefficients: Sequence[float]
-    intercept: float
-
-
-def with_model(df: DataFrame, model: LinearModel | None) -> DataFrame:
-    """Add the columns ``coefficients`` and ``intercept``. Without a model, no row is left."""
-    if model is None:
-        return with_model(df.limit(0), LinearModel([0.0], 0.0))
-    return df.withColumns(
-        {"coefficients": F.lit(list(model.coefficients)), "intercept": F.lit(model.intercept)}
-    )
-
-
-def prediction(inputs: Sequence[Column]) -> Column:
-    """The value that a row's ``coefficients`` and ``intercept`` give for the inputs."""
-    terms = (F.get("coefficients", at) * value for at, value in enumerate(inputs))
-    return reduce(operator.add, terms, F.col("intercept"))
-
-
 @dataclass(frozen=True)
 class ElasticNet:
     """Least squares on standardised features, with a penalty that is part L1 and part L2."""

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from milepost.functions.dates import utc_date
 from milepost.functions.numeric import ratio
 from milepost.functions.pings import is_risky
-from milepost.models.elastic_net import LinearModel, prediction, with_model
 from milepost.models.features import assemble_features
+from milepost.models.linear import LinearModel, prediction, with_model
 from milepost.operators.frames import with_known
 from milepost.operators.joins import attach_global_stats
 from milepost.sources.scratch import checkpointed
@@ -50,7 +50,7 @@ def risky_event_forecast(
     )
     weighted = F.when(day < 0, events * F.pow(weekly_decay, F.floor((-1 - day) / _WEEK)))
     weeks = sum(weekly_decay ** (back // _WEEK) for back in range(history_days)) / _WEEK
-    on_weekday = (F.sum(F.when(F.pmod(day, _WEEK) == weekday, weighted)) for weekday in range(_WEEK))
+    on_weekday = (F.sum(F.when(F.pmod(day, _WEEK) == nth, weighted)) for nth in range(_WEEK))
     shares = daily.agg(F.array(*(ratio(n, F.sum(weighted)) for n in on_weekday)).alias("shares"))
 
     actual = (F.sum(F.when(day == ahead, events)) for ahead in range(horizon_days))
@@ -88,10 +88,14 @@ def driver_risk_prediction(
 
     def counts(name: str, first: int, last: int) -> list[Column]:
         within = day.between(first, last)
-        return [F.count_if(within).alias(f"{name}_pings"), F.count_if(within & is_risky()).alias(f"{name}_events")]
+        return [
+            F.count_if(within).alias(f"{name}_pings"),
+            F.count_if(within & is_risky()).alias(f"{name}_events"),
+        ]
 
     def rates(name: str, days: int) -> list[Column]:
-        return [F.log1p(F.col(f"{name}_{count}") * (horizon_days / days)) for count in ("events", "pings")]
+        per_horizon = horizon_days / days
+        return [F.log1p(F.col(f"{name}_{count}") * per_horizon) for count in ("events", "pings")]
 
     drivers = checkpointed(
         with_known(pings, "driverid", "ts")
@@ -129,11 +133,11 @@ def _fit_logistic(train: DataFrame, inputs: list[Column], outcome: Column) -> Li
     """
     names = [f"x{at}" for at in range(len(inputs))]
     point = (F.round(value, 1).alias(name) for value, name in zip(inputs, names))
-    grid = train.groupBy(outcome.cast("double").alias("label"), *point).agg(F.count("*").alias("drivers"))
+    grid = train.groupBy(outcome.cast("double").alias("label"), *point).count()
     prior = train.sparkSession.range(2, numPartitions=1).select(
         F.col("id").cast("double"), *(F.lit(0.0) for _ in names), F.lit(0.5)
     )
     cells = checkpointed(grid.union(prior).repartition(1).sortWithinPartitions(*grid.columns))
-    regression = LogisticRegression(weightCol="drivers", regParam=1e-3, family="binomial")
+    regression = LogisticRegression(weightCol="count", regParam=1e-3, family="binomial")
     fitted = regression.fit(assemble_features(cells, names))
     return LinearModel(fitted.coefficients.toArray().tolist(), fitted.intercept)

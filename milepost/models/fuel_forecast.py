@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from milepost.functions.dates import first_of_month, month_label
 from milepost.functions.numeric import grade, ratio
-from milepost.models.elastic_net import ElasticNet, LinearModel, prediction, with_model
+from milepost.models.elastic_net import ElasticNet
+from milepost.models.linear import LinearModel, prediction, with_model
 from milepost.operators import trends
 from milepost.operators.frames import with_known
 from milepost.operators.joins import attach_global_stats
@@ -162,7 +163,9 @@ def recursive_forecast(
     return origins.select("*", steps).select(*keep, month, "forecasted_mpg")
 
 
-def forecast_outlook(forecast: DataFrame, yearly: DataFrame, last_year: int = TEST_YEAR) -> DataFrame:
+def forecast_outlook(
+    forecast: DataFrame, yearly: DataFrame, last_year: int = TEST_YEAR
+) -> DataFrame:
     """One row that says whether the mean forecast lies above the MPG of ``last_year``."""
     expected, latest = F.col("avg_forecast_mpg"), F.col("last_year_mpg")
     outlook = F.when(expected > latest, "Improving").when(expected <= latest, "Declining")
@@ -178,7 +181,10 @@ def forecast_vs_actual(forecast: DataFrame, readings: DataFrame) -> DataFrame:
         usable_readings(readings)
         .distinct()
         .groupBy(month_label(F.col("read_on")).alias("year_month"))
-        .agg(F.count("*").alias("readings"), ratio(F.sum("miles"), F.sum("gas")).alias("actual_mpg"))
+        .agg(
+            F.count("*").alias("readings"),
+            ratio(F.sum("miles"), F.sum("gas")).alias("actual_mpg"),
+        )
     )
     return (
         forecast.join(actual, "year_month", "left")
@@ -207,37 +213,36 @@ class FleetForecast:
         horizon: int = HORIZON,
         regression: ElasticNet = REGRESSION,
     ) -> "FleetForecast":
-        """Aggregate ``usage.trucks_time_series`` once, and fit on the years before ``test_year``."""
+        """Aggregate the cleaned series once, and fit on the years before ``test_year``."""
         monthly = checkpointed(trends.fleet_monthly(series))
         features = checkpointed(lag_features(monthly, test_year=test_year))
         train, _ = time_split(features)
         return cls(monthly, features, fit_mpg_model(train, regression), test_year, origin, horizon)
 
-    @property
     def fit_report(self) -> DataFrame:
+        """The coefficients and the fit on the training months."""
         return describe_fit(self.model, time_split(self.features)[0])
 
-    @property
     def predictions(self) -> DataFrame:
+        """The held-out months, each predicted one month ahead."""
         return predict_holdout(self.model, time_split(self.features)[1])
 
-    @property
     def metrics(self) -> DataFrame:
-        return regression_metrics(self.predictions)
+        """The errors on the held-out months."""
+        return regression_metrics(self.predictions())
 
-    @property
     def forecast(self) -> DataFrame:
-        """The months after the origin; empty if the series lacks the origin or there is no model."""
+        """The months after the origin; empty without an origin month or without a model."""
         origin = self.features.where(F.col("year_month") == self.origin)
         return recursive_forecast(with_model(origin, self.model), self.horizon)
 
-    @property
     def yearly(self) -> DataFrame:
+        """Fleet MPG, miles and gas per year."""
         return trends.yearly_trends(self.monthly)
 
-    @property
     def outlook(self) -> DataFrame:
-        return forecast_outlook(self.forecast, self.yearly, self.test_year)
+        """The mean forecast against the held-out year's MPG."""
+        return forecast_outlook(self.forecast(), self.yearly(), self.test_year)
 
 
 def quarterly_retrain_backtest(

@@ -11,15 +11,11 @@ from pyspark.sql import functions as F
 from milepost.functions.numeric import ratio
 from milepost.functions.pings import is_risky
 from milepost.operators.frames import with_known
-from milepost.operators.joins import join_category
+from milepost.operators.joins import fits_broadcast, join_category
 from milepost.sources.scratch import cached, checkpointed
 
-MAX_BROADCAST_CITIES = 500_000
 
-
-def place_adjusted_driver_risk(
-    pings: DataFrame, iterations: int = 10, max_broadcast: int = MAX_BROADCAST_CITIES
-) -> DataFrame:
+def place_adjusted_driver_risk(pings: DataFrame, iterations: int = 10) -> DataFrame:
     """Each driver's events, the events their cities would lead one to expect, and their effect.
 
     Pings are counted once per driver and city, and cached by driver. While the city effects are
@@ -33,7 +29,8 @@ def place_adjusted_driver_risk(
         .withColumn("driver_events", F.sum("events").over(same_driver))
     )
     with cached(counted) as visits:
-        [(rate, cities)] = visits.agg(ratio(F.sum("events"), F.sum("pings")), F.countDistinct("city")).collect()
+        [(rate,)] = visits.agg(ratio(F.sum("events"), F.sum("pings"))).collect()
+        few_cities = fits_broadcast(visits.select("city").distinct())
 
         def effect(observed: Column, exposure: Column) -> Column:
             return (observed + 1) / (F.lit(rate) * exposure + 1)
@@ -41,7 +38,7 @@ def place_adjusted_driver_risk(
         def with_city_effects(rows: DataFrame, driver_effect: Column) -> DataFrame:
             by_city = rows.withColumn("exposure", F.col("pings") * driver_effect).groupBy("city")
             effects = by_city.agg(effect(F.sum("events"), F.sum("exposure")).alias("city_effect"))
-            if cities <= max_broadcast:
+            if few_cities:
                 return visits.join(F.broadcast(checkpointed(effects)), "city")
             return join_category(visits, checkpointed(effects), "city", "inner")
 

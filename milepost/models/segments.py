@@ -26,7 +26,9 @@ def driving_styles(pings: DataFrame, driver_mpg: DataFrame) -> DataFrame:
     return with_known(habits.join(driver_mpg.select("driverid", "avg_mpg"), "driverid"), *STYLE)
 
 
-def driver_segments(pings: DataFrame, driver_mpg: DataFrame, k: int = 4, seed: int = 1) -> DataFrame:
+def driver_segments(
+    pings: DataFrame, driver_mpg: DataFrame, k: int = 4, seed: int = 1
+) -> DataFrame:
     """Each driver's style measures and their ``segment``, from 0 to ``k - 1``."""
     styles = checkpointed(driving_styles(pings, driver_mpg))
     scaling = Scaling.of(styles, STYLE)

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.numeric import grade, is_true, ratio, unbounded_ratio
+from milepost.functions.aggregates import total
+from milepost.functions.dates import month_index_label
+from milepost.functions.numeric import FLAT_DEVIATION, grade, is_true, ratio, unbounded_ratio
 from milepost.operators.joins import attach_global_stats, join_category
-from milepost.operators.trimming import FLAT_DEVIATION
 
 # Alert levels, and the absolute z-score from which each but the last applies.
 ALERT_LEVELS = ("CRITICAL", "WARNING", "WATCH", "MONITOR", "NORMAL")
@@ -58,8 +59,9 @@ def percent_deviation(df: DataFrame, scopes: Sequence[str] = ("personal", "model
 
 def control_limits(df: DataFrame, sigmas: Sequence[float] = (2, 1.5)) -> DataFrame:
     """Add limits around each driver's mean, such as ``upper_2sigma`` and ``lower_1_5sigma``."""
+    mean, std = F.col("hist_mean"), F.col("hist_std")
     limits = {
-        f"{side}_{width:g}sigma".replace(".", "_"): F.col("hist_mean") + sign * width * F.col("hist_std")
+        f"{side}_{width:g}sigma".replace(".", "_"): mean + sign * width * std
         for width in sigmas
         for side, sign in (("upper", 1), ("lower", -1))
     }
@@ -145,6 +147,29 @@ def fuel_alert_list(warnings: DataFrame) -> DataFrame:
     )
 
 
+def excess_fuel_use(warnings: DataFrame) -> DataFrame:
+    """What the alerts cost, per truck model: gallons used against those due at historical MPG.
+
+    ``excess_gas`` nets all of a model's drivers, and ``alert_excess_gas`` is the part burnt by
+    those whose MPG is ``LOW``. Drivers without a positive current and historical MPG are left out.
+    """
+    expected = ratio(F.col("total_miles"), F.col("hist_mean"))
+    excess, is_low = F.col("total_gas") - expected, F.col("direction") == "LOW"
+    return (
+        warnings.where((F.col("avg_mpg") > 0) & (F.col("hist_mean") > 0))
+        .groupBy("model")
+        .agg(
+            F.count("*").alias("driver_count"),
+            F.sum("total_gas").alias("total_gas"),
+            F.sum(expected).alias("expected_gas"),
+            F.sum(excess).alias("excess_gas"),
+            F.count_if(is_low).alias("low_mpg_drivers"),
+            total(F.when(is_low, excess)).alias("alert_excess_gas"),
+        )
+        .orderBy(F.desc("alert_excess_gas"), F.asc_nulls_last("model"))
+    )
+
+
 def rolling_fuel_anomalies(
     driver_months: DataFrame,
     lookback: int = 12,
@@ -156,15 +181,20 @@ def rolling_fuel_anomalies(
     score = ratio(F.col("mpg") - F.col("base_mean"), F.col("base_std"))
     return (
         driver_months.select(
-            "driverid",
-            "year_month",
-            "mpg",
+            "*",
             F.count("mpg").over(before).alias("base_months"),
             F.avg("mpg").over(before).alias("base_mean"),
             F.stddev_samp("mpg").over(before).alias("base_std"),
         )
         .where((F.col("base_months") >= min_months) & (F.col("base_std") > FLAT_DEVIATION))
-        .withColumns({"z_score": score, "alert_level": grade(F.abs(score), cuts, ALERT_LEVELS)})
-        .where(F.abs("z_score") >= min(cuts))
-        .drop("base_months")
+        .where(F.abs(score) >= min(cuts))
+        .select(
+            "driverid",
+            month_index_label(F.col("month_index")).alias("year_month"),
+            "mpg",
+            "base_mean",
+            "base_std",
+            score.alias("z_score"),
+            grade(F.abs(score), cuts, ALERT_LEVELS).alias("alert_level"),
+        )
     )

@@ -31,7 +31,7 @@ def mpg_history(trucks: DataFrame) -> DataFrame:
 
 def pooled_mpg(trucks: DataFrame) -> DataFrame:
     """Each driver's monthly MPG values as the sorted array ``values``. For bounded groups only."""
-    pooled = F.sort_array(F.flatten(F.collect_list("values"))).alias("values")
+    pooled = F.sort_array(F.array_compact(F.flatten(F.collect_list("values")))).alias("values")
     rows = trucks.select("driverid", mpg_values(trucks).alias("values"))
     return rows.groupBy("driverid").agg(pooled)
 
@@ -62,7 +62,7 @@ def driver_quartiles(trucks: DataFrame, max_pooled_rows: int = MAX_POOLED_ROWS)
 
 
 def iqr_fences(df: DataFrame, q1: str, q3: str, whisker: float = 1.5) -> DataFrame:
-    """Add ``iqr_lower`` and ``iqr_upper``, ``whisker`` interquartile ranges beyond the quartiles."""
+    """Add the fences that lie ``whisker`` interquartile ranges beyond the quartiles."""
     reach = whisker * (F.col(q3) - F.col(q1))
     return df.withColumns({"iqr_lower": F.col(q1) - reach, "iqr_upper": F.col(q3) + reach})
 

@@ -72,8 +72,8 @@ def composite_score(
     """Add the weighted score and its category. A missing part gives no score and ``LOW RISK``."""
     weighted = (F.col(part) * weight for part, weight in weights.items())
     score = reduce(operator.add, weighted).cast("int")
-    category = grade(F.col("composite_risk_score"), cuts, RISK_LEVELS)
-    return components.withColumn("composite_risk_score", score).withColumn("risk_category", category)
+    category = grade(score, cuts, RISK_LEVELS)
+    return components.withColumns({"composite_risk_score": score, "risk_category": category})
 
 
 def driver_risk_scores(

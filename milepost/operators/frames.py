@@ -3,8 +3,9 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 IS_TOTAL = "is_total"
 
@@ -14,6 +15,19 @@ def with_known(df: DataFrame, *columns: str) -> DataFrame:
     return df.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the optimiser knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
+def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column so that it is computed once per row.
+
+    Spark copies a plain column's expression into every filter on it, but not a generator's.
+    """
+    return df.withColumn(name, F.explode(F.array(value)))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same columns."""
     return reduce(DataFrame.unionByName, frames)

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from milepost.operators.frames import with_known
 from milepost.operators.ranking import running_total
 from milepost.operators.reports import CRITICAL
+from milepost.operators.risk_factor import RISK_LEVELS
 
 
-def _queues(df: DataFrame, seeks: Column, priority: Column, *within: str) -> tuple[DataFrame, DataFrame]:
+def _queues(
+    df: DataFrame, seeks: Column, priority: Column, *within: str
+) -> tuple[DataFrame, DataFrame]:
     """Rows that seek a partner and rows that offer to be one, each numbered by ``turn``."""
     sides = with_known(df.withColumns({"seeks": seeks, "priority": priority}), "seeks")
     queued = running_total(sides, F.lit(1), ["seeks", *within], ["priority", "driverid"])
@@ -51,3 +54,24 @@ def vehicle_reassignment_plan(
         *(f"partner_{fact}" for fact in facts),
         outcome.otherwise("no_safer_truck").alias("outcome"),
     )
+
+
+def mentor_pairing(scores: DataFrame, primary_cities: DataFrame) -> DataFrame:
+    """A mentor for each driver whose composite score is above ``LOW RISK``.
+
+    Mentors are scored low-risk drivers with the same primary city, and each takes one learner. In
+    every city the highest score gets the mentor with the lowest. The mentor's columns are null
+    where a city has none left. Drivers without any known city are not listed.
+    """
+    score = F.col("composite_risk_score")
+    drivers = scores.select("driverid", score, "risk_category").join(primary_cities, "driverid")
+    drivers = with_known(drivers, "composite_risk_score", "primary_city")
+    seeks = F.col("risk_category") != RISK_LEVELS[-1]
+    priority = F.when(seeks, -score).otherwise(score)
+    learners, mentors = _queues(drivers, seeks, priority, "primary_city")
+    mentors = mentors.select(
+        "primary_city", "turn", F.col("driverid").alias("mentor_id"), score.alias("mentor_score")
+    )
+    return learners.join(mentors, ["primary_city", "turn"], "left").select(
+        *drivers.columns, "mentor_id", "mentor_score"
+    )

@@ -8,12 +8,22 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.functions.aggregates import total
+from milepost.operators.frames import with_known
+from milepost.sources.scratch import checkpointed
+
+# A lookup is broadcast only up to this many bytes, unless the session sets another limit.
+BROADCAST_LIMIT_SETTING = "spark.milepost.maxBroadcastBytes"
+DEFAULT_BROADCAST_LIMIT = 128 << 20
+
 HOT_KEYS = 10_000
 CATEGORY_SALTS = 32
 
+_BYTES_PER_FIELD = 16
+
 
 def attach_global_stats(df: DataFrame, stats: DataFrame) -> DataFrame:
     """Add the columns of a one-row aggregate to every row, through a scalar subquery."""
@@ -21,6 +31,14 @@ def attach_global_stats(df: DataFrame, stats: DataFrame) -> DataFrame:
     return df.withColumn("_stats", packed).select(*df.columns, "_stats.*")
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Measure a frame, now, and say whether every executor can be sent a copy."""
+    limit = df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+    as_text = F.octet_length(F.struct(*df.columns).cast("string"))
+    [(size,)] = df.agg(total(as_text + _BYTES_PER_FIELD * len(df.columns))).collect()
+    return size <= int(limit)
+
+
 def join_category(
     rows: DataFrame, lookup: DataFrame, key: str, how: str = "left", spread_by: str = "driverid"
 ) -> DataFrame:
@@ -34,35 +52,55 @@ def join_category(
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
-def join_hot_keys(
+def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
     key: str,
     *,
     weight: str,
-    spread_by: str,
-    keep_unmatched: bool = False,
+    spread_by: Column | str,
     hot_keys: int = HOT_KEYS,
 ) -> DataFrame:
-    """Join a lookup that has one row per key but is too large to broadcast or to copy.
+    """Left-join a lookup with one row per key, which may have as many keys as the fleet drivers.
 
-    The lookup's ``weight`` column says how many of ``rows`` have each key. The ``hot_keys``
-    heaviest entries are broadcast. Their rows, and those with a null key, cross the shuffle
-    scattered by ``spread_by``, so no key that is joined there has over 1 / hot_keys of the rows.
+    The lookup is computed and measured first. If it is small it is broadcast, and ``rows`` are not
+    shuffled at all. Otherwise only its ``hot_keys`` heaviest entries are, going by the column
+    ``weight``, which says how many rows have each key. Rows with those keys or with none cross the
+    shuffle scattered by ``spread_by``, so no key joined there has over 1 / hot_keys of the rows.
     """
     attached = [column for column in lookup.columns if column not in (key, weight)]
-    entries = lookup.select(key, F.struct(weight, *attached).alias("_entry"))
-    heaviest = entries.orderBy(F.desc(f"_entry.{weight}"), key).limit(hot_keys)
-    settled = F.col("_hot").isNotNull() | F.col(key).isNull()
-    joined = (
-        rows.join(F.broadcast(heaviest.withColumnRenamed("_entry", "_hot")), key, "left")
-        .withColumn("_salt", F.when(settled, F.hash(spread_by)).otherwise(F.hash(key)))
-        .join(entries.withColumn("_salt", F.hash(key)), [key, "_salt"], "left")
-        .withColumn("_entry", F.coalesce("_hot", "_entry"))
+    entries = with_known(lookup, key).select(key, weight, F.struct(*attached).alias("_entry"))
+    entries = checkpointed(entries)
+    if fits_broadcast(entries):
+        joined = rows.join(F.broadcast(entries.drop(weight)), key, "left")
+    else:
+        heaviest = entries.orderBy(F.desc(weight), key).limit(hot_keys)
+        settled = F.col("_hot").isNotNull() | F.col(key).isNull()
+        joined = (
+            rows.join(F.broadcast(heaviest.select(key, F.col("_entry").alias("_hot"))), key, "left")
+            .withColumn("_salt", F.when(settled, F.hash(spread_by)).otherwise(F.hash(key)))
+            .join(entries.select(key, F.hash(key).alias("_salt"), "_entry"), [key, "_salt"], "left")
+            .withColumn("_entry", F.coalesce("_hot", "_entry"))
+        )
+    return joined.select(*rows.columns, "_entry.*")
+
+
+def split_large_groups(
+    df: DataFrame, key: str, max_rows: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups with at most ``max_rows`` rows, and those of larger groups, if any.
+
+    Counts the groups right away, which reads only the key column.
+    """
+    large = df.groupBy(key).count().where(F.col("count") > max_rows)
+    if large.isEmpty():
+        return df, None
+    lookup = large.withColumn("_large", F.lit(True))
+    marked = join_lookup(df, lookup, key, weight="count", spread_by=F.hash(*df.columns))
+    return (
+        marked.where(F.col("_large").isNull()).drop("_large"),
+        marked.where(F.col("_large")).drop("_large"),
     )
-    if not keep_unmatched:
-        joined = joined.where(F.col("_entry").isNotNull())
-    return joined.select(*rows.columns, *(f"_entry.{column}" for column in attached))
 
 
 def rows_present_in(rows: DataFrame, other: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -79,22 +117,3 @@ def _filter_by(rows: DataFrame, other: DataFrame, columns: Sequence[str], how: s
     renamed = other.select(*columns).toDF(*(f"_other_{column}" for column in columns))
     equal = (F.col(column).eqNullSafe(F.col(f"_other_{column}")) for column in columns)
     return rows.join(renamed, reduce(operator.and_, equal), how)
-
-
-def split_large_groups(df: DataFrame, key: str, max_rows: int) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups with at most ``max_rows`` rows, and those of larger groups, if any.
-
-    Counts the groups right away, which reads only the key column.
-    """
-    sizes = df.groupBy(key).count()
-    large = sizes.where(F.col("count") > max_rows).withColumn("_large", F.lit(True))
-    if large.isEmpty():
-        return df, None
-    rows = df.withColumn("_content", F.xxhash64(*df.columns))
-    marked = join_hot_keys(
-        rows, large, key, weight="count", spread_by="_content", keep_unmatched=True
-    )
-    return (
-        marked.where(F.col("_large").isNull()).select(*df.columns),
-        marked.where(F.col("_large")).select(*df.columns),
-    )

@@ -7,7 +7,7 @@ from milepost.functions.aggregates import first_known, last_known
 from milepost.functions.numeric import nan_to_null, ratio
 from milepost.functions.pings import is_risky
 from milepost.operators.frames import with_known
-from milepost.operators.joins import join_hot_keys
+from milepost.operators.joins import join_lookup
 from milepost.operators.summaries import risky_events
 
 _COORDINATES = ("latitude", "longitude")
@@ -37,7 +37,8 @@ def driver_locations(pings: DataFrame, order_by: str = "seq") -> DataFrame:
     fixes = []
     for name in _COORDINATES:
         value = nan_to_null(F.col(name))
-        fixes.append(_sighting(F.max(F.when(value.isNotNull(), order)), last_known(value, order), name))
+        seen = F.max(F.when(value.isNotNull(), order))
+        fixes.append(_sighting(seen, last_known(value, order), name))
     by_place = (
         with_known(pings, "driverid")
         .groupBy("driverid", *_PLACE)
@@ -51,10 +52,12 @@ def driver_locations(pings: DataFrame, order_by: str = "seq") -> DataFrame:
     by_city = by_place.groupBy("driverid", "city").agg(
         F.sum("pings").alias("pings"), *(F.max(name).alias(name) for name in sightings)
     )
-    return by_city.groupBy("driverid").agg(
-        first_known(F.col("city"), F.struct(-F.col("pings"), "city")).alias("primary_city"),
-        *(F.max(name)["value"].alias(name) for name in sightings),
-    )
+    latest = (F.max(name)["value"].alias(name) for name in sightings)
+    return by_city.groupBy("driverid").agg(_most_frequent_city(), *latest)
+
+
+def _most_frequent_city() -> Column:
+    return first_known(F.col("city"), F.struct(-F.col("pings"), "city")).alias("primary_city")
 
 
 def _sighting(seen: Column, value: Column, name: str) -> Column:
@@ -65,7 +68,8 @@ def _sighting(seen: Column, value: Column, name: str) -> Column:
 
 def primary_city(pings: DataFrame) -> DataFrame:
     """Each driver's most frequent city; a tie goes to the smaller name."""
-    return driver_locations(pings).select("driverid", "primary_city")
+    by_city = with_known(pings, "driverid").groupBy("driverid", "city")
+    return by_city.agg(F.count("*").alias("pings")).groupBy("driverid").agg(_most_frequent_city())
 
 
 def driver_geo_exposure(pings: DataFrame) -> DataFrame:
@@ -97,8 +101,7 @@ def enrich_events(pings: DataFrame, roster: DataFrame) -> DataFrame:
     events = pings.select(
         "seq", "driverid", "event", "city", "state", "velocity", "event_ind", "idling_ind"
     )
-    enriched = join_hot_keys(events, drivers, "driverid", weight="pings", spread_by="seq")
-    enriched = join_hot_keys(
-        enriched.where("rostered"), cities, "city", weight="pings", spread_by="seq", keep_unmatched=True
-    )
+    enriched = join_lookup(events, drivers, "driverid", weight="pings", spread_by="seq")
+    enriched = enriched.where("rostered")
+    enriched = join_lookup(enriched, cities, "city", weight="pings", spread_by="seq")
     return enriched.select(*events.columns, "model", "risky_event_count", "city_total_risk")

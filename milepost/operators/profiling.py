@@ -66,7 +66,8 @@ def table_preview(df: DataFrame, n: int = 3, order_by: Sequence[str] = ()) -> Da
 
 def event_types(pings: DataFrame) -> DataFrame:
     """Every event label, and how often the indicator calls it risky, safe or neither."""
-    everything, risky, safe = F.count("*"), F.count_if(is_risky()), F.count_if(F.col("event_ind") == 0)
+    everything = F.count("*")
+    risky, safe = F.count_if(is_risky()), F.count_if(F.col("event_ind") == 0)
     return pings.groupBy("event").agg(
         everything.alias("pings"),
         risky.alias("risky_pings"),
@@ -83,10 +84,9 @@ def driver_key_audit(trucks: DataFrame, readings: DataFrame, pings: DataFrame) -
         "ping_rows": pings.withColumn("model", F.lit(None).cast("string")),
     }
     mentions = union_all(
-        df.select("driverid", "model", F.lit(number).alias("source"))
-        for number, df in enumerate(sources.values())
+        df.select("driverid", "model", F.lit(name).alias("source")) for name, df in sources.items()
     )
-    counts = (F.count_if(F.col("source") == number).alias(name) for number, name in enumerate(sources))
+    counts = (F.count_if(F.col("source") == name).alias(name) for name in sources)
     status = first_that_applies(
         not_on_roster=F.col("roster_rows") == 0,
         repeated=F.col("roster_rows") > 1,

@@ -76,7 +76,8 @@ def driver_event_mix(
     pings: DataFrame, roster: DataFrame, driver_risk: DataFrame, k: int = 20
 ) -> DataFrame:
     """Risky events by kind for the ``k`` drivers with the most, beside the summary's count."""
-    kinds = (F.count_if(F.col("event") == label).alias(name) for label, name in RISKY_LABELS.items())
+    event = F.col("event")
+    kinds = (F.count_if(event == label).alias(name) for label, name in RISKY_LABELS.items())
     by_driver = risky_events(pings).groupBy("driverid")
     mix = by_driver.agg(*kinds, F.count("*").alias("total_risky_events"))
     return (
@@ -201,16 +202,18 @@ def fleet_statistics(
     roster: DataFrame, driver_risk: DataFrame, driver_mpg: DataFrame, pings: DataFrame
 ) -> DataFrame:
     """The fleet's five headline figures, as rows of metric and value."""
-    figures = (
-        (roster, {"Total Drivers": F.count("*")}),
-        (driver_risk, {"Total Risky Events": total(F.col("risky_event_count"))}),
-        (driver_mpg, {"Average MPG": round_half_up(F.avg("avg_mpg"))}),
-        (
-            pings,
-            {"Total Geolocation Events": F.count("*"), "Risky Geolocation Events": F.sum("event_ind")},
-        ),
+    of_pings = {
+        "Total Geolocation Events": F.count("*"),
+        "Risky Geolocation Events": F.sum("event_ind"),
+    }
+    return union_all(
+        [
+            _metric_rows(roster, {"Total Drivers": F.count("*")}),
+            _metric_rows(driver_risk, {"Total Risky Events": total(F.col("risky_event_count"))}),
+            _metric_rows(driver_mpg, {"Average MPG": round_half_up(F.avg("avg_mpg"))}),
+            _metric_rows(pings, of_pings),
+        ]
     )
-    return union_all(_metric_rows(df, metrics) for df, metrics in figures)
 
 
 def _metric_rows(df: DataFrame, metrics: dict[str, Column]) -> DataFrame:

@@ -170,7 +170,13 @@ def high_risk_drivers(risk: DataFrame) -> DataFrame:
 def dual_concern_drivers(risk: DataFrame) -> DataFrame:
     """The drivers who are both high risk and under a fuel alert."""
     return risk.where("dual_concern").select(
-        "driverid", "model", "risk_factor", *_FUEL_STATUS, "primary_city", "last_state", "total_miles"
+        "driverid",
+        "model",
+        "risk_factor",
+        *_FUEL_STATUS,
+        "primary_city",
+        "last_state",
+        "total_miles",
     )
 
 

@@ -33,7 +33,8 @@ def velocity_percentiles_approx(pings: DataFrame, accuracy: int = QUANTILE_ACCUR
 def model_mpg_quartiles_approx(trucks: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Estimated quartiles and outlier fences of monthly MPG for each truck model."""
     estimates = F.percentile_approx("mpg", [0.25, 0.5, 0.75], accuracy)
-    quartiles = (estimates[at].alias(name) for at, name in enumerate(("mpg_q1", "mpg_median", "mpg_q3")))
+    names = ("mpg_q1", "mpg_median", "mpg_q3")
+    quartiles = (estimates[at].alias(name) for at, name in enumerate(names))
     return (
         with_known(mpg_history(trucks), "model", "mpg")
         .groupBy("model")
@@ -57,11 +58,13 @@ def active_drivers_approx(pings: DataFrame, precision: int = DISTINCT_PRECISION)
     )
 
     def merged(scope: str, *keys: str) -> DataFrame:
+        others = (F.lit(None).alias(key) for key in ("state", "week_start") if key not in keys)
         rows = weekly.groupBy(*keys).agg(
             total(F.col("pings")).alias("pings"),
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_drivers"),
         )
-        labels = (F.col(key) if key in keys else F.lit(None).alias(key) for key in ("state", "week_start"))
-        return rows.select(F.lit(scope).alias("scope"), *labels, "pings", "approx_drivers")
+        return rows.select(F.lit(scope).alias("scope"), *keys, *others, "pings", "approx_drivers")
 
-    return union_all([merged("state_week", "state", "week_start"), merged("state", "state"), merged("fleet")])
+    return union_all(
+        [merged("state_week", "state", "week_start"), merged("state", "state"), merged("fleet")]
+    )

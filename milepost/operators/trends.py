@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.functions.dates import month_index_label
 from milepost.functions.numeric import ratio, round_half_up, rounded_ratio
+from milepost.operators.frames import with_known
 from milepost.operators.ranking import top_lists
 from milepost.operators.usage import calendar_columns
 
@@ -18,18 +20,33 @@ def _trend(change: Column) -> Column:
     return F.when(change > 0, "IMPROVED").when(change <= 0, "DECLINED")
 
 
+def _drivers_per_month(series: DataFrame) -> DataFrame:
+    """Exact distinct drivers. A driver's year crosses the shuffle as one row, a bit per month."""
+    months = F.bit_or(F.expr("shiftleft(1, month)")).alias("months")
+    return (
+        with_known(series, "driverid")
+        .groupBy("driverid", "year")
+        .agg(months)
+        .withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+        .groupBy("year", "month")
+        .agg(F.sum(F.getbit("months", "month")).alias("active_drivers"))
+    )
+
+
 def monthly_fleet_report(series: DataFrame) -> DataFrame:
     """Distinct drivers, miles, gas and rounded MPG figures of the fleet for each month."""
+    period = ["year", "month", "year_month"]
+    figures = series.groupBy(*period).agg(
+        *_totals(),
+        rounded_ratio(F.sum("miles"), F.sum("gas")).alias("fleet_mpg"),
+        round_half_up(F.avg("mpg")).alias("avg_driver_mpg"),
+        round_half_up(F.min("mpg")).alias("min_mpg"),
+        round_half_up(F.max("mpg")).alias("max_mpg"),
+    )
     return (
-        series.groupBy("year_month")
-        .agg(
-            F.countDistinct("driverid").alias("active_drivers"),
-            *_totals(),
-            rounded_ratio(F.sum("miles"), F.sum("gas")).alias("fleet_mpg"),
-            round_half_up(F.avg("mpg")).alias("avg_driver_mpg"),
-            round_half_up(F.min("mpg")).alias("min_mpg"),
-            round_half_up(F.max("mpg")).alias("max_mpg"),
-        )
+        figures.join(_drivers_per_month(series), ["year", "month"], "left")
+        .fillna(0, "active_drivers")
+        .select("year_month", "active_drivers", *figures.drop(*period).columns)
         .orderBy("year_month")
     )
 
@@ -124,8 +141,8 @@ def driver_mpg_trend(driver_months: DataFrame, min_months: int = 12) -> DataFram
         driver_months.groupBy("driverid")
         .agg(
             F.count("*").alias("months"),
-            F.min("year_month").alias("first_month"),
-            F.max("year_month").alias("last_month"),
+            month_index_label(F.min("month_index")).alias("first_month"),
+            month_index_label(F.max("month_index")).alias("last_month"),
             slope.alias("mpg_per_year"),
             _trend(slope).alias("trend"),
         )

@@ -6,28 +6,31 @@ over the data. Ids with too many values for that are trimmed by repeated aggrega
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.numeric import is_true, ratio
+from milepost.functions.numeric import FLAT_DEVIATION, is_true, ratio
 from milepost.operators.baselines import MAX_POOLED_ROWS, mpg_history, pooled_mpg
-from milepost.operators.frames import with_known
-from milepost.operators.joins import join_category, split_large_groups
-from milepost.sources.scratch import checkpointed
+from milepost.operators.frames import union_all, with_known
+from milepost.operators.joins import fits_broadcast, join_category, split_large_groups
+from milepost.sources.scratch import cached, checkpointed
 
-# A deviation this small is floating-point noise on equal values.
-FLAT_DEVIATION = 1e-6
+_RESULT = ("driverid", "initial", "kept", "passes", "mean", "std")
 
 
 def trimmed_driver_baseline(
     trucks: DataFrame, sigmas: float = 2.5, max_pooled_rows: int = MAX_POOLED_ROWS
 ) -> DataFrame:
     """Each driver's MPG mean and deviation without outliers, and how many were removed."""
+    if sigmas < 1:
+        raise ValueError("trimming at less than one deviation could remove every value")
     usual, large = split_large_groups(with_known(trucks, "driverid"), "driverid", max_pooled_rows)
     trimmed = _trim_within_rows(pooled_mpg(usual), sigmas)
     if large is not None:
-        trimmed = trimmed.unionByName(_trim_by_aggregation(mpg_history(large), sigmas))
+        with cached(with_known(mpg_history(large), "mpg").select("driverid", "mpg")) as values:
+            trimmed = trimmed.unionByName(_trim_by_aggregation(values, sigmas))
     deviation = F.when(F.col("std") <= FLAT_DEVIATION, 0.0).otherwise(F.col("std"))
     return trimmed.select(
         "driverid",
@@ -44,23 +47,24 @@ def _has_outlier(low: Column, high: Column, mean: Column, std: Column, sigmas: f
     return is_true((std > FLAT_DEVIATION) & beyond)
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def _describe(values: Column, passes: Column) -> Column:
     """A sorted array with its mean and sample deviation."""
 
+    def summed(term: Callable[[Column], Column]) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda so_far, x: so_far + term(x))
+
     def around(mean: Column) -> Column:
-        squares = F.aggregate(values, F.lit(0.0), lambda so_far, x: so_far + (x - mean) * (x - mean))
-        std = F.sqrt(ratio(squares, F.size(values) - 1))
+        std = F.sqrt(ratio(summed(lambda x: (x - mean) * (x - mean)), F.size(values) - 1))
         return F.struct(
             values.alias("values"), passes.alias("passes"), mean.alias("mean"), std.alias("std")
         )
 
-    total = F.aggregate(values, F.lit(0.0), lambda so_far, x: so_far + x)
-    return _let(ratio(total, F.size(values)), around)
-
-
-def _let(value: Column, body) -> Column:
-    """``body(value)`` with ``value`` computed once, however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
+    return _let(ratio(summed(lambda x: x), F.size(values)), around)
 
 
 def _trim_within_rows(pooled: DataFrame, sigmas: float) -> DataFrame:
@@ -75,15 +79,15 @@ def _trim_within_rows(pooled: DataFrame, sigmas: float) -> DataFrame:
     values = F.col("values")
     final = F.aggregate(values, _describe(values, F.lit(0)), one_pass)
     return (
-        pooled.where(F.size(values) > 0)
-        .select("driverid", F.size(values).alias("initial"), F.inline(F.array(final)))
-        .select("driverid", "initial", F.size(values).alias("kept"), "passes", "mean", "std")
+        pooled.select("driverid", F.size(values).alias("initial"), F.inline(F.array(final)))
+        .withColumn("kept", F.size(values))
+        .where(F.col("kept") > 0)
+        .select(*_RESULT)
     )
 
 
-def _trim_by_aggregation(history: DataFrame, sigmas: float) -> DataFrame:
-    """Narrow an open interval of surviving values per driver, one aggregation per pass."""
-    values = checkpointed(with_known(history, "mpg").select("driverid", "mpg"))
+def _trim_by_aggregation(values: DataFrame, sigmas: float) -> DataFrame:
+    """Narrow an open interval of surviving values per driver, with one aggregation per pass."""
     mpg, mean, std = F.col("mpg"), F.col("mean"), F.col("std")
     statistics = (
         F.count("*").alias("kept"),
@@ -97,20 +101,20 @@ def _trim_by_aggregation(history: DataFrame, sigmas: float) -> DataFrame:
         "above": F.lit(-math.inf),
         "below": F.lit(math.inf),
     }
-    state = checkpointed(values.groupBy("driverid").agg(*statistics).withColumns(start))
-    while not state.where("open").isEmpty():
-        narrowed = state.where("open").select(
+    states = [checkpointed(values.groupBy("driverid").agg(*statistics).withColumns(start))]
+    few_drivers = fits_broadcast(states[0])
+    while not (unfinished := states[-1].where("open")).isEmpty():
+        intervals = unfinished.select(
             "driverid",
             "initial",
             (F.col("passes") + 1).alias("passes"),
             F.greatest("above", mean - sigmas * std).alias("above"),
             F.least("below", mean + sigmas * std).alias("below"),
         )
-        trimmed = (
-            join_category(values, narrowed, "driverid", "inner", spread_by="mpg")
-            .where((mpg > F.col("above")) & (mpg < F.col("below")))
-            .groupBy(*narrowed.columns)
-            .agg(*statistics)
-        )
-        state = checkpointed(state.where(~F.col("open")).unionByName(trimmed).hint("rebalance"))
-    return state.select("driverid", "initial", "kept", "passes", "mean", "std")
+        if few_drivers:
+            bounded = values.join(F.broadcast(intervals), "driverid")
+        else:
+            bounded = join_category(values, intervals, "driverid", "inner", spread_by="mpg")
+        surviving = bounded.where((mpg > F.col("above")) & (mpg < F.col("below")))
+        states.append(checkpointed(surviving.groupBy(*intervals.columns).agg(*statistics)))
+    return union_all(states).where(~F.col("open")).select(*_RESULT)

@@ -23,8 +23,11 @@ def chain_spans(spans: DataFrame, key: str, max_gap: timedelta) -> GroupedData:
     in_order = Window.partitionBy(key).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     after_break = F.unix_micros("start") - F.unix_micros(reached) > microseconds(max_gap)
-    marked = spans.withColumn("after_break", after_break)
-    return marked.withColumn("chain", F.count_if("after_break").over(in_order)).groupBy(key, "chain")
+    return (
+        spans.withColumn("after_break", after_break)
+        .withColumn("chain", F.count_if("after_break").over(in_order))
+        .groupBy(key, "chain")
+    )
 
 
 def slot_spans(pings: DataFrame, key: str, max_gap: timedelta, *measures: Column) -> DataFrame:
@@ -32,7 +35,12 @@ def slot_spans(pings: DataFrame, key: str, max_gap: timedelta, *measures: Column
     return (
         with_known(pings, key, "ts")
         .groupBy(key, time_slot(F.col("ts"), max_gap).alias("slot"))
-        .agg(F.min("ts").alias("start"), F.max("ts").alias("end"), F.count("*").alias("pings"), *measures)
+        .agg(
+            F.min("ts").alias("start"),
+            F.max("ts").alias("end"),
+            F.count("*").alias("pings"),
+            *measures,
+        )
         .drop("slot")
     )
 

@@ -12,7 +12,8 @@ from milepost.functions.fields import (
 )
 from milepost.functions.numeric import is_true
 from milepost.functions.status import OK, first_that_applies
-from milepost.operators.joins import join_hot_keys
+from milepost.operators.frames import with_column_once
+from milepost.operators.joins import join_lookup
 from milepost.sources import schemas
 
 _FIXED_LAYOUTS = {"geolocation": schemas.DELIVERED_PINGS, "trucks_mg": schemas.DELIVERED_READINGS}
@@ -139,9 +140,8 @@ def _accepted_lines(
     wanted = (F.col("dataset") == dataset) & (F.col("status") == _ACCEPTED)
     files = _judged_uploads(uploads, lines)
     files = files.select("upload_id", "data_lines", wanted.alias("wanted"), *of_file)
-    return (
-        _data_lines(lines)
-        .transform(join_hot_keys, files, "upload_id", weight="data_lines", spread_by="line_no")
-        .where("wanted")
-        .withColumn("fields", F.split(without_carriage_return(F.col("line_text")), ","))
+    data = join_lookup(
+        _data_lines(lines), files, "upload_id", weight="data_lines", spread_by="line_no"
     )
+    fields = F.split(without_carriage_return(F.col("line_text")), ",")
+    return with_column_once(data.where("wanted"), "fields", fields)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from milepost.errors import SchemaMismatchError
 from milepost.functions.dates import first_of_month
-from milepost.functions.numeric import ratio
 from milepost.operators.frames import with_known
 from milepost.sources.schemas import ROSTER_IDS, Month, months_in
 
@@ -74,28 +73,37 @@ def trucks_time_series(trucks: DataFrame) -> DataFrame:
 
 
 def mpg_values(trucks: DataFrame) -> Column:
-    """A roster row's MPG in each month of ``usage_history`` that has one, as an array."""
+    """A roster row's MPG in each month of ``usage_history``, as an array with nulls."""
     months = roster_months(trucks)
-    return F.array_compact(_array(f"IF({m.gas} > 0, {m.miles} / {m.gas}, NULL)" for m in months))
+    return _array(f"IF({month.gas} > 0, {month.miles} / {month.gas}, NULL)" for month in months)
 
 
-def driver_months(trucks: DataFrame) -> DataFrame:
-    """Each driver's MPG per valid month, over all of their roster rows.
+def driver_histories(trucks: DataFrame) -> DataFrame:
+    """One row per driver: their valid ``months``, as indexes in order, and the ``mpgs`` of those.
 
-    ``month_index`` grows by one per calendar month. The rows are summed while still wide, so the
-    shuffle carries one row per driver and windows over a driver's months need no other.
+    A month's MPG is taken over all of a driver's roster rows. They are summed while still wide, so
+    the shuffle carries one row per driver and task rather than one per month.
     """
     months = roster_months(trucks)
 
-    def summed(figure: str) -> Column:
-        sums = (f"sum(IF({m.miles} > 0 AND {m.gas} > 0, {m.code}_{figure}, NULL))" for m in months)
-        return _array(sums).alias(figure)
+    def summed(month: Month, column: str) -> str:
+        return f"sum(IF({month.miles} > 0 AND {month.gas} > 0, {column}, NULL))"
 
-    totals = with_known(trucks, "driverid").groupBy("driverid").agg(summed("miles"), summed("gas"))
-    calendar = _array(f"struct('{m.label}' AS year_month, {m.index} AS month_index)" for m in months)
-    mpg = ratio(F.col("miles")[F.col("at")], F.col("gas")[F.col("at")])
+    mpgs = _array(f"{summed(month, month.miles)} / {summed(month, month.gas)}" for month in months)
+    indexes = _array(str(month.index) for month in months)
     return (
-        totals.select("*", F.posexplode(calendar).alias("at", "month"))
-        .select("driverid", "month.*", mpg.alias("mpg"))
-        .transform(with_known, "mpg")
+        with_known(trucks, "driverid")
+        .groupBy("driverid")
+        .agg(mpgs.alias("mpgs"))
+        .select(
+            "driverid",
+            F.filter(indexes, lambda _, at: F.get("mpgs", at).isNotNull()).alias("months"),
+            F.array_compact("mpgs").alias("mpgs"),
+        )
     )
+
+
+def driver_months(trucks: DataFrame) -> DataFrame:
+    """``driver_histories`` with one row per month. A driver's months stay in one partition."""
+    months = driver_histories(trucks).select("*", F.posexplode("months").alias("at", "month_index"))
+    return months.select("driverid", "month_index", F.get("mpgs", "at").alias("mpg"))

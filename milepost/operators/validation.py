@@ -7,6 +7,7 @@ from milepost.functions.dates import day_first_date
 from milepost.functions.numeric import is_true
 from milepost.functions.pings import RISKY_LABELS, SAFE_LABEL, has_position, is_risky
 from milepost.functions.status import OK, all_that_apply, first_that_applies
+from milepost.operators.frames import with_column_once
 
 MAX_VELOCITY = 120
 
@@ -24,7 +25,7 @@ def with_reading_status(readings: DataFrame) -> DataFrame:
         no_figures=miles.isNull() | gas.isNull(),
         not_positive=(miles <= 0) | (gas <= 0),
     )
-    dated = readings.withColumn("read_on", day_first_date(F.col("reading_date")))
+    dated = with_column_once(readings, "read_on", day_first_date(F.col("reading_date")))
     return dated.withColumn("status", status)
 
 
@@ -40,7 +41,7 @@ def validate_readings(readings: DataFrame) -> DataFrame:
 
 
 def validate_pings(pings: DataFrame, max_velocity: int = MAX_VELOCITY) -> DataFrame:
-    """Every ping with the array of its ``issues``, which is empty for a clean one.
+    """Every ping with its comma-separated ``issues``, which are empty for a clean one.
 
     A ping is resent unless it is the first of its copies. The first ones are found by an
     aggregation and joined back on the unique ``seq``, so a flood of copies never meets in one task.

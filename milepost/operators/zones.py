@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.pings import has_position
-from milepost.operators.joins import join_hot_keys
+from milepost.operators.frames import with_known
+from milepost.operators.joins import join_lookup
 from milepost.operators.summaries import risky_events
 from milepost.sources.scratch import checkpointed
 
@@ -34,11 +35,11 @@ class _Grid:
         column = F.floor(F.col("longitude") * self.cells_per_degree) - self.west
         return row * self.width + column
 
-    def row(self, cell: Column) -> Column:
-        return F.floor(cell / self.width)
+    def row(self, cell: str) -> Column:
+        return F.floor(F.col(cell) / self.width)
 
-    def column(self, cell: Column) -> Column:
-        return cell % self.width
+    def column(self, cell: str) -> Column:
+        return F.col(cell) % self.width
 
 
 def risk_zones(
@@ -53,45 +54,48 @@ def risk_zones(
         risky_events(pings)
         .where(has_position())
         .groupBy(grid.cell_of_ping().alias("cell"), "driverid")
-        .agg(F.count("*").alias("events"), *(F.sum(c).alias(c) for c in ("latitude", "longitude")))
-    )
-    hot_cells = (
-        visits.groupBy("cell")
-        .agg(F.sum("events").alias("cell_events"))
-        .where(F.col("cell_events") >= min_events)
+        .agg(
+            F.count("*").alias("events"),
+            F.sum("latitude").alias("latitudes"),
+            F.sum("longitude").alias("longitudes"),
+        )
     )
-    zoned = _with_zones(hot_cells, grid, first_tile_side)
-    zone, events = F.col("zone"), F.sum("events")
+    events = F.sum("events")
+    cells = visits.groupBy("cell").agg(events.alias("cell_events"))
+    zoned = _with_zones(cells.where(F.col("cell_events") >= min_events), grid, first_tile_side)
     return (
-        join_hot_keys(visits, zoned, "cell", weight="cell_events", spread_by="driverid")
+        join_lookup(visits, zoned, "cell", weight="cell_events", spread_by="driverid")
+        .transform(with_known, "zone")
         .groupBy(
-            (grid.row(zone) + grid.south).cast("int").alias("cell_y"),
-            (grid.column(zone) + grid.west).cast("int").alias("cell_x"),
+            (grid.row("zone") + grid.south).cast("int").alias("cell_y"),
+            (grid.column("zone") + grid.west).cast("int").alias("cell_x"),
         )
         .agg(
             F.countDistinct("cell").alias("cells"),
             events.alias("risky_events"),
             F.countDistinct("driverid").alias("drivers"),
-            (F.sum("latitude") / events).alias("center_latitude"),
-            (F.sum("longitude") / events).alias("center_longitude"),
+            (F.sum("latitudes") / events).alias("center_latitude"),
+            (F.sum("longitudes") / events).alias("center_longitude"),
         )
     )
 
 
 def _with_zones(cells: DataFrame, grid: _Grid, side: int) -> DataFrame:
     """Add ``zone``, the smallest cell that each cell is connected to."""
-    cell = F.col("cell")
-    zoned = cells.withColumn("zone", cell)
-    open_cells = zoned.select(grid.row(cell).alias("y"), grid.column(cell).alias("x"), "zone")
+    y, x = F.col("y"), F.col("x")
+    zoned = cells.withColumn("zone", F.col("cell"))
+    unsettled = zoned.select(grid.row("cell").alias("y"), grid.column("cell").alias("x"), "zone")
     while True:
-        tiles = open_cells.groupBy(*(F.floor(F.col(axis) / side).alias(f"tile_{axis}") for axis in "yx"))
-        joined = checkpointed(tiles.applyInPandas(_tile_joiner(), "y long, x long, zone long, merged long"))
-        renamed = joined.where(F.col("zone") != F.col("merged")).select("zone", "merged").distinct()
-        zoned = zoned.join(renamed, "zone", "left").select(*cells.columns, F.coalesce("merged", "zone").alias("zone"))
+        tiles = unsettled.groupBy(F.floor(y / side).alias("row"), F.floor(x / side).alias("column"))
+        joined = tiles.applyInPandas(_tile_joiner(), "y long, x long, zone long, merged long")
+        joined = checkpointed(joined)
+        renames = joined.where(F.col("zone") != F.col("merged")).select("zone", "merged").distinct()
+        zoned = zoned.join(renames, "zone", "left")
+        zoned = zoned.select(*cells.columns, F.coalesce("merged", "zone").alias("zone"))
         if side >= grid.width:
-            return checkpointed(zoned)
-        on_rim = (F.col("y") % side).isin(0, side - 1) | (F.col("x") % side).isin(0, side - 1)
-        open_cells = joined.where(on_rim).select("y", "x", F.col("merged").alias("zone"))
+            return zoned
+        on_rim = (y % side).isin(0, side - 1) | (x % side).isin(0, side - 1)
+        unsettled = joined.where(on_rim).select(y, x, F.col("merged").alias("zone"))
         side *= TILE_GROWTH
 
 
@@ -99,7 +103,7 @@ def _tile_joiner() -> Callable[[pd.DataFrame], pd.DataFrame]:
     """The function to run per tile, nested so that executors do not need this package."""
 
     def join_touching(tile: pd.DataFrame) -> pd.DataFrame:
-        zone_at = {(y, x): zone for y, x, zone in zip(tile.y, tile.x, tile.zone)}
+        zone_at = dict(zip(zip(tile.y, tile.x), tile.zone))
         parent = {zone: zone for zone in zone_at.values()}
 
         def root(zone: int) -> int:

@@ -27,6 +27,11 @@ def fleet_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.fleet_baseline(_trucks(spark, data_dir))
 
 
+def baseline_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of driver baselines, and their mean level and spread."""
+    return baselines.baseline_summary(baselines.driver_moments(_trucks(spark, data_dir)))
+
+
 def trimmed_driver_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Driver baselines from which critical outliers are removed until none is left."""
     return trimming.trimmed_driver_baseline(_trucks(spark, data_dir))
@@ -52,6 +57,11 @@ def fuel_alert_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.fuel_alert_list(scoring.fuel_alerts(Fleet.from_folder(spark, data_dir)))
 
 
+def excess_fuel_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gallons that each truck model's drivers burn beyond what their own history predicts."""
+    return alerts.excess_fuel_use(scoring.fuel_alerts(Fleet.from_folder(spark, data_dir)))
+
+
 def rolling_fuel_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Past months in which a driver's MPG broke from their own preceding year."""
     return alerts.rolling_fuel_anomalies(usage.driver_months(_trucks(spark, data_dir)))

@@ -2,55 +2,41 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.fleet import Fleet
-from milepost.sources.folders import stream_dataset
+from milepost.jobs.live import run_stream
 from milepost.sources.scratch import scratch_folder
-from milepost.streaming import aggregates, landing, patterns
-
-
-def _pings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_dataset(spark, data_dir, "geolocation")
+from milepost.streaming.landing import daily_ping_counts
 
 
 def stream_ping_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of the ping stream, as landed in a table that stores each ping once."""
-    table = landing.LandedPings(spark, scratch_folder(spark))
-    return landing.daily_ping_counts(table.catch_up(_pings(spark, data_dir)))
+    return daily_ping_counts(run_stream(spark, "pings", data_dir, scratch_folder(spark)))
 
 
 def stream_risk_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risky events per driver, model, city and event type, kept current as pings arrive."""
-    trucks = Fleet.from_folder(spark, data_dir).trucks
-    table = aggregates.RiskSummaries(spark, scratch_folder(spark), trucks)
-    return table.catch_up(_pings(spark, data_dir))
+    return run_stream(spark, "risk_summaries", data_dir, scratch_folder(spark))
 
 
 def stream_last_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's last known location, kept current as pings arrive."""
-    table = aggregates.LastLocations(spark, scratch_folder(spark))
-    return table.catch_up(_pings(spark, data_dir))
+    return run_stream(spark, "last_locations", data_dir, scratch_folder(spark))
 
 
 def stream_fuel_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's fuel alert, kept current as readings arrive."""
-    trucks = Fleet.from_folder(spark, data_dir).trucks
-    table = aggregates.FuelAlerts(spark, scratch_folder(spark), trucks)
-    return table.catch_up(stream_dataset(spark, data_dir, "trucks_mg"))
+    return run_stream(spark, "fuel_alerts", data_dir, scratch_folder(spark))
 
 
 def stream_city_risk_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risky events per city over a sliding hour, revised as late pings arrive."""
-    table = aggregates.CityRiskWindows(spark, scratch_folder(spark))
-    return table.catch_up(_pings(spark, data_dir))
+    return run_stream(spark, "city_risk_windows", data_dir, scratch_folder(spark))
 
 
 def stream_idling_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long spells of idling per truck, extended and merged as pings arrive."""
-    table = patterns.IdlingEpisodes(spark, scratch_folder(spark))
-    return table.catch_up(_pings(spark, data_dir))
+    return run_stream(spark, "idling_episodes", data_dir, scratch_folder(spark))
 
 
 def stream_risk_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for three or more risky events of a driver within 30 minutes."""
-    table = patterns.RiskBursts(spark, scratch_folder(spark))
-    return table.catch_up(_pings(spark, data_dir))
+    return run_stream(spark, "risk_bursts", data_dir, scratch_folder(spark))

@@ -22,6 +22,16 @@ def driver_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations.driver_locations(_pings(spark, data_dir))
 
 
+def primary_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's most frequent city."""
+    return locations.primary_city(_pings(spark, data_dir))
+
+
+def last_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's last ping and last known position, city and state."""
+    return locations.last_location(_pings(spark, data_dir))
+
+
 def driver_geo_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """In how many cities, and at what speed, each driver has risky events."""
     return locations.driver_geo_exposure(_pings(spark, data_dir))

@@ -21,17 +21,17 @@ def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mpg_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients and training fit of the regression of monthly fleet MPG."""
-    return _fitted(spark, data_dir).fit_report
+    return _fitted(spark, data_dir).fit_report()
 
 
 def predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fleet MPG predicted one month ahead for the held-out year, with the errors."""
-    return _fitted(spark, data_dir).predictions
+    return _fitted(spark, data_dir).predictions()
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the MPG model does on the held-out year."""
-    return _fitted(spark, data_dir).metrics
+    return _fitted(spark, data_dir).metrics()
 
 
 def fuel_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,13 +42,13 @@ def fuel_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the forecast lies above or below the latest year's fleet MPG."""
-    return _fitted(spark, data_dir).outlook
+    return _fitted(spark, data_dir).outlook()
 
 
 def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast, month by month, against the fuel readings that came in later."""
     fleet = Fleet.from_folder(spark, data_dir)
-    return mpg.forecast_vs_actual(mpg.FleetForecast.fit(fleet.series).forecast, fleet.readings)
+    return mpg.forecast_vs_actual(mpg.FleetForecast.fit(fleet.series).forecast(), fleet.readings)
 
 
 def quarterly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +63,8 @@ def model_fuel_budget(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def driver_mpg_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's MPG one month ahead, from one model learned across all drivers."""
-    months = usage.driver_months(Fleet.from_folder(spark, data_dir).trucks)
-    return driver_mpg.driver_mpg_prediction(months)
+    histories = usage.driver_histories(Fleet.from_folder(spark, data_dir).trucks)
+    return driver_mpg.driver_mpg_prediction(histories)
 
 
 def risky_event_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,20 @@ from pyspark.sql import functions as F
 from milepost.fleet import Fleet
 from milepost.jobs import merging, screening
 from milepost.operators import profiling, uploads
-from milepost.sources.schemas import RAW_DATASETS
+from milepost.sources.schemas import FLEET_DATASETS, RAW_DATASETS
 from milepost.sources.scratch import scratch_folder
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, columns, drivers and rows per driver of the three raw tables."""
     fleet = Fleet.from_folder(spark, data_dir)
-    return profiling.table_profile({name: fleet.table(name) for name in sorted(RAW_DATASETS)})
+    return profiling.table_profile({name: fleet.dataset(name) for name in sorted(RAW_DATASETS)})
+
+
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and columns of the three raw tables and the five summaries."""
+    fleet = Fleet.from_folder(spark, data_dir)
+    return profiling.table_row_counts({name: fleet.dataset(name) for name in FLEET_DATASETS})
 
 
 def event_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +41,7 @@ def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each issue of each resent, incomplete, impossible or self-contradicting ping."""
     quarantine = screening.screen_pings(spark, data_dir, scratch_folder(spark)).quarantine
-    return quarantine.select("seq", F.explode("issues").alias("issue"))
+    return quarantine.select("seq", F.explode(F.split("issues", ",")).alias("issue"))
 
 
 def upload_check(spark: SparkSession, data_dir: str) -> DataFrame:

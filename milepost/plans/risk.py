@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milepost.fleet import Fleet
 from milepost.jobs import ingest, scoring
-from milepost.operators import composite, locations, risk_factor
+from milepost.operators import composite, interventions, locations, risk_factor
 from milepost.sources.scratch import scratch_folder
 
 
@@ -37,6 +37,11 @@ def risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk_factor.risk_summary(_factors(spark, data_dir))
 
 
+def risk_level_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number and percentage of drivers at each risk level."""
+    return risk_factor.risk_level_distribution(_factors(spark, data_dir))
+
+
 def high_risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every driver with a risk factor of 7 or more."""
     return risk_factor.high_risk_drivers(_located_factors(spark, data_dir))
@@ -52,6 +57,33 @@ def top_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk_factor.top_drivers(_factors(spark, data_dir))
 
 
+def most_anomalous_driver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk breakdown of whoever's MPG is furthest from their own history."""
+    return risk_factor.most_anomalous_driver(_factors(spark, data_dir))
+
+
+def behavior_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's risky events on a scale from 0 to 100."""
+    return composite.behavior_score(Fleet.from_folder(spark, data_dir).driver_risk)
+
+
+def efficiency_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The MPG of each driver with readings, from 0 for the best to 100 for the worst."""
+    return composite.efficiency_score(Fleet.from_folder(spark, data_dir).driver_mpg)
+
+
+def geo_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exposure of each driver with risky events, on a scale from 0 to 100."""
+    exposure = locations.driver_geo_exposure(Fleet.from_folder(spark, data_dir).pings)
+    return composite.geo_risk_score(exposure)
+
+
+def vehicle_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk of each rostered driver's truck model, on a scale from 0 to 100."""
+    fleet = Fleet.from_folder(spark, data_dir)
+    return composite.vehicle_risk_score(fleet.roster, fleet.model_risk)
+
+
 def driver_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's composite score from behaviour, fuel efficiency, geography and vehicle."""
     database = ingest.scratch_database_over(spark, data_dir)
@@ -68,7 +100,24 @@ def composite_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return composite.composite_score_summary(_scores(spark, data_dir))
 
 
+def risk_category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of drivers in each category of the composite score."""
+    return composite.risk_category_distribution(_scores(spark, data_dir))
+
+
+def composite_score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean, extremes and deviation of the composite score over the fleet."""
+    return composite.composite_score_stats(_scores(spark, data_dir))
+
+
 def score_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the two scores class the same drivers differently."""
     fleet = Fleet.from_folder(spark, data_dir)
     return composite.score_agreement(scoring.risk_factors(fleet), scoring.composite_scores(fleet))
+
+
+def mentor_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A low-risk mentor from the same city for each driver with a high or medium score."""
+    fleet = Fleet.from_folder(spark, data_dir)
+    cities = locations.primary_city(fleet.pings)
+    return interventions.mentor_pairing(scoring.composite_scores(fleet), cities)

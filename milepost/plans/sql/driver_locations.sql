@@ -1,9 +1 @@
-WITH most_frequent AS (
-  SELECT driverid, city AS primary_city
-  FROM geolocation
-  WHERE city IS NOT NULL
-  GROUP BY driverid, city
-  QUALIFY row_number() OVER (PARTITION BY driverid ORDER BY count(*) DESC, city) = 1
-)
-SELECT driverid, primary_city, last_latitude, last_longitude, last_city, last_state
-FROM $stream_last_location LEFT JOIN most_frequent USING (driverid)
+SELECT * EXCLUDE (last_seq) FROM $primary_city JOIN $last_location USING (driverid)

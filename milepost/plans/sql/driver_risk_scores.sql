@@ -1,32 +1,13 @@
-WITH fuel AS (
-  SELECT driverid, avg_mpg,
-         trunc((max(avg_mpg) OVER () - avg_mpg)
-               / nullif(max(avg_mpg) OVER () - min(avg_mpg) OVER (), 0) * 100)::INT AS score
-  FROM $driver_mpg
-),
-geo AS (
-  SELECT *, trunc(geo_risky_events / max(geo_risky_events) OVER () * 100)::INT AS score
-  FROM $driver_geo_exposure
-),
-models AS (
-  SELECT model,
-         trunc(risky_event_count / nullif(max(risky_event_count) OVER (), 0) * 100)::INT AS score
-  FROM $model_risk
-),
-parts AS (
-  SELECT driverid,
-         trunc(risky_event_count / nullif(max(risky_event_count) OVER (), 0) * 100)::INT
-           AS behavior_score,
-         risky_event_count, fuel.score AS efficiency_score, avg_mpg,
-         coalesce(geo.score, 0) AS geo_risk_score,
-         coalesce(geo_risky_events, 0) AS geo_risky_events,
-         coalesce(risky_cities_count, 0) AS risky_cities_count,
-         model, models.score AS vehicle_risk_score
-  FROM $driver_risk
-  LEFT JOIN fuel USING (driverid)
-  LEFT JOIN geo USING (driverid)
-  LEFT JOIN $roster USING (driverid)
-  LEFT JOIN models USING (model)
+WITH parts AS (
+  SELECT * REPLACE (
+    coalesce(geo_risk_score, 0) AS geo_risk_score,
+    coalesce(geo_risky_events, 0) AS geo_risky_events,
+    coalesce(risky_cities_count, 0) AS risky_cities_count
+  )
+  FROM $behavior_score
+  LEFT JOIN $efficiency_score USING (driverid)
+  LEFT JOIN $geo_risk_score USING (driverid)
+  LEFT JOIN $vehicle_risk_score USING (driverid)
 )
 SELECT *,
        trunc(behavior_score * 0.40::DOUBLE + efficiency_score * 0.20::DOUBLE

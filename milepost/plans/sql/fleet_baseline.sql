@@ -2,7 +2,4 @@ SELECT *
 FROM (
   SELECT count(mpg) AS mpg_values, avg(mpg) AS fleet_mean, stddev_samp(mpg) AS fleet_std
   FROM $usage_history
-) POSITIONAL JOIN (
-  SELECT count(*) AS driver_count, avg(hist_mean) AS avg_hist_mean, avg(hist_std) AS avg_hist_std
-  FROM $driver_baseline
-)
+) POSITIONAL JOIN $baseline_summary

@@ -2,8 +2,9 @@ WITH judged AS (
   SELECT upload_id, line_no,
          CASE WHEN fields = [''] THEN 'blank'
               WHEN len(fields) <> 10 THEN 'field_count'
-              WHEN false IN regexp_full_match([n, '(-?\d{1,9}(\.\d+)?)?') FOR n IN fields[4:5]]
-                OR false IN regexp_full_match([n, '(-?\d{1,9})?') FOR n IN fields[8:10]] THEN 'bad_number'
+              WHEN false IN [regexp_full_match(n, '(-?\d{1,9}(\.\d+)?)?') FOR n IN fields[4:5]]
+                OR false IN [regexp_full_match(n, '(-?\d{1,9})?') FOR n IN fields[8:10]]
+                THEN 'bad_number'
               ELSE 'ok' END AS status,
          CASE WHEN status = 'ok' THEN [nullif(field, '') FOR field IN fields] END AS f
   FROM $accepted_lines

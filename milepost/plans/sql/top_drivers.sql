@@ -1,5 +1,6 @@
 WITH entries AS (
-  SELECT *, unnest(['risky_event_count', 'fuel_penalty', 'risk_factor', 'abs_z_score']) AS ranked_by,
+  SELECT *,
+         unnest(['risky_event_count', 'fuel_penalty', 'risk_factor', 'abs_z_score']) AS ranked_by,
          unnest([risky_event_count, fuel_penalty, risk_factor, abs(z_score_personal)]) AS measure
   FROM $comprehensive_risk
 )

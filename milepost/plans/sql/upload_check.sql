@@ -9,7 +9,8 @@ sound_months AS (
   GROUP BY upload_id
   HAVING count(DISTINCT miles) = count(*) AND count(gas) = count(*)
      AND bool_and(gas = miles[1:5] || '_gas')
-     AND bool_and(regexp_full_match(miles, '(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)\d\d_miles'))
+     AND bool_and(regexp_full_match(miles, '[a-z]{3}\d\d_miles'))
+     AND count(try_strptime(miles[1:3], '%b')) = count(*)
 )
 SELECT upload_id, dataset, file_name,
        (SELECT count(*) FROM upload_lines l WHERE l.upload_id = u.upload_id AND line_no > 1)

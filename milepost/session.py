@@ -8,7 +8,12 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the call site of every column operation doubles the time to build a plan.
+    # Streams keep state for every driver and never expire it, so it must not have to fit the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording the call site of every column operation slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

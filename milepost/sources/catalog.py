@@ -6,6 +6,7 @@ stopped write never keep the next run from creating it.
 
 import uuid
 from collections.abc import Callable, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -42,7 +43,7 @@ def scratch_database(spark: SparkSession) -> str:
 
 def database_location(spark: SparkSession, database: str) -> str:
     """The folder in which a database stores its tables."""
-    return spark.catalog.getDatabase(_quoted(database)).locationUri
+    return unquote(spark.catalog.getDatabase(_quoted(database)).locationUri)
 
 
 def list_tables(spark: SparkSession, database: str) -> list[str]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from milepost.operators.frames import union_all
+from milepost.operators.frames import no_rows, union_all
 from milepost.operators.joins import rows_absent_from
 from milepost.sources import storage
 
@@ -56,7 +56,7 @@ class KeyedTable:
         """The current rows. Later writes do not change the returned frame."""
         current = self._current()
         if not current:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return no_rows(self.spark, self.schema)
         snapshot, *changes = current
         rows = self.spark.read.schema(self.schema).parquet(self._path(snapshot))
         return self._merge(rows, self._latest(changes)) if changes else rows

@@ -1,5 +1,6 @@
 """Tables that Structured Streaming keeps current.
 
 None of them drops a row for being late, and none depends on the order of arrival or on how the
-stream is cut into batches.
+stream is cut into batches. State therefore has no expiry, and on a large fleet belongs on disk:
+use the RocksDB state store, as ``milepost.session`` does.
 """

@@ -31,6 +31,8 @@ class FuelAlerts(LiveKeyedTable):
         " z_score_personal double, alert_level string, direction string"
     )
     keys = ("driverid",)
+    streamed_dataset = "trucks_mg"
+    static_datasets = ("trucks",)
 
     def __init__(self, spark: SparkSession, folder: str, trucks: DataFrame):
         super().__init__(spark, folder)
@@ -50,6 +52,7 @@ class RiskSummaries(LiveKeyedTable):
 
     schema = "summary string, subject string, risky_event_count bigint"
     keys = ("summary", "subject")
+    static_datasets = ("trucks",)
 
     def __init__(self, spark: SparkSession, folder: str, trucks: DataFrame):
         super().__init__(spark, folder)
@@ -62,12 +65,12 @@ class RiskSummaries(LiveKeyedTable):
             "event_type_counts": ("event", is_risky()),
         }
         entries = (
-            F.struct(F.lit(name).alias("summary"), F.col(key).alias("subject"), counts.alias("counts"))
-            for name, (key, counts) in listed.items()
+            F.struct(F.lit(name).alias("summary"), F.col(key).alias("subject"), rule.alias("kept"))
+            for name, (key, rule) in listed.items()
         )
         return (
             stream.select(F.inline(F.array(*entries)), "event_ind")
-            .where("counts")
+            .where("kept")
             .groupBy(*self.keys)
             .agg(F.count_if(is_risky()).alias("risky_event_count"))
         )

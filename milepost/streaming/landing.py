@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from milepost.functions.dates import utc_date
 from milepost.functions.pings import is_risky
+from milepost.operators.frames import no_rows
 from milepost.operators.joins import rows_absent_from, rows_present_in
 from milepost.sources import schemas, storage
 from milepost.sources.scratch import cached
@@ -14,13 +15,16 @@ from milepost.streaming.live_table import LiveTable
 _CONTENT = [name for name in schemas.GEOLOCATION.names if name != "seq"]
 _STORED = StructType(list(schemas.GEOLOCATION)).add("event_date", "date").add("batch_id", "long")
 
+# The name that Spark gives the partition of a null value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class LandedPings(LiveTable):
     """Distinct pings, in Parquet partitioned by UTC day and then by batch.
 
     Copies are recognised against the table itself rather than in streaming state, which would have
     to hold every ping for ever. A copy has the day of its original, so only the days that a batch
-    touches are read. A replayed batch replaces its own partitions.
+    touches are listed and read. A replayed batch replaces its own partitions.
     """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -33,20 +37,22 @@ class LandedPings(LiveTable):
             self._write(distinct, batch_id)
             return
         with cached(distinct):
-            days = [row.event_date for row in distinct.select("event_date").distinct().collect()]
-            same_day = F.col("event_date").isin(days) | (F.col("event_date").isNull() & F.lit(None in days))
-            earlier = self._stored().where(same_day & (F.col("batch_id") < batch_id))
+            days = distinct.select("event_date").distinct().collect()
+            folders = [f"event_date={day or _NULL_PARTITION}" for (day,) in days]
+            earlier = self._stored(folders).where(F.col("batch_id") < batch_id)
             # Matching the table against the batch first lets Spark broadcast a small batch.
             copies = rows_present_in(earlier, distinct, _CONTENT)
             self._write(rows_absent_from(distinct, copies, _CONTENT), batch_id)
 
     def read(self) -> DataFrame:
-        return self._stored().drop("batch_id")
+        return self._stored([""]).drop("batch_id")
 
-    def _stored(self) -> DataFrame:
-        if not storage.exists(self.spark, self.data_folder):
-            return self.spark.createDataFrame([], _STORED).limit(0)
-        return self.spark.read.schema(_STORED).parquet(self.data_folder)
+    def _stored(self, folders: list[str]) -> DataFrame:
+        paths = [storage.join(self.data_folder, folder) for folder in folders]
+        paths = [path for path in paths if storage.exists(self.spark, path)]
+        if not paths:
+            return no_rows(self.spark, _STORED)
+        return self.spark.read.schema(_STORED).option("basePath", self.data_folder).parquet(*paths)
 
     def _write(self, pings: DataFrame, batch_id: int) -> None:
         (

@@ -18,6 +18,11 @@ class LiveTable(ABC):
     started on the same folder again resumes where the last one stopped.
     """
 
+    streamed_dataset: ClassVar[str] = "geolocation"
+
+    # The datasets that the constructor takes after the folder.
+    static_datasets: ClassVar[Sequence[str]] = ()
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.data_folder = storage.join(folder, "data")
@@ -36,7 +41,7 @@ class LiveTable(ABC):
         """The result as of the last stored batch."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch at an interval such as ``"5 minutes"``, or else until the input is used up."""
+        """Run a batch ``every`` so often, such as "5 minutes", or until the input is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)
@@ -47,11 +52,6 @@ class LiveTable(ABC):
             .start()
         )
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Take in everything that has arrived, stop, and return the result."""
-        self.start(stream).awaitTermination()
-        return self.read()
-
 
 class LiveKeyedTable(LiveTable):
     """A live table with one row per key. Each batch is committed as the version of its number."""

@@ -4,9 +4,10 @@ The stored table is the state: it also holds the spells and incidents that are t
 A batch rereads only the stored rows close to its own pings, and writes only those that change.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.dates import microseconds, time_slot
@@ -19,12 +20,6 @@ from milepost.sources.scratch import cached
 from milepost.streaming.live_table import LiveKeyedTable
 
 
-def _since(stored: DataFrame, column: str, new: DataFrame, earliest: str, reach: timedelta) -> DataFrame:
-    """The stored rows not more than ``reach`` older than the new ones. Older files are skipped."""
-    [(micros,)] = new.agg(F.min(F.unix_micros(earliest))).collect()
-    return stored.where(F.col(column) >= F.timestamp_micros(F.lit(micros).cast("long") - microseconds(reach)))
-
-
 class IdlingEpisodes(LiveKeyedTable):
     """Each truck's long spells of idling, those still going on included."""
 
@@ -35,14 +30,17 @@ class IdlingEpisodes(LiveKeyedTable):
         return stream.where(is_idling()).select("truckid", "ts", "idling_ind")
 
     def commit(self, batch: DataFrame, version: int) -> None:
+        """A spell that grows at its start, or joins the one before, gives up its old key."""
         with cached(episodes.idling_spans(batch)) as spans:
-            recent = _since(self.table.read(), "end", spans, "start", episodes.IDLING_BREAK)
-            known = recent.join(spans, "truckid", "left_semi")
+            in_reach = F.col("end") >= _before_earliest(spans, "start", episodes.IDLING_BREAK)
+            known = self.table.read().where(in_reach).join(spans, "truckid", "left_semi")
             with cached(episodes.idling_spells(spans.unionByName(known))) as spells:
                 written = rows_absent_from(spells, known, spells.columns)
                 absorbed = rows_absent_from(known, spells, self.keys)
-                changes = written.withColumn(DELETED, F.lit(False))
-                self.table.apply(changes.unionByName(absorbed.withColumn(DELETED, F.lit(True))), version)
+                changes = written.withColumn(DELETED, F.lit(False)).unionByName(
+                    absorbed.withColumn(DELETED, F.lit(True))
+                )
+                self.table.apply(changes, version)
 
     def read(self) -> DataFrame:
         return episodes.idling_episodes(self.table.read())
@@ -58,18 +56,27 @@ class RiskBursts(LiveKeyedTable):
         return risky_events(stream).select("driverid", "ts", "event_ind")
 
     def commit(self, batch: DataFrame, version: int) -> None:
-        """A new incident changes counts in its time slot and the next, which need the one before."""
-        slot = time_slot(F.col("alert_ts"), episodes.BURST_WINDOW)
+        """An incident changes counts in its time slot and the next. Counting needs one more."""
         with cached(episodes.risk_incidents(batch)) as new:
-
-            def near_new(incidents: DataFrame, steps: list[int]) -> DataFrame:
-                near = new.select("driverid", F.explode(F.array(*(slot + step for step in steps))).alias("slot"))
-                return incidents.withColumn("slot", slot).join(near.distinct(), near.columns, "left_semi").drop("slot")
-
-            recent = _since(self.table.read(), "alert_ts", new, "alert_ts", 2 * episodes.BURST_WINDOW)
-            known = near_new(recent.select(*self.keys), [-1, 0, 1])
-            counted = episodes.count_recent_incidents(known.unionByName(new).distinct())
-            self.table.apply(near_new(counted, [0, 1]), version)
+            oldest = _before_earliest(new, "alert_ts", 2 * episodes.BURST_WINDOW)
+            recent = self.table.read().where(F.col("alert_ts") >= oldest).select(*self.keys)
+            incidents = _in_slots_near(recent, new, steps=(-1, 0, 1)).unionByName(new).distinct()
+            counted = episodes.count_recent_incidents(incidents)
+            self.table.apply(_in_slots_near(counted, new, steps=(0, 1)), version)
 
     def read(self) -> DataFrame:
         return episodes.risk_bursts(self.table.read())
+
+
+def _before_earliest(df: DataFrame, column: str, margin: timedelta) -> Column:
+    """The earliest instant in a column less a margin, as a literal that lets scans skip files."""
+    [(earliest,)] = df.agg(F.min(F.unix_micros(column))).collect()
+    return F.timestamp_micros(F.lit(earliest).cast("long") - microseconds(margin))
+
+
+def _in_slots_near(incidents: DataFrame, new: DataFrame, steps: Sequence[int]) -> DataFrame:
+    """The incidents that lie one of ``steps`` time slots after a new incident of their driver."""
+    slot = time_slot(F.col("alert_ts"), episodes.BURST_WINDOW)
+    near = new.select("driverid", F.explode(F.array(*(slot + n for n in steps))).alias("slot"))
+    slotted = incidents.withColumn("slot", slot)
+    return slotted.join(near.distinct(), ["driverid", "slot"], "left_semi").drop("slot")

@@ -1,11 +1,11 @@
-"""Comparing a Spark result with the result of SQL in DuckDB."""
+"""Comparing Spark results with expected rows, or with the result of SQL in DuckDB."""
 
 import math
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 TABLES = ("geolocation", "trucks", "trucks_mg", "uploads", "upload_lines")
 
@@ -60,3 +60,13 @@ def assert_matches_sql(df: DataFrame, sql: str, folder: str) -> None:
     assert _kinds(found) == _kinds(expected), f"{_kinds(found)} != {_kinds(expected)}"
     is_sorted = sql.strip().splitlines()[-1].startswith(("ORDER BY", "LIMIT"))
     assert_same_rows(_rows(found), _rows(expected), is_sorted)
+
+
+def rows(df: DataFrame, *columns: str) -> list[tuple]:
+    """The rows of a frame as plain tuples, optionally of some columns only."""
+    return [tuple(row) for row in (df.select(*columns) if columns else df).collect()]
+
+
+def column(df: DataFrame, value: Column | str) -> list:
+    """The values of one column or expression."""
+    return [row[0] for row in df.select(value).collect()]
