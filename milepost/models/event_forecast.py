@@ -32,7 +32,7 @@ def risky_event_forecast(
     cutoff: date = CUTOFF,
     history_days: int = HISTORY_DAYS,
     horizon_days: int = HORIZON_DAYS,
-    weekly_decay: float = 0.7,
+    weekly_decay: float = 0.75,
 ) -> DataFrame:
     """Risky events per state for each day from the cutoff on: forecast, flat baseline and actual.
 

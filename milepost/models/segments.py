@@ -12,7 +12,8 @@ from milepost.operators.frames import with_known
 from milepost.sources.scratch import checkpointed
 
 STYLE = ("risk_rate", "idling_rate", "avg_velocity", "avg_mpg")
-DRIVERS_PER_TASK = 50_000
+MIN_TASKS = 8
+DRIVERS_PER_TASK = 1_000_000
 
 
 def driving_styles(pings: DataFrame, driver_mpg: DataFrame) -> DataFrame:
@@ -35,8 +36,8 @@ def driver_segments(
     if not scaling.rows:
         return styles.withColumn("segment", F.lit(0))
     # K-means samples its start per partition, so the layout must follow from the data alone.
-    tasks = math.ceil(scaling.rows / DRIVERS_PER_TASK)
+    tasks = max(MIN_TASKS, math.ceil(scaling.rows / DRIVERS_PER_TASK))
     laid_out = styles.repartition(tasks, "driverid").sortWithinPartitions("driverid")
     points = assemble_features(scaling.standardise(laid_out, "z_"), [f"z_{name}" for name in STYLE])
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment").fit(points)
+    model = KMeans(k=k, seed=seed, maxIter=100, tol=0.005, predictionCol="segment").fit(points)
     return model.transform(points).select(*styles.columns, "segment")

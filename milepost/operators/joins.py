@@ -15,10 +15,7 @@ from milepost.functions.aggregates import total
 from milepost.operators.frames import with_known
 from milepost.sources.scratch import checkpointed
 
-# A lookup is broadcast only up to this many bytes, unless the session sets another limit.
-BROADCAST_LIMIT_SETTING = "spark.milepost.maxBroadcastBytes"
-DEFAULT_BROADCAST_LIMIT = 128 << 20
-
+MAX_BROADCAST_BYTES = 64 << 20
 HOT_KEYS = 10_000
 CATEGORY_SALTS = 32
 
@@ -31,12 +28,16 @@ def attach_global_stats(df: DataFrame, stats: DataFrame) -> DataFrame:
     return df.withColumn("_stats", packed).select(*df.columns, "_stats.*")
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Measure a frame, now, and say whether every executor can be sent a copy."""
-    limit = df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+def fits_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Measure a frame, now, and say whether every executor can be sent a copy.
+
+    Nothing fits in a session that has turned broadcast joins off.
+    """
+    if df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
     as_text = F.octet_length(F.struct(*df.columns).cast("string"))
     [(size,)] = df.agg(total(as_text + _BYTES_PER_FIELD * len(df.columns))).collect()
-    return size <= int(limit)
+    return size <= max_bytes
 
 
 def join_category(

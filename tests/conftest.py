@@ -34,7 +34,6 @@ def strained_spark(spark) -> SparkSession:
     """A session that plans small data as if it were huge, in a time zone far from UTC."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.milepost.maxBroadcastBytes", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
     return session

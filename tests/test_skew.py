@@ -44,11 +44,11 @@ def test_join_lookup_leaves_rows_in_place_when_the_lookup_is_small(spark):
     assert column(joined, "id") == list(range(100))
 
 
-def test_fits_broadcast_goes_by_bytes_not_rows(spark):
-    session = spark.newSession()
-    session.conf.set(joins.BROADCAST_LIMIT_SETTING, "1000")
-    assert joins.fits_broadcast(session.range(10))
-    assert not joins.fits_broadcast(session.range(1).select(F.repeat(F.lit("x"), 1000).alias("x")))
+def test_fits_broadcast_goes_by_bytes_and_by_the_session(spark, strained_spark):
+    one_long_row = frame(spark, "text string", ("x" * 1000,))
+    assert joins.fits_broadcast(spark.range(10), max_bytes=1000)
+    assert not joins.fits_broadcast(one_long_row, max_bytes=1000)
+    assert not joins.fits_broadcast(strained_spark.range(1))
 
 
 def test_join_category_deals_a_category_out(facts):
