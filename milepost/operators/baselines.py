@@ -11,7 +11,7 @@ from milepost.functions.numeric import round_half_even, sorted_quantile
 from milepost.operators.frames import with_known
 from milepost.operators.joins import attach_global_stats, split_large_groups
 from milepost.operators.quantiles import exact_quantiles
-from milepost.operators.usage import monthly_mpg, mpg_values, unpivot_months
+from milepost.operators.usage import mpg_values, usage_history
 
 QUARTILES = {"hist_median": 0.5, "hist_q1": 0.25, "hist_q3": 0.75}
 
@@ -24,11 +24,6 @@ def _rounded(value: Column) -> Column:
     return round_half_even(value, 4)
 
 
-def mpg_history(trucks: DataFrame) -> DataFrame:
-    """One row per roster row and month with its ``mpg``, which may be null."""
-    return monthly_mpg(unpivot_months(trucks))
-
-
 def pooled_mpg(trucks: DataFrame) -> DataFrame:
     """Each driver's monthly MPG values as the sorted array ``values``. For bounded groups only."""
     pooled = F.sort_array(F.array_compact(F.flatten(F.collect_list("values")))).alias("values")
@@ -39,7 +34,7 @@ def pooled_mpg(trucks: DataFrame) -> DataFrame:
 def driver_moments(trucks: DataFrame) -> DataFrame:
     """The mean, sample deviation and extremes of each driver's monthly MPG."""
     return (
-        mpg_history(with_known(trucks, "driverid"))
+        usage_history(with_known(trucks, "driverid"))
         .groupBy("driverid")
         .agg(
             _rounded(F.avg("mpg")).alias("hist_mean"),
@@ -56,7 +51,7 @@ def driver_quartiles(trucks: DataFrame, max_pooled_rows: int = MAX_POOLED_ROWS)
     picked = (sorted_quantile(F.col("values"), q).alias(name) for name, q in QUARTILES.items())
     quartiles = pooled_mpg(usual).select("driverid", *picked)
     if large is not None:
-        of_large = exact_quantiles(mpg_history(large), "driverid", "mpg", QUARTILES)
+        of_large = exact_quantiles(usage_history(large), "driverid", "mpg", QUARTILES)
         quartiles = quartiles.unionByName(of_large)
     return quartiles.withColumns({name: _rounded(F.col(name)) for name in QUARTILES})
 
@@ -81,7 +76,7 @@ def driver_baseline(
 def model_baseline(trucks: DataFrame) -> DataFrame:
     """The mean and sample deviation of MPG over all months of each truck model."""
     return (
-        mpg_history(with_known(trucks, "model"))
+        usage_history(with_known(trucks, "model"))
         .groupBy("model")
         .agg(
             _rounded(F.avg("mpg")).alias("model_mean"),
@@ -92,7 +87,7 @@ def model_baseline(trucks: DataFrame) -> DataFrame:
 
 def fleet_moments(trucks: DataFrame) -> DataFrame:
     """One row with the number, mean and sample deviation of all monthly MPG values."""
-    return mpg_history(trucks).agg(
+    return usage_history(trucks).agg(
         F.count("mpg").alias("mpg_values"),
         F.avg("mpg").alias("fleet_mean"),
         F.stddev_samp("mpg").alias("fleet_std"),

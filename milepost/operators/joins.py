@@ -17,8 +17,8 @@ from milepost.sources.scratch import checkpointed
 
 MAX_BROADCAST_BYTES = 64 << 20
 HOT_KEYS = 10_000
-CATEGORY_SALTS = 32
 
+_SALT_MASK = 0b11111
 _BYTES_PER_FIELD = 16
 
 
@@ -46,10 +46,10 @@ def join_category(
     """Join on a key with few, uneven values, such as the truck model.
 
     Spark broadcasts the lookup if it measures it as small. Otherwise each category is dealt out
-    over several tasks by ``spread_by``, which adaptive execution is then free to split further.
+    over 32 salts by ``spread_by``, which adaptive execution is then free to split further.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(CATEGORY_SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(CATEGORY_SALTS - 1))))
+    salted = rows.withColumn("_salt", F.hash(spread_by).bitwiseAND(_SALT_MASK))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALT_MASK))))
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 

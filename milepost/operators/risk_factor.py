@@ -12,7 +12,9 @@ from milepost.operators.frames import union_all, with_all_row, with_known
 from milepost.operators.joins import join_category
 from milepost.sources.scratch import checkpointed
 
+# Risk levels, and the risk factor from which each but the last applies.
 RISK_LEVELS = ("HIGH RISK", "MEDIUM RISK", "LOW RISK")
+RISK_CUTS = (7.0, 5.0)
 
 _FUEL = (
     "model",
@@ -65,7 +67,7 @@ def model_penalty(context: DataFrame) -> Column:
 
 
 def risk_factor(
-    df: DataFrame, bounds: tuple[float, float] = (1.0, 10.0), cuts: Sequence[float] = (7.0, 5.0)
+    df: DataFrame, bounds: tuple[float, float] = (1.0, 10.0), cuts: Sequence[float] = RISK_CUTS
 ) -> DataFrame:
     """Add up the three kinds of points. The level follows the clipped and rounded total."""
     raw = F.col("base_event_risk") + F.col("fuel_penalty") + F.col("model_penalty")
@@ -74,9 +76,9 @@ def risk_factor(
     return df.withColumns({"risk_factor_raw": raw, "risk_factor": factor, "risk_level": level})
 
 
-def risk_flags(df: DataFrame) -> DataFrame:
+def risk_flags(df: DataFrame, cut: float = RISK_CUTS[0]) -> DataFrame:
     """Add flags, never null, for high risk, for a fuel alert and for both at once."""
-    high_risk = F.col("risk_level") == RISK_LEVELS[0]
+    high_risk = is_true(F.col("risk_factor") >= cut)
     fuel_alert = is_true(F.col("alert_level") != NORMAL)
     both = high_risk & fuel_alert
     return df.withColumns(

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from milepost.functions.aggregates import total
 from milepost.functions.dates import utc_date, week_start
-from milepost.operators.baselines import iqr_fences, mpg_history
+from milepost.operators.baselines import iqr_fences
 from milepost.operators.frames import union_all, with_known
 from milepost.operators.summaries import risky_events
+from milepost.operators.usage import usage_history
 
 # An estimated quantile is off by at most one part in this many of the group's rows.
 QUANTILE_ACCURACY = 1000
@@ -36,7 +37,7 @@ def model_mpg_quartiles_approx(trucks: DataFrame, accuracy: int = QUANTILE_ACCUR
     names = ("mpg_q1", "mpg_median", "mpg_q3")
     quartiles = (estimates[at].alias(name) for at, name in enumerate(names))
     return (
-        with_known(mpg_history(trucks), "model", "mpg")
+        with_known(usage_history(trucks), "model", "mpg")
         .groupBy("model")
         .agg(F.count("*").alias("mpg_values"), *quartiles)
         .transform(iqr_fences, "mpg_q1", "mpg_q3")

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.numeric import FLAT_DEVIATION, is_true, ratio
-from milepost.operators.baselines import MAX_POOLED_ROWS, mpg_history, pooled_mpg
+from milepost.operators.baselines import MAX_POOLED_ROWS, pooled_mpg
 from milepost.operators.frames import union_all, with_known
 from milepost.operators.joins import fits_broadcast, join_category, split_large_groups
+from milepost.operators.usage import usage_history
 from milepost.sources.scratch import cached, checkpointed
 
 _RESULT = ("driverid", "initial", "kept", "passes", "mean", "std")
@@ -29,7 +30,7 @@ def trimmed_driver_baseline(
     usual, large = split_large_groups(with_known(trucks, "driverid"), "driverid", max_pooled_rows)
     trimmed = _trim_within_rows(pooled_mpg(usual), sigmas)
     if large is not None:
-        with cached(with_known(mpg_history(large), "mpg").select("driverid", "mpg")) as values:
+        with cached(with_known(usage_history(large), "mpg").select("driverid", "mpg")) as values:
             trimmed = trimmed.unionByName(_trim_by_aggregation(values, sigmas))
     deviation = F.when(F.col("std") <= FLAT_DEVIATION, 0.0).otherwise(F.col("std"))
     return trimmed.select(

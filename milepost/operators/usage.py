@@ -36,9 +36,14 @@ def unpivot_months(trucks: DataFrame) -> DataFrame:
         _array(month.miles for month in months).alias("miles"),
         _array(month.gas for month in months).alias("gas"),
     )
-    labels = F.posexplode(_array(f"'{month.label}'" for month in months)).alias("at", "year_month")
-    cells = (F.col(figure)[F.col("at")].alias(figure) for figure in ("miles", "gas"))
-    return packed.select("*", labels).select(*ROSTER_IDS, "year_month", *cells)
+    calendar = _array(
+        f"struct('{month.label}' AS year_month, DATE '{month.label}-01' AS date,"
+        f" {month.year} AS year, {month.month} AS month, {month.quarter} AS quarter)"
+        for month in months
+    )
+    cells = (F.get(figure, "at").alias(figure) for figure in ("miles", "gas"))
+    exploded = packed.select("*", F.posexplode(calendar).alias("at", "calendar"))
+    return exploded.select(*ROSTER_IDS, "calendar.*", *cells)
 
 
 def monthly_mpg(usage: DataFrame, on_no_gas: float | None = None) -> DataFrame:
@@ -63,7 +68,7 @@ def calendar_columns(usage: DataFrame) -> DataFrame:
 
 def usage_history(trucks: DataFrame) -> DataFrame:
     """Every month of every roster row as recorded. A month of gas without miles has MPG 0."""
-    return unpivot_months(trucks).transform(calendar_columns).transform(monthly_mpg)
+    return monthly_mpg(unpivot_months(trucks))
 
 
 def trucks_time_series(trucks: DataFrame) -> DataFrame:
@@ -78,11 +83,26 @@ def mpg_values(trucks: DataFrame) -> Column:
     return _array(f"IF({month.gas} > 0, {month.miles} / {month.gas}, NULL)" for month in months)
 
 
+def driver_months(trucks: DataFrame) -> DataFrame:
+    """Each driver's ``mpg`` per valid ``month_index``. A driver's months stay in one partition."""
+    exploded = _mpg_by_driver(trucks).select("*", F.posexplode("months").alias("at", "month_index"))
+    months = exploded.select("driverid", "month_index", F.get("mpgs", "at").alias("mpg"))
+    return with_known(months, "mpg")
+
+
 def driver_histories(trucks: DataFrame) -> DataFrame:
-    """One row per driver: their valid ``months``, as indexes in order, and the ``mpgs`` of those.
+    """``driver_months`` with one row per driver, as the arrays ``months`` and ``mpgs`` in order."""
+    return _mpg_by_driver(trucks).select(
+        "driverid",
+        F.filter("months", lambda _, at: F.get("mpgs", at).isNotNull()).alias("months"),
+        F.array_compact("mpgs").alias("mpgs"),
+    )
+
 
-    A month's MPG is taken over all of a driver's roster rows. They are summed while still wide, so
-    the shuffle carries one row per driver and task rather than one per month.
+def _mpg_by_driver(trucks: DataFrame) -> DataFrame:
+    """Each month's MPG over those of a driver's roster rows in which it is valid, or else null.
+
+    Rows are summed while still wide, so the shuffle carries one per driver, not one per month.
     """
     months = roster_months(trucks)
 
@@ -90,20 +110,5 @@ def driver_histories(trucks: DataFrame) -> DataFrame:
         return f"sum(IF({month.miles} > 0 AND {month.gas} > 0, {column}, NULL))"
 
     mpgs = _array(f"{summed(month, month.miles)} / {summed(month, month.gas)}" for month in months)
-    indexes = _array(str(month.index) for month in months)
-    return (
-        with_known(trucks, "driverid")
-        .groupBy("driverid")
-        .agg(mpgs.alias("mpgs"))
-        .select(
-            "driverid",
-            F.filter(indexes, lambda _, at: F.get("mpgs", at).isNotNull()).alias("months"),
-            F.array_compact("mpgs").alias("mpgs"),
-        )
-    )
-
-
-def driver_months(trucks: DataFrame) -> DataFrame:
-    """``driver_histories`` with one row per month. A driver's months stay in one partition."""
-    months = driver_histories(trucks).select("*", F.posexplode("months").alias("at", "month_index"))
-    return months.select("driverid", "month_index", F.get("mpgs", "at").alias("mpg"))
+    by_driver = with_known(trucks, "driverid").groupBy("driverid").agg(mpgs.alias("mpgs"))
+    return by_driver.withColumn("months", _array(str(month.index) for month in months))

@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Iterable
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql.types import (
     DataType,
@@ -23,7 +23,8 @@ ROSTER_IDS = ("driverid", "truckid", "model")
 _TEXT, _INT, _LONG, _DOUBLE = StringType(), IntegerType(), LongType(), DoubleType()
 
 
-class Month(NamedTuple):
+@dataclass(frozen=True, order=True)
+class Month:
     """A month of the roster, which holds it in two columns such as ``jan09_miles, jan09_gas``."""
 
     year: int
@@ -42,6 +43,10 @@ class Month(NamedTuple):
     def label(self) -> str:
         return f"{self.year}-{self.month:02}"
 
+    @property
+    def quarter(self) -> int:
+        return (self.month + 2) // 3
+
     @property
     def index(self) -> int:
         """A number that grows by one from each calendar month to the next."""

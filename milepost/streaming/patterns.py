@@ -4,7 +4,6 @@ The stored table is the state: it also holds the spells and incidents that are t
 A batch rereads only the stored rows close to its own pings, and writes only those that change.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -33,7 +32,8 @@ class IdlingEpisodes(LiveKeyedTable):
         """A spell that grows at its start, or joins the one before, gives up its old key."""
         with cached(episodes.idling_spans(batch)) as spans:
             in_reach = F.col("end") >= _before_earliest(spans, "start", episodes.IDLING_BREAK)
-            known = self.table.read().where(in_reach).join(spans, "truckid", "left_semi")
+            trucks = spans.select("truckid").distinct()
+            known = self.table.read().where(in_reach).join(trucks, "truckid", "left_semi")
             with cached(episodes.idling_spells(spans.unionByName(known))) as spells:
                 written = rows_absent_from(spells, known, spells.columns)
                 absorbed = rows_absent_from(known, spells, self.keys)
@@ -56,13 +56,18 @@ class RiskBursts(LiveKeyedTable):
         return risky_events(stream).select("driverid", "ts", "event_ind")
 
     def commit(self, batch: DataFrame, version: int) -> None:
-        """An incident changes counts in its time slot and the next. Counting needs one more."""
+        """Recount around the new incidents, and store the counts that grew.
+
+        A new incident raises counts in its own time slot and the next, and those look back one
+        more. Counts in that earliest slot come out too low here, and so are left as they are.
+        """
         with cached(episodes.risk_incidents(batch)) as new:
             oldest = _before_earliest(new, "alert_ts", 2 * episodes.BURST_WINDOW)
-            recent = self.table.read().where(F.col("alert_ts") >= oldest).select(*self.keys)
-            incidents = _in_slots_near(recent, new, steps=(-1, 0, 1)).unionByName(new).distinct()
-            counted = episodes.count_recent_incidents(incidents)
-            self.table.apply(_in_slots_near(counted, new, steps=(0, 1)), version)
+            known = _in_slots_around(self.table.read().where(F.col("alert_ts") >= oldest), new)
+            incidents = rows_absent_from(known, new, self.keys).select(*self.keys).unionByName(new)
+            before = known.select(*self.keys, F.col("incidents").alias("before"))
+            counted = episodes.count_recent_incidents(incidents).join(before, new.columns, "left")
+            self.table.apply(counted.where(F.col("incidents") > F.zeroifnull("before")), version)
 
     def read(self) -> DataFrame:
         return episodes.risk_bursts(self.table.read())
@@ -74,9 +79,9 @@ def _before_earliest(df: DataFrame, column: str, margin: timedelta) -> Column:
     return F.timestamp_micros(F.lit(earliest).cast("long") - microseconds(margin))
 
 
-def _in_slots_near(incidents: DataFrame, new: DataFrame, steps: Sequence[int]) -> DataFrame:
-    """The incidents that lie one of ``steps`` time slots after a new incident of their driver."""
+def _in_slots_around(incidents: DataFrame, new: DataFrame) -> DataFrame:
+    """The incidents in or next to a time slot in which their driver has a new one."""
     slot = time_slot(F.col("alert_ts"), episodes.BURST_WINDOW)
-    near = new.select("driverid", F.explode(F.array(*(slot + n for n in steps))).alias("slot"))
+    around = new.select("driverid", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
     slotted = incidents.withColumn("slot", slot)
-    return slotted.join(near.distinct(), ["driverid", "slot"], "left_semi").drop("slot")
+    return slotted.join(around.distinct(), ["driverid", "slot"], "left_semi").drop("slot")
