@@ -7,12 +7,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.core import storage
 from milepost.errors import MilepostError
 from milepost.jobs import forecasting, ingest, live, merging, refresh, reporting, scoring, screening
 from milepost.jobs.support import log
 from milepost.plans.index import QUERIES
 from milepost.session import session_builder
-from milepost.sources import storage
 from milepost.sources.csv_files import csv_sink
 from milepost.sources.schemas import FLEET_DATASETS
 

@@ -1,4 +1,4 @@
-"""Small building blocks that have nothing to do with trucks."""
+"""Small operations on whole frames."""
 
 from collections.abc import Iterable
 from functools import reduce

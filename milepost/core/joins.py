@@ -11,9 +11,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.core.frames import with_known
+from milepost.core.scratch import checkpointed
 from milepost.functions.aggregates import total
-from milepost.operators.frames import with_known
-from milepost.sources.scratch import checkpointed
 
 MAX_BROADCAST_BYTES = 64 << 20
 HOT_KEYS = 10_000
@@ -41,9 +41,9 @@ def fits_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
 
 
 def join_category(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "left", spread_by: str = "driverid"
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "left", *, spread_by: str
 ) -> DataFrame:
-    """Join on a key with few, uneven values, such as the truck model.
+    """Join on a key with few, uneven values.
 
     Spark broadcasts the lookup if it measures it as small. Otherwise each category is dealt out
     over 32 salts by ``spread_by``, which adaptive execution is then free to split further.
@@ -62,7 +62,7 @@ def join_lookup(
     spread_by: Column | str,
     hot_keys: int = HOT_KEYS,
 ) -> DataFrame:
-    """Left-join a lookup with one row per key, which may have as many keys as the fleet drivers.
+    """Left-join a lookup with one row per key, however many keys it has.
 
     The lookup is computed and measured first. If it is small it is broadcast, and ``rows`` are not
     shuffled at all. Otherwise only its ``hot_keys`` heaviest entries are, going by the column
@@ -97,7 +97,7 @@ def split_large_groups(
     if large.isEmpty():
         return df, None
     lookup = large.withColumn("_large", F.lit(True))
-    marked = join_lookup(df, lookup, key, weight="count", spread_by=F.hash(*df.columns))
+    marked = join_lookup(df, lookup, key, weight="count", spread_by=F.spark_partition_id())
     return (
         marked.where(F.col("_large").isNull()).drop("_large"),
         marked.where(F.col("_large")).drop("_large"),

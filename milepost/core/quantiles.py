@@ -5,9 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.core.frames import with_known
+from milepost.core.ranking import running_total
 from milepost.functions.numeric import interpolate
-from milepost.operators.frames import with_known
-from milepost.operators.ranking import running_total
 
 
 def exact_quantiles(

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.sources.scratch import checkpointed
+from milepost.core.scratch import checkpointed
 
 SLICE = "_slice"
 

@@ -7,8 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.core import storage
 from milepost.errors import ConfigurationError
-from milepost.sources import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -1,5 +1,7 @@
 """File operations through Hadoop, so that every path that Spark can read works here too."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -26,15 +28,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern, sorted."""
+def glob(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a pattern."""
     files, location = file_system(spark, pattern)
-    return sorted(status.getPath().toString() for status in files.globStatus(location) or ())
+    return (status.getPath().toString() for status in files.globStatus(location) or ())
 
 
 def folders_with(spark: SparkSession, parent: str, marker: str) -> list[str]:
     """The sorted names of the folders in ``parent`` that hold a file called ``marker``."""
-    return [path.split("/")[-2] for path in glob(spark, join(parent, "*", marker))]
+    return sorted(path.split("/")[-2] for path in glob(spark, join(parent, "*", marker)))
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -47,3 +49,9 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The total length of the files at or below a path."""
     files, location = file_system(spark, path)
     return files.getContentSummary(location).getLength()
+
+
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file last changed, or a folder last gained or lost one, in milliseconds from 1970."""
+    files, location = file_system(spark, path)
+    return files.getFileStatus(location).getModificationTime()

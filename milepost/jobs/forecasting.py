@@ -5,11 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.core import storage
 from milepost.fleet import Fleet
 from milepost.jobs.support import log, log_table, publish, run_together
 from milepost.models.fuel_forecast import HORIZON, ORIGIN, TEST_YEAR, FleetForecast
 from milepost.operators import trends, usage
-from milepost.sources import folders, storage
+from milepost.sources import folders
 from milepost.sources.csv_files import csv_scan_inferred, csv_scan_typed, csv_sink
 
 

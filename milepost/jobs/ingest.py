@@ -5,10 +5,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.core import storage
 from milepost.fleet import DERIVATIONS, Fleet
 from milepost.jobs.support import log, log_table, run_together, step
 from milepost.operators.profiling import table_contents, table_preview, table_row_counts
-from milepost.sources import catalog, csv_files, folders, schemas, storage
+from milepost.sources import catalog, csv_files, folders, schemas
 
 _PREVIEWED = ("trucks", "geolocation", "driver_risk")
 

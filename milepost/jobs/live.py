@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.core import storage
 from milepost.fleet import Fleet
-from milepost.sources import storage
 from milepost.sources.folders import stream_dataset
 from milepost.streaming import aggregates, landing, patterns
 

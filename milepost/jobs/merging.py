@@ -6,9 +6,9 @@ merge, and the next run finishes the merge.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.core import storage
 from milepost.fleet import Fleet
 from milepost.operators import corrections, uploads
-from milepost.sources import storage
 from milepost.sources.keyed_table import KeyedTable
 
 

@@ -1,5 +1,6 @@
 """The full refresh: every stage from delivered CSV files to published scores and forecasts."""
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -7,12 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.core import storage
 from milepost.fleet import Fleet
 from milepost.jobs import forecasting, ingest, reporting, scoring
 from milepost.jobs.support import log, publish, run_together, step
 from milepost.models.fuel_forecast import FleetForecast
 from milepost.operators.profiling import table_row_counts
-from milepost.sources import catalog, schemas, storage
+from milepost.sources import catalog, folders, schemas
 
 OUTPUTS = (
     *schemas.FLEET_DATASETS,
@@ -29,29 +31,30 @@ OUTPUTS = (
 class Progress:
     """The finished stages of a refresh, as marker files in a numbered folder per refresh.
 
-    Continues the latest refresh if that stopped early, and begins a new one otherwise.
+    Continues the latest refresh if that stopped early and had the same ``inputs``, a name for the
+    state of its deliveries. Otherwise a new refresh begins.
     """
 
     _BEGUN, _COMPLETE = "_BEGUN", "_COMPLETE"
 
-    def __init__(self, spark: SparkSession, folder: str, resume: bool = True):
+    def __init__(self, spark: SparkSession, folder: str, inputs: str, resume: bool = True):
         self._spark = spark
-        begun = storage.folders_with(spark, folder, self._BEGUN)
-        complete = storage.folders_with(spark, folder, self._COMPLETE)
-        if resume and begun and begun[-1] not in complete:
-            name = begun[-1]
-        else:
-            name = f"{int(begun[-1]) + 1 if begun else 1:08}"
-        self._folder = storage.join(folder, name)
-        self.record(self._BEGUN)
+        latest = max(map(int, storage.folders_with(spark, folder, self._BEGUN)), default=0)
+        self._folder = storage.join(folder, f"{latest:08}")
+        if not (resume and inputs in self and self._COMPLETE not in self):
+            self._folder = storage.join(folder, f"{latest + 1:08}")
+            self.record(self._BEGUN)
+            self.record(inputs)
 
     def __contains__(self, stage: str) -> bool:
         return storage.exists(self._spark, storage.join(self._folder, stage))
 
     def record(self, stage: str) -> None:
+        """Note that a stage has finished."""
         storage.touch(self._spark, storage.join(self._folder, stage))
 
     def complete(self) -> None:
+        """Note that all stages have, so that the next run begins a new refresh."""
         self.record(self._COMPLETE)
 
 
@@ -66,6 +69,7 @@ class Stages:
     multiline: bool
 
     def in_order(self) -> list[Callable[[], None]]:
+        """The stages, each after those whose tables it reads."""
         return [
             self.land,
             self.summaries,
@@ -113,6 +117,13 @@ class Stages:
         publish(df, name, self.database, self.output)
 
 
+def _state_of_deliveries(spark: SparkSession, source: str) -> str:
+    paths = [folders.require_dataset(spark, source, name) for name in schemas.RAW_DATASETS]
+    measures = storage.size_in_bytes, storage.modified_at
+    state = [measure(spark, path) for path in paths for measure in measures]
+    return f"_INPUTS_{hashlib.sha256(repr(state).encode()).hexdigest()}"
+
+
 def full_refresh(
     spark: SparkSession,
     source: str,
@@ -123,12 +134,13 @@ def full_refresh(
 ) -> DataFrame:
     """Run every stage from the three raw CSV deliveries on, stopping at the first that fails.
 
-    A run after a stop skips the stages that had finished; ``start_over`` redoes them, as is needed
-    when the deliveries changed in between. Returns the rows of each stored output.
+    A run after a stop skips the stages that had finished, unless a delivery has changed in size or
+    date since, or ``start_over`` is set. Returns the number of rows of each stored output.
     """
     catalog.create_database(spark, database, storage.join(output, "tables"))
     catalog.recover_tables(spark, database)
-    progress = Progress(spark, storage.join(output, "progress"), resume=not start_over)
+    inputs = _state_of_deliveries(spark, source)
+    progress = Progress(spark, storage.join(output, "progress"), inputs, resume=not start_over)
     for stage in Stages(spark, source, database, output, multiline).in_order():
         name = stage.__name__
         if name in progress:

@@ -6,11 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.core import storage
+from milepost.core.frames import union_all
 from milepost.fleet import Fleet
 from milepost.jobs.support import log, log_table, run_together, step
 from milepost.operators import reports, trends
-from milepost.operators.frames import union_all
-from milepost.sources import storage
 from milepost.sources.catalog import table_sink
 from milepost.sources.csv_files import csv_scan_typed, csv_sink
 

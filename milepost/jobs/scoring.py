@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.core import storage
+from milepost.core.frames import with_known
+from milepost.core.scratch import checkpointed
 from milepost.errors import RowCountError
 from milepost.fleet import Fleet
 from milepost.jobs.support import log_table, publish
 from milepost.operators import alerts, baselines, composite, locations, risk_factor
-from milepost.operators.frames import with_known
-from milepost.sources import storage
 from milepost.sources.csv_files import csv_scan_typed, csv_sink
-from milepost.sources.scratch import checkpointed
 
 
 def export_fuel_warnings(

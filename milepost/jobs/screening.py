@@ -6,11 +6,11 @@ Each replaces its own folder below the output folder, so running it again stores
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from milepost.core import storage
 from milepost.fleet import Fleet
 from milepost.functions.status import OK
 from milepost.jobs.support import require_row_count
 from milepost.operators import uploads, validation
-from milepost.sources import storage
 from milepost.sources.screened import Screened, screened_sink
 
 

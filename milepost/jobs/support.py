@@ -9,8 +9,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.core import storage
 from milepost.errors import RowCountError, StepFailedError
-from milepost.sources import storage
 from milepost.sources.catalog import table_sink
 from milepost.sources.csv_files import csv_sink
 

@@ -11,11 +11,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.core.scratch import checkpointed
 from milepost.functions.dates import month_index_label
 from milepost.functions.numeric import clip, round_half_even, sorted_quantile
 from milepost.models.features import assemble_features
 from milepost.models.linear import LinearModel, prediction, with_model
-from milepost.sources.scratch import checkpointed
 
 LEVEL_MONTHS = 12
 RECENT_MONTHS = 3

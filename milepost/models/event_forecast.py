@@ -6,14 +6,14 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.core.frames import with_known
+from milepost.core.joins import attach_global_stats
+from milepost.core.scratch import checkpointed
 from milepost.functions.dates import utc_date
 from milepost.functions.numeric import ratio
 from milepost.functions.pings import is_risky
 from milepost.models.features import assemble_features
 from milepost.models.linear import LinearModel, prediction, with_model
-from milepost.operators.frames import with_known
-from milepost.operators.joins import attach_global_stats
-from milepost.sources.scratch import checkpointed
 
 CUTOFF = date(2014, 6, 16)
 HISTORY_DAYS = 42

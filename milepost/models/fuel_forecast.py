@@ -6,15 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from milepost.core.frames import with_known
+from milepost.core.joins import attach_global_stats
+from milepost.core.scratch import checkpointed
 from milepost.functions.dates import first_of_month, month_label
 from milepost.functions.numeric import grade, ratio
 from milepost.models.elastic_net import ElasticNet
 from milepost.models.linear import LinearModel, prediction, with_model
 from milepost.operators import trends
-from milepost.operators.frames import with_known
-from milepost.operators.joins import attach_global_stats
 from milepost.operators.validation import usable_readings
-from milepost.sources.scratch import checkpointed
 
 LABEL = "fleet_mpg"
 

@@ -8,11 +8,11 @@ to both, which draws thinly observed drivers and cities towards 1.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from milepost.core.frames import with_known
+from milepost.core.joins import fits_broadcast, join_category
+from milepost.core.scratch import cached, checkpointed
 from milepost.functions.numeric import ratio
 from milepost.functions.pings import is_risky
-from milepost.operators.frames import with_known
-from milepost.operators.joins import fits_broadcast, join_category
-from milepost.sources.scratch import cached, checkpointed
 
 
 def place_adjusted_driver_risk(pings: DataFrame, iterations: int = 10) -> DataFrame:
@@ -38,9 +38,10 @@ def place_adjusted_driver_risk(pings: DataFrame, iterations: int = 10) -> DataFr
         def with_city_effects(rows: DataFrame, driver_effect: Column) -> DataFrame:
             by_city = rows.withColumn("exposure", F.col("pings") * driver_effect).groupBy("city")
             effects = by_city.agg(effect(F.sum("events"), F.sum("exposure")).alias("city_effect"))
+            effects = checkpointed(effects)
             if few_cities:
-                return visits.join(F.broadcast(checkpointed(effects)), "city")
-            return join_category(visits, checkpointed(effects), "city", "inner")
+                return visits.join(F.broadcast(effects), "city")
+            return join_category(visits, effects, "city", "inner", spread_by="driverid")
 
         exposure = F.sum(F.col("pings") * F.col("city_effect"))
         placed = with_city_effects(visits, F.lit(1.0))

@@ -6,10 +6,10 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.core.frames import with_known
+from milepost.core.scratch import checkpointed
 from milepost.functions.pings import is_idling, is_risky
 from milepost.models.features import Scaling, assemble_features
-from milepost.operators.frames import with_known
-from milepost.sources.scratch import checkpointed
 
 STYLE = ("risk_rate", "idling_rate", "avg_velocity", "avg_mpg")
 MIN_TASKS = 8

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from milepost.core.joins import attach_global_stats, join_category
 from milepost.functions.aggregates import total
 from milepost.functions.dates import month_index_label
 from milepost.functions.numeric import FLAT_DEVIATION, grade, is_true, ratio, unbounded_ratio
-from milepost.operators.joins import attach_global_stats, join_category
 
 # Alert levels, and the absolute z-score from which each but the last applies.
 ALERT_LEVELS = ("CRITICAL", "WARNING", "WATCH", "MONITOR", "NORMAL")
@@ -38,7 +38,8 @@ def attach_baselines(
     driver_mpg: DataFrame, driver_base: DataFrame, model_base: DataFrame
 ) -> DataFrame:
     """Add each driver's own baseline and that of their model; null where there is none."""
-    return join_category(driver_mpg.join(driver_base, "driverid", "left"), model_base, "model")
+    drivers = driver_mpg.join(driver_base, "driverid", "left")
+    return join_category(drivers, model_base, "model", spread_by="driverid")
 
 
 def _departure(scope: str, unit: str) -> Column:
@@ -69,7 +70,7 @@ def control_limits(df: DataFrame, sigmas: Sequence[float] = (2, 1.5)) -> DataFra
 
 
 def iqr_outliers(df: DataFrame) -> DataFrame:
-    """Add whether current MPG lies strictly outside the fences of the driver's baseline."""
+    """Add whether current MPG lies strictly outside the fences of its baseline."""
     inside = F.col("avg_mpg").between(F.col("iqr_lower"), F.col("iqr_upper"))
     return df.withColumn("outside_iqr", is_true(~inside))
 

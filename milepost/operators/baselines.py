@@ -7,10 +7,10 @@ to four places, and alerts are computed from the rounded figures.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.core.frames import with_known
+from milepost.core.joins import attach_global_stats, split_large_groups
+from milepost.core.quantiles import exact_quantiles
 from milepost.functions.numeric import round_half_even, sorted_quantile
-from milepost.operators.frames import with_known
-from milepost.operators.joins import attach_global_stats, split_large_groups
-from milepost.operators.quantiles import exact_quantiles
 from milepost.operators.usage import mpg_values, usage_history
 
 QUARTILES = {"hist_median": 0.5, "hist_q1": 0.25, "hist_q3": 0.75}

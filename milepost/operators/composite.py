@@ -10,10 +10,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.core.frames import with_all_row
+from milepost.core.joins import attach_global_stats, join_category
+from milepost.core.ranking import top_lists
 from milepost.functions.numeric import grade, ratio
-from milepost.operators.frames import with_all_row
-from milepost.operators.joins import attach_global_stats, join_category
-from milepost.operators.ranking import top_lists
 from milepost.operators.risk_factor import RISK_LEVELS, share_of_largest
 
 # The weight of each partial score, in the order in which they are added.
@@ -52,7 +52,7 @@ def geo_risk_score(exposure: DataFrame) -> DataFrame:
 def vehicle_risk_score(roster: DataFrame, model_risk: DataFrame) -> DataFrame:
     """The events of each driver's model as a percentage of the riskiest listed model's."""
     score = _score(share_of_largest(model_risk, "risky_event_count"), "vehicle_risk_score")
-    scored = join_category(roster, model_risk.select("model", score), "model")
+    scored = join_category(roster, model_risk.select("model", score), "model", spread_by="driverid")
     return scored.select(*roster.columns, "vehicle_risk_score")
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.operators.frames import with_known
+from milepost.core.frames import with_known
 from milepost.operators.usage import monthly_mpg
 from milepost.operators.validation import usable_readings
 

@@ -6,18 +6,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.core.frames import IS_TOTAL, with_grand_total, with_known
+from milepost.core.joins import join_category
+from milepost.core.ranking import competition_ranks
+from milepost.core.scratch import checkpointed
 from milepost.functions.numeric import round_half_up
-from milepost.operators.frames import IS_TOTAL, with_grand_total, with_known
-from milepost.operators.joins import join_category
-from milepost.operators.ranking import competition_ranks
 from milepost.operators.summaries import model_totals
-from milepost.sources.scratch import checkpointed
 
 
 def with_model_risk(drivers: DataFrame, model_risk: DataFrame, how: str = "left") -> DataFrame:
     """Add ``model_risky_events``, the total of each driver's truck model."""
     totals = model_risk.select("model", F.col("risky_event_count").alias("model_risky_events"))
-    joined = join_category(drivers, totals, "model", how)
+    joined = join_category(drivers, totals, "model", how, spread_by="driverid")
     return joined.select(*drivers.columns, "model_risky_events")
 
 

@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from milepost.core.frames import with_known
 from milepost.functions.dates import microseconds, time_slot
 from milepost.functions.pings import is_idling
-from milepost.operators.frames import with_known
 from milepost.operators.summaries import risky_events
 from milepost.operators.trips import chain_spans, slot_spans
 

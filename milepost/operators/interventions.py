@@ -7,8 +7,8 @@ ever compared with all possible partners.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.operators.frames import with_known
-from milepost.operators.ranking import running_total
+from milepost.core.frames import with_known
+from milepost.core.ranking import running_total
 from milepost.operators.reports import CRITICAL
 from milepost.operators.risk_factor import RISK_LEVELS
 

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.core.frames import with_known
+from milepost.core.joins import join_lookup
 from milepost.functions.aggregates import first_known, last_known
 from milepost.functions.numeric import nan_to_null, ratio
 from milepost.functions.pings import is_risky
-from milepost.operators.frames import with_known
-from milepost.operators.joins import join_lookup
 from milepost.operators.summaries import risky_events
 
 _COORDINATES = ("latitude", "longitude")

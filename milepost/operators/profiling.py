@@ -5,10 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.core.frames import union_all, with_known
 from milepost.functions.aggregates import total
 from milepost.functions.pings import is_risky
 from milepost.functions.status import first_that_applies
-from milepost.operators.frames import union_all, with_known
 
 
 def _measure(name: str, df: DataFrame, *others: Column) -> DataFrame:

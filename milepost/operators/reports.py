@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from milepost.core.frames import union_all, with_known
 from milepost.functions.aggregates import total
 from milepost.functions.numeric import grade, round_half_up, rounded_ratio
 from milepost.functions.pings import RISKY_LABELS
 from milepost.operators.drivers import driver_profile, roster_metrics, standing
-from milepost.operators.frames import union_all, with_known
 from milepost.operators.summaries import risky_events
 
 CRITICAL = "CRITICAL - Reassign Vehicle"

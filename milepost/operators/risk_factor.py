@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from milepost.core.frames import union_all, with_all_row, with_known
+from milepost.core.joins import join_category
+from milepost.core.scratch import checkpointed
 from milepost.functions.numeric import clip, grade, is_true, ratio, round_half_even
 from milepost.operators.alerts import NORMAL
 from milepost.operators.drivers import with_model_risk
-from milepost.operators.frames import union_all, with_all_row, with_known
-from milepost.operators.joins import join_category
-from milepost.sources.scratch import checkpointed
 
 # Risk levels, and the risk factor from which each but the last applies.
 RISK_LEVELS = ("HIGH RISK", "MEDIUM RISK", "LOW RISK")
@@ -106,7 +106,8 @@ def comprehensive_risk(factors: DataFrame, locations: DataFrame, city_risk: Data
     """The full risk table: ``risk_factors`` with locations and the events of the primary city."""
     cities = city_risk.select("city", "risky_event_count").toDF("primary_city", "city_risky_events")
     return (
-        join_category(with_locations(factors, locations), cities, "primary_city")
+        with_locations(factors, locations)
+        .transform(join_category, cities, "primary_city", spread_by="driverid")
         .fillna(0, "city_risky_events")
         .select(
             "driverid",
@@ -170,7 +171,7 @@ def high_risk_drivers(risk: DataFrame) -> DataFrame:
 
 
 def dual_concern_drivers(risk: DataFrame) -> DataFrame:
-    """The drivers who are both high risk and under a fuel alert."""
+    """Drivers who are both high risk and under a fuel alert."""
     return risk.where("dual_concern").select(
         "driverid",
         "model",

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.core.frames import union_all, with_known
 from milepost.functions.aggregates import total
 from milepost.functions.dates import utc_date, week_start
 from milepost.operators.baselines import iqr_fences
-from milepost.operators.frames import union_all, with_known
 from milepost.operators.summaries import risky_events
 from milepost.operators.usage import usage_history
 

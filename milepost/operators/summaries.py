@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.core.frames import with_known
 from milepost.functions.aggregates import total
 from milepost.functions.numeric import ratio
 from milepost.functions.pings import is_risky
-from milepost.operators.frames import with_known
 
 
 def risky_events(pings: DataFrame) -> DataFrame:

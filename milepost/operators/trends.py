@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.core.frames import with_known
+from milepost.core.ranking import top_lists
 from milepost.functions.dates import month_index_label
 from milepost.functions.numeric import ratio, round_half_up, rounded_ratio
-from milepost.operators.frames import with_known
-from milepost.operators.ranking import top_lists
 from milepost.operators.usage import calendar_columns
 
 

@@ -11,12 +11,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.core.frames import union_all, with_known
+from milepost.core.joins import fits_broadcast, join_category, split_large_groups
+from milepost.core.scratch import cached, checkpointed
 from milepost.functions.numeric import FLAT_DEVIATION, is_true, ratio
 from milepost.operators.baselines import MAX_POOLED_ROWS, pooled_mpg
-from milepost.operators.frames import union_all, with_known
-from milepost.operators.joins import fits_broadcast, join_category, split_large_groups
 from milepost.operators.usage import usage_history
-from milepost.sources.scratch import cached, checkpointed
 
 _RESULT = ("driverid", "initial", "kept", "passes", "mean", "std")
 

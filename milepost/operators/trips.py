@@ -9,11 +9,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from milepost.core.frames import with_known
 from milepost.functions.aggregates import first_known, last_known
 from milepost.functions.dates import iso_weekday, microseconds, time_slot, utc_date, utc_hour
 from milepost.functions.numeric import ratio
 from milepost.functions.pings import is_idling, is_risky
-from milepost.operators.frames import with_known
 
 TRIP_GAP = timedelta(minutes=30)
 

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, StringType
 
+from milepost.core.frames import with_column_once
+from milepost.core.joins import join_lookup
 from milepost.functions.fields import (
     is_well_formed,
     normalised_header,
@@ -12,8 +14,6 @@ from milepost.functions.fields import (
 )
 from milepost.functions.numeric import is_true
 from milepost.functions.status import OK, first_that_applies
-from milepost.operators.frames import with_column_once
-from milepost.operators.joins import join_lookup
 from milepost.sources import schemas
 
 _FIXED_LAYOUTS = {"geolocation": schemas.DELIVERED_PINGS, "trucks_mg": schemas.DELIVERED_READINGS}

@@ -9,9 +9,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.core.frames import with_known
 from milepost.errors import SchemaMismatchError
 from milepost.functions.dates import first_of_month
-from milepost.operators.frames import with_known
 from milepost.sources.schemas import ROSTER_IDS, Month, months_in
 
 

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.core.frames import with_column_once
 from milepost.functions.dates import day_first_date
 from milepost.functions.numeric import is_true
 from milepost.functions.pings import RISKY_LABELS, SAFE_LABEL, has_position, is_risky
 from milepost.functions.status import OK, all_that_apply, first_that_applies
-from milepost.operators.frames import with_column_once
 
 MAX_VELOCITY = 120
 

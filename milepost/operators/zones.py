@@ -11,11 +11,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.core.frames import with_known
+from milepost.core.joins import join_lookup
+from milepost.core.scratch import checkpointed
 from milepost.functions.pings import has_position
-from milepost.operators.frames import with_known
-from milepost.operators.joins import join_lookup
 from milepost.operators.summaries import risky_events
-from milepost.sources.scratch import checkpointed
 
 CELLS_PER_DEGREE = 50
 FIRST_TILE_SIDE = 128

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.core.scratch import scratch_folder
 from milepost.fleet import Fleet
 from milepost.jobs import scoring
 from milepost.operators import alerts, baselines, sketches, trimming, usage
-from milepost.sources.scratch import scratch_folder
 
 
 def _trucks(spark: SparkSession, data_dir: str) -> DataFrame:

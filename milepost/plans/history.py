@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.core.scratch import scratch_folder
 from milepost.fleet import Fleet
 from milepost.jobs import ingest, reporting
 from milepost.operators import trends, usage
-from milepost.sources.scratch import scratch_folder
 
 
 def usage_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.core.scratch import scratch_folder
 from milepost.jobs.live import run_stream
-from milepost.sources.scratch import scratch_folder
 from milepost.streaming.landing import daily_ping_counts
 
 

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.core.scratch import scratch_folder
 from milepost.fleet import Fleet
 from milepost.jobs import forecasting, ingest
 from milepost.models import driver_mpg, event_forecast, segments
 from milepost.models import fuel_forecast as mpg
 from milepost.operators import trends, usage
-from milepost.sources.scratch import scratch_folder
 
 
 def _fitted(spark: SparkSession, data_dir: str) -> mpg.FleetForecast:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.core.scratch import scratch_folder
 from milepost.fleet import Fleet
 from milepost.jobs import merging, screening
 from milepost.operators import profiling, uploads
 from milepost.sources.schemas import FLEET_DATASETS, RAW_DATASETS
-from milepost.sources.scratch import scratch_folder
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:

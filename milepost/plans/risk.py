@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.core.scratch import scratch_folder
 from milepost.fleet import Fleet
 from milepost.jobs import ingest, scoring
 from milepost.operators import composite, interventions, locations, risk_factor
-from milepost.sources.scratch import scratch_folder
 
 
 def _factors(spark: SparkSession, data_dir: str) -> DataFrame:

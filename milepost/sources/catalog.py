@@ -11,9 +11,9 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from milepost.core import storage
+from milepost.core.scratch import scratch_folder
 from milepost.errors import ConfigurationError
-from milepost.sources import storage
-from milepost.sources.scratch import scratch_folder
 
 
 def _quoted(name: str) -> str:

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.errors import MissingDatasetError
-from milepost.sources import schemas, storage
-from milepost.sources.csv_files import read_csv_dataset, read_options
+from milepost.core import storage
+from milepost.errors import MissingDatasetError, SchemaMismatchError
+from milepost.sources import schemas
+from milepost.sources.csv_files import conform, delivered_schema, read_csv_dataset, read_options
 
 
 def find_dataset(spark: SparkSession, folder: str, dataset: str) -> str | None:
@@ -25,8 +26,7 @@ def holds_csv(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder holds CSV rather than Parquet, going by file names."""
     if path.endswith((".csv", ".parquet")):
         return path.endswith(".csv")
-    files, pattern = storage.file_system(spark, storage.join(path, "*.csv*"))
-    return len(files.globStatus(pattern)) > 0
+    return any(storage.glob(spark, storage.join(path, "*.csv*")))
 
 
 def read_dataset(spark: SparkSession, path: str, dataset: str) -> DataFrame:
@@ -41,13 +41,18 @@ def read_dataset(spark: SparkSession, path: str, dataset: str) -> DataFrame:
 def stream_dataset(
     spark: SparkSession, folder: str, dataset: str, files_per_batch: int = 2000
 ) -> DataFrame:
-    """Read a dataset's files as they arrive, under its declared schema."""
+    """Read a dataset's files as they arrive, under its declared schema.
+
+    CSV files have to share the layout of those already there, and pings need ``seq`` and ``ts``.
+    """
     path = require_dataset(spark, folder, dataset)
-    reader = spark.readStream.schema(schemas.DATASETS[dataset])
-    reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     # Spark streams from a folder or a pattern. As a pattern, the path may also be a single file.
     parent, name = path.rsplit("/", 1)
     pattern = storage.join(parent, f"{{{name}}}")
-    if holds_csv(spark, path):
-        return reader.options(**read_options()).csv(pattern)
-    return reader.parquet(pattern)
+    if not holds_csv(spark, path):
+        return reader.schema(schemas.DATASETS[dataset]).parquet(pattern)
+    layout = delivered_schema(spark, path, dataset)
+    if layout == schemas.DELIVERED_PINGS:
+        raise SchemaMismatchError(f"the pings in {path} lack seq and ts, so cannot be streamed")
+    return conform(reader.schema(layout).options(**read_options()).csv(pattern), dataset)

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from milepost.operators.frames import no_rows, union_all
-from milepost.operators.joins import rows_absent_from
-from milepost.sources import storage
+from milepost.core import storage
+from milepost.core.frames import no_rows, union_all
+from milepost.core.joins import rows_absent_from
 
 DELETED = "is_deleted"
 _COMMITTED = "_COMMITTED"

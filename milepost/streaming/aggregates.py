@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.core.frames import with_known
+from milepost.core.scratch import cached, checkpointed
 from milepost.functions.pings import is_idling, is_risky
 from milepost.operators import alerts, baselines, locations, summaries
-from milepost.operators.frames import with_known
-from milepost.sources.scratch import cached, checkpointed
 from milepost.streaming.live_table import LiveKeyedTable
 
 

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from milepost.core import storage
+from milepost.core.frames import no_rows
+from milepost.core.joins import rows_absent_from, rows_present_in
+from milepost.core.scratch import cached
 from milepost.functions.dates import utc_date
 from milepost.functions.pings import is_risky
-from milepost.operators.frames import no_rows
-from milepost.operators.joins import rows_absent_from, rows_present_in
-from milepost.sources import schemas, storage
-from milepost.sources.scratch import cached
+from milepost.sources import schemas
 from milepost.streaming.live_table import LiveTable
 
 _CONTENT = [name for name in schemas.GEOLOCATION.names if name != "seq"]

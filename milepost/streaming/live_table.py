@@ -7,7 +7,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from milepost.sources import storage
+from milepost.core import storage
 from milepost.sources.keyed_table import KeyedTable
 
 

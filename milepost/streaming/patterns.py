@@ -9,13 +9,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.core.joins import rows_absent_from
+from milepost.core.scratch import cached
 from milepost.functions.dates import microseconds, time_slot
 from milepost.functions.pings import is_idling
 from milepost.operators import episodes
-from milepost.operators.joins import rows_absent_from
 from milepost.operators.summaries import risky_events
 from milepost.sources.keyed_table import DELETED
-from milepost.sources.scratch import cached
 from milepost.streaming.live_table import LiveKeyedTable
 
 

@@ -54,12 +54,16 @@ def assert_same_rows(found: list[tuple], expected: list[tuple], ordered: bool =
         assert len(row) == len(wanted) and all(map(_same, row, wanted)), f"{row} != {wanted}"
 
 
-def assert_matches_sql(df: DataFrame, sql: str, folder: str) -> None:
-    """Names, types and rows must equal those of the SQL, and so must the order if it sorts."""
+def assert_matches_sql(df: DataFrame, sql: str, folder: str) -> int:
+    """Names, types and rows must equal those of the SQL, and so must the order if it sorts.
+
+    Returns the number of rows.
+    """
     found, expected = df.toArrow(), run_sql(sql, folder)
     assert _kinds(found) == _kinds(expected), f"{_kinds(found)} != {_kinds(expected)}"
     is_sorted = sql.strip().splitlines()[-1].startswith(("ORDER BY", "LIMIT"))
     assert_same_rows(_rows(found), _rows(expected), is_sorted)
+    return found.num_rows
 
 
 def rows(df: DataFrame, *columns: str) -> list[tuple]:

@@ -7,8 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from milepost.core.scratch import CHECKPOINT_SETTING
 from milepost.session import session_builder
-from milepost.sources.scratch import CHECKPOINT_SETTING
 from tests import made_up_fleet
 
 

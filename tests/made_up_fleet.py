@@ -151,6 +151,7 @@ def _awkward_pings(rng: random.Random) -> list[dict]:
         }
         rows += [row] * rng.choice([1] * 20 + [2, 3])
     rows += [ping(0, driverid="flood", latitude=math.nan, city=None)] * 300
+    rows += [ping(0, minute, driverid="flat and lower", event_ind=1) for minute in range(200)]
     rows += [ping(0, driverid=driverid) for driverid in _SPECIAL_DRIVERS]
     rng.shuffle(rows)
     return [row | {"seq": 3 * number - 100} for number, row in enumerate(rows)]

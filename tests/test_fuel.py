@@ -1,6 +1,7 @@
 """Worked examples for the monthly history, the baselines and the fuel alerts."""
 
 import math
+from datetime import date
 
 import pytest
 
@@ -19,7 +20,8 @@ def roster(spark, *roster_rows):
 def test_months_come_from_the_column_names(spark):
     schema = "driverid string, truckid string, model string, DEC21_Miles int, dec21_gas int"
     trucks = frame(spark, f"{schema}, may03_miles int, note string", ("D", "T", "M", 9, 3, 1, "x"))
-    assert rows(usage.unpivot_months(trucks)) == [("D", "T", "M", "2021-12", 9, 3)]
+    december = "2021-12", date(2021, 12, 1), 2021, 12, 4
+    assert rows(usage.unpivot_months(trucks)) == [("D", "T", "M", *december, 9, 3)]
     with pytest.raises(SchemaMismatchError):
         usage.unpivot_months(trucks.drop("dec21_gas"))
 

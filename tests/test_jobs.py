@@ -8,12 +8,13 @@ import pandas as pd
 import pytest
 
 from milepost import Fleet
+from milepost.core import storage
 from milepost.errors import MissingDatasetError, RowCountError, StepFailedError
 from milepost.jobs import forecasting, ingest, merging, refresh, reporting, scoring, screening
 from milepost.operators.alerts import WARNING_COLUMNS
 from milepost.plans import predictions
 from milepost.plans.definitions import defined_queries, sql_definition
-from milepost.sources import catalog, schemas, storage
+from milepost.sources import catalog, schemas
 from milepost.sources.csv_files import csv_sink
 from tests import made_up_fleet
 from tests.compare import assert_matches_sql, assert_same_rows, column, rows, run_sql
@@ -194,14 +195,18 @@ def test_a_stopped_refresh_resumes_in_a_new_application(
         assert_matches_sql(stored, sql_definition(name), awkward_fleet)
 
 
-def test_a_completed_refresh_is_not_resumed(spark, tmp_path):
-    refresh.Progress(spark, str(tmp_path)).record("land")
-    assert "land" in refresh.Progress(spark, str(tmp_path))
-    anew = refresh.Progress(spark, str(tmp_path), resume=False)
-    assert "land" not in anew
-    anew.record("land")
-    anew.complete()
-    assert "land" not in refresh.Progress(spark, str(tmp_path))
+def test_only_an_unfinished_refresh_of_the_same_inputs_is_resumed(spark, tmp_path):
+    def after_landing(inputs: str, resume: bool = True, completed: bool = False):
+        earlier = refresh.Progress(spark, str(tmp_path), "monday")
+        earlier.record("land")
+        if completed:
+            earlier.complete()
+        return refresh.Progress(spark, str(tmp_path), inputs, resume)
+
+    assert "land" in after_landing("monday")
+    assert "land" not in after_landing("tuesday")
+    assert "land" not in after_landing("monday", resume=False)
+    assert "land" not in after_landing("monday", completed=True)
 
 
 def test_each_bad_ping_is_quarantined_once_with_all_its_issues(spark, tmp_path):

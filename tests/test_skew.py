@@ -8,8 +8,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from milepost import Fleet
-from milepost.operators import baselines, joins, ranking, trimming
-from milepost.operators.quantiles import exact_quantiles
+from milepost.core import joins, ranking
+from milepost.core.quantiles import exact_quantiles
+from milepost.operators import baselines, trimming
 from milepost.plans.definitions import sql_definition
 from tests.compare import assert_matches_sql, assert_same_rows, column, rows
 from tests.made_up_fleet import frame

@@ -11,9 +11,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from milepost import Fleet
+from milepost.core import scratch
 from milepost.errors import ConfigurationError, MissingDatasetError, SchemaMismatchError
 from milepost.operators.profiling import table_preview
-from milepost.sources import catalog, csv_files, schemas, scratch
+from milepost.sources import catalog, csv_files, schemas
 from milepost.sources.keyed_table import KeyedTable
 from tests.compare import assert_same_rows, column, rows
 from tests.made_up_fleet import PING_HEADER, READING_HEADER, START, frame

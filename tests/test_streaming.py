@@ -7,13 +7,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from milepost.errors import SchemaMismatchError
 from milepost.jobs.live import LIVE_TABLES, run_stream
 from milepost.plans.definitions import sql_definition
 from milepost.sources.folders import stream_dataset
 from milepost.streaming.aggregates import CityRiskWindows
 from milepost.streaming.landing import daily_ping_counts
 from tests.compare import assert_matches_sql, column, rows
-from tests.made_up_fleet import START, ping, reading, roster_row, table
+from tests.made_up_fleet import PING_HEADER, READING_HEADER, START, ping, reading, roster_row, table
 
 DEFINITIONS = {
     "pings": "stream_ping_landing",
@@ -85,6 +86,16 @@ def test_a_fuel_alert_clears(spark, tmp_path):
     assert column(feed.after(reading("D1", 800, 100)), "alert_level") == ["NORMAL"]
 
 
+def test_readings_stream_from_the_senders_csv_but_unnumbered_pings_do_not(spark, tmp_path):
+    source = str(tmp_path)
+    pq.write_table(table("trucks", []), tmp_path / "trucks.parquet")
+    (tmp_path / "trucks_mg.csv").write_text(f"{READING_HEADER}\nD1,T1,Alpha,1/7/2013,9,2\n")
+    (tmp_path / "geolocation.csv").write_text(PING_HEADER)
+    assert column(run_stream(spark, "fuel_alerts", source, source), "avg_mpg") == [4.5]
+    with pytest.raises(SchemaMismatchError):
+        run_stream(spark, "last_locations", source, source)
+
+
 def test_a_late_ping_merges_two_idling_episodes(spark, tmp_path):
     feed = Feed(spark, tmp_path, "idling_episodes")
     apart = feed.after(*(ping(minute, minute, idling_ind=1) for minute in (0, 8, 16, 32, 40, 48)))
