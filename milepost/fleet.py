@@ -9,6 +9,7 @@ from milepost.errors import MissingDatasetError
 from milepost.operators import summaries, usage
 from milepost.sources import catalog, folders
 from milepost.sources.csv_files import conform
+from milepost.sources.schemas import FLEET_DATASETS
 
 DERIVATIONS: dict[str, Callable[["Fleet"], DataFrame]] = {
     "driver_risk": lambda fleet: summaries.driver_risk(fleet.pings),
@@ -66,6 +67,10 @@ class Fleet:
 
         return cls(find)
 
+    def opened(self) -> "Fleet":
+        """The same fleet with its datasets opened now, so that all plans see the same files."""
+        return Fleet({name: self._find(name) for name in FLEET_DATASETS}.get)
+
     def with_datasets(self, **datasets: DataFrame) -> "Fleet":
         """The same fleet with some datasets replaced or added."""
         return Fleet(lambda name: datasets[name] if name in datasets else self._find(name))

@@ -68,17 +68,13 @@ class Stages:
     output: str
     multiline: bool
 
-    def in_order(self) -> list[Callable[[], None]]:
-        """The stages, each after those whose tables it reads."""
+    def waves(self) -> list[list[Callable[[], None]]]:
+        """The stages in groups. Those of a group read only what earlier groups have stored."""
         return [
-            self.land,
-            self.summaries,
-            self.safety_reports,
-            self.time_series,
-            self.fuel_warnings,
-            self.risk_factor,
-            self.composite_score,
-            self.forecast,
+            [self.land],
+            [self.summaries, self.time_series, self.forecast],
+            [self.safety_reports, self.fuel_warnings, self.composite_score],
+            [self.risk_factor],
         ]
 
     def land(self) -> None:
@@ -141,14 +137,18 @@ def full_refresh(
     catalog.recover_tables(spark, database)
     inputs = _state_of_deliveries(spark, source)
     progress = Progress(spark, storage.join(output, "progress"), inputs, resume=not start_over)
-    for stage in Stages(spark, source, database, output, multiline).in_order():
+
+    def run(stage: Callable[[], None]) -> None:
         name = stage.__name__
         if name in progress:
             log.info("stage %s had finished", name)
-            continue
+            return
         with step(f"stage {name}"):
             stage()
         progress.record(name)
+
+    for wave in Stages(spark, source, database, output, multiline).waves():
+        run_together(spark, [partial(run, stage) for stage in wave])
     progress.complete()
     stored = {name: catalog.catalog_scan(spark, database, name) for name in OUTPUTS}
     return table_row_counts(stored).select(F.col("table_name").alias("output_name"), "row_count")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from milepost.core import storage
 from milepost.core.frames import union_all
+from milepost.core.scratch import checkpointed
 from milepost.fleet import Fleet
-from milepost.jobs.support import log, log_table, run_together, step
+from milepost.jobs.support import log, log_table, run_together, started_together, step
 from milepost.operators import reports, trends
 from milepost.sources.catalog import table_sink
 from milepost.sources.csv_files import csv_scan_typed, csv_sink
@@ -55,44 +56,49 @@ TREND_REPORTS = {
 }
 
 
-def _deliver(report: DataFrame, output: str, title: str, single_file: bool) -> DataFrame:
-    """Export a report in full and in order, to a folder of its title. Returns what is there."""
-    path = storage.join(output, title)
-    csv_sink(report, path, single_file=single_file)
-    delivered = csv_scan_typed(report.sparkSession, path, report.schema, multiline=True)
-    log_table(title, lambda: report)
-    return delivered
-
-
 def run_safety_reports(
     spark: SparkSession, database: str, output: str, single_file: bool = False
 ) -> DataFrame:
     """Deliver the ten safety reports as numbered CSV exports, stopping at the first that fails.
 
-    Returns each report's number, name and delivered rows.
+    The reports are computed side by side and delivered in order. Returns each one's number, name
+    and delivered rows.
     """
-    fleet = Fleet.from_catalog(spark, database)
+    fleet = Fleet.from_catalog(spark, database).opened()
+
+    def compute(name: str) -> DataFrame:
+        return checkpointed(SAFETY_REPORTS[name](fleet))
+
     receipts = []
-    for number, (name, build) in enumerate(SAFETY_REPORTS.items(), start=1):
-        with step(f"report {number}, {name}"):
-            delivered = _deliver(build(fleet), output, f"{number:02}_{name}", single_file)
-        labels = F.lit(number).alias("report_no"), F.lit(name).alias("report")
-        receipts.append(delivered.agg(*labels, F.count("*").alias("row_count")))
+    with started_together(spark, [partial(compute, name) for name in SAFETY_REPORTS]) as running:
+        for number, (name, report) in enumerate(zip(SAFETY_REPORTS, running), start=1):
+            with step(f"report {number}, {name}"):
+                delivered = _deliver(report.result(), output, f"{number:02}_{name}", single_file)
+            labels = F.lit(number).alias("report_no"), F.lit(name).alias("report")
+            receipts.append(delivered.agg(*labels, F.count("*").alias("row_count")))
     return union_all(receipts)
 
 
 def rebuild_time_series(
     spark: SparkSession, database: str, output: str, single_file: bool = False
 ) -> DataFrame:
-    """Replace the table ``trucks_time_series`` and deliver the three trend reports from it.
+    """Rebuild the monthly series from the roster, and deliver the three trend reports from it.
 
-    The table is derived from the roster in one write, with nothing staged. Returns its rows.
+    Replaces the table ``trucks_time_series`` in one write, with nothing staged. Returns its rows.
     """
     series = table_sink(Fleet.from_catalog(spark, database).series, database, "trucks_time_series")
     log.info("trucks_time_series holds %d rows", series.count())
-    deliveries = [
-        partial(_deliver, build(series), output, name, single_file)
-        for name, build in TREND_REPORTS.items()
-    ]
-    run_together(spark, deliveries)
+
+    def deliver(name: str) -> None:
+        _deliver(checkpointed(TREND_REPORTS[name](series)), output, name, single_file)
+
+    run_together(spark, [partial(deliver, name) for name in TREND_REPORTS])
     return series
+
+
+def _deliver(report: DataFrame, output: str, title: str, single_file: bool) -> DataFrame:
+    """Export a report in full and in order, to a folder of its title. Returns what is there."""
+    path = storage.join(output, title)
+    csv_sink(report, path, single_file=single_file)
+    log_table(title, lambda: report)
+    return csv_scan_typed(report.sparkSession, path, report.schema, multiline=True)

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -18,6 +18,7 @@ log = logging.getLogger("milepost")
 
 T = TypeVar("T")
 
+_CONCURRENT_ACTIONS = 4
 _MAX_LOGGED_ROWS = 100
 
 
@@ -31,10 +32,24 @@ def step(name: str) -> Iterator[None]:
         raise StepFailedError(name, error) from error
 
 
+@contextmanager
+def started_together(
+    spark: SparkSession, tasks: Iterable[Callable[[], T]]
+) -> Iterator[list[Future[T]]]:
+    """Start independent Spark actions side by side, so that small ones do not idle the cluster.
+
+    Leaving the block waits for those that are running and drops those that have not begun.
+    """
+    pool = ThreadPoolExecutor(_CONCURRENT_ACTIONS)
+    try:
+        yield [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def run_together(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent Spark actions side by side, so that small ones do not idle the cluster."""
-    with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+    """The results of independent Spark actions, or the error of the first that fails."""
+    with started_together(spark, tasks) as running:
         return [task.result() for task in running]
 
 
