@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.core import storage
+from milepost.core.frames import union_all
 from milepost.fleet import Fleet
 from milepost.jobs.support import log, log_table, publish, run_together
 from milepost.models.fuel_forecast import HORIZON, ORIGIN, TEST_YEAR, FleetForecast
@@ -13,6 +14,13 @@ from milepost.operators import trends, usage
 from milepost.sources import folders
 from milepost.sources.csv_files import csv_scan_inferred, csv_scan_typed, csv_sink
 
+# The period and the MPG column of each export.
+_HEADLINES = {
+    "fuel_predictions": ("year_month", "predicted_mpg"),
+    "fuel_forecast": ("year_month", "forecasted_mpg"),
+    "yearly_trends": ("year", "avg_yearly_mpg"),
+}
+
 
 def publish_fuel_forecast(
     spark: SparkSession,
@@ -51,21 +59,27 @@ def export_fuel_forecast(
     horizon: int = HORIZON,
     single_file: bool = False,
     multiline: bool = False,
-) -> dict[str, DataFrame]:
+) -> DataFrame:
     """Forecast from the roster CSV in a folder to three CSV exports, without a catalog.
 
-    The exports go to the same folder unless ``output`` names another. Returns them as read back.
+    The exports go to the same folder unless ``output`` names another. Returns the MPG of every
+    period in each export, as read back.
     """
     roster = _inferred_roster(spark, source, multiline)
     result = FleetForecast.fit(usage.trucks_time_series(roster), test_year, origin, horizon)
 
-    def export(name: str, df: DataFrame) -> tuple[str, DataFrame]:
+    def export(name: str, df: DataFrame) -> DataFrame:
         path = storage.join(output or source, name)
         csv_sink(df, path, single_file=single_file)
-        return name, csv_scan_typed(spark, path, df.schema)
+        period, mpg = _HEADLINES[name]
+        return csv_scan_typed(spark, path, df.schema).select(
+            F.lit(name).alias("output_name"),
+            F.col(period).cast("string").alias("period_label"),
+            F.col(mpg).alias("mpg"),
+        )
 
     writes = [partial(export, name, df) for name, df in forecast_outputs(result).items()]
-    exports = dict(run_together(spark, writes))
+    exports = union_all(run_together(spark, writes))
     report_forecast(result)
     return exports
 

@@ -134,7 +134,7 @@ def full_refresh(
     date since, or ``start_over`` is set. Returns the number of rows of each stored output.
     """
     catalog.create_database(spark, database, storage.join(output, "tables"))
-    catalog.recover_tables(spark, database)
+    catalog.recover_tables(spark, database, OUTPUTS)
     inputs = _state_of_deliveries(spark, source)
     progress = Progress(spark, storage.join(output, "progress"), inputs, resume=not start_over)
 

@@ -27,7 +27,7 @@ def driver_profile(
     roster: DataFrame | None = None,
     model_risk: DataFrame | None = None,
 ) -> DataFrame:
-    """Events and MPG of the drivers found in every given table, with model and model total."""
+    """Events and MPG of each driver found in every given table, with model and model total."""
     profile = driver_risk.join(driver_mpg.select("driverid", "avg_mpg"), "driverid")
     if roster is None:
         return profile

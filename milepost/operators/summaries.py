@@ -31,7 +31,7 @@ def model_risk(driver_risk: DataFrame, roster: DataFrame) -> DataFrame:
 
 
 def model_totals(drivers: DataFrame) -> DataFrame:
-    """The sum of the drivers' risky events for each of their models; 0 if none is known."""
+    """Per-driver risky events summed for each model; 0 if none is known."""
     events = total(F.col("risky_event_count")).alias("risky_event_count")
     return with_known(drivers, "model").groupBy("model").agg(events)
 

@@ -75,6 +75,6 @@ def velocity_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def vehicle_reassignment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Truck swaps that move the drivers marked critical into safer models."""
+    """Truck swaps that move drivers marked critical into safer models."""
     fleet = Fleet.from_folder(spark, data_dir)
     return interventions.vehicle_reassignment_plan(reporting.pairings(fleet), fleet.trucks)

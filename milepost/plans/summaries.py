@@ -43,7 +43,7 @@ def truck_mpg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def driver_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events, MPG, model and model total of the drivers for whom all four are known."""
+    """Events, MPG, model and model total of each driver for whom all four are known."""
     fleet = Fleet.from_folder(spark, data_dir)
     return drivers.driver_profile(
         fleet.driver_risk, fleet.driver_mpg, fleet.roster, fleet.model_risk

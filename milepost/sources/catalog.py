@@ -5,7 +5,7 @@ stopped write never keep the next run from creating it.
 """
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,15 +81,14 @@ def declare_table(
     spark.catalog.createTable(name, location, file_format, schema, **(options or {}))
 
 
-def recover_tables(spark: SparkSession, database: str) -> None:
-    """Declare the finished tables in a database's folder that the catalog does not know.
+def recover_tables(spark: SparkSession, database: str, tables: Iterable[str]) -> None:
+    """Declare those tables that are complete in the database's folder but unknown to the catalog.
 
     A catalog without a metastore forgets its tables when the application ends.
     """
     location = database_location(spark, database)
-    known = list_tables(spark, database)
-    for table in storage.folders_with(spark, location, "_SUCCESS"):
-        if table not in known:
+    for table in set(tables) & set(storage.folders_with(spark, location, "_SUCCESS")):
+        if not table_exists(spark, database, table):
             declare_table(spark, database, table, storage.join(location, table))
 
 

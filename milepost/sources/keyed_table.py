@@ -65,15 +65,9 @@ class KeyedTable:
         """The rows that the table would hold after ``apply(changes)``."""
         return self._merge(self.read(), self._conformed(changes))
 
-    def apply(self, changes: DataFrame, version: int | None = None) -> None:
-        """Commit at most one change per key: the new row, or ``is_deleted`` to remove the key.
-
-        ``version`` defaults to the next number. A number that is already taken is an error.
-        """
-        free = self.next_version()
-        number = free if version is None else version
-        if number < free:
-            raise ValueError(f"version {number} of {self.folder} is already committed")
+    def apply(self, changes: DataFrame) -> None:
+        """Commit the next version: per key at most one new row, or ``is_deleted`` to remove it."""
+        number = self.next_version()
         if 0 < len(self._current()) <= self.compact_after:
             rows, path = self._conformed(changes), self._path(_Version(number, "changes"))
         else:

@@ -45,7 +45,7 @@ class FuelAlerts(LiveKeyedTable):
 
 
 class RiskSummaries(LiveKeyedTable):
-    """The driver, model, city and event-type summaries, in one table so they change together.
+    """Risky events per driver, model, city and label, in one table so that they change together.
 
     ``summary`` names the summary and ``subject`` is its key.
     """
@@ -75,8 +75,8 @@ class RiskSummaries(LiveKeyedTable):
             .agg(F.count_if(is_risky()).alias("risky_event_count"))
         )
 
-    def commit(self, batch: DataFrame, version: int) -> None:
-        """Models are summed from the drivers' totals, so no ping is ever joined to the roster."""
+    def commit(self, batch: DataFrame) -> None:
+        """Models are summed from per-driver totals, so no ping is ever joined to the roster."""
         with cached(batch):
             drivers = (
                 self.table.preview(batch)
@@ -84,7 +84,7 @@ class RiskSummaries(LiveKeyedTable):
                 .withColumnRenamed("subject", "driverid")
             )
             models = summaries.model_risk(drivers, self.roster).select(F.lit("model_risk"), "*")
-            self.table.apply(batch.union(models), version)
+            self.table.apply(batch.union(models))
 
 
 class CityRiskWindows(LiveKeyedTable):

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from milepost.core import storage
+from milepost.errors import ConfigurationError
 from milepost.sources.keyed_table import KeyedTable
 
 
@@ -63,16 +64,21 @@ class LiveKeyedTable(LiveTable):
         super().__init__(spark, folder)
         self.table = KeyedTable(spark, self.data_folder, self.schema, self.keys)
 
-    def commit(self, batch: DataFrame, version: int) -> None:
+    def commit(self, batch: DataFrame) -> None:
         """Apply a batch to the table. By default its rows are the changes."""
-        self.table.apply(batch, version)
+        self.table.apply(batch)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id >= self.table.next_version():
-            self.commit(batch, batch_id)
-        else:
+        expected = self.table.next_version()
+        if batch_id == expected:
+            self.commit(batch)
+        elif batch_id == expected - 1:
             # The rows are stored already, but Spark advances its state only by computing them.
             batch.write.format("noop").mode("append").save()
+        else:
+            raise ConfigurationError(
+                f"{self.data_folder} expects batch {expected}, but its checkpoint is at {batch_id}"
+            )
 
     def read(self) -> DataFrame:
         return self.table.read()

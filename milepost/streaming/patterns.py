@@ -28,7 +28,7 @@ class IdlingEpisodes(LiveKeyedTable):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_idling()).select("truckid", "ts", "idling_ind")
 
-    def commit(self, batch: DataFrame, version: int) -> None:
+    def commit(self, batch: DataFrame) -> None:
         """A spell that grows at its start, or joins the one before, gives up its old key."""
         with cached(episodes.idling_spans(batch)) as spans:
             in_reach = F.col("end") >= _before_earliest(spans, "start", episodes.IDLING_BREAK)
@@ -40,7 +40,7 @@ class IdlingEpisodes(LiveKeyedTable):
                 changes = written.withColumn(DELETED, F.lit(False)).unionByName(
                     absorbed.withColumn(DELETED, F.lit(True))
                 )
-                self.table.apply(changes, version)
+                self.table.apply(changes)
 
     def read(self) -> DataFrame:
         return episodes.idling_episodes(self.table.read())
@@ -55,7 +55,7 @@ class RiskBursts(LiveKeyedTable):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return risky_events(stream).select("driverid", "ts", "event_ind")
 
-    def commit(self, batch: DataFrame, version: int) -> None:
+    def commit(self, batch: DataFrame) -> None:
         """Recount around the new incidents, and store the counts that grew.
 
         A new incident raises counts in its own time slot and the next, and those look back one
@@ -67,7 +67,7 @@ class RiskBursts(LiveKeyedTable):
             incidents = rows_absent_from(known, new, self.keys).select(*self.keys).unionByName(new)
             before = known.select(*self.keys, F.col("incidents").alias("before"))
             counted = episodes.count_recent_incidents(incidents).join(before, new.columns, "left")
-            self.table.apply(counted.where(F.col("incidents") > F.zeroifnull("before")), version)
+            self.table.apply(counted.where(F.col("incidents") > F.zeroifnull("before")))
 
     def read(self) -> DataFrame:
         return episodes.risk_bursts(self.table.read())

@@ -12,12 +12,12 @@ from milepost.core import storage
 from milepost.errors import MissingDatasetError, RowCountError, StepFailedError
 from milepost.jobs import forecasting, ingest, merging, refresh, reporting, scoring, screening
 from milepost.operators.alerts import WARNING_COLUMNS
-from milepost.plans import predictions
+from milepost.plans import history, predictions
 from milepost.plans.definitions import defined_queries, sql_definition
 from milepost.sources import catalog, schemas
 from milepost.sources.csv_files import csv_sink
 from tests import made_up_fleet
-from tests.compare import assert_matches_sql, assert_same_rows, column, rows, run_sql
+from tests.compare import assert_matches_sql, column, rows, run_sql
 from tests.made_up_fleet import PING_HEADER, READING_HEADER, ping, reading, roster_row, upload_rows
 
 
@@ -167,12 +167,16 @@ def test_a_missing_origin_writes_no_forecast(spark, small_fleet, database, tmp_p
 
 
 def test_the_forecast_from_csv_equals_that_from_tables(spark, deliveries, awkward_fleet, tmp_path):
-    exports = forecasting.export_fuel_forecast(spark, deliveries, str(tmp_path), multiline=True)
-    holdout = predictions.predict_holdout(spark, awkward_fleet).drop("error")
-    forecast = predictions.fuel_forecast(spark, awkward_fleet)
-    assert_same_rows(rows(exports["fuel_predictions"]), rows(holdout))
-    assert_same_rows(rows(exports["fuel_forecast"]), rows(forecast))
-    assert_matches_sql(exports["yearly_trends"], sql_definition("yearly_trends"), awkward_fleet)
+    forecasting.export_fuel_forecast(
+        spark, deliveries, str(tmp_path), single_file=True, multiline=True
+    )
+    expected = {
+        "fuel_predictions": predictions.predict_holdout(spark, awkward_fleet).drop("error"),
+        "fuel_forecast": predictions.fuel_forecast(spark, awkward_fleet),
+        "yearly_trends": history.yearly_trends(spark, awkward_fleet),
+    }
+    for name, df in expected.items():
+        pd.testing.assert_frame_equal(export(tmp_path / name), df.toPandas(), check_dtype=False)
 
 
 def test_a_stopped_refresh_resumes_in_a_new_application(

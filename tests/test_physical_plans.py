@@ -2,7 +2,9 @@
 
 import pytest
 
+from milepost.plans.definitions import sql_definition
 from milepost.plans.index import QUERIES
+from tests.compare import assert_matches_sql
 
 
 @pytest.fixture
@@ -62,3 +64,11 @@ def test_fleet_wide_figures_need_no_cross_join_window_or_python(plan, name):
     explained = plan(name)
     for operator in ("NestedLoopJoin", "CartesianProduct", "Window", "Python"):
         assert operator not in explained
+
+
+@pytest.mark.parametrize("name", ["place_adjusted_driver_risk", "risk_zones", "driver_scorecard"])
+def test_results_of_several_passes_outlive_all_that_executors_hold(spark, small_fleet, name):
+    result = QUERIES[name](spark, small_fleet)
+    for held in spark.sparkContext._jsc.getPersistentRDDs().values():
+        held.unpersist(True)
+    assert_matches_sql(result, sql_definition(name), small_fleet)

@@ -106,8 +106,9 @@ def test_a_table_sink_replaces_rows_and_schema(spark, database, numbers):
 def test_forgotten_tables_are_recovered_from_their_files(spark, database, numbers, tmp_path):
     assert (tmp_path / "odd 'name' 100%" / "numbers").is_dir()
     spark.sql(f"DROP TABLE {database}.numbers")
-    catalog.recover_tables(spark, database)
+    catalog.recover_tables(spark, database, ["numbers", "never_written"])
     assert catalog.catalog_scan(spark, database, "numbers").count() == 4
+    assert catalog.list_tables(spark, database) == ["numbers"]
 
 
 def test_a_stopped_rebuild_applies_its_transform_once(spark, database, numbers, monkeypatch):
@@ -162,8 +163,7 @@ def test_a_version_counts_only_once_it_is_committed(spark, keyed, tmp_path):
     assert rows(keyed.read()) == [("a", 1)]
     keyed.apply(changes(spark, {"a": 3}))
     assert rows(keyed.read()) == [("a", 3)]
-    with pytest.raises(ValueError, match="already committed"):
-        keyed.apply(changes(spark, {"a": 4}), version=1)
+    assert keyed.next_version() == 2
 
 
 def test_scratch_folders_lie_in_the_sessions_checkpoint_folder(spark):

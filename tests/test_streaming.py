@@ -7,11 +7,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from milepost.errors import SchemaMismatchError
+from milepost.errors import ConfigurationError, SchemaMismatchError
 from milepost.jobs.live import LIVE_TABLES, run_stream
 from milepost.plans.definitions import sql_definition
 from milepost.sources.folders import stream_dataset
-from milepost.streaming.aggregates import CityRiskWindows
+from milepost.streaming.aggregates import CityRiskWindows, LastLocations
 from milepost.streaming.landing import daily_ping_counts
 from tests.compare import assert_matches_sql, column, rows
 from tests.made_up_fleet import PING_HEADER, READING_HEADER, START, ping, reading, roster_row, table
@@ -78,6 +78,11 @@ def test_pings_are_laid_out_by_day_and_copies_dropped_however_late(spark, tmp_pa
     assert days == ["event_date=2014-05-05", "event_date=2015-05-05"]
 
 
+def test_a_table_refuses_the_checkpoint_of_another(spark, tmp_path):
+    with pytest.raises(ConfigurationError, match="expects batch 0"):
+        LastLocations(spark, str(tmp_path)).store(spark.range(1), batch_id=5)
+
+
 def test_a_fuel_alert_clears(spark, tmp_path):
     history = roster_row("D1", (400, 100), (500, 100), (600, 100))
     pq.write_table(table("trucks", [history]), tmp_path / "trucks.parquet")
