@@ -65,9 +65,9 @@ def join_lookup(
     """Left-join a lookup with one row per key, however many keys it has.
 
     The lookup is computed and measured first. If it is small it is broadcast, and ``rows`` are not
-    shuffled at all. Otherwise only its ``hot_keys`` heaviest entries are, going by the column
-    ``weight``, which says how many rows have each key. Rows with those keys or with none cross the
-    shuffle scattered by ``spread_by``, so no key joined there has over 1 / hot_keys of the rows.
+    shuffled at all. Otherwise only the hot keys are: those with over 1 / ``hot_keys`` of the rows,
+    going by the lookup's column ``weight``, so there are fewer than ``hot_keys`` of them. Rows with
+    a hot key or none then cross the shuffle scattered by ``spread_by``.
     """
     attached = [column for column in lookup.columns if column not in (key, weight)]
     entries = with_known(lookup, key).select(key, weight, F.struct(*attached).alias("_entry"))
@@ -75,10 +75,11 @@ def join_lookup(
     if fits_broadcast(entries):
         joined = rows.join(F.broadcast(entries.drop(weight)), key, "left")
     else:
-        heaviest = entries.orderBy(F.desc(weight), key).limit(hot_keys)
+        is_hot = F.col(weight) > entries.agg(F.sum(weight) / hot_keys).scalar()
+        hot = entries.where(is_hot).select(key, F.col("_entry").alias("_hot"))
         settled = F.col("_hot").isNotNull() | F.col(key).isNull()
         joined = (
-            rows.join(F.broadcast(heaviest.select(key, F.col("_entry").alias("_hot"))), key, "left")
+            rows.join(F.broadcast(hot), key, "left")
             .withColumn("_salt", F.when(settled, F.hash(spread_by)).otherwise(F.hash(key)))
             .join(entries.select(key, F.hash(key).alias("_salt"), "_entry"), [key, "_salt"], "left")
             .withColumn("_entry", F.coalesce("_hot", "_entry"))

@@ -1,5 +1,7 @@
 """CSV with a header line, quoted as in RFC 4180, read and written without changing any value.
 
+An empty field is null, and a quoted empty field is empty text.
+
 Readers take ``multiline``. Set it only where quoted values hold line breaks: Spark then reads
 each file in one task instead of splitting it.
 """
@@ -16,10 +18,17 @@ from milepost.sources import schemas
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timeZone": "UTC",
 }
+_STRICT_READING = {
+    "enforceSchema": "false",
+    "mode": "FAILFAST",
+    # Left at its default, the empty string, this would turn quoted empty text into null as well.
+    "nullValue": "__unquoted_empty_field__",
+}
 _MICROSECOND_TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 # Layouts that senders use in place of a dataset's declared schema.
@@ -35,7 +44,7 @@ _ROWS_PER_TASK = 1 << 33
 
 def read_options(multiline: bool = False) -> dict[str, str]:
     """Reader options under which a wrong header or a malformed row is an error, not nulls."""
-    return _DIALECT | {"enforceSchema": "false", "mode": "FAILFAST", "multiLine": str(multiline)}
+    return _DIALECT | _STRICT_READING | {"multiLine": str(multiline)}
 
 
 def csv_scan_typed(

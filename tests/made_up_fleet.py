@@ -96,9 +96,9 @@ def upload_rows(*files: tuple[int, str, str, list[str]]) -> dict[str, list[dict]
 _BOM = "\N{BYTE ORDER MARK}"
 # These two sort one way by code point and the other way in UTF-16.
 _WIDE_IDS = ["\N{GRINNING FACE}", "\N{HALFWIDTH WHITE CIRCLE}"]
-_DRIVERS = [*(f"D{number}" for number in range(40)), "d1", "D1 ", *_WIDE_IDS, None]
-_MODELS = ["Alpha", "ALPHA", "Alpha ", 'Beta 72"', "Gamma, long", "Øster", None]
-_CITIES = ["Ash", "ash", "Birch, Upper", "Cedar\nFalls", " Elm\\", "#Fir", None]
+_DRIVERS = [*(f"D{number}" for number in range(40)), "d1", "D1 ", "", *_WIDE_IDS, None]
+_MODELS = ["Alpha", "ALPHA", "Alpha ", 'Beta 72"', "Gamma, long", "Øster", "", None]
+_CITIES = ["Ash", "ash", "Birch, Upper", "Cedar\nFalls", " Elm\\", "#Fir", "", None]
 _CITIES += ["\N{LATIN CAPITAL LETTER E WITH ACUTE}", "E\N{COMBINING ACUTE ACCENT}"]
 _DATES = [
     *("3/7/2013", "03/07/2013", " 26/08/2013  ", "1/9/2013", "29/2/2016", "1/1/1900"),

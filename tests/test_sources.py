@@ -19,7 +19,7 @@ from milepost.sources.keyed_table import KeyedTable
 from tests.compare import assert_same_rows, column, rows
 from tests.made_up_fleet import PING_HEADER, READING_HEADER, START, frame
 
-TEXT = st.none() | st.text(' ,"\\\'#\t\r\n;aé\N{GRINNING FACE}', min_size=1, max_size=6)
+TEXT = st.none() | st.text(' ,"\\\'#\t\r\n\0;aé\N{GRINNING FACE}', max_size=6)
 
 
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
