@@ -1,6 +1,6 @@
 """Calendar arithmetic. Instants are read in UTC whatever the session's time zone is."""
 
-from datetime import timedelta
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +25,11 @@ def utc_date(instant: Column) -> Column:
     return F.date_from_unix_date(time_slot(instant, timedelta(days=1)).cast("int"))
 
 
+def utc_midnight(day: date) -> Column:
+    """The instant at which a day begins in UTC."""
+    return F.lit(datetime.combine(day, time(tzinfo=timezone.utc)))
+
+
 def utc_hour(instant: Column) -> Column:
     """The hour of an instant in UTC, from 0 to 23."""
     return F.pmod(time_slot(instant, timedelta(hours=1)), F.lit(24)).cast("int")

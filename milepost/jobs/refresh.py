@@ -78,31 +78,39 @@ class Stages:
         ]
 
     def land(self) -> None:
+        """Land the three raw deliveries as Parquet, and declare them as tables."""
         folder = catalog.database_location(self.spark, self.database)
         ingest.land_datasets(self.spark, self.source, folder, schemas.RAW_DATASETS, self.multiline)
         ingest.declare_datasets(self.spark, self.database, folder, schemas.RAW_DATASETS)
 
     def summaries(self) -> None:
+        """Store the five summaries."""
         ingest.store_summaries(self.spark, self.database)
 
     def safety_reports(self) -> None:
+        """Export the ten safety reports."""
         reporting.run_safety_reports(self.spark, self.database, self.output)
 
     def time_series(self) -> None:
+        """Store the monthly series, and export its trend reports."""
         reporting.rebuild_time_series(self.spark, self.database, self.output)
 
     def fuel_warnings(self) -> None:
+        """Publish the fuel warnings."""
         self._publish("fuel_warnings", scoring.checked_fuel_warnings(self._fleet()))
 
     def risk_factor(self) -> None:
+        """Publish the risk factor, taking fuel alerts from the stored warnings."""
         fleet = self._fleet()
         risk = scoring.checked_comprehensive_risk(fleet, fleet.dataset("fuel_warnings"))
         self._publish("comprehensive_risk", risk)
 
     def composite_score(self) -> None:
+        """Publish the composite score."""
         scoring.publish_risk_scores(self.spark, self.database, self.output)
 
     def forecast(self) -> None:
+        """Publish predictions, forecast and trends. An empty forecast replaces an earlier one."""
         outputs = forecasting.forecast_outputs(FleetForecast.fit(self._fleet().series))
         run_together(self.spark, (partial(self._publish, *item) for item in outputs.items()))
 

@@ -1,6 +1,6 @@
 """What the ping log says about risky events to come: how many per state, and for whom."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from milepost.core.frames import with_known
 from milepost.core.joins import attach_global_stats
 from milepost.core.scratch import checkpointed
-from milepost.functions.dates import utc_date
+from milepost.functions.dates import utc_date, utc_midnight
 from milepost.functions.numeric import ratio
 from milepost.functions.pings import is_risky
 from milepost.models.features import assemble_features
@@ -41,13 +41,7 @@ def risky_event_forecast(
     of history weighs ``weekly_decay`` times as much as the next, so the level follows a trend.
     """
     day, events = F.col("day"), F.col("events")
-    daily = (
-        with_known(pings, "state", "ts")
-        .withColumn("day", _days_from(cutoff))
-        .where(day.between(-history_days, horizon_days - 1))
-        .groupBy("state", "day")
-        .agg(F.count_if(is_risky()).alias("events"))
-    )
+    daily = _daily_events(pings, cutoff, history_days, horizon_days)
     weighted = F.when(day < 0, events * F.pow(weekly_decay, F.floor((-1 - day) / _WEEK)))
     weeks = sum(weekly_decay ** (back // _WEEK) for back in range(history_days)) / _WEEK
     on_weekday = (F.sum(F.when(F.pmod(day, _WEEK) == nth, weighted)) for nth in range(_WEEK))
@@ -73,6 +67,17 @@ def risky_event_forecast(
     )
 
 
+def _daily_events(pings: DataFrame, cutoff: date, days_before: int, days_from: int) -> DataFrame:
+    """Risky ``events`` per state and ``day`` that has pings. The time range reaches the scan."""
+    start, end = (utc_midnight(cutoff + timedelta(days)) for days in (-days_before, days_from))
+    return (
+        with_known(pings, "state")
+        .where((F.col("ts") >= start) & (F.col("ts") < end))
+        .groupBy("state", _days_from(cutoff).alias("day"))
+        .agg(F.count_if(is_risky()).alias("events"))
+    )
+
+
 def driver_risk_prediction(
     pings: DataFrame,
     cutoff: date = CUTOFF,
@@ -84,38 +89,24 @@ def driver_risk_prediction(
     A logistic regression on the rates of risky and of all pings learns from the same question
     asked one horizon earlier, so no ping from the cutoff on affects it.
     """
-    day = F.col("day")
-
-    def counts(name: str, first: int, last: int) -> list[Column]:
-        within = day.between(first, last)
-        return [
-            F.count_if(within).alias(f"{name}_pings"),
-            F.count_if(within & is_risky()).alias(f"{name}_events"),
-        ]
-
-    def rates(name: str, days: int) -> list[Column]:
-        per_horizon = horizon_days / days
-        return [F.log1p(F.col(f"{name}_{count}") * per_horizon) for count in ("events", "pings")]
-
-    drivers = checkpointed(
-        with_known(pings, "driverid", "ts")
-        .withColumn("day", _days_from(cutoff))
-        .groupBy("driverid")
-        .agg(
-            F.min(day).alias("first_day"),
-            F.count_if((day < 0) & is_risky()).alias("past_risky_events"),
-            *counts("history", -history_days, -1),
-            *counts("early", -history_days, -horizon_days - 1),
-            *counts("future", 0, horizon_days - 1),
-        )
-        .where(F.col("first_day") < 0)
-    )
+    periods = {
+        "early": (-history_days, -horizon_days - 1),
+        "history": (-history_days, -1),
+        "future": (0, horizon_days - 1),
+    }
+
+    def rates(period: str) -> list[Column]:
+        first, last = periods[period]
+        per_horizon = horizon_days / (last - first + 1)
+        return [F.log1p(F.col(f"{period}_{kind}") * per_horizon) for kind in ("events", "pings")]
+
+    drivers = checkpointed(_activity(pings, cutoff, periods).where(F.col("first_day") < 0))
     model = _fit_logistic(
         drivers.where(F.col("first_day") < -horizon_days),
-        rates("early", history_days - horizon_days),
+        rates("early"),
         F.col("history_events") > F.col("early_events"),
     )
-    log_odds = prediction(rates("history", history_days))
+    log_odds = prediction(rates("history"))
     return with_model(drivers, model).select(
         "driverid",
         "past_risky_events",
@@ -124,6 +115,26 @@ def driver_risk_prediction(
     )
 
 
+def _activity(pings: DataFrame, cutoff: date, periods: dict[str, tuple[int, int]]) -> DataFrame:
+    """Each driver's first day, events before the cutoff, and pings and events in each period."""
+    day = F.col("day")
+    counts = (
+        F.count_if(day.between(*days) & counted).alias(f"{period}_{kind}")
+        for period, days in periods.items()
+        for kind, counted in (("pings", F.lit(True)), ("events", is_risky()))
+    )
+    return (
+        with_known(pings, "driverid", "ts")
+        .withColumn("day", _days_from(cutoff))
+        .groupBy("driverid")
+        .agg(
+            F.min(day).alias("first_day"),
+            F.count_if((day < 0) & is_risky()).alias("past_risky_events"),
+            *counts,
+        )
+    )
+
+
 def _fit_logistic(train: DataFrame, inputs: list[Column], outcome: Column) -> LinearModel:
     """Fit on the number of drivers per outcome and point of a fine grid over the inputs.
 

@@ -8,26 +8,12 @@ from pyspark.sql import functions as F
 from milepost.core.frames import with_known
 from milepost.operators.usage import monthly_mpg
 from milepost.operators.validation import usable_readings
+from milepost.sources.keyed_table import DELETED
 
 READING_KEY = ("driverid", "truckid", "read_on")
 MONTH_KEY = ("driverid", "truckid", "year_month")
 
 
-def _winners(df: DataFrame, key: Sequence[str], precedence: Column) -> DataFrame:
-    """Per key, the fields of the smallest ``precedence`` struct."""
-    return df.groupBy(*key).agg(F.min(precedence).alias("winner")).select(*key, "winner.*")
-
-
-def _largest_figures(df: DataFrame, key: Sequence[str], *then_by: Column | str) -> DataFrame:
-    figures = F.struct(-F.col("miles"), -F.col("gas"), *then_by, "miles", "gas")
-    return _winners(df, key, figures).withColumn("upload_id", F.lit(None).cast("long"))
-
-
-def _latest_line(df: DataFrame, key: Sequence[str], *values: str) -> DataFrame:
-    latest = F.max(F.struct("upload_id", "line_no", *values)).alias("latest")
-    return df.groupBy(*key).agg(latest).select(*key, "latest.*").select(*key, *values, "upload_id")
-
-
 def initial_readings(readings: DataFrame) -> DataFrame:
     """One usable reading per key: the one with the most miles, then gas, then the first model."""
     best = _largest_figures(usable_readings(readings), READING_KEY, F.isnull("model"), "model")
@@ -51,7 +37,7 @@ def month_changes(uploaded_months: DataFrame) -> DataFrame:
     stated = with_known(uploaded_months, "driverid", "truckid", "miles", "gas")
     withdrawn = (F.col("miles") <= 0) | (F.col("gas") <= 0)
     latest = _latest_line(stated, MONTH_KEY, "miles", "gas")
-    return monthly_mpg(latest).withColumn("is_deleted", withdrawn)
+    return monthly_mpg(latest).withColumn(DELETED, withdrawn)
 
 
 def newer_than_stored(changes: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -59,3 +45,16 @@ def newer_than_stored(changes: DataFrame, stored: DataFrame, key: Sequence[str])
     applied = with_known(stored, "upload_id").select(*key, F.col("upload_id").alias("applied"))
     is_newer = F.col("applied").isNull() | (F.col("upload_id") > F.col("applied"))
     return changes.join(applied, list(key), "left").where(is_newer).drop("applied")
+
+
+def _largest_figures(df: DataFrame, key: Sequence[str], *then_by: Column | str) -> DataFrame:
+    """Per key, the most miles, then gas, then the least of ``then_by``; as rows of no upload."""
+    best = F.min(F.struct(-F.col("miles"), -F.col("gas"), *then_by, "miles", "gas")).alias("best")
+    no_upload = F.lit(None).cast("long").alias("upload_id")
+    return df.groupBy(*key).agg(best).select(*key, "best.*", no_upload)
+
+
+def _latest_line(df: DataFrame, key: Sequence[str], *values: str) -> DataFrame:
+    """Per key, the values on the last line of the last upload."""
+    latest = F.max(F.struct("upload_id", "line_no", *values)).alias("latest")
+    return df.groupBy(*key).agg(latest).select(*key, "latest.*").drop("line_no")

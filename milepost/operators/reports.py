@@ -1,7 +1,7 @@
 """The ten safety and efficiency reports.
 
-Pings are aggregated before anything is joined to them, and details that do not decide a top list
-are joined after the limit. Ties are broken by the row's key.
+Pings are aggregated before anything is joined to them. Ties are broken by the row's key.
+``roster`` is always the result of ``summaries.driver_models``.
 """
 
 from collections.abc import Sequence
@@ -60,7 +60,7 @@ def city_hotspots(pings: DataFrame, city_risk: DataFrame, k: int = 20) -> DataFr
     """The ``k`` cities with the most risky events, with their risk share, speed and idling."""
     order = (F.desc("risky_events"), F.asc_nulls_last("city"), F.asc_nulls_last("state"))
     cities = pings.groupBy("city", "state").agg(
-        *_risk_share(),
+        *_risk_share(F.count("*"), F.sum("event_ind")),
         F.avg("velocity").alias("avg_velocity"),
         F.sum("idling_ind").alias("idling_events"),
     )
@@ -158,14 +158,25 @@ def idling_hotspots(
 
 
 def state_risk_summary(pings: DataFrame) -> DataFrame:
-    """Drivers, cities, risky events and speed per state."""
+    """Drivers, cities, risky events and speed per state.
+
+    Cities and drivers are made distinct apart. In one aggregation Spark would triple every ping.
+    """
+    cities = pings.groupBy("state", "city").agg(
+        F.count("*").alias("pings"),
+        F.sum("event_ind").alias("risky"),
+        F.sum("velocity").alias("speed_sum"),
+        F.count("velocity").alias("speeds"),
+    )
+    drivers = pings.select("state", "driverid").distinct()
     return (
-        pings.groupBy("state")
+        cities.unionByName(drivers, allowMissingColumns=True)
+        .groupBy("state")
         .agg(
-            F.countDistinct("driverid").alias("unique_drivers"),
-            F.countDistinct("city").alias("unique_cities"),
-            *_risk_share(),
-            rounded_ratio(F.sum("velocity"), F.count("velocity")).alias("avg_velocity"),
+            F.count("driverid").alias("unique_drivers"),
+            F.count("city").alias("unique_cities"),
+            *_risk_share(F.sum("pings"), F.sum("risky")),
+            rounded_ratio(F.sum("speed_sum"), F.sum("speeds")).alias("avg_velocity"),
         )
         .orderBy(F.desc("risky_events"), F.asc_nulls_last("state"))
     )
@@ -221,8 +232,7 @@ def _metric_rows(df: DataFrame, metrics: dict[str, Column]) -> DataFrame:
     return values.unpivot([], list(metrics), "metric", "value")
 
 
-def _risk_share() -> list[Column]:
-    pings, risky = F.count("*"), F.sum("event_ind")
+def _risk_share(pings: Column, risky: Column) -> list[Column]:
     return [
         pings.alias("total_events"),
         risky.alias("risky_events"),

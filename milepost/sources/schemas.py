@@ -37,14 +37,17 @@ class Month:
 
     @property
     def code(self) -> str:
+        """The month as column names have it: ``jan09``."""
         return f"{MONTH_NAMES[self.month - 1]}{self.year - CENTURY:02}"
 
     @property
     def label(self) -> str:
+        """The month as results have it: ``2009-01``."""
         return f"{self.year}-{self.month:02}"
 
     @property
     def quarter(self) -> int:
+        """The calendar quarter, from 1 to 4."""
         return (self.month + 2) // 3
 
     @property
@@ -54,10 +57,12 @@ class Month:
 
     @property
     def miles(self) -> str:
+        """The name of the month's miles column."""
         return f"{self.code}_miles"
 
     @property
     def gas(self) -> str:
+        """The name of the month's gas column."""
         return f"{self.code}_gas"
 
 

@@ -14,10 +14,12 @@ class Screened:
 
     @property
     def clean(self) -> DataFrame:
+        """The rows that passed."""
         return self.rows.where(F.col("verdict") == "clean").drop("verdict")
 
     @property
     def quarantine(self) -> DataFrame:
+        """The rows that were set aside."""
         return self.rows.where(F.col("verdict") == "quarantine").drop("verdict")
 
 

@@ -1,6 +1,8 @@
 """The command line."""
 
 import logging
+import re
+from pathlib import Path
 
 import pytest
 
@@ -31,6 +33,11 @@ def test_queries_are_listed(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
 
 
+def test_every_query_is_documented():
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)` \|", documented, re.MULTILINE) == list(QUERIES)
+
+
 def test_a_query_is_shown_or_exported(spark, small_fleet, tmp_path, capsys):
     assert main(["query", "fleet_statistics", small_fleet]) == 0
     assert "Total Drivers" in capsys.readouterr().out
