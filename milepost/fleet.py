@@ -5,6 +5,7 @@ from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.core.scratch import checkpointed
 from milepost.errors import MissingDatasetError
 from milepost.operators import summaries, usage
 from milepost.sources import catalog, folders
@@ -75,6 +76,10 @@ class Fleet:
         """The same fleet with some datasets replaced or added."""
         return Fleet(lambda name: datasets[name] if name in datasets else self._find(name))
 
+    def with_computed(self, *names: str) -> "Fleet":
+        """The same fleet with some summaries computed now, for jobs that need them repeatedly."""
+        return self.with_datasets(**{name: checkpointed(self.dataset(name)) for name in names})
+
     def dataset(self, name: str) -> DataFrame:
         """A dataset by name: as stored, or else derived."""
         stored = self._find(name)

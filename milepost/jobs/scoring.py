@@ -101,7 +101,7 @@ def checked_fuel_warnings(fleet: Fleet) -> DataFrame:
 
 def checked_comprehensive_risk(fleet: Fleet, warnings: DataFrame) -> DataFrame:
     """The full risk table of a fleet, after checking that no input multiplied a driver."""
-    fleet = fleet.with_datasets(driver_risk=checkpointed(fleet.driver_risk))
+    fleet = fleet.with_computed("driver_risk")
     factors = risk_factor.risk_factors(fleet.driver_risk, warnings, fleet.model_risk)
     places = locations.driver_locations(fleet.pings)
     return _checked(

@@ -35,9 +35,13 @@ def driver_segments(
     scaling = Scaling.of(styles, STYLE)
     if not scaling.rows:
         return styles.withColumn("segment", F.lit(0))
+
+    def as_points(df: DataFrame) -> DataFrame:
+        return assemble_features(scaling.standardise(df, "z_"), [f"z_{name}" for name in STYLE])
+
     # K-means samples its start per partition, so the layout must follow from the data alone.
     tasks = max(MIN_TASKS, math.ceil(scaling.rows / DRIVERS_PER_TASK))
     laid_out = styles.repartition(tasks, "driverid").sortWithinPartitions("driverid")
-    points = assemble_features(scaling.standardise(laid_out, "z_"), [f"z_{name}" for name in STYLE])
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=0.005, predictionCol="segment").fit(points)
-    return model.transform(points).select(*styles.columns, "segment")
+    k_means = KMeans(k=k, seed=seed, maxIter=100, tol=0.005, predictionCol="segment")
+    model = k_means.fit(as_points(laid_out))
+    return model.transform(as_points(styles)).select(*styles.columns, "segment")

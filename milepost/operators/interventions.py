@@ -9,50 +9,47 @@ from pyspark.sql import functions as F
 
 from milepost.core.frames import with_known
 from milepost.core.ranking import running_total
-from milepost.operators.reports import CRITICAL
+from milepost.functions.status import first_that_applies
+from milepost.operators.reports import CRITICAL, MODEL_CUT
 from milepost.operators.risk_factor import RISK_LEVELS
 
-
-def _queues(
-    df: DataFrame, seeks: Column, priority: Column, *within: str
-) -> tuple[DataFrame, DataFrame]:
-    """Rows that seek a partner and rows that offer to be one, each numbered by ``turn``."""
-    sides = with_known(df.withColumns({"seeks": seeks, "priority": priority}), "seeks")
-    queued = running_total(sides, F.lit(1), ["seeks", *within], ["priority", "driverid"])
-    queued = queued.select("seeks", F.col("running_total").alias("turn"), *df.columns)
-    return queued.where("seeks").drop("seeks"), queued.where(~F.col("seeks")).drop("seeks")
+_SWAP_FACTS = ("driverid", "truckid", "model", "driver_risk", "model_risk")
 
 
 def vehicle_reassignment_plan(
-    pairings: DataFrame, trucks: DataFrame, partner_max_events: int = 3, model_cut: int = 50
+    pairings: DataFrame, trucks: DataFrame, partner_max_events: int = 3, model_cut: int = MODEL_CUT
 ) -> DataFrame:
-    """A truck swap for each driver whom ``driver_model_pairings`` marks critical.
+    """A truck swap for each driver whom ``reports.driver_model_pairings`` marks critical.
 
     The most urgent driver gets the truck of the safest model, from a partner with at most
-    ``partner_max_events`` risky events, and so on down both lists. Nobody swaps twice. ``outcome``
-    is ``cleared`` if the new model is not above ``model_cut``, ``reduced`` if it is merely safer,
-    and ``no_safer_truck``, with no partner, once the safer trucks are used up.
+    ``partner_max_events`` risky events, and so on down both lists. No driver or truck is in two
+    swaps, and no partner becomes critical. ``outcome`` is ``cleared`` if the new model is not above
+    ``model_cut`` and ``reduced`` if it is merely safer. There is no partner where it is
+    ``no_own_truck`` or, once the safer trucks are used up, ``no_safer_truck``.
     """
-    truck_of = with_known(trucks, "driverid", "model").groupBy("driverid")
-    truck_of = truck_of.agg(
-        F.min_by("truckid", F.struct("model", F.isnull("truckid"), "truckid")).alias("truckid")
-    )
-    facts = ["driverid", "truckid", "model", "driver_risk", "model_risk"]
-    critical = F.col("recommendation") == CRITICAL
-    seeks = F.when(critical, True).when(F.col("driver_risk") <= partner_max_events, False)
+    critical, has_truck = F.col("recommendation") == CRITICAL, F.col("truckid").isNotNull()
+    offers = has_truck & (F.col("driver_risk") <= partner_max_events)
     sign = F.when(critical, -1).otherwise(1)
-    priority = F.struct(sign * F.col("model_risk"), sign * F.col("driver_risk"))
-    waiting, offered = _queues(pairings.join(truck_of, "driverid"), seeks, priority)
+    waiting, offered = _queues(
+        pairings.join(_own_trucks(trucks), "driverid", "left"),
+        seeks=F.when(critical, True).when(offers, False),
+        priority=F.struct(~has_truck, sign * F.col("model_risk"), sign * F.col("driver_risk")),
+    )
 
-    partners = offered.select(*(F.col(c).alias(f"partner_{c}") for c in ["turn", *facts]))
+    partners = offered.select(*(F.col(c).alias(f"partner_{c}") for c in ("turn", *_SWAP_FACTS)))
     new_risk = F.col("partner_model_risk")
-    worthwhile = (F.col("turn") == F.col("partner_turn")) & (new_risk < F.col("model_risk"))
-    outcome = F.when(new_risk <= model_cut, "cleared").when(new_risk > model_cut, "reduced")
-    return waiting.join(partners, worthwhile, "left").select(
+    swaps = (F.col("turn") == F.col("partner_turn")) & has_truck & (new_risk < F.col("model_risk"))
+    outcome = first_that_applies(
+        cleared=new_risk <= model_cut,
+        reduced=new_risk > model_cut,
+        no_own_truck=~has_truck,
+        otherwise="no_safer_truck",
+    )
+    return waiting.join(partners, swaps, "left").select(
         F.col("turn").alias("priority"),
-        *facts,
-        *(f"partner_{fact}" for fact in facts),
-        outcome.otherwise("no_safer_truck").alias("outcome"),
+        *_SWAP_FACTS,
+        *(f"partner_{fact}" for fact in _SWAP_FACTS),
+        outcome.alias("outcome"),
     )
 
 
@@ -75,3 +72,21 @@ def mentor_pairing(scores: DataFrame, primary_cities: DataFrame) -> DataFrame:
     return learners.join(mentors, ["primary_city", "turn"], "left").select(
         *drivers.columns, "mentor_id", "mentor_score"
     )
+
+
+def _own_trucks(trucks: DataFrame) -> DataFrame:
+    """Each driver's first truck of their model. A truck that several share goes to the first."""
+    first_truck = F.min_by("truckid", F.struct("model", F.isnull("truckid"), "truckid"))
+    claims = with_known(trucks, "driverid", "model").groupBy("driverid")
+    claims = with_known(claims.agg(first_truck.alias("truckid")), "truckid")
+    return claims.groupBy("truckid").agg(F.min("driverid").alias("driverid"))
+
+
+def _queues(
+    df: DataFrame, seeks: Column, priority: Column, *within: str
+) -> tuple[DataFrame, DataFrame]:
+    """Rows that seek a partner and rows that offer to be one, each numbered by ``turn``."""
+    sides = with_known(df.withColumns({"seeks": seeks, "priority": priority}), "seeks")
+    queued = running_total(sides, F.lit(1), ["seeks", *within], ["priority", "driverid"])
+    queued = queued.select("seeks", F.col("running_total").alias("turn"), *df.columns)
+    return queued.where("seeks").drop("seeks"), queued.where(~F.col("seeks")).drop("seeks")

@@ -16,11 +16,14 @@ from milepost.functions.pings import RISKY_LABELS
 from milepost.operators.drivers import driver_profile, roster_metrics, standing
 from milepost.operators.summaries import risky_events
 
-CRITICAL = "CRITICAL - Reassign Vehicle"
-
 # The labels that the reports give, each from the highest risk to the lowest.
-RECOMMENDATIONS = (CRITICAL, "HIGH - Monitor Closely", "ACCEPTABLE")
+RECOMMENDATIONS = ("CRITICAL - Reassign Vehicle", "HIGH - Monitor Closely", "ACCEPTABLE")
 MODEL_CATEGORIES = ("High Risk", "Medium Risk", "Low Risk")
+CRITICAL = RECOMMENDATIONS[0]
+
+# The numbers of risky events above which a driver and a truck model are a concern.
+DRIVER_CUT = 6
+MODEL_CUT = 50
 
 
 def driver_ranking(
@@ -187,8 +190,8 @@ def driver_model_pairings(
     driver_risk: DataFrame,
     model_risk: DataFrame,
     driver_mpg: DataFrame,
-    driver_cut: int = 6,
-    model_cut: int = 50,
+    driver_cut: int = DRIVER_CUT,
+    model_cut: int = MODEL_CUT,
 ) -> DataFrame:
     """Each driver with their model, judged by how many of the two exceed their cut in events."""
     own, of_model = F.col("risky_event_count"), F.col("model_risky_events")

@@ -112,7 +112,7 @@ def composite_score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the two scores class the same drivers differently."""
-    fleet = Fleet.from_folder(spark, data_dir)
+    fleet = Fleet.from_folder(spark, data_dir).with_computed("driver_risk", "driver_mpg")
     return composite.score_agreement(scoring.risk_factors(fleet), scoring.composite_scores(fleet))
 
 

@@ -1,21 +1,30 @@
-WITH drivers AS (
-  SELECT driverid, min(truckid) AS truckid, model, risky_event_count AS driver_risk,
+WITH own_trucks AS (
+  SELECT driverid, min(truckid) AS truckid
+  FROM $roster JOIN trucks USING (driverid, model)
+  GROUP BY driverid
+  QUALIFY row_number() OVER (PARTITION BY min(truckid) ORDER BY driverid) = 1
+),
+drivers AS (
+  SELECT driverid, truckid, model, risky_event_count AS driver_risk,
          model_risky_events AS model_risk
-  FROM $driver_profile JOIN trucks USING (driverid, model)
-  GROUP BY ALL
+  FROM $driver_profile LEFT JOIN own_trucks USING (driverid)
 ),
 critical AS (
-  SELECT row_number() OVER (ORDER BY model_risk DESC, driver_risk DESC, driverid) AS priority, *
+  SELECT row_number() OVER (ORDER BY truckid IS NULL, model_risk DESC, driver_risk DESC, driverid)
+           AS priority,
+         *
   FROM drivers
   WHERE driver_risk > 6 AND model_risk > 50
 ),
 partners AS (
   SELECT row_number() OVER (ORDER BY model_risk, driver_risk, driverid) AS priority, *
   FROM drivers
-  WHERE driver_risk <= 3
+  WHERE driver_risk <= 3 AND truckid IS NOT NULL
 )
 SELECT c.*, p.driverid AS partner_driverid, p.truckid AS partner_truckid, p.model AS partner_model,
        p.driver_risk AS partner_driver_risk, p.model_risk AS partner_model_risk,
-       CASE WHEN p.model_risk <= 50 THEN 'cleared' WHEN p.model_risk > 50 THEN 'reduced'
-            ELSE 'no_safer_truck' END AS outcome
-FROM critical c LEFT JOIN partners p ON p.priority = c.priority AND p.model_risk < c.model_risk
+       CASE WHEN c.truckid IS NULL THEN 'no_own_truck' WHEN p.model_risk <= 50 THEN 'cleared'
+            WHEN p.model_risk > 50 THEN 'reduced' ELSE 'no_safer_truck' END AS outcome
+FROM critical c
+LEFT JOIN partners p
+  ON p.priority = c.priority AND p.model_risk < c.model_risk AND c.truckid IS NOT NULL

@@ -71,4 +71,6 @@ def test_results_of_several_passes_outlive_all_that_executors_hold(spark, small_
     result = QUERIES[name](spark, small_fleet)
     for held in spark.sparkContext._jsc.getPersistentRDDs().values():
         held.unpersist(True)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
     assert_matches_sql(result, sql_definition(name), small_fleet)

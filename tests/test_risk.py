@@ -3,6 +3,7 @@
 import pytest
 
 from milepost.operators import composite, interventions, locations, reports, risk_factor, summaries
+from milepost.plans import safety
 from tests.compare import assert_same_rows, column, rows
 from tests.made_up_fleet import dataset_frame, frame, ping
 
@@ -128,3 +129,14 @@ def test_critical_drivers_get_the_safest_trucks_in_order_of_urgency(spark):
         ("bad", "steady's", "reduced"),
         ("poor", None, "no_safer_truck"),
     ]
+
+
+@pytest.mark.parametrize("folder", ["medium_fleet", "awkward_fleet"])
+def test_the_swaps_of_a_plan_can_all_be_made(spark, request, folder):
+    plan = safety.vehicle_reassignment_plan(spark, request.getfixturevalue(folder)).toPandas()
+    swaps = plan.dropna(subset="partner_driverid")
+    for party in ("driverid", "truckid"):
+        involved = [*swaps[party], *swaps[f"partner_{party}"]]
+        assert None not in involved and len(set(involved)) == len(involved)
+    assert (swaps.partner_model_risk < swaps.model_risk).all()
+    assert (swaps.partner_driver_risk <= reports.DRIVER_CUT).all()
