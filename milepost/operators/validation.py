@@ -1,15 +1,17 @@
 """Rules that tell usable readings and pings from bad ones. No value makes them fail."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.core.frames import with_column_once
+from milepost.core.joins import split_large_groups
 from milepost.functions.dates import day_first_date
 from milepost.functions.numeric import is_true
 from milepost.functions.pings import RISKY_LABELS, SAFE_LABEL, has_position, is_risky
 from milepost.functions.status import OK, all_that_apply, first_that_applies
 
 MAX_VELOCITY = 120
+MAX_SORTED_COPIES = 10_000
 
 
 def _lacks_id() -> Column:
@@ -40,22 +42,33 @@ def validate_readings(readings: DataFrame) -> DataFrame:
     return with_reading_status(distinct).select(*readings.columns, "read_on", "copies", "status")
 
 
-def validate_pings(pings: DataFrame, max_velocity: int = MAX_VELOCITY) -> DataFrame:
-    """Every ping with its comma-separated ``issues``, which are empty for a clean one.
+def mark_resent(pings: DataFrame, max_sorted_copies: int = MAX_SORTED_COPIES) -> DataFrame:
+    """Add whether a ping is ``resent``: equal in all else to one with a lower ``seq``.
 
-    A ping is resent unless it is the first of its copies. The first ones are found by an
-    aggregation and joined back on the unique ``seq``, so a flood of copies never meets in one task.
+    Copies are brought together and numbered, in one shuffle. Counting fingerprints first reveals
+    any flood of copies that would overload a task. Of those the first copy is found by an
+    aggregation instead, and joined back on the unique ``seq``.
     """
-    content = pings.drop("seq").columns
-    first_copies = pings.groupBy(*content).agg(F.min("seq").alias("seq"))
-    originals = first_copies.select("seq", F.lit(True).alias("original"))
+    content = ["fingerprint", *pings.drop("seq").columns]
+    fingerprinted = pings.withColumn("fingerprint", F.xxhash64(*content[1:]))
+    usual, floods = split_large_groups(fingerprinted, "fingerprint", max_sorted_copies)
+    copy_number = F.row_number().over(Window.partitionBy(*content).orderBy("seq"))
+    marked = usual.withColumn("resent", copy_number > 1)
+    if floods is not None:
+        originals = floods.groupBy(*content).agg(F.min("seq").alias("seq"))
+        originals = originals.select("seq", F.lit(False).alias("resent"))
+        marked = marked.unionByName(floods.join(originals, "seq", "left").fillna(True, "resent"))
+    return marked.drop("fingerprint")
+
 
+def validate_pings(pings: DataFrame, max_velocity: int = MAX_VELOCITY) -> DataFrame:
+    """Every ping with its comma-separated ``issues``, which are empty for a clean one."""
     event = F.col("event")
     flags_valid = F.col("event_ind").isin(0, 1) & F.col("idling_ind").isin(0, 1)
     unlabelled_risk = (event == SAFE_LABEL) & is_risky()
     unflagged_risk = event.isin(*RISKY_LABELS) & (F.col("event_ind") == 0)
     issues = all_that_apply(
-        resent=F.col("original").isNull(),
+        resent=F.col("resent"),
         no_id=_lacks_id(),
         no_time=F.col("ts").isNull(),
         bad_position=~has_position(),
@@ -63,4 +76,4 @@ def validate_pings(pings: DataFrame, max_velocity: int = MAX_VELOCITY) -> DataFr
         bad_flag=~is_true(flags_valid),
         label_conflict=unlabelled_risk | unflagged_risk,
     )
-    return pings.join(originals, "seq", "left").select(*pings.columns, issues.alias("issues"))
+    return mark_resent(pings).select(*pings.columns, issues.alias("issues"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from milepost import Fleet
 from milepost.core import joins, ranking
 from milepost.core.quantiles import exact_quantiles
-from milepost.operators import baselines, trimming
+from milepost.operators import baselines, trimming, validation
 from milepost.plans.definitions import sql_definition
 from tests.compare import assert_matches_sql, assert_same_rows, column, rows
 from tests.made_up_fleet import frame
@@ -113,3 +113,11 @@ def test_baselines_of_drivers_too_large_to_pool(request, awkward_fleet, session,
     trucks = Fleet.from_folder(request.getfixturevalue(session), awkward_fleet).trucks
     result = operator(trucks, max_pooled_rows=2)
     assert_matches_sql(result, sql_definition(operator.__name__), awkward_fleet)
+
+
+@pytest.mark.parametrize("session", ["spark", "strained_spark"])
+def test_resent_pings_in_a_flood_of_copies(request, awkward_fleet, session):
+    pings = Fleet.from_folder(request.getfixturevalue(session), awkward_fleet).pings
+    resent = f"SELECT seq FROM ({sql_definition('validate_pings')}) WHERE issue = 'resent'"
+    expected = f"SELECT *, seq IN ({resent}) AS resent FROM geolocation"
+    assert_matches_sql(validation.mark_resent(pings, max_sorted_copies=2), expected, awkward_fleet)
