@@ -21,7 +21,7 @@ class ElasticNet:
 
     strength: float = 0.1
     l1_ratio: float = 0.5
-    max_iter: int = 100
+    max_iter: int = 1000
 
     def fit(self, train: DataFrame, features: Sequence[str], label: str) -> LinearModel | None:
         """Fit one model; ``None`` without rows. A constant feature gets the coefficient 0."""
@@ -55,7 +55,7 @@ class ElasticNet:
         coordinate descent on MLlib's objective, so a group must be small, like a monthly series.
         """
         l1, l2 = self.strength * self.l1_ratio, self.strength * (1 - self.l1_ratio)
-        features, max_sweeps, tolerance = list(features), 100 * self.max_iter, _TOLERANCE
+        features, max_sweeps, tolerance = list(features), 20 * self.max_iter, _TOLERANCE
 
         def fit_group(rows: pd.DataFrame) -> pd.DataFrame:
             x, y = rows[features].to_numpy(float), rows[label].to_numpy(float)
@@ -68,7 +68,7 @@ class ElasticNet:
                     pull = column @ residual / len(y) + before[j]
                     weights[j] = np.sign(pull) * max(abs(pull) - l1, 0) / (1 + l2 / y.std())
                     residual -= column * (weights[j] - before[j])
-                if np.abs(weights - before).max() < tolerance:
+                if np.abs(weights - before).max() < tolerance * y.std():
                     break
             slopes = weights / scale
             fitted = rows[by].iloc[0], len(rows), slopes, y.mean() - slopes @ x.mean(axis=0)
