@@ -98,7 +98,9 @@ def split_large_groups(
     if large.isEmpty():
         return df, None
     lookup = large.withColumn("_large", F.lit(True))
-    marked = join_lookup(df, lookup, key, weight="count", spread_by=F.spark_partition_id())
+    # Exact copies have nothing but their partition to tell them apart.
+    identity = F.hash(F.spark_partition_id(), *df.columns)
+    marked = join_lookup(df, lookup, key, weight="count", spread_by=identity)
     return (
         marked.where(F.col("_large").isNull()).drop("_large"),
         marked.where(F.col("_large")).drop("_large"),

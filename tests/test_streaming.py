@@ -37,7 +37,8 @@ class Feed:
 
     def deliver(self, data) -> None:
         inbox = self.folder / self.dataset
-        pq.write_table(data, inbox / f"{len(list(inbox.iterdir()))}.parquet")
+        pq.write_table(data, self.folder / "in_transit")
+        (self.folder / "in_transit").rename(inbox / f"{len(list(inbox.iterdir()))}.parquet")
 
     def run(self):
         return run_stream(self.spark, self.name, str(self.folder), str(self.folder / "live"))
@@ -78,6 +79,21 @@ def test_pings_are_laid_out_by_day_and_copies_dropped_however_late(spark, tmp_pa
     assert days == ["event_date=2014-05-05", "event_date=2015-05-05"]
 
 
+def test_a_running_stream_takes_files_one_by_one_as_they_arrive(spark, tmp_path):
+    feed, live = Feed(spark, tmp_path, "last_locations"), LastLocations(spark, str(tmp_path))
+    live.table.compact_after = 1
+    pings = stream_dataset(spark, str(tmp_path), "geolocation", files_per_batch=1)
+    query = live.start(pings, every="100 milliseconds")
+    try:
+        for row in (ping(2, city="Birch"), ping(1), ping(3, city=None)):
+            feed.deliver(table("geolocation", [row]))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows(live.read(), "last_seq", "last_city") == [(3, "Birch")]
+    assert len(live.table.superseded()) == 2
+
+
 def test_a_table_refuses_the_checkpoint_of_another(spark, tmp_path):
     with pytest.raises(ConfigurationError, match="expects batch 0"):
         LastLocations(spark, str(tmp_path)).store(spark.range(1), batch_id=5)
