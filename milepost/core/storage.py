@@ -22,6 +22,11 @@ def absolute(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toString()
 
 
+def contains(spark: SparkSession, folder: str, path: str) -> bool:
+    """Whether a path is the folder itself or lies below it."""
+    return join(absolute(spark, path), "").startswith(join(absolute(spark, folder), ""))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     files, location = file_system(spark, path)

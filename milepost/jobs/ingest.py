@@ -32,7 +32,7 @@ def land_datasets(
             delivery = folders.require_dataset(spark, source, dataset)
             rows = csv_files.read_csv_dataset(spark, delivery, dataset, multiline)
             folder = storage.join(target, dataset)
-            if storage.absolute(spark, folder) == storage.absolute(spark, delivery):
+            if storage.contains(spark, folder, delivery):
                 raise ValueError(f"landing in {folder} would overwrite the delivery")
             rows.write.mode("overwrite").parquet(folder)
         log.info("%s holds %d bytes", folder, storage.size_in_bytes(spark, folder))

@@ -1 +1,5 @@
-"""Transforms from DataFrames to DataFrames. Thresholds and weights are keyword arguments."""
+"""The fleet's transforms, from DataFrames to DataFrames. Thresholds are keyword arguments.
+
+Most only build a plan. Those that choose a strategy by the size of the data, or that checkpoint an
+intermediate result, start Spark jobs when they are called.
+"""

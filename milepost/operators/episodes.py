@@ -1,4 +1,4 @@
-"""Spells of idling and bursts of risky events."""
+"""Spells of idling and bursts of risky events, found by time slot as trips are."""
 
 from datetime import timedelta
 

@@ -1,7 +1,7 @@
-"""Pings in time: trips, routes, spells of idling and bursts of risky events.
+"""Pings in time: trips, the routes they follow, and the hours of the week.
 
-Nothing here sorts all pings of one truck or driver in one task. Pings are first folded into time
-slots, and a window then sees one row per slot or the pings of two slots.
+Nothing here sorts all pings of one truck in one task. Pings are first folded into time slots, so a
+truck's window sees one row per slot however many pings it sent.
 """
 
 from datetime import timedelta

@@ -76,9 +76,14 @@ def test_landing_stops_at_the_first_missing_or_malformed_dataset(spark, tmp_path
     ]
 
 
-def test_landing_never_overwrites_the_delivery(spark, deliveries):
+@pytest.mark.parametrize("source", ["", "city_risk"], ids=["is the folder", "lies in it"])
+def test_landing_never_overwrites_the_delivery(spark, tmp_path, source):
+    delivery = tmp_path / "city_risk" / "city_risk.csv"
+    delivery.parent.mkdir()
+    delivery.write_text("city,risky_event_count\n")
     with pytest.raises(StepFailedError, match="would overwrite"):
-        ingest.land_datasets(spark, deliveries, deliveries)
+        ingest.land_datasets(spark, str(tmp_path / source), str(tmp_path), ["city_risk"])
+    assert delivery.exists()
 
 
 def test_registering_twice_leaves_the_files_alone(

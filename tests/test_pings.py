@@ -1,11 +1,12 @@
-"""Worked examples for trips, idling, bursts and danger zones."""
+"""Worked examples for resent pings, trips, idling, bursts and danger zones."""
 
+import math
 import random
 from datetime import timedelta
 
 import pytest
 
-from milepost.operators import episodes, trips, zones
+from milepost.operators import episodes, trips, validation, zones
 from tests.compare import assert_same_rows, column, rows
 from tests.made_up_fleet import START, dataset_frame, ping
 
@@ -17,6 +18,14 @@ def pings_at(spark, minutes, **changes):
     return dataset_frame(spark, "geolocation", log)
 
 
+@pytest.mark.parametrize("max_sorted_copies", [1, 10])
+def test_equal_numbers_with_different_bits_are_still_resent(spark, max_sorted_copies):
+    latitudes = [0.0, -0.0, 0.0, math.nan, -math.nan, math.nan]
+    log = [ping(seq, latitude=latitude) for seq, latitude in enumerate(latitudes)]
+    marked = validation.mark_resent(dataset_frame(spark, "geolocation", log), max_sorted_copies)
+    assert sorted(column(marked.where("resent"), "seq")) == [1, 2, 4, 5]
+
+
 def test_a_trip_survives_a_gap_of_exactly_30_minutes(spark):
     found = trips.truck_trips(pings_at(spark, [0, 30, 60, 90 + MICROSECOND]))
     assert column(found.orderBy("trip_start"), "pings") == [3, 1]
