@@ -28,6 +28,20 @@ def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, F.explode(F.array(value)))
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """A name for a working column that no column of the frame has, in any case."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def unpacked(df: DataFrame, struct: str) -> DataFrame:
+    """Replace a struct column by its fields, which take the place of columns of the same name."""
+    fields = df.schema[struct].dataType.names
+    return df.withColumns({field: F.col(struct)[field] for field in fields}).drop(struct)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same columns."""
     return reduce(DataFrame.unionByName, frames)

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.core.frames import with_known
+from milepost.core.frames import unpacked, unused_name, with_known
 from milepost.core.scratch import checkpointed
 from milepost.functions.aggregates import total
 
@@ -35,9 +35,19 @@ def fits_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """
     if df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
+    return measured_bytes(df) <= max_bytes
+
+
+def measured_bytes(df: DataFrame) -> int:
+    """Compute a frame, now, and say about how much memory its rows take."""
     as_text = F.octet_length(F.struct(*df.columns).cast("string"))
     [(size,)] = df.agg(total(as_text + _BYTES_PER_FIELD * len(df.columns))).collect()
-    return size <= max_bytes
+    return size
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """The frame, marked for a broadcast join if it measures small enough."""
+    return F.broadcast(df) if fits_broadcast(df) else df
 
 
 def join_category(
@@ -65,26 +75,38 @@ def join_lookup(
     """Left-join a lookup with one row per key, however many keys it has.
 
     The lookup is computed and measured first. If it is small it is broadcast, and ``rows`` are not
-    shuffled at all. Otherwise only the hot keys are: those with over 1 / ``hot_keys`` of the rows,
-    going by the lookup's column ``weight``, so there are fewer than ``hot_keys`` of them. Rows with
-    a hot key or none then cross the shuffle scattered by ``spread_by``.
+    shuffled at all. Otherwise a key gets one salt for every 1 / ``hot_keys`` of the rows that it
+    holds, going by the lookup's column ``weight``. Its rows are dealt out over those salts by
+    ``spread_by``, as are rows without a key, and its entry is copied to each. The lookup's other
+    columns replace those of the same name in ``rows``.
     """
     attached = [column for column in lookup.columns if column not in (key, weight)]
-    entries = with_known(lookup, key).select(key, weight, F.struct(*attached).alias("_entry"))
+    entry, salt, hashed = (unused_name(rows, name) for name in ("_entry", "_salt", "_hashed"))
+    entries = with_known(lookup, key).select(key, weight, F.struct(*attached).alias(entry))
     entries = checkpointed(entries)
     if fits_broadcast(entries):
-        joined = rows.join(F.broadcast(entries.drop(weight)), key, "left")
-    else:
-        is_hot = F.col(weight) > entries.agg(F.sum(weight) / hot_keys).scalar()
-        hot = entries.where(is_hot).select(key, F.col("_entry").alias("_hot"))
-        settled = F.col("_hot").isNotNull() | F.col(key).isNull()
-        joined = (
-            rows.join(F.broadcast(hot), key, "left")
-            .withColumn("_salt", F.when(settled, F.hash(spread_by)).otherwise(F.hash(key)))
-            .join(entries.select(key, F.hash(key).alias("_salt"), "_entry"), [key, "_salt"], "left")
-            .withColumn("_entry", F.coalesce("_hot", "_entry"))
-        )
-    return joined.select(*rows.columns, "_entry.*")
+        joined = rows.alias("rows").join(F.broadcast(entries.drop(weight)), key, "left")
+        return unpacked(joined.select("rows.*", entry), entry)
+
+    # Fewer than hot_keys rows of two numbers each, whatever the keys and entries hold.
+    shares = F.try_divide(F.col(weight), entries.agg(F.sum(weight) / hot_keys).scalar())
+    hot = (
+        entries.select(F.xxhash64(key).alias(hashed), F.ceil(shares).alias(salt))
+        .where(F.col(salt) > 1)
+        .groupBy(hashed)
+        .agg(F.max(salt).alias(salt))
+    )
+
+    def salted(df: DataFrame, value: Column) -> DataFrame:
+        counted = df.withColumn(hashed, F.xxhash64(key)).join(F.broadcast(hot), hashed, "left")
+        return counted.withColumn(salt, value).drop(hashed)
+
+    salts, scatter = F.coalesce(salt, F.lit(1)), F.xxhash64(spread_by)
+    drawn = F.when(F.col(key).isNull(), scatter).when(salts > 1, F.pmod(scatter, salts))
+    dealt = salted(rows, drawn.otherwise(0))
+    copied = salted(entries.drop(weight), F.explode(F.sequence(F.lit(0), salts - 1)))
+    joined = dealt.alias("rows").join(copied, [key, salt], "left")
+    return unpacked(joined.select("rows.*", entry).drop(salt), entry)
 
 
 def split_large_groups(

@@ -1,9 +1,9 @@
 """Intermediate results, kept on storage that all executors share so that none dies with one."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,8 +16,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
 
-    A local session that names none gets a temporary folder. On a cluster that would be a
-    different folder on every machine, so there the setting is required.
+    A local session that names none gets a temporary folder, which goes when the application ends.
+    On a cluster that would be a different folder on every machine, so there the setting is required.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -25,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise ConfigurationError(f"set {CHECKPOINT_SETTING} to a folder that executors share")
-        folder = tempfile.mkdtemp(prefix="milepost-")
+        folder = _until_exit(spark, Path(tempfile.mkdtemp(prefix="milepost-")).as_uri())
     if not in_use:
         context.setCheckpointDir(folder)
     return folder
@@ -33,7 +33,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, empty folder on shared storage that lasts until the application ends."""
-    path = storage.join(shared_folder(spark), f"milepost-{uuid.uuid4().hex}")
+    return _until_exit(spark, storage.new_path(shared_folder(spark), "milepost"))
+
+
+def _until_exit(spark: SparkSession, path: str) -> str:
     files, created = storage.file_system(spark, path)
     files.mkdirs(created)
     files.deleteOnExit(created)
@@ -46,6 +49,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as Parquet: compressed, and read again only in the columns used."""
+    path = storage.join(scratch_folder(df.sparkSession), "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for the length of a block. Its lineage stays, so lost parts are rebuilt."""

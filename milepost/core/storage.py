@@ -1,5 +1,6 @@
 """File operations through Hadoop, so that every path that Spark can read works here too."""
 
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,11 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def new_path(folder: str, prefix: str) -> str:
+    """A path below a folder that nothing has used before."""
+    return join(folder, f"{prefix}-{uuid.uuid4().hex}")
+
+
 def file_system(spark: SparkSession, path: str):
     """The Hadoop file system that serves a path, and the path as Hadoop sees it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
@@ -50,6 +56,13 @@ def touch(spark: SparkSession, path: str) -> None:
     files.create(location).close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not in use."""
+    files, location = file_system(spark, path)
+    if exists(spark, new_path) or not files.rename(location, file_system(spark, new_path)[1]):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The total length of the files at or below a path."""
     files, location = file_system(spark, path)
