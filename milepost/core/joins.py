@@ -75,38 +75,43 @@ def join_lookup(
     """Left-join a lookup with one row per key, however many keys it has.
 
     The lookup is computed and measured first. If it is small it is broadcast, and ``rows`` are not
-    shuffled at all. Otherwise a key gets one salt for every 1 / ``hot_keys`` of the rows that it
-    holds, going by the lookup's column ``weight``. Its rows are dealt out over those salts by
-    ``spread_by``, as are rows without a key, and its entry is copied to each. The lookup's other
-    columns replace those of the same name in ``rows``.
+    shuffled at all. Otherwise a key with over 1 / ``hot_keys`` of the rows, going by the lookup's
+    column ``weight``, gets salts in proportion to its share. Its entry is copied to each, and its
+    rows are dealt out by ``spread_by``, as are rows without a key. The lookup's other columns
+    replace those of the same name in ``rows``.
     """
     attached = [column for column in lookup.columns if column not in (key, weight)]
     entry, salt, hashed = (unused_name(rows, name) for name in ("_entry", "_salt", "_hashed"))
     entries = with_known(lookup, key).select(key, weight, F.struct(*attached).alias(entry))
     entries = checkpointed(entries)
     if fits_broadcast(entries):
-        joined = rows.alias("rows").join(F.broadcast(entries.drop(weight)), key, "left")
-        return unpacked(joined.select("rows.*", entry), entry)
+        return unpacked(_left_join(rows, F.broadcast(entries.drop(weight)), [key]), entry)
 
     # Fewer than hot_keys rows of two numbers each, whatever the keys and entries hold.
     shares = F.try_divide(F.col(weight), entries.agg(F.sum(weight) / hot_keys).scalar())
     hot = (
-        entries.select(F.xxhash64(key).alias(hashed), F.ceil(shares).alias(salt))
+        entries.select(F.xxhash64(key).alias(hashed), shares.alias(salt))
         .where(F.col(salt) > 1)
         .groupBy(hashed)
-        .agg(F.max(salt).alias(salt))
+        .agg((F.ceil(F.max(salt)) + _SALT_MASK).alias(salt))
     )
 
     def salted(df: DataFrame, value: Column) -> DataFrame:
-        counted = df.withColumn(hashed, F.xxhash64(key)).join(F.broadcast(hot), hashed, "left")
+        counted = _left_join(df.withColumn(hashed, F.xxhash64(key)), F.broadcast(hot), [hashed])
         return counted.withColumn(salt, value).drop(hashed)
 
     salts, scatter = F.coalesce(salt, F.lit(1)), F.xxhash64(spread_by)
     drawn = F.when(F.col(key).isNull(), scatter).when(salts > 1, F.pmod(scatter, salts))
     dealt = salted(rows, drawn.otherwise(0))
     copied = salted(entries.drop(weight), F.explode(F.sequence(F.lit(0), salts - 1)))
-    joined = dealt.alias("rows").join(copied, [key, salt], "left")
-    return unpacked(joined.select("rows.*", entry).drop(salt), entry)
+    return unpacked(_left_join(dealt, copied, [key, salt]).drop(salt), entry)
+
+
+def _left_join(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join that, unlike one on names, leaves the columns of ``rows`` in their order."""
+    twins = {key: unused_name(rows, f"_other_{key}") for key in keys}
+    equal = [F.col(key) == F.col(twin) for key, twin in twins.items()]
+    return rows.join(other.withColumnsRenamed(twins), equal, "left").drop(*twins.values())
 
 
 def split_large_groups(
