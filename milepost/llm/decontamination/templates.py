@@ -41,7 +41,7 @@ _LEXICON_HASHES, _LEXICON_PARTS = _hashed_lexicon()
 
 @dataclass(frozen=True)
 class Tokens:
-    """Token hashes, the text that each belongs to, and what fills each slot (0 for other tokens)."""
+    """Token hashes, the text that each belongs to, and what fills each slot, or 0."""
 
     hashes: np.ndarray
     owners: np.ndarray

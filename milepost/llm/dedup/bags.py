@@ -35,7 +35,7 @@ class Bags:
 
 
 def shingle_bags(texts: list[str], width: int) -> Bags:
-    """The runs of ``width`` words. A shorter text is one shingle, and one without words has none."""
+    """The runs of ``width`` words. A shorter text is one shingle, if it has any word."""
     words = Words(Characters(texts))
     padding = np.where(words.counts > 0, np.maximum(width - words.counts, 0), 0)
     hashes = np.insert(words.hashes, np.repeat(np.cumsum(words.counts), padding), 0)

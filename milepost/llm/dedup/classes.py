@@ -101,7 +101,9 @@ def _signed_texts(rows: DataFrame, likeness: Likeness) -> DataFrame:
     return (
         rows.select("id", text_digest("text").alias("digest"), sketch.alias("sketch"))
         .groupBy("digest")
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("sketch").alias("sketch"))
+        .agg(
+            F.min("id").alias("id"), F.count("*").alias("copies"), F.first("sketch").alias("sketch")
+        )
         .select(F.monotonically_increasing_id().alias("node"), "digest", "id", "copies", "sketch.*")
     )
 
@@ -129,9 +131,10 @@ def _texts_of(members: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFram
     """The text of each member, taken from its first document so that copies make no hot key."""
     wanted = nodes.join(members, "node", "left_semi")
     wanted = checkpointed(wanted.select("node", F.struct("id", "digest").alias("source")))
-    sources = rows.select(F.struct("id", text_digest("text").alias("digest")).alias("source"), "text")
+    source = F.struct("id", text_digest("text").alias("digest"))
     return (
-        sources.join(broadcast_if_small(wanted), "source")
+        rows.select(source.alias("source"), "text")
+        .join(broadcast_if_small(wanted), "source")
         .select("node", text_or_empty("text").alias("text"))
         .dropDuplicates(["node"])
     )

@@ -113,7 +113,7 @@ def _tiles_across_blocks(members: DataFrame, likeness: Likeness) -> DataFrame:
     inner, outer, block = F.col("inner"), F.col("outer"), F.col("block")
     is_inside = F.col("root") == F.col("largest")
     partners = _up_to(F.when(is_inside, outer).otherwise(outer + inner))
-    tiles = F.transform(partners, lambda other: F.greatest(block, other) * outer + F.least(block, other))
+    tiles = F.transform(partners, lambda to: F.greatest(block, to) * outer + F.least(block, to))
     return (
         _with_group(members, groups)
         .where(F.col("classes") > 1)

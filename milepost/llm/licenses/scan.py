@@ -35,9 +35,9 @@ def find_licenses(
     punctuation are ignored. A licence is listed once, and not where a better match overlaps it;
     ties go to the earlier and shorter passage, and then to the smaller name.
 
-    ``templates`` has ``license`` and ``text``, and defaults to ``common_licenses``. Its rows without
-    a name or without two words are ignored. Texts without a match, null and empty ones among them,
-    get an empty list and a null ``license``.
+    ``templates`` has ``license`` and ``text``, and defaults to ``common_licenses``. Its rows
+    without a name or without two words are ignored. Texts without a match, null and empty ones
+    among them, get an empty list and a null ``license``.
     """
     templates = common_licenses(docs.sparkSession) if templates is None else templates
     index = _bigram_index(templates)
@@ -86,7 +86,8 @@ def _bigram_counts(words: Column) -> Column:
 
 
 def _bigram_index(templates: DataFrame) -> DataFrame:
-    worded = with_known(templates, "license").select("license", _words(F.col("text")).alias("words"))
+    named = with_known(templates, "license")
+    worded = named.select("license", _words(F.col("text")).alias("words"))
     index = checkpointed(
         worded.distinct().select(
             "license",
@@ -163,7 +164,8 @@ def _runs(sentences: Column, words: Column, run_length: int) -> Column:
             def starting(first: Column, at: Column) -> Column:
                 stops = F.array(*(F.get(cuts, at + parts) for parts in range(1, longest + 1)))
                 return F.transform(
-                    F.array_compact(stops), lambda s: F.struct(first.alias("first"), s.alias("stop"))
+                    F.array_compact(stops),
+                    lambda stop: F.struct(first.alias("first"), stop.alias("stop")),
                 )
 
             return F.flatten(F.transform(cuts, starting))

@@ -28,7 +28,7 @@ def with_neighbours(
     )
     in_order = Window.partitionBy("range").orderBy(key, "tie")
     return (
-        rows.select("*", own.alias("own"), tie_breaker.alias("tie"), F.explode(ranges).alias("range"))
+        rows.withColumns({"own": own, "tie": tie_breaker, "range": F.explode(ranges)})
         .repartitionById(len(cuts) + 1, "range")
         .withColumn("neighbours", F.array(*(F.lead(value, step).over(in_order) for step in steps)))
         .where(F.col("range") == F.col("own"))
@@ -37,15 +37,15 @@ def with_neighbours(
 
 
 def _edges(rows: DataFrame, reach: int) -> tuple[list[str], list[int]]:
-    """The first and last ``reach`` keys of each range, in order, and where each later range begins."""
+    """The first and last ``reach`` keys of each range, and where each later range begins."""
     count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_order = Window.partitionBy("part").orderBy("key")
-    is_edge = F.lag("key", reach).over(in_order).isNull() | F.lead("key", reach).over(in_order).isNull()
+    before, after = (F.lead("key", step).over(in_order) for step in (-reach, reach))
     edges = sorted(
         rows.select("key")
         .repartitionByRange(count, "key")
         .select(F.spark_partition_id().alias("part"), "key")
-        .withColumn("is_edge", is_edge)
+        .withColumn("is_edge", before.isNull() | after.isNull())
         .where("is_edge")
         .collect()
     )

@@ -82,9 +82,9 @@ def train_line_model(
 def score_quality(docs: DataFrame, model: crf.LineModel, text: str = "text") -> DataFrame:
     """Add the ``line_scores`` of each text and its ``score``. Nothing is shuffled.
 
-    A line's score is its marginal probability of being good; blank lines have none. The text's score
-    is their mean, weighted by length, so it is the expected share of good text. Null, empty and
-    blank texts have no good text and score 0. Nothing but the text is an input.
+    A line's score is its marginal probability of being good; blank lines have none. The text's
+    score is their mean, weighted by length, so it is the expected share of good text. Null, empty
+    and blank texts have no good text and score 0. Nothing but the text is an input.
     """
     return with_fields(docs, _scores(model, text))
 

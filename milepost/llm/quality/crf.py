@@ -53,7 +53,7 @@ def fit(features: np.ndarray, chains: np.ndarray, good: np.ndarray, penalty: flo
 def forward_backward(
     scores: np.ndarray, couplings: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, float]:
-    """Per line the probabilities of being good and of agreeing with the last; and the log partition.
+    """Each line's chances of being good and of agreeing with the last, and the log partition.
 
     ``couplings`` tie each line to the one before it, and are 0 where a chain begins.
     """

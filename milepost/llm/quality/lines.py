@@ -8,7 +8,8 @@ import numpy as np
 from milepost.llm.batches import bounds_of
 from milepost.llm.words import Characters, Words, mix, windows
 
-_CLASSES = _SPACE, _VOWEL, _LETTER, _CAPITAL, _DIGIT, _STOP, _EXCLAMATION, _PAUSE, _SYMBOL = range(9)
+_CLASSES = range(9)
+_SPACE, _VOWEL, _LETTER, _CAPITAL, _DIGIT, _STOP, _EXCLAMATION, _PAUSE, _SYMBOL = _CLASSES
 
 
 @dataclass(frozen=True)

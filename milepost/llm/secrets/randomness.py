@@ -88,7 +88,7 @@ def _runs(classes: Column, counts: Column) -> Column:
 
 
 def _serial_correlation(values: Column) -> Column:
-    """The log p-value of the correlation of each symbol with the next, the first following the last."""
+    """The log p-value of the correlation of each symbol with the next, taken in a circle."""
     n = F.size(values).cast("double")
     centre = _total(values) ** 2 / n
     products = _total(F.transform(values, lambda x, at: x * values[(at + 1) % F.size(values)]))

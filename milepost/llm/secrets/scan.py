@@ -4,18 +4,18 @@ The corpus is read twice and never shuffled. The first pass counts the p-values
 and derives the cuts; the second applies them.
 """
 
-import math
+import operator
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.llm.columns import let, offsets, running, text_or_empty
+from milepost.llm.columns import let, running, text_or_empty
 from milepost.llm.secrets.randomness import encoding_of, randomness
 
 # The kinds that a pattern decides. An assignment also needs a value, its second group, of 12 or
 # more characters.
 PATTERNS = {
-    "assign": r"""(?i)(password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([a-z0-9+/_.=-]+)""",
+    "assign": r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)""",
     "access": "AKIA[A-Z0-9]{14,}",
     "hex": "[0-9a-f]{16,}",
 }
@@ -52,7 +52,7 @@ def redact_secrets(
     false_discovery_rate: float = FALSE_DISCOVERY_RATE,
     text: str = "text",
 ) -> DataFrame:
-    """Replace what ``find_secrets`` finds, overlapping spans as one. Other texts stay, even null."""
+    """Replace what ``find_secrets`` finds, overlapping spans as one. A null text stays null."""
     cuts = _cuts(docs, text, false_discovery_rate)
 
     def redacted(whole: Column) -> Column:
@@ -91,7 +91,7 @@ def _test(token: Column) -> Column:
 
     def tested(encoding: Column) -> Column:
         stratum = F.concat_ws(" ", encoding, F.floor(F.log2(F.length(token) + 0.5)))
-        p_value = F.greatest(randomness(token, encoding), F.lit(math.pow(2, -_GRID_END / _GRID_STEPS)))
+        p_value = F.greatest(randomness(token, encoding), F.lit(2 ** (-_GRID_END / _GRID_STEPS)))
         step = F.floor(-F.log2(p_value) * _GRID_STEPS)
         return F.when(encoding.isNotNull(), F.struct(stratum.alias("stratum"), step.alias("step")))
 
@@ -100,7 +100,8 @@ def _test(token: Column) -> Column:
 
 def _spans(text: Column, cuts: Column) -> Column:
     def is_assigned(match: Column) -> Column:
-        return F.length(F.regexp_extract(match["text"], PATTERNS["assign"], 2)) >= MIN_ASSIGNED_CHARS
+        value = F.regexp_extract(match["text"], PATTERNS["assign"], 2)
+        return F.length(value) >= MIN_ASSIGNED_CHARS
 
     def is_random(match: Column) -> Column:
         def stands(test: Column) -> Column:
@@ -108,13 +109,13 @@ def _spans(text: Column, cuts: Column) -> Column:
 
         return let(_test(match["text"]), stands)
 
-    found = {kind: _located(text, pattern) for kind, pattern in (PATTERNS | {RANDOM: TOKEN}).items()}
+    found = {kind: _located(text, pattern) for kind, pattern in PATTERNS.items()}
     found["assign"] = F.filter(found["assign"], is_assigned)
-    found[RANDOM] = F.filter(found[RANDOM], is_random)
+    found[RANDOM] = F.filter(_located(text, TOKEN), is_random)
     ordered = F.sort_array(F.concat(*(_sortable(found[kind], kind) for kind in KINDS)))
 
     def uncovered(spans: Column, reach: Column) -> Column:
-        return F.filter(spans, lambda span, at: (span["kind"] != RANDOM) | (span["end"] > reach[at]))
+        return F.filter(spans, lambda span, at: (span.kind != RANDOM) | (span.end > reach[at]))
 
     kept = let(ordered, lambda spans: let(_reach(spans), lambda reach: uncovered(spans, reach)))
     return F.transform(kept, lambda s: F.struct(*(s[f].alias(f) for f in ("kind", "start", "end"))))
@@ -139,14 +140,13 @@ def _matches(text: Column, pattern: str) -> Column:
 def _located(text: Column, pattern: str) -> Column:
     """The ``text`` and ``start`` of each match, from the lengths of the matches and the gaps."""
 
+    def ending_at(match: Column, end: Column) -> Column:
+        return F.struct(match.alias("text"), (end - F.length(match)).alias("start"))
+
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
-        located = F.zip_with(
-            matches,
-            F.slice(offsets(strides), 2, F.size(matches)),
-            lambda match, end: F.struct(match.alias("text"), (end - F.length(match)).alias("start")),
-        )
+        located = F.zip_with(matches, running(strides, operator.add), ending_at)
         return F.when(F.size(matches) > 0, located).otherwise(F.array())
 
     return let(_matches(text, pattern), locate)

@@ -19,7 +19,7 @@ _ID_BYTES = 4
 
 
 def encode(docs: DataFrame, model_path: str | Path | None = None, text: str = "text") -> DataFrame:
-    """Add the ``piece_ids`` of each text, their number ``n_pieces``, and whether it is ``lossless``.
+    """Add the ``piece_ids`` of each text, ``n_pieces``, and whether they are ``lossless``.
 
     The ids are those that SentencePiece gives, without marks for beginning and end. They are
     lossless if decoding them gives the text back. That fails where the model normalises, and for

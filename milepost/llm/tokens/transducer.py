@@ -7,8 +7,8 @@ Three machines are composed with the input, each expanded only where the input l
 - the grammar weighs a piece by the one before it.
 
 A unigram model puts its costs on the lexicon and needs no grammar. A BPE model has no additive
-costs, but a sequence of pieces is its encoding exactly if every two neighbours, merged on their own,
-come out as those two. Its grammar gives such pairs the weight 0 and all others infinity.
+costs, but a sequence of pieces is its encoding exactly if every two neighbours, merged on their
+own, come out as those two. Its grammar gives such pairs the weight 0 and all others infinity.
 """
 
 import re

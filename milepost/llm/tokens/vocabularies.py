@@ -1,4 +1,4 @@
-"""Reading vocabulary files. They are read where the application starts, and travel with the tasks."""
+"""Vocabulary files. They are read where the application starts, and travel with the tasks."""
 
 import base64
 import os

@@ -55,7 +55,7 @@ def extract_main_text(pages: DataFrame, reach: int = 2) -> DataFrame:
 
 
 def _outline(address: Column, page: Column) -> Column:
-    """What a neighbour needs to know of a page: its address, heading and the hashes of its lines."""
+    """What a neighbour needs to know: a page's address, heading and the hashes of its lines."""
     headlines = F.filter(page["lines"], lambda line: line["is_headline"])["text"]
     heading = F.nullif(F.concat_ws("", page["title"], headlines), F.lit(""))
     hashes = F.transform(page["lines"], lambda line: F.xxhash64(line["text"]))
@@ -85,7 +85,7 @@ def _nearest_partner(
 
 
 def _article_lines(lines: Sequence[Line], shared: set[int]) -> list[int]:
-    """The lines that stay: those that are the page's own, within the element that holds the article.
+    """The lines that stay: the page's own, within the element that holds the article.
 
     A shared line or a bare link stays only as the running text of a marked article, or between two
     of the page's own lines in the same slot.
@@ -120,7 +120,8 @@ def _marked_scope(lines: Sequence[Line]) -> tuple[list[int], bool]:
         return bool(part) and (has_headline or is_large or not headlines)
 
     headed = {line.article for line in headlines} - {0}
-    articles = [at for at in scope if (lines[at].article in headed if headed else lines[at].article)]
+    chosen = headed or {lines[at].article for at in scope} - {0}
+    articles = [at for at in scope if lines[at].article in chosen]
     if holds_article(articles):
         return articles, True
     main = [at for at in scope if lines[at].in_main]

@@ -13,18 +13,26 @@ BLOCKS = frozenset(
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup html legend li main menu nav ol p
     pre section summary table tbody td tfoot th thead tr ul""".split()
 )
-VOID = frozenset("area base br col embed head hr img input link meta param source track wbr".split())
-CLOSED_BY = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th tr", "th": "td th tr", "tr": "tr"}
+VOID = frozenset(
+    "area base br col embed head hr img input link meta param source track wbr".split()
+)
+CLOSED_BY = {
+    "p": BLOCKS,
+    "li": {"li"},
+    "tr": {"tr"},
+    **dict.fromkeys(["dd", "dt"], {"dd", "dt"}),
+    **dict.fromkeys(["td", "th"], {"td", "th", "tr"}),
+}
 
 # What marks the parts around an article, and the article itself: tags, and words of a class, id or
 # role.
 CHROME_TAGS = frozenset("aside button dialog footer menu nav select svg template".split())
 CHROME_WORDS = frozenset(
     """ad ads adbox adsbygoogle advert advertisement advertising adverts alert alertdialog banner
-    breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright
-    dialog disqus foot footer gdpr masthead menu menubar modal nav navbar navigation newsletter notice
-    pager pagination popup promo related replies reply share sharing side sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
+    breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies
+    copyright dialog disqus foot footer gdpr masthead menu menubar modal nav navbar navigation
+    newsletter notice pager pagination popup promo related replies reply share sharing side sidebar
+    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 MAIN_NAMES = re.compile(r"\b(?:main|(?:article|entry|post|story)[-_]?(?:body|content|text))\b")
 
@@ -63,8 +71,9 @@ class Line(NamedTuple):
     is_chrome: bool
 
 
-LINE_TYPE = """struct<text: string, slot: long, depth: int, joint: int, article: int, in_main: boolean,
-    is_prose: boolean, is_headline: boolean, is_link: boolean, is_chrome: boolean>"""
+LINE_TYPE = """struct<text: string, slot: long, depth: int, joint: int, article: int,
+    in_main: boolean, is_prose: boolean, is_headline: boolean, is_link: boolean,
+    is_chrome: boolean>"""
 
 
 @dataclass(slots=True)
@@ -126,7 +135,7 @@ class _Reader:
             return
         if tag in BLOCKS:
             self._end_line()
-            while (holder := self.holders[-1].tag) == "p" or tag in CLOSED_BY.get(holder, "").split():
+            while tag in CLOSED_BY.get(holder := self.holders[-1].tag, ()):
                 self.close(holder)
         elif tag == "a" and self.stack[-1].tag == "a":
             self.close(tag)
@@ -191,7 +200,9 @@ class _Reader:
             holder, depth = self.holders[-1], len(self.holders)
             setting = holder.article, holder.in_main, holder.is_prose, holder.tag == "h1"
             is_link = 5 * self.unlinked < len(text) and any(map(str.isalnum, text))
-            self.blocks.append((text, holder.slot, depth, self.joint, *setting, is_link, holder.mark))
+            self.blocks.append(
+                (text, holder.slot, depth, self.joint, *setting, is_link, holder.mark)
+            )
             self.joint = depth
         self.parts, self.unlinked = [], 0
 
@@ -203,7 +214,8 @@ class _Reader:
             headlines.append(headlines[-1] + line.is_headline)
         for mark in self.marks:
             first, stop = mark.first_line, mark.stop_line
-            wraps = headlines[stop] > headlines[first] and 2 * (chars[stop] - chars[first]) > chars[-1]
+            has_most = 2 * (chars[stop] - chars[first]) > chars[-1]
+            wraps = has_most and headlines[stop] > headlines[first]
             mark.stands = not (mark.doubtful and wraps) or bool(mark.outer and mark.outer.stands)
 
 

@@ -34,7 +34,7 @@ def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
 
 
 def format_segments(fields: Mapping[str, object], block: bytes, limit: int) -> Iterator[bytes]:
-    """A record, cut into a first segment and continuation records if its block exceeds the limit."""
+    """A record, which goes on in continuation records if its block exceeds the limit."""
     if len(block) <= limit:
         yield format_record(fields, block)
         return
@@ -78,7 +78,8 @@ def whole_number(value: str | None) -> int | None:
 def format_response_head(length: int | None) -> bytes:
     """The head of a response with a page of this length, or of one in chunks."""
     framing = "Transfer-Encoding: chunked" if length is None else f"Content-Length: {length}"
-    return f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n{framing}\r\n\r\n".encode()
+    lines = ["HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8", framing, "", ""]
+    return "\r\n".join(lines).encode()
 
 
 def format_response(payload: bytes, chunk_bytes: int) -> bytes:

@@ -4,6 +4,7 @@ import gzip
 import io
 import zlib
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -62,7 +63,8 @@ def _reassemble(segments: DataFrame) -> DataFrame:
         last["total_length"].isNotNull()
     )
     length = F.aggregate(parts["block"], F.lit(0).cast("long"), lambda n, b: n + F.length(b))
-    status = F.when(~is_complete, MISSING_SEGMENT).when(length != last["total_length"], WRONG_LENGTH)
+    adds_up = length == last["total_length"]
+    status = F.when(~is_complete, MISSING_SEGMENT).when(~adds_up, WRONG_LENGTH)
     copies = F.when(first["number"] == 1, first["copies"]).otherwise(1)
     return (
         segments.groupBy("origin", "number", "total_length", "block")
@@ -123,7 +125,7 @@ def _scan(path: str, content: bytes | None) -> Iterator[tuple[dict[str, str] | N
 
 
 def _stream(path: str) -> pa.NativeFile:
-    files, location = FileSystem.from_uri(path)
+    files, location = FileSystem.from_uri(quote(path, safe=":/@"))
     return files.open_input_stream(location, compression=None)
 
 
@@ -155,7 +157,8 @@ def _payload(fields: dict[str, str], block: bytes) -> dict:
     algorithm, _, stated = fields.get("warc-payload-digest", "").upper().partition(":")
     stated = stated if algorithm == "SHA1" and len(stated) == 32 else None
     if fields.get("warc-type") == "revisit":
-        return {"payload_bytes": whole_number(headers.get("content-length")), "payload_digest": stated}
+        length = whole_number(headers.get("content-length"))
+        return {"payload_bytes": length, "payload_digest": stated}
 
     payload = warc_format.decode_transfer(headers, body)
     digest = warc_format.sha1_base32(payload)

@@ -32,17 +32,22 @@ def write_warc(
 
     The payload is the html in UTF-8, empty for null. Of pages with equal payloads of at least
     ``min_revisit_bytes``, the one with the largest id, and then URL, is a response and the others
-    revisit it. Null ranks lowest, and a repeated row is written again as it is. White space in a URL
-    is percent-encoded, and a null URL is left out. Other columns are not archived.
+    revisit it. Null ranks lowest, and a repeated row is written again as it is. White space in a
+    URL is percent-encoded, and a null URL is left out. Other columns are not archived.
 
-    A payload over ``chunk_bytes`` is framed in chunks, and a block over ``segment_bytes`` goes on in
-    continuation records, so that no file holds more than ``file_bytes`` of blocks. Each record is a
-    gzip member. Spark commits the files, so tasks may be lost or repeated.
+    A payload over ``chunk_bytes`` is framed in chunks, and a block over ``segment_bytes`` goes on
+    in continuation records, so that no file holds more than ``file_bytes`` of blocks. Each record
+    is a gzip member. Spark commits the files, so tasks may be lost or repeated.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def format_records(
-        record_id: str, url: str | None, digest: bytes, size: int, original: str | None, payload: bytes
+        record_id: str,
+        url: str | None,
+        digest: bytes,
+        size: int,
+        original: str | None,
+        payload: bytes | None,
     ) -> Iterator[dict]:
         fields = {
             "WARC-Type": "revisit" if original else "response",
