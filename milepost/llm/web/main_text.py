@@ -5,6 +5,7 @@ and not the article's. Differencing cannot see an advert that changes from page
 line that two articles happen to share, so what the markup says outright is applied on top.
 """
 
+import re
 from collections.abc import Sequence
 from os.path import commonprefix
 
@@ -20,6 +21,9 @@ from milepost.llm.web.markup import LINE_TYPE, Line, read_page
 
 COPY_SHARE = 0.8
 
+_COMMENTS_HEADING = re.compile(
+    r"(?i)(\d+ |readers?'? )?(comments|responses|replies)( \(\d+\)|:)?|leave a (comment|reply)"
+)
 _URL = r"(?s)^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?([^/?#]*)([^?#]*)"
 _RESULT = "text string, n_chars long, partner_url string, n_lines int, n_shared_lines int"
 
@@ -87,25 +91,24 @@ def _nearest_partner(
 def _article_lines(lines: Sequence[Line], shared: set[int]) -> list[int]:
     """The lines that stay: the page's own, within the element that holds the article.
 
-    A shared line or a bare link stays only as the running text of a marked article, or between two
-    of the page's own lines in the same slot.
+    A shared line or a bare link stays between two of the page's own lines in the same slot. In
+    marked content it also stays as running text, or beside own lines in the same slot.
     """
-    scope, is_marked = _marked_scope(lines)
+    scope, is_article = _marked_scope(lines)
     own = [at for at in scope if at not in shared and not lines[at].is_link]
-    if own and not is_marked:
-        first, last = _container(lines, own)
-        scope = [at for at in scope if first <= at <= last]
-
-    extent: dict[int, range] = {}
-    for at in own:
-        extent[lines[at].slot] = range(extent.get(lines[at].slot, [at])[0], at + 1)
-    return [
-        at
-        for at in scope
-        if at in extent.get(lines[at].slot, ())
-        or (lines[at].is_prose and (is_marked or at not in shared or lines[at].slot in extent))
-        or (is_marked and lines[at].slot in extent)
-    ]
+    if own and not is_article:
+        container = _container(lines, own)
+        scope = [at for at in scope if at in container]
+
+    last_own = {lines[at].slot: at for at in own}
+    first_own = {lines[at].slot: at for at in reversed(own)}
+
+    def stays(at: int, line: Line) -> bool:
+        if line.slot not in last_own:
+            return line.is_prose and (is_article or at not in shared)
+        return is_article or line.is_prose or first_own[line.slot] <= at <= last_own[line.slot]
+
+    return [at for at in scope if stays(at, lines[at])]
 
 
 def _marked_scope(lines: Sequence[Line]) -> tuple[list[int], bool]:
@@ -128,24 +131,41 @@ def _marked_scope(lines: Sequence[Line]) -> tuple[list[int], bool]:
     return (main if holds_article(main) else scope), False
 
 
-def _container(lines: Sequence[Line], own: list[int]) -> tuple[int, int]:
-    """The first and last line of the smallest element around the body and the headline before it.
+def _container(lines: Sequence[Line], own: list[int]) -> range:
+    """The lines of the smallest element around the headline and the body, up to any comments."""
+    headline = [at for at in own if lines[at].is_headline][:1]
+    body = _body(lines, own, *headline)
+    first, stop = min(headline + body), body[-1] + 1
+    depth = min([lines[body[0]].depth - 1, *(line.joint for line in lines[first + 1 : stop])])
+    while first > 0 and lines[first].joint >= depth:
+        first -= 1
+    while stop < len(lines) and lines[stop].joint >= depth:
+        stop += 1
+    comments = (at for at in range(body[0], stop) if _COMMENTS_HEADING.fullmatch(lines[at].text))
+    return range(first, next(comments, stop))
+
+
+def _body(lines: Sequence[Line], own: list[int], headline: int | None = None) -> list[int]:
+    """The sibling blocks with the most of the page's own text, and their like in other sections.
 
-    The body is the slot with the most of the page's own text. After a headline it is the first slot
-    with a quarter of that, since readers' comments may well be longer than what they comment on.
+    After a headline, the first siblings with a quarter of that will do, since a reader's comment
+    may well be longer than what it comments on.
     """
-    headline = next((at for at in own if lines[at].is_headline), None)
-    slots: dict[int, list[int]] = {}
+    parents, siblings = _parents(lines), {}
     for at in [at for at in own if headline is None or at > headline] or own:
-        slots.setdefault(lines[at].slot, []).append(at)
-    sizes = {slot: sum(len(lines[at].text) for at in held) for slot, held in slots.items()}
+        siblings.setdefault((parents[at], lines[at].slot), []).append(at)
+    sizes = {key: sum(len(lines[at].text) for at in held) for key, held in siblings.items()}
     enough = max(sizes.values()) / (1 if headline is None else 4)
-    body = next(held for slot, held in slots.items() if sizes[slot] >= enough)
-
-    first, last = min(body[0], body[0] if headline is None else headline), body[-1]
-    depth = min([lines[last].depth - 1, *(line.joint for line in lines[first + 1 : last + 1])])
-    while first > 0 and lines[first].joint >= depth:
-        first -= 1
-    while last + 1 < len(lines) and lines[last + 1].joint >= depth:
-        last += 1
-    return first, last
+    parent, slot = next(key for key, size in sizes.items() if size >= enough)
+    if headline is not None and parents[headline] == parent:
+        return siblings[parent, slot]
+    return [at for at in own if lines[at].slot == slot]
+
+
+def _parents(lines: Sequence[Line]) -> list[tuple[int, int]]:
+    """For each line, the element around its block, named by its first line and its depth."""
+    path, parents = [], []
+    for at, line in enumerate(lines):
+        path[line.joint :] = [(at, depth) for depth in range(line.joint, line.depth)]
+        parents.append(path[-2:][0])
+    return parents
