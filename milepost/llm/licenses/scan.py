@@ -62,8 +62,11 @@ def find_licenses(
 
 
 def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
+def _respelt(words: Column) -> Column:
     spelling = F.create_map(*(F.lit(word) for pair in SPELLINGS.items() for word in pair))
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
     return F.transform(words, lambda word: F.coalesce(spelling[word], word))
 
 
@@ -87,7 +90,7 @@ def _bigram_counts(words: Column) -> Column:
 
 def _bigram_index(templates: DataFrame) -> DataFrame:
     named = with_known(templates, "license")
-    worded = named.select("license", _words(F.col("text")).alias("words"))
+    worded = named.select("license", _respelt(_words(F.col("text"))).alias("words"))
     index = checkpointed(
         worded.distinct().select(
             "license",
@@ -120,30 +123,32 @@ def _passages(
         has_words = within("known_totals", run) - 1 >= ratio * size
         return has_words & size.between(F.lit(least) * ratio, F.lit(most) / ratio)
 
-    def passage(run: Column) -> Column:
+    def passage(run: Column, places: Column) -> Column:
         own = F.transform(F.sequence(run["first"], run["stop"] - 1), lambda at: words[at])
         return F.struct(
-            F.col("places")[run["first"]].alias("start"),
-            F.col("places")[run["stop"]].alias("end"),
-            F.flatten(own).alias("words"),
+            places[run["first"]].alias("start"),
+            places[run["stop"]].alias("end"),
+            _respelt(F.flatten(own)).alias("words"),
         )
 
     def count_known(some: Column) -> Column:
-        return F.size(F.filter(some, lambda word: word.isin(sorted(vocabulary))))
+        return F.size(F.filter(some, lambda word: word.isin([*vocabulary, *SPELLINGS])))
 
     split = F.regexp_extract_all(text_or_empty(text), F.lit(_SENTENCE), 0)
     candidates = F.array_distinct(F.filter(_runs(sentences, words, run_length), could_match))
+    lengths = F.transform(sentences, lambda sentence: F.length(sentence))
+    passages = let(offsets(lengths), lambda at: F.transform("runs", lambda run: passage(run, at)))
     return (
         docs.select(text_digest(text).alias("digest"), split.alias("sentences"))
         .withColumn("words", F.transform(sentences, _words))
         .withColumns(
             {
-                "places": offsets(F.transform(sentences, lambda sentence: F.length(sentence))),
                 "word_totals": offsets(F.transform(words, lambda some: F.size(some))),
                 "known_totals": offsets(F.transform(words, count_known)),
             }
         )
-        .select("digest", F.inline(F.transform(candidates, passage)))
+        .withColumn("runs", candidates)
+        .select("digest", F.inline(F.when(F.size("runs") > 0, passages)))
         .groupBy("digest", "start", "end", "words")
         .agg(F.count("*").alias("copies"))
         .withColumn("size", F.size("words") - 1)
