@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.core.frames import unused_name
+from milepost.core.joins import broadcast_if_small
 from milepost.core.scratch import stored
 from milepost.llm.batches import bounds_of, lists_of, map_slices
 from milepost.llm.columns import text_digest, text_or_empty, with_findings
@@ -65,7 +66,7 @@ def find_leaks(
     rank = F.struct("coverage", "slot_consistency", ~F.col("reparameterised"))
     best = F.max_by(F.struct("coverage", "slot_consistency", "reparameterised"), rank).alias("best")
     return (
-        _occurrences(hits.join(items, ["templated", "hash"]), rule)
+        _occurrences(hits.join(broadcast_if_small(items), ["templated", "hash"]), rule)
         .where(_is_leak(rule))
         .groupBy("digest", "item.item_id")
         .agg(F.max("copies").alias("copies"), best)
