@@ -20,10 +20,21 @@ from milepost.llm.web.main_text import extract_main_text
 from milepost.llm.web.warc_reader import read_warc
 from milepost.llm.web.warc_writer import page_id_of, write_warc
 
+_ROW_GROUP_MEGABYTES = 128
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the folder."""
-    return spark.read.parquet(storage.join(data_dir, f"{name}.parquet"))
+    """One table of the folder.
+
+    A single small file is often one row group, which only one task can read. It is dealt out, a
+    megabyte or more to a core, since work on text costs far more than that shuffle.
+    """
+    path = storage.join(data_dir, f"{name}.parquet")
+    table = spark.read.parquet(path)
+    megabytes = storage.size_in_bytes(spark, path) >> 20 if len(table.inputFiles()) == 1 else 0
+    if 1 < megabytes <= _ROW_GROUP_MEGABYTES:
+        return table.repartition(min(megabytes, spark.sparkContext.defaultParallelism))
+    return table
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> LineModel:
