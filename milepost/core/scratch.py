@@ -1,9 +1,10 @@
 """Intermediate results, kept on storage that all executors share so that none dies with one."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,8 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
 
     A local session that names none gets a temporary folder, which goes when the application ends.
-    On a cluster that would be a different folder on every machine, so there the setting is required.
+    On a cluster that would be a different folder on every machine, so there the setting is
+    required.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -25,7 +27,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise ConfigurationError(f"set {CHECKPOINT_SETTING} to a folder that executors share")
-        folder = _until_exit(spark, Path(tempfile.mkdtemp(prefix="milepost-")).as_uri())
+        folder = tempfile.mkdtemp(prefix="milepost-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not in_use:
         context.setCheckpointDir(folder)
     return folder
@@ -33,10 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, empty folder on shared storage that lasts until the application ends."""
-    return _until_exit(spark, storage.new_path(shared_folder(spark), "milepost"))
-
-
-def _until_exit(spark: SparkSession, path: str) -> str:
+    path = storage.new_path(shared_folder(spark), "milepost")
     files, created = storage.file_system(spark, path)
     files.mkdirs(created)
     files.deleteOnExit(created)
@@ -50,7 +50,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """Like ``checkpointed``, but as Parquet: compressed, and read again only in the columns used."""
+    """Like ``checkpointed``, but as Parquet: compressed, and read only in the columns used."""
     path = storage.join(scratch_folder(df.sparkSession), "rows")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -56,6 +57,37 @@ def touch(spark: SparkSession, path: str) -> None:
     files.create(location).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small text file."""
+    files, location = file_system(spark, path)
+    with closing(files.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    files, location = file_system(spark, path)
+    with closing(files.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders in a folder."""
+    files, location = file_system(spark, folder)
+    return [status.getPath().getName() for status in files.listStatus(location)]
+
+
+@contextmanager
+def temporary_path(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new, hidden path in a folder. Whatever the block puts there is removed when it ends."""
+    path = new_path(parent, "_staging")
+    try:
+        yield path
+    finally:
+        files, location = file_system(spark, path)
+        files.delete(location, True)
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a name that is not in use."""
     files, location = file_system(spark, path)

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from milepost.core import storage
 from milepost.core.scratch import scratch_folder
 from milepost.errors import ConfigurationError
+from milepost.sources.staged import replace_parquet
 
 
 def _quoted(name: str) -> str:
@@ -93,10 +94,13 @@ def recover_tables(spark: SparkSession, database: str, tables: Iterable[str]) ->
 
 
 def table_sink(df: DataFrame, database: str, table: str) -> DataFrame:
-    """Replace a Parquet table in the database's folder, and return the stored rows."""
+    """Replace a Parquet table in the database's folder, and return the stored rows.
+
+    The earlier table gives way only once the new rows are written in full.
+    """
     spark = df.sparkSession
     path = storage.join(database_location(spark, database), table)
-    df.write.saveAsTable(qualified(database, table), format="parquet", mode="overwrite", path=path)
+    replace_parquet(df, path, qualified(database, table))
     return catalog_scan(spark, database, table)
 
 
@@ -108,12 +112,20 @@ def rebuild_table(
     The new rows are staged in full before the table is touched. A call that finds rows staged by
     a stopped one publishes those, so the transform is applied once.
     """
-    staging = f"{table}_staging"
-    if not table_exists(spark, database, staging):
+    if not publish_staged(spark, database, table):
         path = storage.join(database_location(spark, database), "_staging", table)
         rebuilt = transform(catalog_scan(spark, database, table))
         rebuilt.write.mode("overwrite").parquet(path)
-        declare_table(spark, database, staging, path, rebuilt.schema)
-    stored = table_sink(catalog_scan(spark, database, staging), database, table)
+        declare_table(spark, database, f"{table}_staging", path, rebuilt.schema)
+        publish_staged(spark, database, table)
+    return catalog_scan(spark, database, table)
+
+
+def publish_staged(spark: SparkSession, database: str, table: str) -> bool:
+    """Publish the rows that a rebuild has staged for a table, and say whether there were any."""
+    staging = f"{table}_staging"
+    if not table_exists(spark, database, staging):
+        return False
+    table_sink(catalog_scan(spark, database, staging), database, table)
     spark.sql(f"DROP TABLE {qualified(database, staging)}")
-    return stored
+    return True

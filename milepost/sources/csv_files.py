@@ -8,10 +8,13 @@ each file in one task instead of splitting it.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from milepost.core.joins import broadcast_if_small
 from milepost.errors import SchemaMismatchError
 from milepost.sources import schemas
 
@@ -40,6 +43,7 @@ _OTHER_LAYOUTS = {
 
 # monotonically_increasing_id counts the rows of a task in its lower 33 bits.
 _ROWS_PER_TASK = 1 << 33
+_SPLITS = 1 << 30
 
 
 def read_options(multiline: bool = False) -> dict[str, str]:
@@ -114,14 +118,29 @@ def conform(scan: DataFrame, dataset: str) -> DataFrame:
 def with_file_order(scan: DataFrame, name: str) -> DataFrame:
     """Number the rows of a file scan by file name, then place in the file. Numbers have gaps.
 
-    Only the list of file splits is sorted. Within a split, rows are read in order by one task.
+    The files are ranked from their listing, and each gets an equal range of numbers, which its
+    splits share out by where they begin. So the rows are read once and stay in their task.
     """
-    split = ["file_path", "file_block_start"]
-    rows = scan.select("*", *(f"_metadata.{field}" for field in split))
-    splits = rows.select(*split).distinct()
-    splits = splits.withColumn("_split", F.row_number().over(Window.orderBy(*split)))
-    return (
-        rows.withColumn("_row", F.monotonically_increasing_id() % _ROWS_PER_TASK)
-        .join(splits, split)
-        .select(*scan.columns, (F.col("_split") * _ROWS_PER_TASK + F.col("_row")).alias(name))
+    paths = sorted(scan.inputFiles())
+    ranks = pa.table({"_path": pa.array(paths, pa.string()), "_file": np.arange(len(paths))})
+    files = scan.sparkSession.createDataFrame(ranks).withColumn("_path", _without_scheme("_path"))
+
+    places, split = _SPLITS // max(len(paths), 1), F.col("_metadata")
+    stride = F.ceil((split["file_size"] + 1) / places)
+    is_last = split["file_block_start"] + split["file_block_length"] >= split["file_size"]
+    is_distinct = is_last | (split["file_block_length"] >= stride)
+    rows = scan.select(
+        "*",
+        _without_scheme(split["file_path"]).alias("_path"),
+        F.when(is_distinct, F.floor(split["file_block_start"] / stride)).alias("_place"),
+        (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("_row"),
     )
+    number = (F.col("_file") * places + F.col("_place")) * _ROWS_PER_TASK + F.col("_row")
+    failure = F.raise_error(F.concat(F.lit("cannot number the rows of "), "_path"))
+    ranked = rows.join(broadcast_if_small(files), "_path", "left")
+    return ranked.select(*scan.columns, F.coalesce(number, failure).alias(name))
+
+
+def _without_scheme(path: Column | str) -> Column:
+    """Spark writes one path as ``file:/`` here and as ``file:///`` there."""
+    return F.regexp_replace(path, "^[^/]*:/+", "")
