@@ -1,5 +1,6 @@
 """Spells of idling and bursts of risky events, found by time slot as trips are."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -22,12 +23,18 @@ def idling_spans(pings: DataFrame, shortest_break: timedelta = IDLING_BREAK) ->
     return slot_spans(pings.where(is_idling()), "truckid", shortest_break)
 
 
-def idling_spells(spans: DataFrame, shortest_break: timedelta = IDLING_BREAK) -> DataFrame:
-    """Merge spans, or spells found earlier, that are less than ``shortest_break`` apart."""
-    spells = chain_spans(spans, "truckid", shortest_break - timedelta(microseconds=1)).agg(
+def idling_spells(
+    spans: DataFrame, shortest_break: timedelta = IDLING_BREAK, within: Sequence[str] = ()
+) -> DataFrame:
+    """Merge spans, or spells found earlier, that are less than ``shortest_break`` apart.
+
+    Those that differ in a column of ``within`` stay apart.
+    """
+    max_gap = shortest_break - timedelta(microseconds=1)
+    spells = chain_spans(spans, ["truckid", *within], max_gap).agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.sum("pings").alias("pings")
     )
-    return spells.drop("chain")
+    return spells.drop("chain", *within)
 
 
 def idling_episodes(spells: DataFrame, at_least: timedelta = LONG_IDLING) -> DataFrame:

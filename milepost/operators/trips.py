@@ -4,6 +4,7 @@ Nothing here sorts all pings of one truck in one task. Pings are first folded in
 truck's window sees one row per slot however many pings it sent.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
@@ -18,15 +19,15 @@ from milepost.functions.pings import is_idling, is_risky
 TRIP_GAP = timedelta(minutes=30)
 
 
-def chain_spans(spans: DataFrame, key: str, max_gap: timedelta) -> GroupedData:
+def chain_spans(spans: DataFrame, keys: Sequence[str], max_gap: timedelta) -> GroupedData:
     """Group spans, from ``start`` to ``end``, that follow each other within ``max_gap``."""
-    in_order = Window.partitionBy(key).orderBy("start", "end")
+    in_order = Window.partitionBy(*keys).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     after_break = F.unix_micros("start") - F.unix_micros(reached) > microseconds(max_gap)
     return (
         spans.withColumn("after_break", after_break)
         .withColumn("chain", F.count_if("after_break").over(in_order))
-        .groupBy(key, "chain")
+        .groupBy(*keys, "chain")
     )
 
 
@@ -58,7 +59,7 @@ def truck_trips(pings: DataFrame, max_gap: timedelta = TRIP_GAP) -> DataFrame:
         first_known(F.col("city"), sent).alias("origin_city"),
         last_known(F.col("city"), sent).alias("destination_city"),
     )
-    trips = chain_spans(spans, "truckid", max_gap).agg(
+    trips = chain_spans(spans, ["truckid"], max_gap).agg(
         F.min("start").alias("trip_start"),
         F.max("end").alias("trip_end"),
         *(F.sum(count).alias(count) for count in ("pings", "risky_events", "idling_pings")),

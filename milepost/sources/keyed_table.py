@@ -1,116 +1,101 @@
-"""Inserts, updates and deletes on plain Parquet, for the merge jobs and the streams."""
+"""Inserts, updates and deletes on partitioned Parquet, for the merge jobs and the streams."""
 
-from collections.abc import Sequence
-from typing import NamedTuple
+import json
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from milepost.core import storage
-from milepost.core.frames import no_rows, union_all
+from milepost.core.frames import no_rows
 from milepost.core.joins import rows_absent_from
+from milepost.core.scratch import cached
 
 DELETED = "is_deleted"
-_COMMITTED = "_COMMITTED"
-
-
-class _Version(NamedTuple):
-    number: int
-    kind: str
-
-    @property
-    def folder_name(self) -> str:
-        return f"{self.number:012}-{self.kind}"
 
 
 class KeyedTable:
-    """A table with one row per key, stored as a snapshot and the changes made since.
+    """A table with one row per key, of which a write reads and replaces only the parts it touches.
 
-    Each version is a Parquet folder that counts only once its marker file exists, so a stopped
-    write leaves the table as it was. A version holds just the changed rows, until there are
-    ``compact_after`` such folders and the next is written as a full snapshot. Null keys equal
-    each other. A table has one writer at a time.
+    ``partition`` is SQL for a whole number that the key decides, such as its day or hash bucket.
+    Each partition has two folders. A write overwrites the one that is not in use, and a manifest
+    then switches to it, so a stopped write leaves the table as it was and nothing older than the
+    last version is kept. Null keys equal each other. A table has one writer at a time.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: str,
-        keys: Sequence[str],
-        compact_after: int = 20,
+        self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], partition: str
     ):
         self.spark = spark
         self.folder = folder
-        self.schema = StructType.fromDDL(schema)
+        self.schema = StructType.fromDDL(schema).add(DELETED, "boolean")
         self.keys = list(keys)
-        self.compact_after = compact_after
+        self.partition = self._manifest().get("partition", partition)
 
     def next_version(self) -> int:
         """The number after the last committed version; 0 if nothing is stored yet."""
-        versions = self._versions()
-        return versions[-1].number + 1 if versions else 0
+        return self._manifest()["version"] + 1
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not change the returned frame."""
-        current = self._current()
-        if not current:
-            return no_rows(self.spark, self.schema)
-        snapshot, *changes = current
-        rows = self.spark.read.schema(self.schema).parquet(self._path(snapshot))
-        return self._merge(rows, self._latest(changes)) if changes else rows
+    def read(self, near: DataFrame | None = None, with_deleted: bool = False) -> DataFrame:
+        """The current rows, or only those in the partitions of the rows of ``near``.
 
-    def preview(self, changes: DataFrame) -> DataFrame:
-        """The rows that the table would hold after ``apply(changes)``."""
-        return self._merge(self.read(), self._conformed(changes))
+        A deleted key keeps its last row, marked ``is_deleted``. The frame outlasts one more write.
+        """
+        rows = self._rows(self._manifest()["copies"] if near is None else self._partitions(near))
+        return rows if with_deleted else rows.where(~F.col(DELETED)).drop(DELETED)
 
     def apply(self, changes: DataFrame) -> None:
         """Commit the next version: per key at most one new row, or ``is_deleted`` to remove it."""
-        number = self.next_version()
-        if 0 < len(self._current()) <= self.compact_after:
-            rows, path = self._conformed(changes), self._path(_Version(number, "changes"))
-        else:
-            rows, path = self.preview(changes), self._path(_Version(number, "snapshot"))
-        rows.write.mode("overwrite").parquet(path)
-        storage.touch(self.spark, storage.join(path, _COMMITTED))
-
-    def superseded(self) -> list[str]:
-        """Folders that the current rows no longer need, for the owner to expire."""
-        current = self._current()
-        return [self._path(version) for version in self._versions() if version not in current]
-
-    def _path(self, version: _Version) -> str:
-        return storage.join(self.folder, version.folder_name)
-
-    def _versions(self) -> list[_Version]:
-        names = storage.folders_with(self.spark, self.folder, _COMMITTED)
-        return [_Version(int(number), kind) for number, kind in (n.split("-") for n in names)]
-
-    def _current(self) -> list[_Version]:
-        """The last snapshot and the changes after it."""
-        versions = self._versions()
-        snapshots = [i for i, version in enumerate(versions) if version.kind == "snapshot"]
-        return versions[snapshots[-1] :] if snapshots else []
-
-    def _latest(self, versions: Sequence[_Version]) -> DataFrame:
-        """Each key's last change. A key has at most one row per version."""
-        reader = self.spark.read.schema(StructType(list(self.schema)).add(DELETED, "boolean"))
-        if len(versions) == 1:
-            return reader.parquet(self._path(versions[0]))
-        numbered = (
-            reader.parquet(self._path(version)).withColumn("_version", F.lit(version.number))
-            for version in versions
-        )
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-        changes = union_all(numbered).withColumn("_age", age)
-        return changes.where(F.col("_age") == 1).drop("_version", "_age")
-
-    def _merge(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        written = changes.where(~F.col(DELETED)).select(*rows.columns)
-        return rows_absent_from(rows, changes, self.keys).unionByName(written)
-
-    def _conformed(self, changes: DataFrame) -> DataFrame:
-        """The table's columns and the flag that marks a deletion."""
         deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
-        return changes.select(*self.schema.names, deleted.alias(DELETED))
+        version, copies = self.next_version(), self._manifest()["copies"]
+        with cached(changes.withColumn(DELETED, deleted).select(*self.schema.names)) as changed:
+            spare = {part: 1 - copies.get(part, 1) for part in self._partitions(changed)}
+            in_second = F.col("part").isin([int(part) for part in spare if spare[part]])
+            (
+                rows_absent_from(self._rows(spare), changed, self.keys)
+                .unionByName(changed)
+                .withColumn("part", F.expr(self.partition))
+                .withColumn("copy", in_second.cast("int"))
+                .hint("rebalance", "part")
+                .write.option("partitionOverwriteMode", "dynamic")
+                .parquet(self.folder, mode="overwrite", partitionBy=["part", "copy"])
+            )
+        manifest = {"version": version, "partition": self.partition, "copies": copies | spare}
+        storage.write_text(self.spark, self._manifest_path(version), json.dumps(manifest) + "\n")
+
+    def _partitions(self, rows: DataFrame) -> list[str]:
+        return [str(part) for (part,) in rows.selectExpr(self.partition).distinct().collect()]
+
+    def _rows(self, partitions: Iterable[str]) -> DataFrame:
+        copies = self._manifest()["copies"]
+        folders = (f"part={part}/copy={copies[part]}" for part in partitions if part in copies)
+        paths = [storage.join(self.folder, folder) for folder in folders]
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _manifest(self) -> dict:
+        """The later of the two manifests. One that was cut off lacks its final line feed."""
+        spark, paths = self.spark, map(self._manifest_path, (0, 1))
+        texts = (storage.read_text(spark, path) for path in paths if storage.exists(spark, path))
+        whole = [json.loads(text) for text in texts if text.endswith("\n")]
+        return max(whole, key=lambda one: one["version"], default={"version": -1, "copies": {}})
+
+    def _manifest_path(self, version: int) -> str:
+        return storage.join(self.folder, f"_manifest_{version % 2}.json")
+
+
+def by_bucket(column: str, buckets: int = 32) -> str:
+    """Partitions by the hash of a column."""
+    return f"pmod(xxhash64({column}), {buckets})"
+
+
+def by_day(column: str) -> str:
+    """Partitions by the UTC day of an instant."""
+    return f"floor(unix_seconds({column}) / 86400)"
+
+
+def by_month(column: str) -> str:
+    """Partitions by the month of a date, or of a label such as ``2013-06``."""
+    return f"year(date({column})) * 100 + month(date({column}))"

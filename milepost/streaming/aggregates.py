@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.core.frames import with_known
-from milepost.core.scratch import cached, checkpointed
+from milepost.core.scratch import cached
 from milepost.functions.pings import is_idling, is_risky
 from milepost.operators import alerts, baselines, locations, summaries
-from milepost.streaming.live_table import LiveKeyedTable
+from milepost.sources.keyed_table import DELETED, by_bucket, by_day
+from milepost.streaming.live_table import DriverLookup, LiveKeyedTable
 
 
 class LastLocations(LiveKeyedTable):
@@ -18,6 +19,7 @@ class LastLocations(LiveKeyedTable):
         " last_city string, last_state string"
     )
     keys = ("driverid",)
+    partition = by_bucket("driverid")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return locations.last_location(stream)
@@ -31,17 +33,20 @@ class FuelAlerts(LiveKeyedTable):
         " z_score_personal double, alert_level string, direction string"
     )
     keys = ("driverid",)
+    partition = by_bucket("driverid")
     streamed_dataset = "trucks_mg"
     static_datasets = ("trucks",)
 
     def __init__(self, spark: SparkSession, folder: str, trucks: DataFrame):
         super().__init__(spark, folder)
-        self.trucks = trucks
+        self.history = DriverLookup(baselines.driver_moments(trucks))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # Computed once per start; otherwise every batch would read the whole history again.
-        history = checkpointed(baselines.driver_moments(self.trucks))
-        return alerts.personal_alerts(summaries.fuel_totals(stream, "driverid"), history)
+        return summaries.fuel_totals(stream, "driverid")
+
+    def commit(self, batch: DataFrame) -> None:
+        with cached(batch):
+            self.table.apply(alerts.personal_alerts(batch, self.history.near(batch)))
 
 
 class RiskSummaries(LiveKeyedTable):
@@ -52,11 +57,12 @@ class RiskSummaries(LiveKeyedTable):
 
     schema = "summary string, subject string, risky_event_count bigint"
     keys = ("summary", "subject")
+    partition = f"IF(summary = 'model_risk', -1, {by_bucket('subject')})"
     static_datasets = ("trucks",)
 
     def __init__(self, spark: SparkSession, folder: str, trucks: DataFrame):
         super().__init__(spark, folder)
-        self.roster = summaries.driver_models(trucks)
+        self.roster = DriverLookup(summaries.driver_models(trucks))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         listed = {
@@ -76,22 +82,43 @@ class RiskSummaries(LiveKeyedTable):
         )
 
     def commit(self, batch: DataFrame) -> None:
-        """Models are summed from per-driver totals, so no ping is ever joined to the roster."""
         with cached(batch):
-            drivers = (
-                self.table.preview(batch)
-                .where(F.col("summary") == "driver_risk")
-                .withColumnRenamed("subject", "driverid")
-            )
-            models = summaries.model_risk(drivers, self.roster).select(F.lit("model_risk"), "*")
-            self.table.apply(batch.union(models))
+            drivers = _summary(batch, "driver_risk", "driverid")
+            models = self._model_totals(drivers).withColumnRenamed("model", "subject")
+            changed = batch.withColumn(DELETED, F.lit(False))
+            self.table.apply(changed.unionByName(models.withColumn("summary", F.lit("model_risk"))))
+
+    def _model_totals(self, changed: DataFrame) -> DataFrame:
+        """The stored totals plus what the changed drivers have gained. No ping meets the roster.
+
+        The first batch after a start adds the totals up anew, since the roster may have changed.
+        """
+        events = "risky_event_count"
+        keys = changed.selectExpr("'driver_risk' AS summary", "driverid AS subject")
+        stored = self.table.read(keys.union(self.spark.sql("SELECT 'model_risk', ''")))
+        models = _summary(stored, "model_risk", "model")
+        before = _summary(stored, "driver_risk", "driverid").withColumnRenamed(events, "before")
+        gains = changed.join(before, "driverid", "left").select(
+            "driverid", (F.col(events) - F.zeroifnull("before")).alias(events)
+        )
+
+        roster = self.roster.near(changed)
+        if self.roster.batches == 1:
+            gains = gains.unionByName(_summary(self.table.read(), "driver_risk", "driverid"))
+            models = models.withColumn(events, F.lit(None))
+        totals = models.unionByName(summaries.model_risk(gains, roster)).groupBy("model")
+        return totals.agg(F.sum(events).alias(events), F.isnull(F.sum(events)).alias(DELETED))
+
+
+def _summary(rows: DataFrame, name: str, key: str) -> DataFrame:
+    of_summary = rows.where(F.col("summary") == name)
+    return of_summary.select(F.col("subject").alias(key), "risky_event_count")
 
 
 class CityRiskWindows(LiveKeyedTable):
     """Pings per city over a sliding hour, for the hours with a risky event.
 
-    Every window stays open to late pings, so the state grows with time. Naming a delay as
-    ``close_after`` bounds it, at the price of ignoring pings that come later than that.
+    Every window stays open to late pings, so the state grows with time.
     """
 
     schema = (
@@ -99,24 +126,18 @@ class CityRiskWindows(LiveKeyedTable):
         " total_events bigint, risky_events bigint, idling_events bigint, avg_velocity double"
     )
     keys = ("window_start", "city", "state")
+    partition = by_day("window_start")
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        length: str = "1 hour",
-        slide: str = "30 minutes",
-        close_after: str | None = None,
+        self, spark: SparkSession, folder: str, length: str = "1 hour", slide: str = "30 minutes"
     ):
         super().__init__(spark, folder)
-        self.length, self.slide, self.close_after = length, slide, close_after
+        self.length, self.slide = length, slide
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        pings = with_known(stream, "ts", "city")
-        if self.close_after is not None:
-            pings = pings.withWatermark("ts", self.close_after)
         return (
-            pings.groupBy(F.window("ts", self.length, self.slide), "city", "state")
+            with_known(stream, "ts", "city")
+            .groupBy(F.window("ts", self.length, self.slide), "city", "state")
             .agg(
                 F.count("*").alias("total_events"),
                 F.count_if(is_risky()).alias("risky_events"),

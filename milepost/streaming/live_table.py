@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from milepost.core import storage
+from milepost.core.scratch import scratch_folder
 from milepost.errors import ConfigurationError
-from milepost.sources.keyed_table import KeyedTable
+from milepost.sources.keyed_table import KeyedTable, by_bucket
 
 
 class LiveTable(ABC):
@@ -59,10 +60,11 @@ class LiveKeyedTable(LiveTable):
 
     schema: ClassVar[str]
     keys: ClassVar[Sequence[str]]
+    partition: ClassVar[str]
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = KeyedTable(spark, self.data_folder, self.schema, self.keys)
+        self.table = KeyedTable(spark, self.data_folder, self.schema, self.keys, self.partition)
 
     def commit(self, batch: DataFrame) -> None:
         """Apply a batch to the table. By default its rows are the changes."""
@@ -82,3 +84,27 @@ class LiveKeyedTable(LiveTable):
 
     def read(self) -> DataFrame:
         return self.table.read()
+
+
+class DriverLookup:
+    """Facts per driver that stay fixed while a stream runs, of which a batch reads only its share.
+
+    They are stored by bucket when a second batch asks, so a run of one batch pays for no copy.
+    """
+
+    def __init__(self, facts: DataFrame):
+        self.facts = facts
+        self.batches = 0
+        spark, schema = facts.sparkSession, facts.schema.toDDL()
+        self._table = KeyedTable(
+            spark, scratch_folder(spark), schema, ["driverid"], by_bucket("driverid")
+        )
+
+    def near(self, batch: DataFrame) -> DataFrame:
+        """The facts of the batch's drivers, among those of some others."""
+        self.batches += 1
+        if self.batches == 1:
+            return self.facts
+        if self._table.next_version() == 0:
+            self._table.apply(self.facts)
+        return self._table.read(near=batch)

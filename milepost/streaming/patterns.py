@@ -1,29 +1,31 @@
 """Live tables of patterns in time, which a late ping can create, extend or merge.
 
 The stored table is the state: it also holds the spells and incidents that are too small to report.
-A batch rereads only the stored rows close to its own pings, and writes only those that change.
+It is partitioned by day, and a batch reads and writes only the days around its own pings.
 """
 
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.core.joins import rows_absent_from
 from milepost.core.scratch import cached
-from milepost.functions.dates import microseconds, time_slot
+from milepost.functions.dates import microseconds, time_slot, utc_date
 from milepost.functions.pings import is_idling
 from milepost.operators import episodes
 from milepost.operators.summaries import risky_events
-from milepost.sources.keyed_table import DELETED
+from milepost.sources.keyed_table import DELETED, by_day
 from milepost.streaming.live_table import LiveKeyedTable
 
 
 class IdlingEpisodes(LiveKeyedTable):
-    """Each truck's long spells of idling, those still going on included."""
+    """Each truck's long spells of idling, those still going on included.
+
+    Spells are stored cut at midnight, so that a ping can change only those of its own day.
+    """
 
     schema = "truckid string, start timestamp, end timestamp, pings bigint"
     keys = ("truckid", "start")
+    partition = by_day("start")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_idling()).select("truckid", "ts", "idling_ind")
@@ -31,10 +33,10 @@ class IdlingEpisodes(LiveKeyedTable):
     def commit(self, batch: DataFrame) -> None:
         """A spell that grows at its start, or joins the one before, gives up its old key."""
         with cached(episodes.idling_spans(batch)) as spans:
-            in_reach = F.col("end") >= _before_earliest(spans, "start", episodes.IDLING_BREAK)
             trucks = spans.select("truckid").distinct()
-            known = self.table.read().where(in_reach).join(trucks, "truckid", "left_semi")
-            with cached(episodes.idling_spells(spans.unionByName(known))) as spells:
+            known = self.table.read(near=spans).join(trucks, "truckid", "left_semi")
+            dated = spans.unionByName(known).withColumn("day", utc_date(F.col("start")))
+            with cached(episodes.idling_spells(dated, within=["day"])) as spells:
                 written = rows_absent_from(spells, known, spells.columns)
                 absorbed = rows_absent_from(known, spells, self.keys)
                 changes = written.withColumn(DELETED, F.lit(False)).unionByName(
@@ -43,7 +45,7 @@ class IdlingEpisodes(LiveKeyedTable):
                 self.table.apply(changes)
 
     def read(self) -> DataFrame:
-        return episodes.idling_episodes(self.table.read())
+        return episodes.idling_episodes(episodes.idling_spells(self.table.read()))
 
 
 class RiskBursts(LiveKeyedTable):
@@ -51,6 +53,7 @@ class RiskBursts(LiveKeyedTable):
 
     schema = "driverid string, alert_ts timestamp, first_ts timestamp, incidents bigint"
     keys = ("driverid", "alert_ts")
+    partition = by_day("alert_ts")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return risky_events(stream).select("driverid", "ts", "event_ind")
@@ -62,8 +65,7 @@ class RiskBursts(LiveKeyedTable):
         more. Counts in that earliest slot come out too low here, and so are left as they are.
         """
         with cached(episodes.risk_incidents(batch)) as new:
-            oldest = _before_earliest(new, "alert_ts", 2 * episodes.BURST_WINDOW)
-            known = _in_slots_around(self.table.read().where(F.col("alert_ts") >= oldest), new)
+            known = self._in_slots_around(new)
             incidents = rows_absent_from(known, new, self.keys).select(*self.keys).unionByName(new)
             before = known.select(*self.keys, F.col("incidents").alias("before"))
             counted = episodes.count_recent_incidents(incidents).join(before, new.columns, "left")
@@ -72,16 +74,10 @@ class RiskBursts(LiveKeyedTable):
     def read(self) -> DataFrame:
         return episodes.risk_bursts(self.table.read())
 
-
-def _before_earliest(df: DataFrame, column: str, margin: timedelta) -> Column:
-    """The earliest instant in a column less a margin, as a literal that lets scans skip files."""
-    [(earliest,)] = df.agg(F.min(F.unix_micros(column))).collect()
-    return F.timestamp_micros(F.lit(earliest).cast("long") - microseconds(margin))
-
-
-def _in_slots_around(incidents: DataFrame, new: DataFrame) -> DataFrame:
-    """The incidents in or next to a time slot in which their driver has a new one."""
-    slot = time_slot(F.col("alert_ts"), episodes.BURST_WINDOW)
-    around = new.select("driverid", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
-    slotted = incidents.withColumn("slot", slot)
-    return slotted.join(around.distinct(), ["driverid", "slot"], "left_semi").drop("slot")
+    def _in_slots_around(self, new: DataFrame) -> DataFrame:
+        """The stored incidents in or next to a time slot in which their driver has a new one."""
+        slot = time_slot(F.col("alert_ts"), episodes.BURST_WINDOW)
+        around = new.select("driverid", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
+        begin = F.timestamp_micros(F.col("slot") * microseconds(episodes.BURST_WINDOW))
+        slotted = self.table.read(around.select(begin.alias("alert_ts"))).withColumn("slot", slot)
+        return slotted.join(around.distinct(), ["driverid", "slot"], "left_semi").drop("slot")

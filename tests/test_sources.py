@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from milepost import Fleet
-from milepost.core import scratch
+from milepost.core import scratch, storage
 from milepost.errors import ConfigurationError, MissingDatasetError, SchemaMismatchError
 from milepost.operators.profiling import table_preview
 from milepost.sources import catalog, csv_files, schemas
@@ -67,8 +67,8 @@ def test_senders_layouts_get_the_declared_columns(spark, tmp_path):
         fleet.dataset("geolocation")
 
 
-def test_delivered_pings_are_numbered_in_file_order_across_splits(spark, tmp_path):
-    for number, name in enumerate(["a.csv", "b.csv", "c.csv"]):
+def test_delivered_pings_are_numbered_in_file_order_across_splits(spark, tmp_path, capsys):
+    for number, name in enumerate(["a.csv", "b 100% é.csv", "c.csv"]):
         places = range(1000 * number, 1000 * number + 100 * (number + 1))
         lines = (f"T1,D1,normal,1,1,Ash,North,{place},0,0" for place in places)
         (tmp_path / name).write_text("\n".join([PING_HEADER, *lines]))
@@ -80,6 +80,9 @@ def test_delivered_pings_are_numbered_in_file_order_across_splits(spark, tmp_pat
     assert pings.dtypes == [(f.name, f.dataType.simpleString()) for f in schemas.GEOLOCATION]
     assert len(set(numbers)) == 600
     assert list(places) == sorted(places)
+    pings.explain("formatted")
+    plan = capsys.readouterr().out
+    assert (plan.count(") Scan csv"), plan.count(") Exchange")) == (1, 0)
 
 
 def test_every_header_is_checked(spark, tmp_path):
@@ -103,6 +106,19 @@ def test_a_table_sink_replaces_rows_and_schema(spark, database, numbers):
     assert rows(stored) == [("x",)]
 
 
+def test_a_failed_write_leaves_the_earlier_table(spark, database, numbers, tmp_path):
+    def failing(df):
+        return df.select(F.raise_error(F.lit("made to fail")).cast("int").alias("id"))
+
+    with pytest.raises(Exception, match="made to fail"):
+        catalog.table_sink(failing(spark.range(9)), database, "numbers")
+    with pytest.raises(Exception, match="made to fail"):
+        catalog.rebuild_table(spark, database, "numbers", failing)
+    assert catalog.catalog_scan(spark, database, "numbers").count() == 4
+    assert catalog.list_tables(spark, database) == ["numbers"]
+    assert not list(tmp_path.rglob("_staging-*"))
+
+
 def test_forgotten_tables_are_recovered_from_their_files(spark, database, numbers, tmp_path):
     assert (tmp_path / "odd 'name' 100%" / "numbers").is_dir()
     spark.sql(f"DROP TABLE {database}.numbers")
@@ -138,7 +154,8 @@ def test_preview(numbers):
 
 @pytest.fixture
 def keyed(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], compact_after=3)
+    """A table with a partition for each first letter."""
+    return KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], "nvl(ascii(key), 0)")
 
 
 def changes(spark, values: dict):
@@ -147,25 +164,42 @@ def changes(spark, values: dict):
     return frame(spark, "key string, value int, is_deleted boolean", *changed)
 
 
-def test_a_keyed_table_behaves_like_a_dict_across_compaction(spark, keyed):
+def test_a_keyed_table_behaves_like_a_dict(spark, keyed):
     history = [{"a": 1, None: 2, "z": None}, {"a": 3, "b": 4}, {None: None, "a": None}, {"a": 5}]
     expected = {}
     for step in [*history, {}, {None: 6, "b": None}]:
         keyed.apply(changes(spark, step))
         expected = {key: value for key, value in (expected | step).items() if value is not None}
         assert_same_rows(rows(keyed.read()), list(expected.items()))
-    assert len(keyed.superseded()) == 4
+    assert keyed.read(with_deleted=True).count() == 4
+
 
+def test_a_version_counts_only_once_it_is_committed(spark, keyed, monkeypatch):
+    def write_half(spark, path, text):
+        Path(path).write_text(text[:20])
+        raise OSError("stopped")
 
-def test_a_version_counts_only_once_it_is_committed(spark, keyed, tmp_path):
     keyed.apply(changes(spark, {"a": 1}))
-    changes(spark, {"a": 2, "half": 2}).write.parquet(str(tmp_path / f"{1:012}-changes"))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(storage, "write_text", write_half)
+        keyed.apply(changes(spark, {"a": 2, "half": 2}))
     assert rows(keyed.read()) == [("a", 1)]
     keyed.apply(changes(spark, {"a": 3}))
     assert rows(keyed.read()) == [("a", 3)]
     assert keyed.next_version() == 2
 
 
+def test_one_key_costs_one_partition_and_old_versions_expire(spark, keyed, tmp_path):
+    keyed.apply(changes(spark, {"a": 0, "also": 7, "b": 1}))
+    [other] = tmp_path.glob(f"part={ord('b')}/*/*.parquet")
+    other.write_text("corrupted for the test: reading this would fail")
+    for value in range(1, 5):
+        keyed.apply(change := changes(spark, {"a": value}))
+    assert sorted(rows(keyed.read(near=change))) == [("a", 4), ("also", 7)]
+    assert other.read_text().startswith("corrupted")
+    assert len(list(tmp_path.rglob("*.parquet"))) == 3
+
+
 def test_scratch_folders_lie_in_the_sessions_checkpoint_folder(spark):
     folder = scratch.scratch_folder(spark)
     assert Path(folder).parent == Path(scratch.shared_folder(spark))

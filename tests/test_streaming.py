@@ -11,7 +11,7 @@ from milepost.errors import ConfigurationError, SchemaMismatchError
 from milepost.jobs.live import LIVE_TABLES, run_stream
 from milepost.plans.definitions import sql_definition
 from milepost.sources.folders import stream_dataset
-from milepost.streaming.aggregates import CityRiskWindows, LastLocations
+from milepost.streaming.aggregates import LastLocations
 from milepost.streaming.landing import daily_ping_counts
 from tests.compare import assert_matches_sql, column, rows
 from tests.made_up_fleet import PING_HEADER, READING_HEADER, START, ping, reading, roster_row, table
@@ -81,7 +81,6 @@ def test_pings_are_laid_out_by_day_and_copies_dropped_however_late(spark, tmp_pa
 
 def test_a_running_stream_takes_files_one_by_one_as_they_arrive(spark, tmp_path):
     feed, live = Feed(spark, tmp_path, "last_locations"), LastLocations(spark, str(tmp_path))
-    live.table.compact_after = 1
     pings = stream_dataset(spark, str(tmp_path), "geolocation", files_per_batch=1)
     query = live.start(pings, every="100 milliseconds")
     try:
@@ -91,7 +90,7 @@ def test_a_running_stream_takes_files_one_by_one_as_they_arrive(spark, tmp_path)
     finally:
         query.stop()
     assert rows(live.read(), "last_seq", "last_city") == [(3, "Birch")]
-    assert len(live.table.superseded()) == 2
+    assert live.table.next_version() == 3
 
 
 def test_a_table_refuses_the_checkpoint_of_another(spark, tmp_path):
@@ -137,11 +136,44 @@ def test_a_late_ping_raises_later_alerts_and_leaves_the_rest(spark, tmp_path):
     assert alerts_after(60) == [(28, 31), (60, 90), (85, 115), (90, 120)]
 
 
-def test_windows_close_only_on_request(spark, tmp_path):
+def test_windows_stay_open_to_late_pings(spark, tmp_path):
     feed = Feed(spark, tmp_path, "city_risk_windows")
-    closing = CityRiskWindows(spark, str(tmp_path / "closing"), close_after="1 hour")
-    for arrivals in ([ping(1, event_ind=1), ping(2, 600)], [ping(3, event_ind=1)]):
-        patient = feed.after(*arrivals)
-        closing.start(stream_dataset(spark, str(tmp_path), "geolocation")).awaitTermination()
-    assert column(patient, "risky_events") == [2, 2]
-    assert column(closing.read(), "risky_events") == [1, 1]
+    feed.after(ping(1, event_ind=1), ping(2, 60_000))
+    assert column(feed.after(ping(3, event_ind=1)), "risky_events") == [2, 2]
+
+
+def test_patterns_reach_across_midnight(spark, tmp_path):
+    arrivals = [[ping(n, 1440 + n, event_ind=1, idling_ind=1)] for n in (-9, 9, 0)]
+    for name, size in (("idling_episodes", "pings"), ("risk_bursts", "incidents")):
+        (tmp_path / name).mkdir()
+        feed = Feed(spark, tmp_path / name, name)
+        assert [column(feed.after(*arrival), size) for arrival in arrivals] == [[], [], [3]]
+
+
+@pytest.mark.parametrize(
+    ("name", "row", "figure", "expected"),
+    [
+        ("risk_summaries", ping(1, event_ind=1), "risky_event_count", [3, 3, 3, 3]),
+        ("fuel_alerts", reading("D1", 200, 100), "z_score_personal", [-3.0]),
+    ],
+)
+def test_later_batches_do_without_the_roster(spark, tmp_path, name, row, figure, expected):
+    feed, roster = Feed(spark, tmp_path, name), tmp_path / "trucks.parquet"
+    pq.write_table(table("trucks", [roster_row("D1", (400, 100), (500, 100), (600, 100))]), roster)
+    live = LIVE_TABLES[name](spark, str(tmp_path / "live"), spark.read.parquet(str(roster)))
+    for batch in range(3):
+        if batch == 2:
+            roster.write_text("corrupted for the test: reading this would fail")
+        feed.deliver(table(feed.dataset, [row]))
+        live.start(stream_dataset(spark, str(tmp_path), feed.dataset)).awaitTermination()
+    assert column(live.read(), figure) == expected
+
+
+def test_a_new_start_takes_up_a_changed_roster(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "risk_summaries")
+    for model in ("Old", "New"):
+        pq.write_table(
+            table("trucks", [roster_row("D1", model=model)]), tmp_path / "trucks.parquet"
+        )
+        summaries = feed.after(ping(1, event_ind=1))
+    assert rows(summaries.where("summary = 'model_risk'")) == [("model_risk", "New", 2)]
