@@ -1,15 +1,21 @@
-"""Jobs that merge uploads into stored tables, writing only the rows that change.
+"""Jobs that merge uploads into stored tables, rewriting only the months in which rows change.
 
 A table is loaded from the raw data on the first run. After a stop it reads as it did before the
-merge, and the next run finishes the merge.
+merge, and the next run finishes the merge. Uploads may be merged in any order and any number of
+times. What a replaced file had changed is worked out again from the source, so that has to keep
+the raw data and the lines of earlier uploads.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.core import storage
+from milepost.core.joins import rows_absent_from
+from milepost.core.scratch import cached
 from milepost.fleet import Fleet
 from milepost.operators import corrections, uploads
-from milepost.sources.keyed_table import KeyedTable
+from milepost.sources.keyed_table import KeyedTable, by_bucket, by_month
 
 
 def readings_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -19,7 +25,7 @@ def readings_table(spark: SparkSession, output: str) -> KeyedTable:
         " model string, miles int, gas int, upload_id bigint"
     )
     folder = storage.join(output, "merged_readings")
-    return KeyedTable(spark, folder, schema, corrections.READING_KEY)
+    return KeyedTable(spark, folder, schema, corrections.READING_KEY, by_month("read_on"))
 
 
 def series_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -29,27 +35,50 @@ def series_table(spark: SparkSession, output: str) -> KeyedTable:
         " miles int, gas int, mpg double, upload_id bigint"
     )
     folder = storage.join(output, "merged_series")
-    return KeyedTable(spark, folder, schema, corrections.MONTH_KEY)
+    return KeyedTable(spark, folder, schema, corrections.MONTH_KEY, by_month("year_month"))
 
 
 def upsert_readings(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Insert new and replace corrected fuel readings. The latest upload wins, in any order."""
     fleet, table = Fleet.from_folder(spark, source), readings_table(spark, output)
-    if table.next_version() == 0:
-        table.apply(corrections.initial_readings(fleet.readings))
-    lines = uploads.parse_uploads(fleet.uploads, fleet.upload_lines, "trucks_mg")
-    return _merge(table, corrections.reading_changes(lines))
+    lines = uploads.parse_uploads(_all_uploads(table, fleet), fleet.upload_lines, "trucks_mg")
+    changes = corrections.reading_changes(lines)
+    return _merge(table, lambda: corrections.initial_readings(fleet.readings), changes)
 
 
 def merge_time_series(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Insert, update and delete months of the stored series as uploaded rosters restate them."""
     fleet, table = Fleet.from_folder(spark, source), series_table(spark, output)
-    if table.next_version() == 0:
-        table.apply(corrections.initial_months(fleet.series))
-    months = uploads.unpivot_uploaded_months(fleet.uploads, fleet.upload_lines)
-    return _merge(table, corrections.month_changes(months))
+    months = uploads.unpivot_uploaded_months(_all_uploads(table, fleet), fleet.upload_lines)
+    changes = corrections.month_changes(months)
+    return _merge(table, lambda: corrections.initial_months(fleet.series), changes)
+
+
+def _ledger(table: KeyedTable) -> KeyedTable:
+    schema = "upload_id bigint, dataset string, file_name string"
+    folder = storage.join(table.folder, "_uploads")
+    return KeyedTable(table.spark, folder, schema, ["upload_id"], by_bucket("upload_id", 4))
 
 
-def _merge(table: KeyedTable, changes: DataFrame) -> DataFrame:
-    table.apply(corrections.newer_than_stored(changes, table.read(), table.keys))
+def _all_uploads(table: KeyedTable, fleet: Fleet) -> DataFrame:
+    """Note the fleet's uploads, and return all ever seen, so that a replaced one stays replaced."""
+    ledger = _ledger(table)
+    ledger.apply(rows_absent_from(fleet.uploads, ledger.read(), ledger.keys))
+    return ledger.read()
+
+
+def _merge(table: KeyedTable, initial: Callable[[], DataFrame], changes: DataFrame) -> DataFrame:
+    if table.next_version() == 0:
+        table.apply(initial())
+        table.apply(changes)
+        return table.read()
+
+    stored = table.read(with_deleted=True)
+    with cached(changes), cached(corrections.from_replaced(stored, _ledger(table).read())) as void:
+        standing = rows_absent_from(table.read(changes, with_deleted=True), void, table.keys)
+        applied = corrections.newer_than_stored(changes, standing, table.keys)
+        orphans = rows_absent_from(void, changes, table.keys).select(*table.keys)
+        if not orphans.isEmpty():
+            applied = applied.unionByName(corrections.restored(orphans, initial()))
+        table.apply(applied)
     return table.read()

@@ -23,7 +23,8 @@ def initial_readings(readings: DataFrame) -> DataFrame:
 def reading_changes(parsed_lines: DataFrame) -> DataFrame:
     """Per key, the last usable line among parsed ``trucks_mg`` uploads."""
     usable = usable_readings(parsed_lines.withColumnRenamed("date", "reading_date"))
-    return _latest_line(usable, READING_KEY, "model", "miles", "gas")
+    latest = _latest_line(usable, READING_KEY, "model", "miles", "gas")
+    return latest.withColumn(DELETED, F.lit(False))
 
 
 def initial_months(series: DataFrame) -> DataFrame:
@@ -47,6 +48,17 @@ def newer_than_stored(changes: DataFrame, stored: DataFrame, key: Sequence[str])
     return changes.join(applied, list(key), "left").where(is_newer).drop("applied")
 
 
+def from_replaced(stored: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The stored rows that came from a file which has since been sent again."""
+    latest = uploads.groupBy("dataset", "file_name").agg(F.max("upload_id").alias("upload_id"))
+    return with_known(stored, "upload_id").join(latest, "upload_id", "left_anti")
+
+
+def restored(keys: DataFrame, initial: DataFrame) -> DataFrame:
+    """Changes that put keys back to their initial rows, and delete those that had none."""
+    return keys.join(initial, keys.columns, "left").withColumn(DELETED, F.isnull("miles"))
+
+
 def _largest_figures(df: DataFrame, key: Sequence[str], *then_by: Column | str) -> DataFrame:
     """Per key, the most miles, then gas, then the least of ``then_by``; as rows of no upload."""
     best = F.min(F.struct(-F.col("miles"), -F.col("gas"), *then_by, "miles", "gas")).alias("best")
