@@ -1,6 +1,6 @@
 """Elastic-net regression (Zou and Hastie, 2005): one model with MLlib, or one for each group."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +21,7 @@ class ElasticNet:
 
     strength: float = 0.1
     l1_ratio: float = 0.5
-    max_iter: int = 1000
+    max_iter: int = 100
 
     def fit(self, train: DataFrame, features: Sequence[str], label: str) -> LinearModel | None:
         """Fit one model; ``None`` without rows. A constant feature gets the coefficient 0."""
@@ -40,8 +40,10 @@ class ElasticNet:
             )
             # MLlib takes variances from raw squares, which loses them in totals of many digits.
             centred = train.withColumn("centred", F.col(label) - scaling.mean[label])
-            fitted = regression.fit(assemble_features(scaling.standardise(centred), varying))
-            for name, weight in zip(varying, fitted.coefficients):
+            standardised = scaling.standardise(centred)
+            estimate = regression.fit(assemble_features(standardised, varying)).coefficients
+            products = _mean_products(standardised, [*varying, "centred"])
+            for name, weight in zip(varying, self._solver()(products, estimate.toArray())):
                 slopes[name] = float(weight) / scaling.deviation[name]
         at_means = sum(slope * scaling.mean[name] for name, slope in slopes.items())
         return LinearModel(list(slopes.values()), scaling.mean[label] - at_means)
@@ -51,25 +53,17 @@ class ElasticNet:
     ) -> DataFrame:
         """The ``train_rows``, ``coefficients`` and ``intercept`` of a model per value of ``by``.
 
-        MLlib would need a job per group. Here all groups are fitted at once, each in one task by
-        coordinate descent on MLlib's objective, so a group must be small, like a monthly series.
+        MLlib would need a job per group. Here all groups are fitted at once, each in one task and
+        on MLlib's objective, so a group must be small, like a monthly series.
         """
-        l1, l2 = self.strength * self.l1_ratio, self.strength * (1 - self.l1_ratio)
-        features, max_sweeps, tolerance = list(features), 20 * self.max_iter, _TOLERANCE
+        features, solve = list(features), self._solver()
 
         def fit_group(rows: pd.DataFrame) -> pd.DataFrame:
             x, y = rows[features].to_numpy(float), rows[label].to_numpy(float)
             scale = np.where(np.ptp(x, axis=0) > 0, x.std(axis=0), np.inf)
-            z = (x - x.mean(axis=0)) / scale
-            weights, residual = np.zeros(len(features)), y - y.mean()
-            for _ in range(max_sweeps if np.ptp(y) > 0 else 0):
-                before = weights.copy()
-                for j, column in enumerate(z.T):
-                    pull = column @ residual / len(y) + before[j]
-                    weights[j] = np.sign(pull) * max(abs(pull) - l1, 0) / (1 + l2 / y.std())
-                    residual -= column * (weights[j] - before[j])
-                if np.abs(weights - before).max() < tolerance * y.std():
-                    break
+            z, weights = (x - x.mean(axis=0)) / scale, np.zeros(len(features))
+            if np.ptp(y) > 0:
+                weights = solve(np.cov(z.T, y, bias=True), weights)
             slopes = weights / scale
             fitted = rows[by].iloc[0], len(rows), slopes, y.mean() - slopes @ x.mean(axis=0)
             return pd.DataFrame([fitted])
@@ -77,3 +71,35 @@ class ElasticNet:
         key = f"{by} {train.schema[by].dataType.simpleString()}"
         schema = f"{key}, train_rows bigint, coefficients array<double>, intercept double"
         return train.select(by, *features, label).groupBy(by).applyInPandas(fit_group, schema)
+
+    def _solver(self) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        """A function from mean products, the label's last, and some weights to the best weights.
+
+        MLlib stops short of them where features are almost collinear. This solves for the nonzero
+        weights exactly, and drops or admits one at a time until the optimality conditions hold.
+        """
+        l1, l2 = self.strength * self.l1_ratio, self.strength * (1 - self.l1_ratio)
+
+        def solve(products: np.ndarray, weights: np.ndarray) -> np.ndarray:
+            deviation, pull, signs = np.sqrt(products[-1, -1]), products[-1, :-1], np.sign(weights)
+            gram = products[:-1, :-1] + l2 / deviation * np.eye(len(pull))
+            for _ in range(100 * len(pull)):
+                free, target = signs != 0, np.zeros(len(pull))
+                target[free] = np.linalg.solve(gram[free][:, free], (pull - l1 * signs)[free])
+                if (crossing := np.flatnonzero(target * signs < 0)).size:
+                    steps = weights[crossing] / (weights - target)[crossing]
+                    weights = weights + steps.min() * (target - weights)
+                    signs[crossing[steps.argmin()]] = 0
+                    continue
+                weights, slack = target, (pull - gram @ target) * ~free
+                if abs(slack[worst := np.abs(slack).argmax()]) <= l1 + _TOLERANCE * deviation:
+                    return weights
+                signs[worst] = np.sign(slack[worst])
+            raise ArithmeticError("the elastic net did not converge")
+
+        return solve
+
+
+def _mean_products(df: DataFrame, columns: Sequence[str]) -> np.ndarray:
+    [means] = df.selectExpr(*(f"avg(`{a}` * `{b}`)" for a in columns for b in columns)).collect()
+    return np.reshape(list(means), (len(columns), len(columns)))

@@ -1,5 +1,7 @@
 """The MPG forecasts against the same computation in NumPy, with a solver of another kind."""
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -182,6 +184,26 @@ def test_both_fits_agree_on_constant_and_huge_features(spark, label):
     assert single.coefficients[0] == grouped[0] == 0
 
 
+@pytest.mark.parametrize("miles", [99_999_999, 2_000_000_000])
+def test_weights_are_optimal_with_one_huge_cell(spark, small_fleet, miles):
+    roster = run_sql("FROM trucks", small_fleet).to_pylist()
+    next(row for row in roster if (row["mar11_gas"] or 0) > 0)["mar11_miles"] = miles
+    result = FleetForecast.fit(usage.trucks_time_series(dataset_frame(spark, "trucks", roster)))
+    train = fuel_forecast.lag_features(result.monthly).where("year_month < '2013'").toPandas()
+    x, y = train[list(FEATURES)].to_numpy(float), train.fleet_mpg.to_numpy()
+    z = (x - x.mean(axis=0)) / x.std(axis=0)
+    gram, pull = z.T @ z / len(y) + 0.05 / y.std() * np.eye(8), z.T @ (y - y.mean()) / len(y)
+
+    def stationary(signs: np.ndarray) -> np.ndarray:
+        free, weights = signs != 0, np.zeros(8)
+        weights[free] = np.linalg.solve(gram[free][:, free], (pull - 0.05 * signs)[free])
+        return weights
+
+    every_sign = map(stationary, np.array(list(product([-1, 0, 1], repeat=8))))
+    best = min(every_sign, key=lambda w: w @ gram @ w / 2 - pull @ w + 0.05 * np.abs(w).sum())
+    assert column(result.fit_report(), "weight") == pytest.approx(list(best), abs=1e-4)
+
+
 @pytest.mark.parametrize("months", [range(53), range(45, 54)], ids=["no origin", "no training"])
 def test_a_history_that_is_too_short_gives_an_empty_forecast(spark, months):
     figures = [(500 + month, 100) if month in months else (0, 0) for month in range(54)]
