@@ -79,59 +79,53 @@ def _daily_events(pings: DataFrame, cutoff: date, days_before: int, days_from: i
 
 
 def driver_risk_prediction(
-    pings: DataFrame,
-    cutoff: date = CUTOFF,
-    history_days: int = HISTORY_DAYS,
-    horizon_days: int = HORIZON_DAYS,
+    pings: DataFrame, cutoff: date = CUTOFF, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
     """Each driver's chance of a risky event in the days from the cutoff on, and what happened.
 
-    A logistic regression on the rates of risky and of all pings learns from the same question
-    asked one horizon earlier, so no ping from the cutoff on affects it.
+    A logistic regression on the rates of risky and of all pings, over the whole log before the
+    cutoff, learns from the same question asked one horizon earlier. So no later ping affects it.
     """
-    periods = {
-        "early": (-history_days, -horizon_days - 1),
-        "history": (-history_days, -1),
-        "future": (0, horizon_days - 1),
-    }
+    drivers = checkpointed(_activity(pings, cutoff, horizon_days).where(F.col("first_day") < 0))
+    # The log counts as begun once a tenth of the drivers are in it; one wrong clock is not enough.
+    [(days,)] = drivers.agg(F.zeroifnull(-F.percentile("first_day", 0.1))).collect()
 
-    def rates(period: str) -> list[Column]:
-        first, last = periods[period]
-        per_horizon = horizon_days / (last - first + 1)
+    def rates(period: str, days: float) -> list[Column]:
+        per_horizon = horizon_days / max(days, 1)
         return [F.log1p(F.col(f"{period}_{kind}") * per_horizon) for kind in ("events", "pings")]
 
-    drivers = checkpointed(_activity(pings, cutoff, periods).where(F.col("first_day") < 0))
     model = _fit_logistic(
         drivers.where(F.col("first_day") < -horizon_days),
-        rates("early"),
+        rates("early", days - horizon_days),
         F.col("history_events") > F.col("early_events"),
     )
-    log_odds = prediction(rates("history"))
+    log_odds = prediction(rates("history", days))
     return with_model(drivers, model).select(
         "driverid",
-        "past_risky_events",
+        F.col("history_events").alias("past_risky_events"),
         (F.col("future_events") > 0).alias("had_event"),
         (1 / (1 + F.exp(-log_odds))).alias("probability"),
     )
 
 
-def _activity(pings: DataFrame, cutoff: date, periods: dict[str, tuple[int, int]]) -> DataFrame:
-    """Each driver's first day, events before the cutoff, and pings and events in each period."""
+def _activity(pings: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
+    """Each driver's first day, and their pings and events in three periods."""
     day = F.col("day")
+    periods = {
+        "early": day < -horizon_days,
+        "history": day < 0,
+        "future": day.between(0, horizon_days - 1),
+    }
     counts = (
-        F.count_if(day.between(*days) & counted).alias(f"{period}_{kind}")
-        for period, days in periods.items()
+        F.count_if(within & counted).alias(f"{period}_{kind}")
+        for period, within in periods.items()
         for kind, counted in (("pings", F.lit(True)), ("events", is_risky()))
     )
     return (
         with_known(pings, "driverid", "ts")
         .withColumn("day", _days_from(cutoff))
         .groupBy("driverid")
-        .agg(
-            F.min(day).alias("first_day"),
-            F.count_if((day < 0) & is_risky()).alias("past_risky_events"),
-            *counts,
-        )
+        .agg(F.min(day).alias("first_day"), *counts)
     )
 
 

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,6 +105,25 @@ def test_event_chances_are_calibrated_and_rank_drivers_well(spark, large_fleet):
     assert area_under_curve(found.probability, found.had_event) > by_count - 0.01
 
 
+def test_event_chances_use_all_of_a_long_log(spark):
+    rng, drivers, days = np.random.default_rng(1), 4000, np.arange(-24 * 7, 14)
+    risky = rng.random((drivers, len(days))) < rng.gamma(1.5, 0.02, (drivers, 1))
+    log = pd.DataFrame(
+        {
+            "driverid": np.repeat(np.arange(drivers), len(days)),
+            "ts": pd.Timestamp("2014-06-16", tz="UTC") + pd.to_timedelta(
+                np.tile(days, drivers), "D"
+            ),
+            "event_ind": risky.ravel().astype(int),
+        }
+    )
+    log.loc[0, "ts"] = pd.Timestamp(0, tz="UTC")
+    found = event_forecast.driver_risk_prediction(spark.createDataFrame(pa.table(log))).toPandas()
+    assert found.probability.mean() == pytest.approx(found.had_event.mean(), abs=0.03)
+    by_count = area_under_curve(found.past_risky_events, found.had_event)
+    assert area_under_curve(found.probability, found.had_event) > by_count - 0.01
+
+
 @pytest.mark.parametrize(
     ("model", "outcome"),
     [
