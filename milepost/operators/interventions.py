@@ -8,42 +8,50 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.core.frames import with_known
+from milepost.core.joins import join_category
 from milepost.core.ranking import running_total
+from milepost.core.scratch import checkpointed
 from milepost.functions.status import first_that_applies
-from milepost.operators.reports import CRITICAL, MODEL_CUT
+from milepost.operators.reports import CRITICAL
 from milepost.operators.risk_factor import RISK_LEVELS
 
-_SWAP_FACTS = ("driverid", "truckid", "model", "driver_risk", "model_risk")
+_SWAP_FACTS = ("driverid", "truckid", "model", "driver_risk", "model_rate")
 
 
 def vehicle_reassignment_plan(
-    pairings: DataFrame, trucks: DataFrame, partner_max_events: int = 3, model_cut: int = MODEL_CUT
+    pairings: DataFrame, trucks: DataFrame, partner_max_events: int = 3, min_drivers: int = 10
 ) -> DataFrame:
     """A truck swap for each driver whom ``reports.driver_model_pairings`` marks critical.
 
-    The most urgent driver gets the truck of the safest model, from a partner with at most
-    ``partner_max_events`` risky events, and so on down both lists. No driver or truck is in two
-    swaps, and no partner becomes critical. ``outcome`` is ``cleared`` if the new model is not above
-    ``model_cut`` and ``reduced`` if it is merely safer. There is no partner where it is
+    Models are compared by their ``model_rate``, the risky events per driver, with spellings that
+    differ in case or outer spaces taken as one. The most urgent driver gets a truck of the model
+    with the lowest rate among those with ``min_drivers``, from a partner with at most
+    ``partner_max_events`` risky events, and so on down both lists as long as the rate falls. No
+    driver or truck is in two swaps, and no partner becomes critical. ``outcome`` is ``swapped``,
     ``no_own_truck`` or, once the safer trucks are used up, ``no_safer_truck``.
     """
+    drivers = checkpointed(
+        pairings.join(_own_trucks(trucks), "driverid", "left").withColumn(
+            "model_name", F.lower(F.trim("model"))
+        )
+    )
+    rates = drivers.groupBy("model_name").agg(
+        F.avg("driver_risk").alias("model_rate"), F.count("*").alias("model_drivers")
+    )
     critical, has_truck = F.col("recommendation") == CRITICAL, F.col("truckid").isNotNull()
-    offers = has_truck & (F.col("driver_risk") <= partner_max_events)
+    offers = (F.col("driver_risk") <= partner_max_events) & (F.col("model_drivers") >= min_drivers)
     sign = F.when(critical, -1).otherwise(1)
     waiting, offered = _queues(
-        pairings.join(_own_trucks(trucks), "driverid", "left"),
-        seeks=F.when(critical, True).when(offers, False),
-        priority=F.struct(~has_truck, sign * F.col("model_risk"), sign * F.col("driver_risk")),
+        join_category(drivers, rates, "model_name", spread_by="driverid"),
+        seeks=F.when(critical, True).when(has_truck & offers, False),
+        priority=F.struct(~has_truck, sign * F.col("model_rate"), sign * F.col("driver_risk")),
     )
 
     partners = offered.select(*(F.col(c).alias(f"partner_{c}") for c in ("turn", *_SWAP_FACTS)))
-    new_risk = F.col("partner_model_risk")
-    swaps = (F.col("turn") == F.col("partner_turn")) & has_truck & (new_risk < F.col("model_risk"))
+    is_safer = F.col("partner_model_rate") < F.col("model_rate")
+    swaps = (F.col("turn") == F.col("partner_turn")) & has_truck & is_safer
     outcome = first_that_applies(
-        cleared=new_risk <= model_cut,
-        reduced=new_risk > model_cut,
-        no_own_truck=~has_truck,
-        otherwise="no_safer_truck",
+        swapped=is_safer, no_own_truck=~has_truck, otherwise="no_safer_truck"
     )
     return waiting.join(partners, swaps, "left").select(
         F.col("turn").alias("priority"),
@@ -58,14 +66,16 @@ def mentor_pairing(scores: DataFrame, primary_cities: DataFrame) -> DataFrame:
 
     Mentors are scored low-risk drivers with the same primary city, and each takes one learner. In
     every city the highest score gets the mentor with the lowest. The mentor's columns are null
-    where a city has none left. Drivers without any known city are not listed.
+    where a city has none left, and for a learner without any known city.
     """
     score = F.col("composite_risk_score")
-    drivers = scores.select("driverid", score, "risk_category").join(primary_cities, "driverid")
-    drivers = with_known(drivers, "composite_risk_score", "primary_city")
+    drivers = with_known(scores, "composite_risk_score").select("driverid", score, "risk_category")
+    drivers = drivers.join(primary_cities, "driverid", "left")
     seeks = F.col("risk_category") != RISK_LEVELS[-1]
     priority = F.when(seeks, -score).otherwise(score)
-    learners, mentors = _queues(drivers, seeks, priority, "primary_city")
+    # As a struct, even an unknown city is a value under which learners can queue.
+    placed = drivers.withColumn("place", F.struct("primary_city"))
+    learners, mentors = _queues(placed, seeks, priority, "place")
     mentors = mentors.select(
         "primary_city", "turn", F.col("driverid").alias("mentor_id"), score.alias("mentor_score")
     )

@@ -1,7 +1,7 @@
 WITH drivers AS (
   SELECT driverid, composite_risk_score, risk_category, primary_city
-  FROM $driver_risk_scores JOIN $primary_city USING (driverid)
-  WHERE composite_risk_score IS NOT NULL AND primary_city IS NOT NULL
+  FROM $driver_risk_scores LEFT JOIN $primary_city USING (driverid)
+  WHERE composite_risk_score IS NOT NULL
 ),
 learners AS (
   SELECT *, row_number() OVER (

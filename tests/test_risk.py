@@ -110,6 +110,8 @@ def test_critical_drivers_get_the_safest_trucks_in_order_of_urgency(spark):
         "careful": ("Tame", 0),
         "steady": ("Rough", 1),
         "calm": ("Rough", 2),
+        "respelt": ("WILD ", 0),
+        "alone": ("Rare", 0),
     }
     trucks = frame(
         spark,
@@ -119,24 +121,26 @@ def test_critical_drivers_get_the_safest_trucks_in_order_of_urgency(spark):
     pairings = reports.driver_model_pairings(
         trucks.select("driverid", "model"),
         trucks.select("driverid", "risky_event_count"),
-        counts(spark, "model", Wild=90, Rough=51, Tame=50),
+        counts(spark, "model", Wild=90, Rough=51, Tame=50, Rare=0, **{"WILD ": 0}),
         trucks.select("driverid", "avg_mpg"),
     )
     assert dict(rows(pairings, "driverid", "recommendation"))["on both cuts"] == "ACCEPTABLE"
-    plan = interventions.vehicle_reassignment_plan(pairings, trucks).orderBy("priority")
-    assert rows(plan, "driverid", "partner_truckid", "outcome") == [
-        ("worst", "careful's", "cleared"),
-        ("bad", "steady's", "reduced"),
+    plan = interventions.vehicle_reassignment_plan(pairings, trucks, min_drivers=2)
+    assert rows(plan.orderBy("priority"), "driverid", "partner_truckid", "outcome") == [
+        ("worst", "careful's", "swapped"),
+        ("bad", "steady's", "swapped"),
         ("poor", None, "no_safer_truck"),
     ]
 
 
-@pytest.mark.parametrize("folder", ["medium_fleet", "awkward_fleet"])
+@pytest.mark.parametrize("folder", ["large_fleet", "awkward_fleet"])
 def test_the_swaps_of_a_plan_can_all_be_made(spark, request, folder):
     plan = safety.vehicle_reassignment_plan(spark, request.getfixturevalue(folder)).toPandas()
     swaps = plan.dropna(subset="partner_driverid")
     for party in ("driverid", "truckid"):
         involved = [*swaps[party], *swaps[f"partner_{party}"]]
         assert None not in involved and len(set(involved)) == len(involved)
-    assert (swaps.partner_model_risk < swaps.model_risk).all()
+    assert (swaps.partner_model_rate < swaps.model_rate).all()
+    own, new = (swaps[name].str.strip().str.lower() for name in ("model", "partner_model"))
+    assert (own != new).all() and (len(swaps) > 100 or folder == "awkward_fleet")
     assert (swaps.partner_driver_risk <= reports.DRIVER_CUT).all()
