@@ -1,17 +1,17 @@
 """Rules that tell usable readings and pings from bad ones. No value makes them fail."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.core.frames import with_column_once
-from milepost.core.joins import split_large_groups
+from milepost.core.joins import join_lookup
+from milepost.core.scratch import stored
 from milepost.functions.dates import day_first_date
 from milepost.functions.numeric import is_true
 from milepost.functions.pings import RISKY_LABELS, SAFE_LABEL, has_position, is_risky
 from milepost.functions.status import OK, all_that_apply, first_that_applies
 
 MAX_VELOCITY = 120
-MAX_SORTED_COPIES = 10_000
 
 
 def _lacks_id() -> Column:
@@ -42,23 +42,23 @@ def validate_readings(readings: DataFrame) -> DataFrame:
     return with_reading_status(distinct).select(*readings.columns, "read_on", "copies", "status")
 
 
-def mark_resent(pings: DataFrame, max_sorted_copies: int = MAX_SORTED_COPIES) -> DataFrame:
+def mark_resent(pings: DataFrame) -> DataFrame:
     """Add whether a ping is ``resent``: equal in all else to one with a lower ``seq``.
 
-    Copies are brought together and numbered, in one shuffle. Counting fingerprints first reveals
-    any flood of copies that would overload a task. Of those the first copy is found by an
-    aggregation instead, and joined back on the unique ``seq``.
+    Only pings whose fingerprint occurs twice are compared in full. The first of their copies is
+    found by an aggregation, so that a flood of them overloads no task, and joined back on ``seq``.
     """
-    content = ["fingerprint", *pings.drop("seq").columns]
-    fingerprinted = pings.withColumn("fingerprint", F.xxhash64(*content[1:]))
-    usual, floods = split_large_groups(fingerprinted, "fingerprint", max_sorted_copies)
-    copy_number = F.row_number().over(Window.partitionBy(*content).orderBy("seq"))
-    marked = usual.withColumn("resent", copy_number > 1)
-    if floods is not None:
-        originals = floods.groupBy(*content).agg(F.min("seq").alias("seq"))
-        originals = originals.select("seq", F.lit(False).alias("resent"))
-        marked = marked.unionByName(floods.join(originals, "seq", "left").fillna(True, "resent"))
-    return marked.drop("fingerprint")
+    content = pings.drop("seq").columns
+    fingerprinted = pings.withColumn("fingerprint", F.xxhash64(*content))
+    repeated = fingerprinted.groupBy("fingerprint").count().where(F.col("count") > 1)
+    lookup = repeated.withColumn("suspect", F.lit(True))
+    marked = join_lookup(fingerprinted, lookup, "fingerprint", weight="count", spread_by="seq")
+
+    not_resent = F.lit(False).alias("resent")
+    suspects = stored(marked.where("suspect").select(*pings.columns))
+    originals = suspects.groupBy(*content).agg(F.min("seq").alias("seq")).select("seq", not_resent)
+    unique = marked.where(F.col("suspect").isNull()).select(*pings.columns, not_resent)
+    return unique.unionByName(suspects.join(originals, "seq", "left").fillna(True, "resent"))
 
 
 def validate_pings(pings: DataFrame, max_velocity: int = MAX_VELOCITY) -> DataFrame:

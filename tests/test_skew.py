@@ -1,6 +1,7 @@
 """The operators that spread large groups must agree with the plain way of doing the same."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -38,6 +39,13 @@ def test_join_lookup_is_a_left_join_without_a_hot_task(facts):
     assert largest_share(joined) < 0.2
 
 
+def test_join_lookup_broadcasts_no_entry_that_it_has_not_measured(facts, capsys):
+    lookup = facts.groupBy("key").count().withColumn("label", F.lit("long text"))
+    joins.join_lookup(facts, lookup, "key", weight="count", spread_by="id").explain("formatted")
+    sent = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sent and not any("key" in columns or "_entry" in columns for columns in sent)
+
+
 def test_join_lookup_leaves_rows_in_place_when_the_lookup_is_small(spark):
     facts = spark.range(100).withColumn("key", F.col("id") % 7)
     lookup = facts.groupBy("key").agg(F.count("*").alias("n"), F.max("id").alias("last"))
@@ -120,4 +128,4 @@ def test_resent_pings_in_a_flood_of_copies(request, awkward_fleet, session):
     pings = Fleet.from_folder(request.getfixturevalue(session), awkward_fleet).pings
     resent = f"SELECT seq FROM ({sql_definition('validate_pings')}) WHERE issue = 'resent'"
     expected = f"SELECT *, seq IN ({resent}) AS resent FROM geolocation"
-    assert_matches_sql(validation.mark_resent(pings, max_sorted_copies=2), expected, awkward_fleet)
+    assert_matches_sql(validation.mark_resent(pings), expected, awkward_fleet)
