@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from milepost.core.scratch import scratch_folder
 from milepost.fleet import Fleet
 from milepost.jobs import ingest, reporting
-from milepost.operators import trends, usage
+from milepost.operators import audits, trends, usage
 
 
 def usage_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +57,8 @@ def efficiency_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def driver_mpg_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each driver's MPG is rising or falling over their history."""
     return trends.driver_mpg_trend(usage.driver_months(Fleet.from_folder(spark, data_dir).trucks))
+
+
+def mpg_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's change of fleet MPG, per model, as efficiency, mix, joiners and leavers."""
+    return audits.mpg_change_causes(Fleet.from_folder(spark, data_dir).series)

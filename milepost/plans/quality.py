@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from milepost.core.scratch import scratch_folder
 from milepost.fleet import Fleet
 from milepost.jobs import merging, screening
-from milepost.operators import profiling, uploads
+from milepost.operators import audits, profiling, uploads
 from milepost.sources.schemas import FLEET_DATASETS, RAW_DATASETS
 
 
@@ -44,6 +44,12 @@ def validate_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.select("seq", F.explode(F.split("issues", ",")).alias("issue"))
 
 
+def mileage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each truck's reported miles per month against the distance that its pings show."""
+    fleet = Fleet.from_folder(spark, data_dir)
+    return audits.mileage_audit(fleet.pings, fleet.readings)
+
+
 def upload_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which uploaded files may be loaded, and why the others may not."""
     fleet = Fleet.from_folder(spark, data_dir)

@@ -121,3 +121,8 @@ def mentor_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     fleet = Fleet.from_folder(spark, data_dir)
     cities = locations.primary_city(fleet.pings)
     return interventions.mentor_pairing(scoring.composite_scores(fleet), cities)
+
+
+def monthly_driver_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's monthly event rate and MPG beside the month before, as stored in a table."""
+    return scoring.publish_driver_reviews(spark, ingest.scratch_database_over(spark, data_dir))
