@@ -38,13 +38,16 @@ COMMANDS: dict[str, Callable] = {
     "refresh": refresh.full_refresh,
     "land": ingest.land_datasets,
     "register": ingest.register_external_tables,
+    "preview": ingest.preview_tables,
     "summaries": ingest.store_summaries,
     "safety-reports": reporting.run_safety_reports,
     "time-series": reporting.rebuild_time_series,
+    "clean-usage": reporting.clean_usage_table,
     "fuel-warnings": scoring.export_fuel_warnings,
     "risk-factor": scoring.export_comprehensive_risk,
     "explain-driver": scoring.explain_driver,
     "risk-scores": scoring.publish_risk_scores,
+    "reviews": scoring.publish_driver_reviews,
     "forecast": forecasting.publish_fuel_forecast,
     "forecast-csv": forecasting.export_fuel_forecast,
     "validate-readings": screening.screen_readings,
@@ -61,6 +64,7 @@ _ARGUMENTS = {
     "output": {"help": "folder to write to"},
     "target": {"help": "folder to land the datasets in"},
     "database": {"help": "name of the catalog database"},
+    "name": {"help": "name of the catalog table"},
     "datasets": {"nargs": "+", "choices": list(FLEET_DATASETS), "metavar": "DATASET"},
     "query": {"choices": list(QUERIES), "metavar": "query", "help": "see the command 'queries'"},
     "table": {"choices": list(live.LIVE_TABLES)},
@@ -124,6 +128,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     except MilepostError as error:
         log.error("%s", error)
         return 1
-    if isinstance(result, DataFrame):
-        result.show(_SHOWN_ROWS, truncate=40)
+    for shown in result if isinstance(result, tuple) else [result]:
+        if isinstance(shown, DataFrame):
+            is_preview = "cell_value" in shown.columns
+            shown.show(shown.count() if is_preview else _SHOWN_ROWS, 0 if is_preview else 40)
     return 0

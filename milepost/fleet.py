@@ -76,6 +76,10 @@ class Fleet:
         """The same fleet with some datasets replaced or added."""
         return Fleet(lambda name: datasets[name] if name in datasets else self._find(name))
 
+    def with_fallbacks(self, **datasets: DataFrame) -> "Fleet":
+        """The same fleet with these datasets standing in for any that it does not hold."""
+        return Fleet(lambda name: self._find(name) or datasets.get(name))
+
     def with_computed(self, *names: str) -> "Fleet":
         """The same fleet with some summaries computed now, for jobs that need them repeatedly."""
         return self.with_datasets(**{name: checkpointed(self.dataset(name)) for name in names})

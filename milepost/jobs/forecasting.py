@@ -1,5 +1,6 @@
 """The fleet's MPG forecast, published from the catalog or from a roster file alone."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from milepost.core import storage
 from milepost.core.frames import union_all
 from milepost.fleet import Fleet
-from milepost.jobs.support import log, log_table, publish, run_together
+from milepost.jobs.support import log, publish, report, run_together
 from milepost.models.fuel_forecast import HORIZON, ORIGIN, TEST_YEAR, FleetForecast
 from milepost.operators import trends, usage
 from milepost.sources import folders
@@ -34,7 +35,8 @@ def publish_fuel_forecast(
     """Train the fleet MPG model, test it on one year and forecast the months after the origin.
 
     Replaces the tables and CSV exports ``fuel_predictions`` and ``fuel_forecast``, and returns the
-    forecast. If none can be made, the job warns and leaves an earlier one in place.
+    forecast. If none can be made, the job warns and leaves an earlier one in place. The model's
+    coefficients and errors, the trends and the outlook go to ``reports`` in the output folder.
     """
     series = Fleet.from_catalog(spark, database).series
     result = FleetForecast.fit(series, test_year, origin, horizon)
@@ -45,8 +47,8 @@ def publish_fuel_forecast(
     else:
         names.append("fuel_forecast")
     write = partial(publish, database=database, output=output, single_file=single_file)
-    run_together(spark, [partial(write, outputs[name], name) for name in names])
-    report_forecast(result)
+    writes = [partial(write, outputs[name], name) for name in names]
+    run_together(spark, [*writes, *forecast_reports(result, output, single_file)])
     return outputs["fuel_forecast"]
 
 
@@ -80,7 +82,7 @@ def export_fuel_forecast(
 
     writes = [partial(export, name, df) for name, df in forecast_outputs(result).items()]
     exports = union_all(run_together(spark, writes))
-    report_forecast(result)
+    run_together(spark, forecast_reports(result, output or source, single_file))
     return exports
 
 
@@ -93,13 +95,22 @@ def forecast_outputs(result: FleetForecast) -> dict[str, DataFrame]:
     }
 
 
-def report_forecast(result: FleetForecast) -> None:
-    """Log how well the model fits, and the trends around the forecast."""
-    log_table("coefficients and training fit", result.fit_report)
-    log_table("fit on the held-out year", result.metrics)
-    log_table("yearly trends", result.yearly)
-    log_table("seasonal patterns", trends.seasonal_patterns, result.monthly)
-    log_table("outlook", result.outlook)
+def forecast_reports(
+    result: FleetForecast, output: str, single_file: bool = False
+) -> list[Callable[[], None]]:
+    """Tasks that report how well the model fits, and the trends around the forecast."""
+    builders = {
+        "mpg_model_fit": result.fit_report,
+        "regression_metrics": result.metrics,
+        "yearly_trends": result.yearly,
+        "seasonal_patterns": partial(trends.seasonal_patterns, result.monthly),
+        "forecast_outlook": result.outlook,
+    }
+
+    def write(title: str) -> None:
+        report(builders[title](), output, title, single_file)
+
+    return [partial(write, title) for title in builders]
 
 
 def _inferred_roster(spark: SparkSession, source: str, multiline: bool) -> DataFrame:

@@ -2,18 +2,29 @@
 
 from collections.abc import Iterable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.core import storage
+from milepost.core.scratch import checkpointed
 from milepost.fleet import DERIVATIONS, Fleet
-from milepost.jobs.support import log, log_table, run_together, step
-from milepost.operators.profiling import table_contents, table_preview, table_row_counts
+from milepost.jobs.support import log, run_together, step
+from milepost.operators.profiling import preview_cells, table_contents, table_row_counts
 from milepost.sources import catalog, csv_files, folders, schemas
+from milepost.sources.staged import replace_parquet
 
 _PREVIEWED = ("trucks", "geolocation", "driver_risk")
 
 
+class Registration(NamedTuple):
+    """Each table's rows and columns, the cells of the previews, and the database's tables."""
+
+    sizes: DataFrame
+    previews: DataFrame
+    tables: list[str]
+
+
 def land_datasets(
     spark: SparkSession,
     source: str,
@@ -23,8 +34,8 @@ def land_datasets(
 ) -> DataFrame:
     """Land delivered CSV datasets as Parquet, one folder each, replacing earlier copies.
 
-    Stops at the first dataset that is missing, has a wrong header or holds a malformed row.
-    Returns what arrived, measured on the landed files.
+    Stops at the first dataset that is missing, has a wrong header or holds a malformed row, and
+    leaves its earlier copy as it is. Returns what arrived, measured on the landed files.
     """
     landed = {}
     for dataset in datasets:
@@ -34,7 +45,7 @@ def land_datasets(
             folder = storage.join(target, dataset)
             if storage.contains(spark, folder, delivery):
                 raise ValueError(f"landing in {folder} would overwrite the delivery")
-            rows.write.mode("overwrite").parquet(folder)
+            replace_parquet(rows, folder)
         log.info("%s holds %d bytes", folder, storage.size_in_bytes(spark, folder))
         landed[dataset] = spark.read.schema(rows.schema).parquet(folder)
     return table_contents(landed).withColumnRenamed("table_name", "dataset")
@@ -76,18 +87,25 @@ def register_external_tables(
     source: str,
     datasets: Iterable[str] = tuple(schemas.FLEET_DATASETS),
     multiline: bool = False,
-) -> DataFrame:
+) -> Registration:
     """Declare the datasets of a folder as catalog tables, leaving their files as they are.
 
-    Returns each table's rows and columns, counted through the catalog.
+    They are then counted, previewed and listed through the catalog.
     """
     catalog.create_database(spark, database)
     tables = declare_datasets(spark, database, source, datasets, multiline)
-    for name in _PREVIEWED:
-        if name in tables:
-            log_table(f"{name}, three rows", table_preview, tables[name])
-    log.info("tables in %s: %s", database, ", ".join(catalog.list_tables(spark, database)))
-    return table_row_counts(tables)
+    previews = preview_tables(spark, database, [name for name in _PREVIEWED if name in tables])
+    listed = catalog.list_tables(spark, database)
+    log.info("tables in %s: %s", database, ", ".join(listed))
+    return Registration(table_row_counts(tables), previews, listed)
+
+
+def preview_tables(
+    spark: SparkSession, database: str, datasets: Iterable[str] = _PREVIEWED
+) -> DataFrame:
+    """Show three whole rows of catalog tables, to see that values sit in the right columns."""
+    tables = {name: catalog.catalog_scan(spark, database, name) for name in datasets}
+    return checkpointed(preview_cells(tables or {"": spark.range(0)}))
 
 
 def scratch_database_over(

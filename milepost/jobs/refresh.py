@@ -111,8 +111,10 @@ class Stages:
 
     def forecast(self) -> None:
         """Publish predictions, forecast and trends. An empty forecast replaces an earlier one."""
-        outputs = forecasting.forecast_outputs(FleetForecast.fit(self._fleet().series))
-        run_together(self.spark, (partial(self._publish, *item) for item in outputs.items()))
+        result = FleetForecast.fit(self._fleet().series)
+        outputs = forecasting.forecast_outputs(result)
+        writes = [partial(self._publish, *item) for item in outputs.items()]
+        run_together(self.spark, [*writes, *forecasting.forecast_reports(result, self.output)])
 
     def _fleet(self) -> Fleet:
         return Fleet.from_catalog(self.spark, self.database)

@@ -10,9 +10,9 @@ from milepost.core import storage
 from milepost.core.frames import union_all
 from milepost.core.scratch import checkpointed
 from milepost.fleet import Fleet
-from milepost.jobs.support import log, log_table, run_together, started_together, step
-from milepost.operators import reports, trends
-from milepost.sources.catalog import table_sink
+from milepost.jobs.support import log, run_together, started_together, step
+from milepost.operators import reports, trends, usage
+from milepost.sources.catalog import catalog_scan, publish_staged, rebuild_table, table_sink
 from milepost.sources.csv_files import csv_scan_typed, csv_sink
 
 
@@ -84,7 +84,7 @@ def rebuild_time_series(
 ) -> DataFrame:
     """Rebuild the monthly series from the roster, and deliver the three trend reports from it.
 
-    Replaces the table ``trucks_time_series`` in one write, with nothing staged. Returns its rows.
+    Replaces the table ``trucks_time_series`` once the new rows are all written. Returns its rows.
     """
     series = table_sink(Fleet.from_catalog(spark, database).series, database, "trucks_time_series")
     log.info("trucks_time_series holds %d rows", series.count())
@@ -96,9 +96,24 @@ def rebuild_time_series(
     return series
 
 
+def clean_usage_table(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """Replace a table of monthly miles and gas by its valid months, with MPG, year and month.
+
+    Returns the table's figures per month before and after, each read from the catalog.
+    """
+
+    def measure(phase: str) -> DataFrame:
+        return usage.monthly_contents(catalog_scan(spark, database, name), phase)
+
+    publish_staged(spark, database, name)
+    before = checkpointed(measure("before"))
+    rebuild_table(spark, database, name, usage.cleaned_usage)
+    return before.unionByName(measure("after"))
+
+
 def _deliver(report: DataFrame, output: str, title: str, single_file: bool) -> DataFrame:
     """Export a report in full and in order, to a folder of its title. Returns what is there."""
     path = storage.join(output, title)
     csv_sink(report, path, single_file=single_file)
-    log_table(title, lambda: report)
+    log.info("delivered %s", path)
     return csv_scan_typed(report.sparkSession, path, report.schema, multiline=True)

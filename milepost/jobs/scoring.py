@@ -8,8 +8,9 @@ from milepost.core.frames import with_known
 from milepost.core.scratch import checkpointed
 from milepost.errors import RowCountError
 from milepost.fleet import Fleet
-from milepost.jobs.support import log_table, publish
-from milepost.operators import alerts, baselines, composite, locations, risk_factor
+from milepost.jobs.support import publish, report
+from milepost.operators import alerts, audits, baselines, composite, locations, risk_factor
+from milepost.sources.catalog import table_sink
 from milepost.sources.csv_files import csv_scan_typed, csv_sink
 
 
@@ -22,7 +23,7 @@ def export_fuel_warnings(
     """
     warnings = checked_fuel_warnings(Fleet.from_folder(spark, source))
     csv_sink(warnings, storage.join(output, "fuel_warnings"), single_file=single_file)
-    log_table("drivers by alert", alerts.alert_distribution, warnings)
+    report(alerts.alert_distribution(warnings), output, "alert_distribution", single_file)
     return warnings
 
 
@@ -32,6 +33,7 @@ def export_comprehensive_risk(
     output: str,
     warnings_export: str | None = None,
     single_file: bool = False,
+    multiline: bool = False,
 ) -> DataFrame:
     """Give each driver a risk factor from 1 to 10, and flag those who also have a fuel alert.
 
@@ -42,10 +44,10 @@ def export_comprehensive_risk(
     if warnings_export is None:
         warnings = fuel_alerts(fleet)
     else:
-        warnings = csv_scan_typed(spark, warnings_export, alerts.WARNINGS_SCHEMA, multiline=True)
+        warnings = csv_scan_typed(spark, warnings_export, alerts.WARNINGS_SCHEMA, multiline)
     risk = checked_comprehensive_risk(fleet, warnings)
     csv_sink(risk, storage.join(output, "comprehensive_risk"), single_file=single_file)
-    log_table("drivers by risk level", risk_factor.risk_summary, risk)
+    report(risk_factor.risk_summary(risk), output, "risk_summary", single_file)
     return risk
 
 
@@ -64,10 +66,21 @@ def publish_risk_scores(
     """
     scores = composite_scores(Fleet.from_catalog(spark, database))
     stored = publish(scores, "driver_risk_scores", database, output, single_file)
-    log_table("drivers by risk category", composite.composite_score_summary, stored)
+    summary = composite.composite_score_summary(stored)
+    report(summary, output, "composite_score_summary", single_file)
     return stored
 
 
+def publish_driver_reviews(spark: SparkSession, database: str) -> DataFrame:
+    """Review each driver month by month: risky events per 1,000 miles, MPG and risk category.
+
+    Replaces the table ``monthly_driver_review``, and returns the stored rows.
+    """
+    fleet = Fleet.from_catalog(spark, database)
+    reviews = audits.monthly_driver_review(fleet.pings, fleet.readings, composite_scores(fleet))
+    return table_sink(reviews, database, "monthly_driver_review")
+
+
 def fuel_alerts(fleet: Fleet) -> DataFrame:
     """Each driver's alert against their own history: all that the risk factor needs of fuel use."""
     return alerts.personal_alerts(fleet.driver_mpg, baselines.driver_moments(fleet.trucks))
@@ -90,9 +103,9 @@ def checked_fuel_warnings(fleet: Fleet) -> DataFrame:
     """The fuel warnings of a fleet, after checking that no baseline multiplied a driver."""
     current = checkpointed(fleet.driver_mpg)
     of_driver = baselines.driver_baseline(fleet.trucks)
-    of_model = baselines.model_baseline(fleet.trucks)
+    of_model, of_fleet = baselines.model_and_fleet_baselines(fleet.trucks)
     return _checked(
-        alerts.fuel_warnings(current, of_driver, of_model, baselines.fleet_moments(fleet.trucks)),
+        alerts.fuel_warnings(current, of_driver, of_model, of_fleet),
         current,
         driver_baseline=(of_driver, "driverid"),
         model_baseline=(of_model, "model"),
@@ -101,9 +114,13 @@ def checked_fuel_warnings(fleet: Fleet) -> DataFrame:
 
 def checked_comprehensive_risk(fleet: Fleet, warnings: DataFrame) -> DataFrame:
     """The full risk table of a fleet, after checking that no input multiplied a driver."""
-    fleet = fleet.with_computed("driver_risk")
+    visits = checkpointed(locations.city_visits(fleet.pings))
+    fleet = fleet.with_fallbacks(
+        driver_risk=locations.risk_of_visits(visits, "driverid"),
+        city_risk=locations.risk_of_visits(visits, "city").where("risky_event_count > 0"),
+    )
     factors = risk_factor.risk_factors(fleet.driver_risk, warnings, fleet.model_risk)
-    places = locations.driver_locations(fleet.pings)
+    places = locations.locations_of_visits(visits)
     return _checked(
         risk_factor.comprehensive_risk(factors, places, fleet.city_risk),
         fleet.driver_risk,

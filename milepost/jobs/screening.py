@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from milepost.core import storage
 from milepost.fleet import Fleet
 from milepost.functions.status import OK
-from milepost.jobs.support import log_table, require_row_count
+from milepost.jobs.support import report, require_row_count
 from milepost.operators import uploads, validation
 from milepost.sources.screened import Screened, screened_sink
 
@@ -17,14 +17,14 @@ from milepost.sources.screened import Screened, screened_sink
 def screen_readings(spark: SparkSession, source: str, output: str) -> Screened:
     """Store the distinct fuel readings with typed dates, and quarantine bad ones by status."""
     readings = validation.validate_readings(Fleet.from_folder(spark, source).readings)
-    return _store(readings, storage.join(output, "readings"), "status", clean=OK)
+    return _store(readings, output, "readings", "status", clean=OK)
 
 
 def screen_pings(spark: SparkSession, source: str, output: str) -> Screened:
     """Store the pings without issues, and quarantine each other ping once with its issues."""
     pings = Fleet.from_folder(spark, source).pings
     judged = validation.validate_pings(pings)
-    screened = _store(judged, storage.join(output, "pings"), "issues", clean="")
+    screened = _store(judged, output, "pings", "issues", clean="")
     require_row_count("clean and quarantined pings", screened.rows.count(), pings.count())
     return screened
 
@@ -33,10 +33,10 @@ def load_uploaded_pings(spark: SparkSession, source: str, output: str) -> Screen
     """Store the typed lines of accepted ping files, and quarantine malformed ones as raw text."""
     fleet = Fleet.from_folder(spark, source)
     lines = uploads.parse_uploads(fleet.uploads, fleet.upload_lines, "geolocation")
-    return _store(lines, storage.join(output, "uploaded_pings"), "status", clean=OK)
+    return _store(lines, output, "uploaded_pings", "status", clean=OK)
 
 
-def _store(judged: DataFrame, folder: str, reason: str, clean: str) -> Screened:
-    screened = screened_sink(judged, folder, F.col(reason) == clean)
-    log_table(f"quarantined in {folder}", screened.quarantine.groupBy(reason).count)
+def _store(judged: DataFrame, output: str, name: str, reason: str, clean: str) -> Screened:
+    screened = screened_sink(judged, storage.join(output, name), F.col(reason) == clean)
+    report(screened.quarantine.groupBy(reason).count(), output, f"quarantined_{name}")
     return screened

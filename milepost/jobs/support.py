@@ -1,4 +1,4 @@
-"""What the jobs share: naming a failed step, checking row counts, logging and publishing."""
+"""What the jobs share: naming a failed step, checking row counts, reporting and publishing."""
 
 import logging
 from collections.abc import Callable, Iterable, Iterator
@@ -19,7 +19,6 @@ log = logging.getLogger("milepost")
 T = TypeVar("T")
 
 _CONCURRENT_ACTIONS = 4
-_MAX_LOGGED_ROWS = 100
 
 
 @contextmanager
@@ -59,11 +58,11 @@ def require_row_count(what: str, found: int, expected: int) -> None:
         raise RowCountError(f"{what}: expected {expected} rows, found {found}")
 
 
-def log_table(title: str, build: Callable[..., DataFrame], *inputs: DataFrame) -> None:
-    """Log the start of a small result. It is not even built unless the log would show it."""
-    if log.isEnabledFor(logging.INFO):
-        shown = build(*inputs).limit(_MAX_LOGGED_ROWS).toPandas()
-        log.info("%s\n%s", title, shown.to_string(index=False, max_colwidth=40))
+def report(df: DataFrame, output: str, title: str, single_file: bool = False) -> None:
+    """Replace one of a job's reports on its own work, in full, as CSV below ``reports``."""
+    path = storage.join(output, "reports", title)
+    csv_sink(df, path, single_file=single_file)
+    log.info("reported %s", path)
 
 
 def publish(

@@ -7,10 +7,11 @@ to four places, and alerts are computed from the rounded figures.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.core.frames import with_known
+from milepost.core.frames import IS_TOTAL, with_column_once, with_grand_total, with_known
 from milepost.core.joins import attach_global_stats, split_large_groups
 from milepost.core.quantiles import exact_quantiles
-from milepost.functions.numeric import round_half_even, sorted_quantile
+from milepost.core.scratch import checkpointed
+from milepost.functions.numeric import ratio, round_half_even, sorted_quantile
 from milepost.operators.usage import mpg_values, usage_history
 
 QUARTILES = {"hist_median": 0.5, "hist_q1": 0.25, "hist_q3": 0.75}
@@ -45,15 +46,26 @@ def driver_moments(trucks: DataFrame) -> DataFrame:
     )
 
 
-def driver_quartiles(trucks: DataFrame, max_pooled_rows: int = MAX_POOLED_ROWS) -> DataFrame:
-    """The exact median and quartiles of each driver's monthly MPG."""
-    usual, large = split_large_groups(with_known(trucks, "driverid"), "driverid", max_pooled_rows)
-    picked = (sorted_quantile(F.col("values"), q).alias(name) for name, q in QUARTILES.items())
-    quartiles = pooled_mpg(usual).select("driverid", *picked)
-    if large is not None:
-        of_large = exact_quantiles(usage_history(large), "driverid", "mpg", QUARTILES)
-        quartiles = quartiles.unionByName(of_large)
-    return quartiles.withColumns({name: _rounded(F.col(name)) for name in QUARTILES})
+def _pooled_statistics(trucks: DataFrame) -> DataFrame:
+    """``driver_moments`` and the exact quartiles, from one pass that pools each driver's values."""
+    values, count = F.col("values"), F.size("values")
+    mean = ratio(F.aggregate(values, F.lit(0.0), lambda so_far, x: so_far + x), count)
+    squares = F.aggregate(values, F.lit(0.0), lambda so_far, x: so_far + (x - F.col("mean")) ** 2)
+    statistics = {
+        "hist_mean": F.col("mean"),
+        "hist_std": F.sqrt(ratio(squares, count - 1)),
+        "hist_min": F.get(values, 0),
+        "hist_max": F.get(values, count - 1),
+    } | {name: sorted_quantile(values, share) for name, share in QUARTILES.items()}
+    pooled = with_column_once(pooled_mpg(trucks), "mean", mean)
+    return pooled.select("driverid", *(_rounded(x).alias(name) for name, x in statistics.items()))
+
+
+def _spread_statistics(trucks: DataFrame) -> DataFrame:
+    """The same figures for drivers with any number of rows."""
+    quartiles = exact_quantiles(usage_history(trucks), "driverid", "mpg", QUARTILES)
+    rounded = quartiles.withColumns({name: _rounded(F.col(name)) for name in QUARTILES})
+    return driver_moments(trucks).join(rounded, "driverid", "left")
 
 
 def iqr_fences(df: DataFrame, q1: str, q3: str, whisker: float = 1.5) -> DataFrame:
@@ -66,32 +78,40 @@ def driver_baseline(
     trucks: DataFrame, whisker: float = 1.5, max_pooled_rows: int = MAX_POOLED_ROWS
 ) -> DataFrame:
     """Each rostered driver's MPG history: mean, deviation, extremes, quartiles and fences."""
-    return (
-        driver_moments(trucks)
-        .join(driver_quartiles(trucks, max_pooled_rows), "driverid", "left")
-        .transform(iqr_fences, "hist_q1", "hist_q3", whisker)
-    )
+    usual, large = split_large_groups(with_known(trucks, "driverid"), "driverid", max_pooled_rows)
+    statistics = _pooled_statistics(usual)
+    if large is not None:
+        statistics = statistics.unionByName(_spread_statistics(large))
+    return iqr_fences(statistics, "hist_q1", "hist_q3", whisker)
 
 
 def model_baseline(trucks: DataFrame) -> DataFrame:
     """The mean and sample deviation of MPG over all months of each truck model."""
-    return (
-        usage_history(with_known(trucks, "model"))
-        .groupBy("model")
-        .agg(
-            _rounded(F.avg("mpg")).alias("model_mean"),
-            _rounded(F.stddev_samp("mpg")).alias("model_std"),
-        )
-    )
+    return _of_models(usage_history(trucks).groupBy("model").agg(*_moments()))
 
 
 def fleet_moments(trucks: DataFrame) -> DataFrame:
     """One row with the number, mean and sample deviation of all monthly MPG values."""
-    return usage_history(trucks).agg(
-        F.count("mpg").alias("mpg_values"),
-        F.avg("mpg").alias("fleet_mean"),
-        F.stddev_samp("mpg").alias("fleet_std"),
-    )
+    return _of_fleet(usage_history(trucks).agg(*_moments()))
+
+
+def model_and_fleet_baselines(trucks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``model_baseline`` and ``fleet_moments``, computed now from one pass over the roster."""
+    moments = checkpointed(with_grand_total(usage_history(trucks), "model", *_moments()))
+    return _of_models(moments), _of_fleet(moments.where(IS_TOTAL))
+
+
+def _moments() -> tuple[Column, ...]:
+    return F.count("mpg").alias("n"), F.avg("mpg").alias("mean"), F.stddev_samp("mpg").alias("std")
+
+
+def _of_models(moments: DataFrame) -> DataFrame:
+    rounded = (_rounded(F.col(name)).alias(f"model_{name}") for name in ("mean", "std"))
+    return with_known(moments, "model").select("model", *rounded)
+
+
+def _of_fleet(moments: DataFrame) -> DataFrame:
+    return moments.select("n", "mean", "std").toDF("mpg_values", "fleet_mean", "fleet_std")
 
 
 def baseline_summary(driver_base: DataFrame) -> DataFrame:

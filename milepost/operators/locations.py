@@ -12,6 +12,7 @@ from milepost.operators.summaries import risky_events
 
 _COORDINATES = ("latitude", "longitude")
 _PLACE = ("city", "state")
+_SIGHTINGS = [f"last_{name}" for name in _COORDINATES + _PLACE]
 
 
 def last_location(pings: DataFrame, order_by: str = "seq") -> DataFrame:
@@ -28,7 +29,12 @@ def last_location(pings: DataFrame, order_by: str = "seq") -> DataFrame:
 
 
 def driver_locations(pings: DataFrame, order_by: str = "seq") -> DataFrame:
-    """Each driver's most frequent city and last known location, from one shuffle of the pings.
+    """Each driver's most frequent city and last known location, from one shuffle of the pings."""
+    return locations_of_visits(city_visits(pings, order_by))
+
+
+def city_visits(pings: DataFrame, order_by: str = "seq") -> DataFrame:
+    """Per driver and city, nulls included: pings, risky events and the last sightings.
 
     Pings are first folded per driver and place. That step holds only numbers, so Spark hashes
     the pings instead of sorting them, as it would to carry a city name.
@@ -39,21 +45,28 @@ def driver_locations(pings: DataFrame, order_by: str = "seq") -> DataFrame:
         value = nan_to_null(F.col(name))
         seen = F.max(F.when(value.isNotNull(), order))
         fixes.append(_sighting(seen, last_known(value, order), name))
-    by_place = (
-        with_known(pings, "driverid")
-        .groupBy("driverid", *_PLACE)
-        .agg(
-            F.count("*").alias("pings"),
-            *fixes,
-            *(_sighting(F.max(order), F.col(name), name) for name in _PLACE),
-        )
+    by_place = pings.groupBy("driverid", *_PLACE).agg(
+        F.count("*").alias("pings"),
+        F.count_if(is_risky()).alias("risky_events"),
+        *fixes,
+        *(_sighting(F.max(order), F.col(name), name) for name in _PLACE),
     )
-    sightings = [f"last_{name}" for name in _COORDINATES + _PLACE]
-    by_city = by_place.groupBy("driverid", "city").agg(
-        F.sum("pings").alias("pings"), *(F.max(name).alias(name) for name in sightings)
+    return by_place.groupBy("driverid", "city").agg(
+        *(F.sum(name).alias(name) for name in ("pings", "risky_events")),
+        *(F.max(name).alias(name) for name in _SIGHTINGS),
     )
-    latest = (F.max(name)["value"].alias(name) for name in sightings)
-    return by_city.groupBy("driverid").agg(_most_frequent_city(), *latest)
+
+
+def locations_of_visits(visits: DataFrame) -> DataFrame:
+    """``driver_locations`` from the result of ``city_visits``."""
+    latest = (F.max(name)["value"].alias(name) for name in _SIGHTINGS)
+    return with_known(visits, "driverid").groupBy("driverid").agg(_most_frequent_city(), *latest)
+
+
+def risk_of_visits(visits: DataFrame, key: str) -> DataFrame:
+    """Risky events per driver or per city from the result of ``city_visits``, zeros included."""
+    events = F.sum("risky_events").alias("risky_event_count")
+    return with_known(visits, key).groupBy(key).agg(events)
 
 
 def _most_frequent_city() -> Column:

@@ -64,6 +64,29 @@ def table_preview(df: DataFrame, n: int = 3, order_by: Sequence[str] = ()) -> Da
     return (df.orderBy(*order_by) if order_by else df).limit(n)
 
 
+def preview_cells(tables: Mapping[str, DataFrame], n: int = 3) -> DataFrame:
+    """A row for each cell of each table's preview, with its value in full as text."""
+    return union_all(_cells(name, table_preview(df, n)) for name, df in tables.items())
+
+
+def _cells(name: str, few_rows: DataFrame) -> DataFrame:
+    in_utc = "TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MICROSECOND * unix_micros(`{}`)"
+    values = ((in_utc if kind == "timestamp" else "`{}`").format(c) for c, kind in few_rows.dtypes)
+    as_text = F.expr(f"array({', '.join(f'string({value})' for value in values)})")
+    return (
+        few_rows.agg(F.collect_list(as_text).alias("rows"))
+        .select(F.posexplode("rows").alias("row", "cells"))
+        .select("row", F.posexplode("cells").alias("column", "cell_value"))
+        .select(
+            F.lit(name).alias("table_name"),
+            (F.col("row") + 1).alias("row_no"),
+            (F.col("column") + 1).alias("column_no"),
+            F.get(F.lit(few_rows.columns), "column").alias("column_name"),
+            "cell_value",
+        )
+    )
+
+
 def event_types(pings: DataFrame) -> DataFrame:
     """Every event label, and how often the indicator calls it risky, safe or neither."""
     everything = F.count("*")

@@ -14,6 +14,9 @@ from milepost.errors import SchemaMismatchError
 from milepost.functions.dates import first_of_month
 from milepost.sources.schemas import ROSTER_IDS, Month, months_in
 
+_RECORDED = (*ROSTER_IDS, "year_month", "miles", "gas")
+_DERIVED = ("mpg", "year", "month")
+
 
 def roster_months(trucks: DataFrame) -> list[Month]:
     """The months that a roster's column names stand for, oldest first."""
@@ -73,8 +76,25 @@ def usage_history(trucks: DataFrame) -> DataFrame:
 
 def trucks_time_series(trucks: DataFrame) -> DataFrame:
     """The cleaned monthly series: only months in which the truck drove and used gas."""
-    series = valid_usage(usage_history(trucks))
-    return series.select(*ROSTER_IDS, "year_month", "miles", "gas", "mpg", "year", "month")
+    return valid_usage(usage_history(trucks)).select(*_RECORDED, *_DERIVED)
+
+
+def cleaned_usage(usage: DataFrame) -> DataFrame:
+    """The same series from months that are unpivoted already. Cleaning it again changes nothing."""
+    valid = valid_usage(usage.select(*_RECORDED))
+    return calendar_columns(monthly_mpg(valid)).select(*_RECORDED, *_DERIVED)
+
+
+def monthly_contents(usage: DataFrame, phase: str) -> DataFrame:
+    """The rows, miles and gas per month of a table, and the mean of its MPG if it has that."""
+    mpg = F.col("mpg") if "mpg" in usage.columns else F.lit(None)
+    return usage.groupBy(F.lit(phase).alias("phase"), "year_month").agg(
+        F.count("*").alias("row_count"),
+        F.lit(len(usage.columns)).alias("column_count"),
+        F.sum("miles").alias("total_miles"),
+        F.sum("gas").alias("total_gas"),
+        F.avg(mpg).alias("avg_mpg"),
+    )
 
 
 def mpg_values(trucks: DataFrame) -> Column:

@@ -1,6 +1,5 @@
 """The batch jobs: what they store, what stops them, and what a second run does."""
 
-import logging
 from functools import partial
 from pathlib import Path
 
@@ -14,6 +13,7 @@ from milepost.jobs import forecasting, ingest, merging, refresh, reporting, scor
 from milepost.operators.alerts import WARNING_COLUMNS
 from milepost.plans import history, predictions
 from milepost.plans.definitions import defined_queries, sql_definition
+from milepost.plans.index import QUERIES
 from milepost.sources import catalog, schemas
 from milepost.sources.csv_files import csv_sink
 from tests import made_up_fleet
@@ -76,6 +76,19 @@ def test_landing_stops_at_the_first_missing_or_malformed_dataset(spark, tmp_path
     ]
 
 
+def test_a_bad_delivery_leaves_the_last_good_copy(spark, tmp_path):
+    land = partial(
+        ingest.land_datasets, spark, str(tmp_path), str(tmp_path / "landed"), ["city_risk"]
+    )
+    (tmp_path / "city_risk.csv").write_text("city,risky_event_count\nAsh,1\n")
+    land()
+    (tmp_path / "city_risk.csv").write_text("city,risky_event_count\nAsh,many\n")
+    with pytest.raises(StepFailedError):
+        land()
+    [landed] = (tmp_path / "landed").iterdir()
+    assert rows(spark.read.parquet(str(landed))) == [("Ash", 1)]
+
+
 @pytest.mark.parametrize("source", ["", "city_risk"], ids=["is the folder", "lies in it"])
 def test_landing_never_overwrites_the_delivery(spark, tmp_path, source):
     delivery = tmp_path / "city_risk" / "city_risk.csv"
@@ -86,25 +99,34 @@ def test_landing_never_overwrites_the_delivery(spark, tmp_path, source):
     assert delivery.exists()
 
 
-def test_registering_twice_leaves_the_files_alone(
-    spark, deliveries, awkward_fleet, database, caplog
-):
+def test_registering_twice_leaves_the_files_alone(spark, deliveries, awkward_fleet, database):
     def files() -> dict:
         return {path: path.stat().st_mtime_ns for path in Path(deliveries).rglob("*")}
 
     before = files()
     ingest.register_external_tables(spark, database, deliveries, multiline=True)
-    with caplog.at_level(logging.INFO, "milepost"):
-        sizes = ingest.register_external_tables(spark, database, deliveries, multiline=True)
+    sizes, previews, listed = ingest.register_external_tables(
+        spark, database, deliveries, multiline=True
+    )
     fleet = Fleet.from_folder(spark, awkward_fleet)
     tables = {name: fleet.dataset(name) for name in schemas.FLEET_DATASETS}
     assert rows(sizes) == [(name, df.count(), len(df.columns)) for name, df in tables.items()]
-    assert "geolocation, three rows" in caplog.text
-    assert ", ".join(sorted(tables)) in caplog.text
+    cells = dict(rows(previews.groupBy("table_name").count()))
+    assert cells == {"trucks": 3 * 111, "geolocation": 3 * 12, "driver_risk": 3 * 2}
+    assert listed == sorted(tables)
     spark.sql(f"DROP DATABASE {database} CASCADE")
     assert files() == before
 
 
+def test_previews_show_values_in_full_and_instants_in_utc(strained_spark, database, tmp_path):
+    source = made_up_fleet.write(tmp_path, geolocation=[ping(1, 0.01, city="é " * 99, state=None)])
+    ingest.declare_folder(strained_spark, database, source)
+    previews = ingest.preview_tables(strained_spark, database, ["geolocation", "trucks"])
+    cells = dict(rows(previews, "column_name", "cell_value"))
+    shown = [cells[name] for name in ("city", "state", "latitude", "ts")]
+    assert shown == ["é " * 99, None, "40.0", "2014-05-05 00:00:00.6"]
+
+
 def test_reports_are_delivered_in_full_and_in_order(spark, small_fleet, database, tmp_path):
     ingest.declare_folder(spark, database, small_fleet)
     reporting.run_safety_reports(spark, database, str(tmp_path), single_file=True)
@@ -137,7 +159,9 @@ def test_the_risk_factor_accepts_the_saved_warnings(spark, awkward_fleet, tmp_pa
     scoring.export_fuel_warnings(spark, awkward_fleet, str(tmp_path), single_file=True)
     saved = tmp_path / "fuel_warnings"
     assert tuple(export(saved).columns) == WARNING_COLUMNS
-    risk = scoring.export_comprehensive_risk(spark, awkward_fleet, str(tmp_path), str(saved), True)
+    risk = scoring.export_comprehensive_risk(
+        spark, awkward_fleet, str(tmp_path), str(saved), single_file=True, multiline=True
+    )
     assert_matches_sql(risk, sql_definition("comprehensive_risk"), awkward_fleet)
     assert export(tmp_path / "comprehensive_risk").shape == (risk.count(), 24)
 
@@ -151,23 +175,28 @@ def test_a_summary_with_a_repeated_key_is_named_and_nothing_is_exported(spark, t
     assert not (tmp_path / "out").exists()
 
 
-def test_scores_and_forecast_are_published(spark, small_fleet, database, tmp_path, caplog):
+def test_scores_and_forecast_are_published(spark, small_fleet, database, tmp_path):
     ingest.declare_folder(spark, database, small_fleet)
-    with caplog.at_level(logging.INFO, "milepost"):
-        scoring.publish_risk_scores(spark, database, str(tmp_path), single_file=True)
-        forecasting.publish_fuel_forecast(spark, database, str(tmp_path), single_file=True)
+    scoring.publish_risk_scores(spark, database, str(tmp_path), single_file=True)
+    forecasting.publish_fuel_forecast(spark, database, str(tmp_path), single_file=True)
     for name in ("driver_risk_scores", "fuel_predictions", "fuel_forecast"):
         table, exported = catalog.catalog_scan(spark, database, name), export(tmp_path / name)
         assert (list(exported.columns), len(exported)) == (table.columns, table.count())
-    for reported in ("train_rmse", "mae", "avg_yearly_mpg", "avg_quarterly_mpg", "outlook"):
-        assert reported in caplog.text
+    reports = {path.name: export(path) for path in (tmp_path / "reports").iterdir()}
+    assert len(reports) == 6
+    for name, found in reports.items():
+        expected = QUERIES[name](spark, small_fleet).toPandas()
+        pd.testing.assert_frame_equal(
+            *(df.sort_values(df.columns[0], ignore_index=True) for df in (found, expected)),
+            check_dtype=False,
+        )
 
 
 def test_a_missing_origin_writes_no_forecast(spark, small_fleet, database, tmp_path, caplog):
     ingest.declare_folder(spark, database, small_fleet)
     forecasting.publish_fuel_forecast(spark, database, str(tmp_path), origin="2020-01")
     assert "no forecast written" in caplog.text
-    assert [path.name for path in tmp_path.iterdir()] == ["fuel_predictions"]
+    assert {path.name for path in tmp_path.iterdir()} == {"fuel_predictions", "reports"}
     assert not catalog.table_exists(spark, database, "fuel_forecast")
 
 
@@ -247,7 +276,8 @@ def test_readings_end_the_same_in_whatever_order_uploads_are_merged(spark, tmp_p
     lines = {1: ["D1,T1,Beta,1/7/2013,20,2", "D2,T1,,1/7/2013,5,1"], 2: ["D1,T1,,01/07/2013,30,3"]}
     stored = [reading("D1", 10, 1), reading("D3", 7, 1)]
     for run, upload_id in enumerate([2, 1, 2]):
-        upload = upload_rows((upload_id, "trucks_mg", "a.csv", [READING_HEADER, *lines[upload_id]]))
+        content = [READING_HEADER, *lines[upload_id]]
+        upload = upload_rows((upload_id, "trucks_mg", f"{upload_id}.csv", content))
         source = made_up_fleet.write(tmp_path / str(run), trucks_mg=stored, **upload)
         merged = merging.upsert_readings(spark, source, str(tmp_path / "out"))
     assert sorted(rows(merged, "driverid", "model", "miles", "upload_id")) == [
@@ -263,11 +293,57 @@ def test_a_stopped_merge_leaves_the_series_readable(spark, tmp_path, monkeypatch
     trucks, output = [roster_row("D1", (10, 10), (20, 10), (30, 10))], str(tmp_path / "out")
     merging.merge_time_series(spark, made_up_fleet.write(tmp_path / "old", trucks=trucks), output)
 
+    def stop_at_the_tables_commit(spark, path, text, write_text=storage.write_text):
+        (write_text if "_uploads" in path else stop)(spark, path, text)
+
     source = made_up_fleet.write(tmp_path / "new", **upload_rows((1, "trucks", "a.csv", lines)))
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(storage, "touch", stop)
+        patch.setattr(storage, "write_text", stop_at_the_tables_commit)
         merging.merge_time_series(spark, source, output)
     assert sorted(column(merging.series_table(spark, output).read(), "mpg")) == [1, 2, 3]
     for _ in range(2):
         merged = rows(merging.merge_time_series(spark, source, output), "year_month", "mpg")
         assert sorted(merged) == [("2009-02", 6.0), ("2009-03", 3.0), ("2013-07", 7.0)]
+
+
+# Made-up uploads: the second deletes a month that the first inserts, and the fourth replaces the
+# third, which had changed a month of the roster and one of the first, and had added another.
+RESTATEMENTS = {
+    1: ("a.csv", {"jul13": "70,10", "aug13": "80,10"}),
+    2: ("b.csv", {"jul13": "0,0"}),
+    3: ("c.csv", {"jan09": "0,0", "aug13": "99,10", "sep13": "99,10", "oct13": "99,10"}),
+    4: ("c.csv", {"oct13": "40,10"}),
+}
+
+
+@pytest.mark.parametrize(
+    "runs", [["1234"], ["1", "2", "1", "123", "1234", "3"], ["4", "3", "2", "1"]]
+)
+def test_merges_end_as_one_run_over_all_uploads_does(spark, tmp_path, runs):
+    def upload(upload_id: int) -> tuple:
+        name, months = RESTATEMENTS[upload_id]
+        header = ",".join(f"{code}_miles,{code}_gas" for code in months)
+        lines = [f"driverid,truckid,model,{header}", f"D1,T1,Alpha,{','.join(months.values())}"]
+        return upload_id, "trucks", name, lines
+
+    for number, run in enumerate(runs):
+        files = upload_rows(*(upload(int(digit)) for digit in run))
+        source = made_up_fleet.write(
+            tmp_path / str(number), trucks=[roster_row("D1", (10, 10))], **files
+        )
+        merged = merging.merge_time_series(spark, source, str(tmp_path / "out"))
+    expected = [("2009-01", 1.0, None), ("2013-08", 8.0, 1), ("2013-10", 4.0, 4)]
+    assert sorted(rows(merged, "year_month", "mpg", "upload_id")) == expected
+
+
+def test_readings_of_a_replaced_file_are_taken_back(spark, tmp_path):
+    first = (
+        1, "trucks_mg", "a.csv", [READING_HEADER, "D1,T1,,1/7/2013,20,2", "D2,T1,,1/8/2013,5,1"]
+    )
+    second = (2, "trucks_mg", "a.csv", [READING_HEADER, "D3,T1,,1/7/2013,30,3"])
+    for run, files in enumerate([upload_rows(first), upload_rows(first, second)]):
+        source = made_up_fleet.write(tmp_path / str(run), trucks_mg=[reading("D1", 10, 1)], **files)
+        merged = merging.upsert_readings(spark, source, str(tmp_path / "out"))
+    assert sorted(rows(merged, "driverid", "miles", "upload_id")) == [
+        ("D1", 10, None), ("D3", 30, 2)
+    ]

@@ -1,10 +1,17 @@
 """Properties of the physical plans that decide how a query scales."""
 
+import uuid
+
 import pytest
 
+from milepost import Fleet
+from milepost.jobs import scoring
+from milepost.operators import validation
 from milepost.plans.definitions import sql_definition
 from milepost.plans.index import QUERIES
+from tests import made_up_fleet
 from tests.compare import assert_matches_sql
+from tests.made_up_fleet import ping, reading, roster_row
 
 
 @pytest.fixture
@@ -29,6 +36,7 @@ def count(operator: str, explained: str) -> int:
         ("driver_mpg_trend", 1),
         ("rolling_fuel_anomalies", 1),
         ("trimmed_driver_baseline", 1),
+        ("driver_baseline", 1),
         ("driver_risk", 1),
         ("truck_trips", 2),
         ("driver_locations", 3),
@@ -39,6 +47,43 @@ def test_one_scan_and_few_shuffles(plan, name, shuffles):
     assert (count("Scan parquet", explained), count("Exchange", explained)) == (1, shuffles)
 
 
+def rows_read(spark, action) -> int:
+    """How many rows the stages of an action read from files, checkpoints included."""
+    context = spark.sparkContext
+    context.setJobGroup(group := uuid.uuid4().hex, "")
+    action()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+def checked_risk(fleet: Fleet):
+    return scoring.checked_comprehensive_risk(fleet, scoring.fuel_alerts(fleet))
+
+
+@pytest.mark.parametrize(
+    ("job", "dataset", "passes"),
+    [(scoring.checked_fuel_warnings, "trucks", 3), (checked_risk, "geolocation", 1)],
+)
+def test_passes_over_the_largest_input(spark, tmp_path, job, dataset, passes):
+    """Of the three passes over the roster, one reads only the ids."""
+    many = {"trucks": [roster_row("D1", (9, 2))] * 900, "geolocation": map(ping, range(900))}
+    folder = made_up_fleet.write(
+        tmp_path, trucks_mg=[reading("D1", 9, 2)], **{dataset: many[dataset]}
+    )
+    assert rows_read(spark, lambda: job(Fleet.from_folder(spark, folder))) // 900 == passes
+
+
+def test_only_suspect_pings_are_shuffled_whole(spark, small_fleet, capsys):
+    validation.mark_resent(Fleet.from_folder(spark, small_fleet).pings).explain()
+    unique, _, suspects = capsys.readouterr().out.partition("\n   +- ")
+    assert "geolocation" not in suspects and "Window" not in suspects
+    assert "FileScan" in unique and "Exchange hashpartitioning" not in unique
+
+
 @pytest.mark.parametrize(
     "name", ["city_risk", "model_risk", "velocity_by_event", "driver_event_mix"]
 )
