@@ -3,7 +3,7 @@
 import math
 import operator
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column
@@ -56,11 +56,17 @@ def randomness(token: Column, encoding: Column) -> Column:
 
         return -let(F.transform(values, class_of), of_classes) - _serial_correlation(values)
 
-    values = F.transform(F.split(token, ""), lambda symbol: F.position(symbol, alphabet) - 1)
+    values = let(token.cast("binary"), lambda raw: let(alphabet, partial(_places_in, raw)))
     combined = let(values, lambda values: let(sizes, lambda sizes: surprise(values, sizes)))
     return let(combined, lambda x: F.exp(-x) * (1 + x + x**2 / 2 + x**3 / 6))
 
 
+def _places_in(raw: Column, alphabet: Column) -> Column:
+    """The place of each byte in the alphabet. As texts, those of a long token fill the heap."""
+    symbols = F.sequence(F.lit(1), F.length(raw))
+    return F.transform(symbols, lambda at: F.position(raw.substr(at, F.lit(1)), alphabet) - 1)
+
+
 def _uniformity(values: Column, class_counts: Column, sizes: Column) -> Column:
     """The summed log p-values of Pearson's statistic between and within the classes."""
     length, symbols = F.size(values), sizes[0] + sizes[1] + sizes[2]

@@ -88,6 +88,12 @@ def test_bare_keys_are_found_among_many_identifiers(spark):
     assert sum(bool(row.secrets) for row in found[100:]) <= 4
 
 
+def test_a_very_long_token_is_tested_whole(spark):
+    blob = random_token("base64", 200_000, 2)
+    found = in_order(find_secrets(documents(spark, [blob, blob + "A" * 2000])))
+    assert [row.secrets for row in found] == [[("random", 0, len(blob))], []]
+
+
 def test_redaction_joins_overlaps_and_leaves_the_rest(spark):
     key, mark = random_token("base64url", 43, 1), "\N{BYTE ORDER MARK}"
     texts = [
