@@ -116,7 +116,7 @@ def _passages(
     sentences, words = F.col("sentences"), F.col("words")
 
     def within(totals: str, run: Column) -> Column:
-        return F.col(totals)[run["stop"]] - F.col(totals)[run["first"]]
+        return F.col(totals)[_stop(run)] - F.col(totals)[_first(run)]
 
     def could_match(run: Column) -> Column:
         size = within("word_totals", run) - 1
@@ -124,10 +124,10 @@ def _passages(
         return has_words & size.between(F.lit(least) * ratio, F.lit(most) / ratio)
 
     def passage(run: Column, places: Column) -> Column:
-        own = F.transform(F.sequence(run["first"], run["stop"] - 1), lambda at: words[at])
+        own = F.transform(F.sequence(_first(run), _stop(run) - 1), lambda at: words[at])
         return F.struct(
-            places[run["first"]].alias("start"),
-            places[run["stop"]].alias("end"),
+            places[_first(run)].alias("start"),
+            places[_stop(run)].alias("end"),
             _respelt(F.flatten(own)).alias("words"),
         )
 
@@ -156,7 +156,10 @@ def _passages(
 
 
 def _runs(sentences: Column, words: Column, run_length: int) -> Column:
-    """The passages of a text, each from its ``first`` sentence to the one before ``stop``."""
+    """The passages of a text, each as one number that holds its ``_first`` and ``_stop`` sentence.
+
+    Spark removes repeated numbers from an array by hashing, but structs by comparing all pairs.
+    """
 
     def begins_line(at: Column) -> Column:
         return F.get(sentences, at - 1).endswith("\n")
@@ -168,10 +171,8 @@ def _runs(sentences: Column, words: Column, run_length: int) -> Column:
         def runs(cuts: Column) -> Column:
             def starting(first: Column, at: Column) -> Column:
                 stops = F.array(*(F.get(cuts, at + parts) for parts in range(1, longest + 1)))
-                return F.transform(
-                    F.array_compact(stops),
-                    lambda stop: F.struct(first.alias("first"), stop.alias("stop")),
-                )
+                shifted = F.shiftleft(first.cast("long"), 32)
+                return F.transform(F.array_compact(stops), lambda stop: shifted + stop)
 
             return F.flatten(F.transform(cuts, starting))
 
@@ -186,6 +187,14 @@ def _runs(sentences: Column, words: Column, run_length: int) -> Column:
     )
 
 
+def _first(run: Column) -> Column:
+    return F.shiftright(run, 32).cast("int")
+
+
+def _stop(run: Column) -> Column:
+    return run.bitwiseAND((1 << 32) - 1).cast("int")
+
+
 def _best_matches(matches: DataFrame) -> DataFrame:
     """Per text, the best match of each licence, unless a better one of another overlaps it.
 

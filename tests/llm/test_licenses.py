@@ -36,7 +36,7 @@ CASES = {
         "Licensed under the GNU General Public License, version 3.\nAll rights reserved.",
         ["GPL-3.0", RESERVED],
     ),
-    "one many times": ("All rights reserved.\n" * 2000, [RESERVED]),
+    "one many times": ("All rights reserved. " * 30_000, [RESERVED]),
     "an unknown licence": ("Released under the Acme License.", []),
     "talk about licences": ("We asked whether it was released under the MIT License or not.", []),
 }
