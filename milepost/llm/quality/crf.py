@@ -5,7 +5,7 @@ neighbours that agree. A line's score is linear in its own features and those of
 """
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +25,8 @@ class LineModel:
     def marginals(self, features: np.ndarray, chains: np.ndarray) -> np.ndarray:
         """The probability that each line is good. Equal neighbours in ``chains`` form a chain."""
         linked = _linked(chains)
-        scores = _design((features - self.centre) / self.scale, linked) @ self.weights
+        inputs = _inputs((features - self.centre) / self.scale, linked)
+        scores = sum(weight * column for weight, column in zip(self.weights, inputs))
         return forward_backward(scores, self.coupling * linked)[0]
 
 
@@ -33,10 +34,10 @@ def fit(features: np.ndarray, chains: np.ndarray, good: np.ndarray, penalty: flo
     """The model under which the labels are likeliest, with a squared penalty on its parameters."""
     if not len(good):
         neutral = np.ones(features.shape[1])
-        return LineModel(neutral, neutral, np.zeros(_design(features, good).shape[1]), 0.0)
+        return LineModel(neutral, neutral, np.zeros(1), 0.0)
     centre, scale = features.mean(axis=0), features.std(axis=0) + 0.01
     linked = _linked(chains)
-    design = _design((features - centre) / scale, linked)
+    design = np.column_stack(list(_inputs((features - centre) / scale, linked)))
     observed = np.append(good @ design, linked @ (1.0 * (good == np.roll(good, 1))))
 
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
@@ -83,17 +84,18 @@ def _linked(chains: np.ndarray) -> np.ndarray:
     return np.diff(chains, prepend=-1) == 0
 
 
-def _design(features: np.ndarray, linked: np.ndarray) -> np.ndarray:
-    """A bias, a line's features, the same weighed by its length, and those of its neighbours."""
-    return np.column_stack(
-        [
-            np.ones(len(features)),
-            features,
-            features * np.tanh(features[:, :1]),
-            np.roll(features, 1, axis=0) * linked[:, None],
-            np.roll(features * linked[:, None], -1, axis=0),
-        ]
-    )
+def _inputs(features: np.ndarray, linked: np.ndarray) -> Iterator[np.ndarray]:
+    """A bias, a line's features, the same weighed by its length, and those of its neighbours.
+
+    They come one column at a time, so that a text of very many lines never holds them all.
+    """
+    yield np.ones(len(features))
+    by_length = np.tanh(features[:, 0])
+    for feature in features.T:
+        yield feature
+        yield feature * by_length
+        yield np.roll(feature, 1) * linked
+        yield np.roll(feature * linked, -1)
 
 
 def _minimise(
