@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 # HTML elements by how they are laid out and closed.
@@ -47,6 +48,8 @@ _TOKEN = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+# Python refuses to convert thousands of digits. Such a number stands for no character anyway.
+_ENDLESS_NUMBER = re.compile("&#[0-9]{100,}")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _QUALIFIED_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 
@@ -68,7 +71,7 @@ class Line(NamedTuple):
     is_prose: bool
     is_headline: bool
     is_link: bool
-    is_chrome: bool
+    is_chrome: bool = False
 
 
 LINE_TYPE = """struct<text: string, slot: long, depth: int, joint: int, article: int,
@@ -113,10 +116,12 @@ def read_page(html: str) -> tuple[str, list[Line]]:
 
 @dataclass
 class _Reader:
+    """Follows the open elements, and of those the blocks that hold text, as the tags go by."""
+
     stack: list[_Element] = field(default_factory=lambda: [_Element()])
     open_tags: Counter = field(default_factory=Counter)
     marks: list[_Mark] = field(default_factory=list)
-    blocks: list[tuple] = field(default_factory=list)
+    blocks: list[tuple[Line, _Mark | None]] = field(default_factory=list)
     holders: list[_Element] = field(default_factory=lambda: [_Element()])
     parts: list[str] = field(default_factory=list)
     unlinked: int = 0
@@ -125,7 +130,7 @@ class _Reader:
 
     def add_text(self, text: str) -> None:
         if self.stack[-1].mark is self.holders[-1].mark:
-            self.parts.append(unescape(text))
+            self.parts.append(unescape(_ENDLESS_NUMBER.sub("&#0", text)))
             self.unlinked += 0 if self.open_tags["a"] else len(text.strip(" \t\r\n|·•>/,"))
 
     def open(self, tag: str, attributes: str) -> None:
@@ -157,7 +162,7 @@ class _Reader:
         while len(self.stack) > 1:
             self._pop()
         self._lift_wrappers()
-        return [Line(*block[:-1], bool(block[-1] and block[-1].stands)) for block in self.blocks]
+        return [line._replace(is_chrome=bool(mark and mark.stands)) for line, mark in self.blocks]
 
     def _element(self, tag: str, attributes: str) -> _Element:
         parent = self.stack[-1]
@@ -179,7 +184,8 @@ class _Reader:
 
         self.articles += tag == "article"
         article = parent.article or (self.articles if tag == "article" else 0)
-        is_prose = tag == "article" or is_main or (parent.is_prose and tag != "div")
+        is_box = tag == "div" or ("class" in values and tag != "h1")
+        is_prose = tag == "article" or is_main or (parent.is_prose and not is_box)
         slot = parent.slot
         if tag in BLOCKS:
             slot = zlib.crc32(f"/{tag}.{values.get('class')}".encode(), slot)
@@ -200,22 +206,19 @@ class _Reader:
             holder, depth = self.holders[-1], len(self.holders)
             setting = holder.article, holder.in_main, holder.is_prose, holder.tag == "h1"
             is_link = 5 * self.unlinked < len(text) and any(map(str.isalnum, text))
-            self.blocks.append(
-                (text, holder.slot, depth, self.joint, *setting, is_link, holder.mark)
-            )
+            line = Line(text, holder.slot, depth, self.joint, *setting, is_link)
+            self.blocks.append((line, holder.mark))
             self.joint = depth
         self.parts, self.unlinked = [], 0
 
     def _lift_wrappers(self) -> None:
-        """Withdraw a doubtful mark from an element that holds a headline and most of the text."""
-        chars, headlines = [0], [0]
-        for line in map(Line._make, self.blocks):
-            chars.append(chars[-1] + len(line.text))
-            headlines.append(headlines[-1] + line.is_headline)
+        """Withdraw a doubtful mark that hides a headline and more text than is left unmarked."""
+        chars = [0, *accumulate(len(line.text) for line, _ in self.blocks)]
+        headlines = [0, *accumulate(line.is_headline for line, _ in self.blocks)]
+        unmarked = sum(len(line.text) for line, mark in self.blocks if not mark)
         for mark in self.marks:
             first, stop = mark.first_line, mark.stop_line
-            has_most = 2 * (chars[stop] - chars[first]) > chars[-1]
-            wraps = has_most and headlines[stop] > headlines[first]
+            wraps = headlines[stop] > headlines[first] and chars[stop] - chars[first] > unmarked
             mark.stands = not (mark.doubtful and wraps) or bool(mark.outer and mark.outer.stands)
 
 

@@ -1,6 +1,7 @@
 """The main text of pages. Sites, articles and comments are made up for the test."""
 
 import html
+import random
 import re
 from functools import cache
 
@@ -33,14 +34,15 @@ LAYOUTS = {
         <div class="ad wide">{3}</div><p>{2}</p></div></div>""",
     "semantic": """<header><h1>{3}</h1></header><main><p>{3}</p>
         <article><header><h1>{0}</h1></header>
-        <p>{1}<aside>{3}</aside><div>Pass it on</div><ul><li>{2}</ul><form><p>{3}</form>
+        <p>{1}<aside>{3}</aside><p class=k>Pass it on</p><ul><li>{2}</ul><form><p>{3}</form>
         <section id=comments><article>{3}</article></section></article>
         <article>{3}</article></main>""",
     "sections": """<div class=a>{3}</div><div class=b><h2>{0}</h2><section><p>{1}</section>
         <section><p>{2}</section></div><div class=c><p>{3} {3}</div><div class=c><p>{3} {3}</div>
         <div class=c><p>{3} {3}</div>""",
     "replies": "<h1>{0}</h1><p>{1}<p>{2}<h3>Comments (2)</h3><p>{3}<p>Quite so: {3}",
-    "form": "<form><nav>{3}</nav><div><h1>{0}</h1>{1}<br><br>{2}</div><p hidden>{3}</p></form>",
+    "form": """<form><nav>{3}</nav><div><h1>{0}</h1>{1}<br><br>{2}</div><p hidden>{3}</p></form>
+        <footer>{1} {1} {1} {1}</footer>""",
 }
 
 
@@ -102,13 +104,21 @@ def test_a_paragraph_that_two_articles_share_stays(spark):
         ("<p>Press <button>here</button>on<svg/>.", ["Press on."]),
         ('<a b="' * 30_000 + "<!--" * 30_000, []),
         ("<div>" * 30_000 + "deep" + "</span>" * 30_000, ["deep"]),
+        (f"&#{'9' * 5000};", ["\N{REPLACEMENT CHARACTER}"]),
     ],
-    ids=["references", "hidden parts", "unclosed tags", "controls", "unclosed quotes", "deep"],
+    ids=["references", "hidden parts", "unclosed tags", "controls", "quotes", "deep", "number"],
 )
 def test_lines_of_odd_markup(page, lines):
     assert [line.text for line in read_page(page)[1]] == lines
 
 
+def test_tag_soup_gives_a_row_per_page(spark):
+    tags = "p div article h1 a li td form main svg b nav".split()
+    soup = [*(f"<{slash}{tag}>" for tag in tags for slash in ("", "/")), "x", "Comments", "<", "&#"]
+    pages = [(n, "u", "".join(random.Random(n).choices(soup, k=40))) for n in range(2000)]
+    assert len(column(extract_main_text(frame(spark, PAGES, *pages)), "text")) == len(pages)
+
+
 @settings(database=None, derandomize=True, deadline=None, max_examples=300)
 @given(st.lists(st.integers(0, 4), max_size=14), st.lists(st.integers(1, 5), max_size=14))
 def test_the_alignment_is_a_longest_common_subsequence(own, other):
