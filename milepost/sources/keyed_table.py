@@ -31,7 +31,8 @@ class KeyedTable:
         self.folder = folder
         self.schema = StructType.fromDDL(schema).add(DELETED, "boolean")
         self.keys = list(keys)
-        self.partition = self._manifest().get("partition", partition)
+        buckets = spark.conf.get("spark.sql.shuffle.partitions")
+        self.partition = self._manifest().get("partition", partition.format(buckets=buckets))
 
     def next_version(self) -> int:
         """The number after the last committed version; 0 if nothing is stored yet."""
@@ -86,9 +87,9 @@ class KeyedTable:
         return storage.join(self.folder, f"_manifest_{version % 2}.json")
 
 
-def by_bucket(column: str, buckets: int = 32) -> str:
-    """Partitions by the hash of a column."""
-    return f"pmod(xxhash64({column}), {buckets})"
+def by_bucket(column: str) -> str:
+    """Partitions by hash: as many as the session that creates the table has in a shuffle."""
+    return f"pmod(xxhash64({column}), {{buckets}})"
 
 
 def by_day(column: str) -> str:
