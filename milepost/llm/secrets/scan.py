@@ -9,6 +9,7 @@ import operator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from milepost.core.frames import unused_name
 from milepost.llm.columns import let, running, text_or_empty
 from milepost.llm.secrets.randomness import encoding_of, randomness
 
@@ -23,7 +24,9 @@ MIN_ASSIGNED_CHARS = 12
 RANDOM = "random"
 KINDS = (*PATTERNS, RANDOM)
 
+# What is tested for randomness: a long token, and a long part of one, such as a key within a path.
 TOKEN = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
+TOKEN_PART = "(?<=[+/_-])[A-Za-z0-9]{20,}|(?<![A-Za-z0-9])[A-Za-z0-9]{20,}+(?=[+/_-])"
 FALSE_DISCOVERY_RATE = 0.01
 
 # P-values are counted on a grid of this many steps per halving, down to about 1e-30.
@@ -42,8 +45,9 @@ def find_secrets(
     each doubling of length apart: of the tokens let go, at most ``false_discovery_rate`` are
     expected to be random after all. Null and empty texts have no secrets.
     """
-    cuts = _cuts(docs, text, false_discovery_rate)
-    return docs.withColumn("secrets", let(text_or_empty(text), lambda whole: _spans(whole, cuts)))
+    name = unused_name(docs, "_secrets")
+    scanned = _with_spans(docs, name, text, false_discovery_rate)
+    return scanned.withColumn("secrets", F.col(name)).drop(name)
 
 
 def redact_secrets(
@@ -53,21 +57,35 @@ def redact_secrets(
     text: str = "text",
 ) -> DataFrame:
     """Replace what ``find_secrets`` finds, overlapping spans as one. A null text stays null."""
-    cuts = _cuts(docs, text, false_discovery_rate)
+    name = unused_name(docs, "_secrets")
+
+    def redacted(spans: Column) -> Column:
+        gaps = _gaps(text_or_empty(text), spans)
+        return F.when(F.size(spans) > 0, F.array_join(gaps, replacement)).otherwise(F.col(text))
+
+    scanned = _with_spans(docs, name, text, false_discovery_rate)
+    return scanned.withColumn(text, let(F.col(name), redacted)).drop(name)
 
-    def redacted(whole: Column) -> Column:
-        return let(
-            _spans(whole, cuts),
-            lambda spans: F.when(F.size(spans) > 0, F.array_join(_gaps(whole, spans), replacement)),
-        )
 
-    return docs.withColumn(text, F.coalesce(let(text_or_empty(text), redacted), F.col(text)))
+def _with_spans(docs: DataFrame, name: str, text: str, rate: float) -> DataFrame:
+    """Add the secrets step by step. As one expression they would be too deep for the analyser."""
+    cuts, whole, so_far = _cuts(docs, text, rate), text_or_empty(text), F.col(name)
+
+    def stands(test: Column) -> Column:
+        return test["step"] < F.coalesce(cuts[test["stratum"]], F.lit(_GRID_END + 1))
+
+    return (
+        docs.withColumn(name, let(whole, _tokens))
+        .withColumn(name, F.filter(so_far, lambda token: let(_test(token["text"]), stands)))
+        .withColumn(name, F.concat(let(whole, _pattern_spans), _sortable(so_far, RANDOM)))
+        .withColumn(name, let(F.sort_array(so_far), _without_covered_tokens))
+    )
 
 
 def _cuts(docs: DataFrame, text: str, rate: float) -> Column:
     """A map from each stratum to its Benjamini-Hochberg cut. There are at most 8 x 31 strata."""
     tested = (
-        docs.select(F.explode(_matches(text_or_empty(text), TOKEN)).alias("token"))
+        docs.select(F.explode(let(text_or_empty(text), _tokens)["text"]).alias("token"))
         .select(F.inline(F.array(_test(F.col("token")))))
         .groupBy("stratum", "step")
         .count()
@@ -98,27 +116,24 @@ def _test(token: Column) -> Column:
     return let(encoding_of(token), tested)
 
 
-def _spans(text: Column, cuts: Column) -> Column:
-    def is_assigned(match: Column) -> Column:
+def _pattern_spans(text: Column) -> Column:
+    def has_value(match: Column) -> Column:
         value = F.regexp_extract(match["text"], PATTERNS["assign"], 2)
         return F.length(value) >= MIN_ASSIGNED_CHARS
 
-    def is_random(match: Column) -> Column:
-        def stands(test: Column) -> Column:
-            return test["step"] < F.coalesce(cuts[test["stratum"]], F.lit(_GRID_END + 1))
-
-        return let(_test(match["text"]), stands)
-
     found = {kind: _located(text, pattern) for kind, pattern in PATTERNS.items()}
-    found["assign"] = F.filter(found["assign"], is_assigned)
-    found[RANDOM] = F.filter(_located(text, TOKEN), is_random)
-    ordered = F.sort_array(F.concat(*(_sortable(found[kind], kind) for kind in KINDS)))
+    found["assign"] = F.filter(found["assign"], has_value)
+    return F.concat(*(_sortable(matches, kind) for kind, matches in found.items()))
+
 
-    def uncovered(spans: Column, reach: Column) -> Column:
+def _without_covered_tokens(spans: Column) -> Column:
+    def uncovered(reach: Column) -> Column:
         return F.filter(spans, lambda span, at: (span.kind != RANDOM) | (span.end > reach[at]))
 
-    kept = let(ordered, lambda spans: let(_reach(spans), lambda reach: uncovered(spans, reach)))
-    return F.transform(kept, lambda s: F.struct(*(s[f].alias(f) for f in ("kind", "start", "end"))))
+    def shown(span: Column) -> Column:
+        return F.struct(*(span[field].alias(field) for field in ("kind", "start", "end")))
+
+    return F.transform(let(_reach(spans), uncovered), shown)
 
 
 def _sortable(matches: Column, kind: str) -> Column:
@@ -133,8 +148,12 @@ def _sortable(matches: Column, kind: str) -> Column:
     return F.transform(matches, span)
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(pattern), 0)
+def _tokens(text: Column) -> Column:
+    def with_parts(tokens: Column) -> Column:
+        parts = F.when(F.size(tokens) > 0, _located(text, TOKEN_PART)).otherwise(F.array())
+        return F.concat(tokens, parts)
+
+    return let(_located(text, TOKEN), with_parts)
 
 
 def _located(text: Column, pattern: str) -> Column:
@@ -149,7 +168,7 @@ def _located(text: Column, pattern: str) -> Column:
         located = F.zip_with(matches, running(strides, operator.add), ending_at)
         return F.when(F.size(matches) > 0, located).otherwise(F.array())
 
-    return let(_matches(text, pattern), locate)
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
 
 def _reach(spans: Column) -> Column:

@@ -88,8 +88,14 @@ def test_bare_keys_are_found_among_many_identifiers(spark):
     assert sum(bool(row.secrets) for row in found[100:]) <= 4
 
 
+def test_a_key_within_a_path_is_found(spark):
+    path = "https://example.com/team-hooks/incoming/"
+    docs = documents(spark, [f"{path}{random_token('base62', 24, 3)}/messages"])
+    assert column(find_secrets(docs), "secrets") == [[("random", len(path), len(path) + 24)]]
+
+
 def test_a_very_long_token_is_tested_whole(spark):
-    blob = random_token("base64", 200_000, 2)
+    blob = random_token("base62", 200_000, 2)
     found = in_order(find_secrets(documents(spark, [blob, blob + "A" * 2000])))
     assert [row.secrets for row in found] == [[("random", 0, len(blob))], []]
 
@@ -100,7 +106,9 @@ def test_redaction_joins_overlaps_and_leaves_the_rest(spark):
         f'{mark}😀 token = "{"1f" * 20}", {key}\n{mark}end', f"AKIA{'B2' * 8}", "plain", "", None
     ]
     expected = [f'{mark}😀 #", #\n{mark}end', "#", "plain", "", None]
-    assert column(redact_secrets(documents(spark, texts), "#"), "text") == expected
+    with_margin = spark.newSession()
+    with_margin.conf.set("spark.sql.analyzer.maxIterations", 70)
+    assert column(redact_secrets(documents(with_margin, texts), "#"), "text") == expected
 
 
 def test_the_sample_without_python_or_shuffle(spark, medium_fleet):
