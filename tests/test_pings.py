@@ -18,11 +18,12 @@ def pings_at(spark, minutes, **changes):
     return dataset_frame(spark, "geolocation", log)
 
 
-@pytest.mark.parametrize("max_sorted_copies", [1, 10])
-def test_equal_numbers_with_different_bits_are_still_resent(spark, max_sorted_copies):
+@pytest.mark.parametrize("session", ["spark", "strained_spark"])
+def test_equal_numbers_with_different_bits_are_still_resent(request, session):
+    spark = request.getfixturevalue(session)
     latitudes = [0.0, -0.0, 0.0, math.nan, -math.nan, math.nan]
     log = [ping(seq, latitude=latitude) for seq, latitude in enumerate(latitudes)]
-    marked = validation.mark_resent(dataset_frame(spark, "geolocation", log), max_sorted_copies)
+    marked = validation.mark_resent(dataset_frame(spark, "geolocation", log))
     assert sorted(column(marked.where("resent"), "seq")) == [1, 2, 4, 5]
 
 
