@@ -57,29 +57,26 @@ def _reassemble(segments: DataFrame) -> DataFrame:
 
     A group is one record, however often its segments are repeated, so it fits a row.
     """
-    part = F.struct("number", "total_length", "block", "file", "copies", "fields")
-    parts, first, last = F.col("parts"), F.col("parts")[0], F.element_at("parts", -1)
-    is_complete = (parts["number"] == F.sequence(F.lit(1), F.size(parts).cast("long"))) & (
-        last["total_length"].isNotNull()
-    )
+    parts, total_length = F.col("parts"), F.element_at("parts", -1)["total_length"]
+    in_sequence = parts["number"] == F.sequence(F.lit(1), F.size(parts).cast("long"))
     length = F.aggregate(parts["block"], F.lit(0).cast("long"), lambda n, b: n + F.length(b))
-    adds_up = length == last["total_length"]
-    status = F.when(~is_complete, MISSING_SEGMENT).when(~adds_up, WRONG_LENGTH)
-    copies = F.when(first["number"] == 1, first["copies"]).otherwise(1)
+    status = (
+        F.when(~in_sequence | total_length.isNull(), MISSING_SEGMENT)
+        .when(length != total_length, WRONG_LENGTH)
+        .otherwise(OK)
+    )
     return (
-        segments.groupBy("origin", "number", "total_length", "block")
+        segments.groupBy("origin")
         .agg(
-            F.min("file").alias("file"),
-            F.count("*").alias("copies"),
-            F.min("fields").alias("fields"),
+            F.sort_array(F.collect_set(F.struct("number", "total_length", "block"))).alias("parts"),
+            F.min(F.struct("number", "file", "fields")).alias("first"),
+            F.greatest(F.count_if(F.col("number") == 1), F.lit(1)).cast("int").alias("copies"),
         )
-        .groupBy("origin")
-        .agg(F.sort_array(F.collect_list(part)).alias("parts"))
         .select(
-            first["fields"].alias("fields"),
+            "first.fields",
             _concatenated(parts["block"]).alias("block"),
-            status.otherwise(OK).alias("status"),
-            F.explode(F.array_repeat(first["file"], copies.cast("int"))).alias("file"),
+            status.alias("status"),
+            F.explode(F.array_repeat("first.file", "copies")).alias("file"),
         )
     )
 
