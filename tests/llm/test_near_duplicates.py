@@ -122,10 +122,13 @@ def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     )
 
 
-def test_the_sample_against_all_pairs(spark, medium_fleet):
+def test_the_sample_against_all_pairs_after_all_shuffle_files_are_lost(spark, medium_fleet):
     docs = sorted(sample(medium_fleet, "documents"), key=lambda doc: doc["doc_id"])
     expected = [docs[at]["doc_id"] for at in classes_by_brute_force([doc["text"] for doc in docs])]
-    found = in_order(queries.near_duplicate_classes(spark, medium_fleet))
+    classes = queries.near_duplicate_classes(spark, medium_fleet)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    found = in_order(classes)
     assert [(row.class_id, row.class_size) for row in found] == [
         (c, expected.count(c)) for c in expected
     ]
