@@ -5,11 +5,14 @@ and not the article's. Differencing cannot see an advert that changes from page
 line that two articles happen to share, so what the markup says outright is applied on top.
 """
 
+import json
 import re
+import zlib
 from collections.abc import Sequence
+from hashlib import blake2b
 from os.path import commonprefix
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.core.frames import unpacked, unused_name
@@ -17,7 +20,7 @@ from milepost.llm.batches import value_udf
 from milepost.llm.columns import text_or_empty
 from milepost.llm.neighbours import with_neighbours
 from milepost.llm.web.alignment import common_positions
-from milepost.llm.web.markup import LINE_TYPE, Line, read_page
+from milepost.llm.web.markup import Line, read_page
 
 COPY_SHARE = 0.8
 
@@ -42,32 +45,40 @@ def extract_main_text(pages: DataFrame, reach: int = 2) -> DataFrame:
     """
     url = text_or_empty("url")
     host, path = F.lower(F.regexp_extract(url, _URL, 1)), F.regexp_extract(url, _URL, 2)
-    read = value_udf(read_page, f"title string, lines array<{LINE_TYPE}>")
+    parsed = value_udf(_parse, "heading long, hashes array<long>, lines binary")
     rows = pages.select(
         F.struct("*").dropFields("html").alias("row"),
         F.struct(host.alias("host"), path.alias("path"), url.alias("url")).alias("address"),
         F.concat_ws(" ", host, path, url, "page_id").alias("key"),
-        read(text_or_empty("html")).alias("page"),
+        parsed(text_or_empty("html")).alias("page"),
     )
+    outline = F.struct("address.*", "page.heading", "page.hashes")
+    rows = rows.select("row", "key", "page.lines", outline.alias("outline"))
     steps = [sign * step for step in range(1, reach + 1) for sign in (1, -1)]
-    outlined = rows.withColumn("outline", _outline(F.col("address"), F.col("page"))).drop("address")
-    paired = with_neighbours(outlined, F.col("outline"), steps, F.xxhash64("outline"))
+    paired = with_neighbours(rows, F.col("outline"), steps, F.xxhash64("outline"))
 
     result = unused_name(pages, "_extracted")
-    extracted = value_udf(_difference, _RESULT)("page.lines", "outline", "neighbours")
+    extracted = value_udf(_difference, _RESULT)("lines", "outline", "neighbours")
     return unpacked(paired.select("row.*", extracted.alias(result)), result)
 
 
-def _outline(address: Column, page: Column) -> Column:
-    """What a neighbour needs to know: a page's address, heading and the hashes of its lines."""
-    headlines = F.filter(page["lines"], lambda line: line["is_headline"])["text"]
-    heading = F.nullif(F.concat_ws("", page["title"], headlines), F.lit(""))
-    hashes = F.transform(page["lines"], lambda line: F.xxhash64(line["text"]))
-    return address.withField("heading", F.md5(heading)).withField("hashes", hashes)
+def _parse(html: str) -> tuple[int | None, list[int], bytes]:
+    """The hashes of a page's heading and lines, which its neighbours need, and the lines packed.
+
+    Packed, they cross the shuffle in far fewer bytes than rows of Spark would take.
+    """
+    title, lines = read_page(html)
+    heading = title + "".join(line.text for line in lines if line.is_headline)
+    packed = zlib.compress(json.dumps(lines, ensure_ascii=False).encode(), level=3)
+    return _hash(heading) if heading else None, [_hash(line.text) for line in lines], packed
+
+
+def _hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), signed=True)
 
 
-def _difference(fields: list[dict], page: dict, neighbours: list[dict | None]) -> tuple:
-    lines = [Line(**line) for line in fields]
+def _difference(packed: bytes, page: dict, neighbours: list[dict | None]) -> tuple:
+    lines = [Line(*fields) for fields in json.loads(zlib.decompress(packed))]
     partner, shared = _nearest_partner(lines, page, neighbours)
     text = " ".join(lines[at].text for at in _article_lines(lines, shared))
     return text, len(text), partner, len(lines), len(shared)

@@ -74,11 +74,6 @@ class Line(NamedTuple):
     is_chrome: bool = False
 
 
-LINE_TYPE = """struct<text: string, slot: long, depth: int, joint: int, article: int,
-    in_main: boolean, is_prose: boolean, is_headline: boolean, is_link: boolean,
-    is_chrome: boolean>"""
-
-
 @dataclass(slots=True)
 class _Mark:
     """An element that looks like chrome. A ``doubtful`` one may be a wrapper of the whole page."""
