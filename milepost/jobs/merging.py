@@ -15,7 +15,7 @@ from milepost.core.joins import rows_absent_from
 from milepost.core.scratch import cached
 from milepost.fleet import Fleet
 from milepost.operators import corrections, uploads
-from milepost.sources.keyed_table import KeyedTable, by_month
+from milepost.sources.keyed_table import KeyedTable, by_bucket, by_month
 
 
 def readings_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -57,7 +57,7 @@ def merge_time_series(spark: SparkSession, source: str, output: str) -> DataFram
 def _ledger(table: KeyedTable) -> KeyedTable:
     schema = "upload_id bigint, dataset string, file_name string"
     folder = storage.join(table.folder, "_uploads")
-    return KeyedTable(table.spark, folder, schema, ["upload_id"], "upload_id div 10000000")
+    return KeyedTable(table.spark, folder, schema, ["upload_id"], by_bucket("upload_id"))
 
 
 def _all_uploads(table: KeyedTable, fleet: Fleet) -> DataFrame:
