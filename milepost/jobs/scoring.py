@@ -1,5 +1,7 @@
 """Fuel warnings and the two risk scores of a fleet, checked and published."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from milepost.core.frames import with_known
 from milepost.core.scratch import checkpointed
 from milepost.errors import RowCountError
 from milepost.fleet import Fleet
-from milepost.jobs.support import publish, report
+from milepost.jobs.support import report, run_together
 from milepost.operators import alerts, audits, baselines, composite, locations, risk_factor
 from milepost.sources.catalog import table_sink
 from milepost.sources.csv_files import csv_scan_typed, csv_sink
@@ -22,9 +24,7 @@ def export_fuel_warnings(
     Replaces the CSV export ``fuel_warnings`` in the output folder, and returns its rows.
     """
     warnings = checked_fuel_warnings(Fleet.from_folder(spark, source))
-    csv_sink(warnings, storage.join(output, "fuel_warnings"), single_file=single_file)
-    report(alerts.alert_distribution(warnings), output, "alert_distribution", single_file)
-    return warnings
+    return _exported(warnings, "fuel_warnings", alerts.alert_distribution, output, single_file)
 
 
 def export_comprehensive_risk(
@@ -46,9 +46,7 @@ def export_comprehensive_risk(
     else:
         warnings = csv_scan_typed(spark, warnings_export, alerts.WARNINGS_SCHEMA, multiline)
     risk = checked_comprehensive_risk(fleet, warnings)
-    csv_sink(risk, storage.join(output, "comprehensive_risk"), single_file=single_file)
-    report(risk_factor.risk_summary(risk), output, "risk_summary", single_file)
-    return risk
+    return _exported(risk, "comprehensive_risk", risk_factor.risk_summary, output, single_file)
 
 
 def explain_driver(spark: SparkSession, source: str, driverid: str) -> DataFrame:
@@ -65,10 +63,8 @@ def publish_risk_scores(
     Replaces the table and the CSV export ``driver_risk_scores``, and returns the stored rows.
     """
     scores = composite_scores(Fleet.from_catalog(spark, database))
-    stored = publish(scores, "driver_risk_scores", database, output, single_file)
-    summary = composite.composite_score_summary(stored)
-    report(summary, output, "composite_score_summary", single_file)
-    return stored
+    name, summary = "driver_risk_scores", composite.composite_score_summary
+    return _exported(table_sink(scores, database, name), name, summary, output, single_file)
 
 
 def publish_driver_reviews(spark: SparkSession, database: str) -> DataFrame:
@@ -130,6 +126,22 @@ def checked_comprehensive_risk(fleet: Fleet, warnings: DataFrame) -> DataFrame:
     )
 
 
+def _exported(
+    df: DataFrame,
+    name: str,
+    summary: Callable[[DataFrame], DataFrame],
+    output: str,
+    single_file: bool,
+) -> DataFrame:
+    """Export computed rows and, side by side, report a summary of them under that one's name."""
+    tasks = [
+        lambda: csv_sink(df, storage.join(output, name), single_file=single_file),
+        lambda: report(summary(df), output, summary.__name__, single_file),
+    ]
+    run_together(df.sparkSession, tasks)
+    return df
+
+
 def _checked(result: DataFrame, base: DataFrame, **attached: tuple[DataFrame, str]) -> DataFrame:
     """Compute ``result``, and stop unless it has as many rows as the ``base`` it was joined onto.
 

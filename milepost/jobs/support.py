@@ -18,7 +18,7 @@ log = logging.getLogger("milepost")
 
 T = TypeVar("T")
 
-_CONCURRENT_ACTIONS = 4
+_CONCURRENT_ACTIONS = 8
 
 
 @contextmanager

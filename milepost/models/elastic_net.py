@@ -101,5 +101,6 @@ class ElasticNet:
 
 
 def _mean_products(df: DataFrame, columns: Sequence[str]) -> np.ndarray:
-    [means] = df.selectExpr(*(f"avg(`{a}` * `{b}`)" for a in columns for b in columns)).collect()
-    return np.reshape(list(means), (len(columns), len(columns)))
+    factors = df.select(*columns, F.posexplode(F.array(*columns)).alias("row", "factor"))
+    means = factors.groupBy("row").agg(*(F.avg(F.col("factor") * F.col(name)) for name in columns))
+    return np.array(sorted(means.collect()))[:, 1:]
