@@ -24,7 +24,7 @@ def encode(docs: DataFrame, model_path: str | Path | None = None, text: str = "t
     The ids are those that SentencePiece gives, without marks for beginning and end. They are
     lossless if decoding them gives the text back. That fails where the model normalises, and for
     the character U+2581, which every such model reads as a space. Null and empty texts get no ids
-    and are lossless. The names of special tokens are ordinary text.
+    and are lossless. The names of control pieces are ordinary text; user-defined pieces are found.
     """
     model = read_model(model_path)
     encoder, decoder = _Encoder(model), _Decoder(model)

@@ -9,6 +9,9 @@ Three machines are composed with the input, each expanded only where the input l
 A unigram model puts its costs on the lexicon and needs no grammar. A BPE model has no additive
 costs, but a sequence of pieces is its encoding exactly if every two neighbours, merged on their
 own, come out as those two. Its grammar gives such pairs the weight 0 and all others infinity.
+
+User-defined pieces, such as chat markers, pass the normaliser unchanged. In a unigram model they
+are arcs of low cost. A BPE model takes them from the left, longest first, and never merges them.
 """
 
 import re
@@ -24,18 +27,23 @@ from milepost.llm.tokens.vocabularies import SPACE_MARK, PieceModel
 
 # What a unigram model charges for an unknown character, on top of its rarest piece.
 _UNKNOWN_PENALTY = 10.0
+_NO_MATCH = r"[^\s\S]"
 
 
 class Normaliser:
     """The model's character rules, longest first, and its treatment of spaces."""
 
     def __init__(self, model: PieceModel):
-        self.rules, self.squeezes = model.rules, model.squeezes_spaces
+        self.squeezes = model.squeezes_spaces
         self.prefix = " " if model.adds_space else ""
+        kept = tuple(piece.replace(" ", SPACE_MARK) for piece in model.user_defined)
+        rules = {old: new for old, new in model.rules.items() if not old.startswith(kept)}
+        self.rules = rules and rules | {piece: piece for piece in kept}
         self.reach = max(map(len, self.rules), default=0)
-        alone = _any_of(source for source in self.rules if len(source) == 1)
-        following = _any_of({symbol for source in self.rules for symbol in source[1:]})
-        self.affected = re.compile(f"(?s).?{following}+|{alone}")
+        alone = _any_of(source for source in rules if len(source) == 1)
+        following = _any_of({symbol for source in rules for symbol in source[1:]})
+        steps = _longest_of(kept), f".(?={following})", following, alone
+        self.affected = re.compile(f"(?s)(?:{'|'.join(steps)})++")
 
     def __call__(self, text: str) -> str:
         """The normalised text, with plain spaces where the model has its space mark."""
@@ -102,6 +110,7 @@ class Transducer:
         self.model, self.normalise = model, Normaliser(model)
         self.grammar = Memo(MergeGrammar(model.scores).weight if model.is_bpe else lambda _: 0.0)
         self.fallback_cost = 0.0 if model.is_bpe else _UNKNOWN_PENALTY - min(model.scores.values())
+        self.unmerged = re.compile(f"({_longest_of(model.user_defined if model.is_bpe else [])})")
         self.alphabet = frozenset(piece for piece in model.ids if len(piece) == 1)
         self.lexicon = ahocorasick.Automaton()
         for piece, score in model.scores.items():
@@ -115,10 +124,16 @@ class Transducer:
             self.spanned[pair] = True
 
     def shortest_path(self, stretch: str) -> list[int]:
-        """The ids on the cheapest path through a stretch of normalised text.
-
-        One state per position is enough, since a BPE model has one encoding of each prefix.
-        """
+        """The ids on the cheapest path through a stretch of normalised text."""
+        if not self.model.user_defined:
+            return self._search(stretch)
+        ids = []
+        for place, part in enumerate(self.unmerged.split(stretch)):
+            ids += [self.model.ids[part]] if place % 2 else self._search(part)
+        return ids
+
+    def _search(self, stretch: str) -> list[int]:
+        """One state per position is enough, since a BPE model has one encoding of each prefix."""
         arcs = self.lexicon.iter(stretch)
         if not self.alphabet.issuperset(stretch):
             fallbacks = (
@@ -149,4 +164,8 @@ class Transducer:
 
 def _any_of(symbols: Iterable[str]) -> str:
     escaped = "".join(map(re.escape, sorted(symbols)))
-    return f"[{escaped}]" if escaped else r"[^\s\S]"
+    return f"[{escaped}]" if escaped else _NO_MATCH
+
+
+def _longest_of(pieces: Iterable[str]) -> str:
+    return "|".join(map(re.escape, sorted(pieces, key=len, reverse=True))) or _NO_MATCH

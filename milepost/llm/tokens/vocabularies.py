@@ -17,6 +17,8 @@ MAX_FILE_BYTES = 32 << 20
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 _Type = ModelProto.SentencePiece.Type
+# What a unigram model awards a user-defined piece for each byte after its first.
+_USER_DEFINED_BONUS = 0.1
 
 
 @dataclass(frozen=True)
@@ -24,13 +26,15 @@ class PieceModel:
     """A SentencePiece model as plain data, with spaces where the file has its space mark.
 
     ``surfaces`` has the bytes that each id decodes to. ``ids`` and ``scores`` are those of the
-    ordinary pieces, and ``byte_ids`` is empty unless the model falls back on bytes.
+    pieces that text can spell, the ``user_defined`` ones among them. ``byte_ids`` is empty unless
+    the model falls back on bytes.
     """
 
     is_bpe: bool
     surfaces: list[bytes]
     ids: dict[str, int]
     scores: dict[str, float]
+    user_defined: list[str]
     byte_ids: dict[int, int]
     unknown_id: int
     rules: dict[str, str]
@@ -54,13 +58,18 @@ def read_model(path: str | Path | None = None) -> PieceModel:
     if trainer.treat_whitespace_as_suffix or not normaliser.escape_whitespaces:
         raise ValueError("only models that mark spaces before words are supported")
 
-    surfaces, ids, scores, byte_ids = [], {}, {}, {}
+    surfaces, ids, scores, user_defined, byte_ids = [], {}, {}, [], {}
     for number, piece in enumerate(proto.pieces):
         text = piece.piece.replace(SPACE_MARK, " ")
         match piece.type:
             case _Type.NORMAL:
                 ids[text], scores[text] = number, piece.score
                 surfaces.append(text.encode())
+            case _Type.USER_DEFINED:
+                ids[text] = number
+                scores[text] = _USER_DEFINED_BONUS * (len(piece.piece.encode()) - 1)
+                user_defined.append(text)
+                surfaces.append(text.encode())
             case _Type.BYTE:
                 byte_ids[byte := int(text.strip("<>"), 16)] = number
                 surfaces.append(bytes([byte]))
@@ -69,7 +78,7 @@ def read_model(path: str | Path | None = None) -> PieceModel:
             case _Type.CONTROL:
                 surfaces.append(b"")
             case _:
-                raise ValueError("user-defined and unused pieces are not supported")
+                raise ValueError("unused pieces are not supported")
 
     rules = {}
     if normaliser.precompiled_charsmap:
@@ -79,6 +88,7 @@ def read_model(path: str | Path | None = None) -> PieceModel:
         surfaces=surfaces,
         ids=ids,
         scores=scores,
+        user_defined=user_defined,
         byte_ids=byte_ids,
         unknown_id=trainer.unk_id,
         rules=rules,

@@ -1,5 +1,7 @@
 """The transducer against SentencePiece, and the counting automaton against greedy matching."""
 
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -22,7 +24,10 @@ TEXTS = [
     "def f(x):\n" + " " * 37 + "return x ** 12345",
     "ﬁ Ａ ½ \N{NO-BREAK SPACE} 𝔘𝔘 \N{OGHAM LETTER BEITH}\U000e0100\U000e0101 한국어",
     "a" * 5001 + "-" * 300,
+    "<turn>Sing <sep>along<turn>|<turn",
 ]
+# One is the start of another, one follows a space, and two would be rewritten by NFKC.
+USER_PIECES = ["<turn>", "<turn>|", "▁<sep>", "ing", "ＡＢ", "½"]
 
 
 @pytest.fixture(scope="module")
@@ -59,7 +64,30 @@ def without_bytes_or_prefix(model: ModelProto) -> None:
     model.trainer_spec.byte_fallback = model.normalizer_spec.add_dummy_prefix = False
 
 
-@pytest.mark.parametrize("change", [id, as_unigram, with_normalisation, without_bytes_or_prefix])
+def with_user_pieces(model: ModelProto) -> None:
+    known = {piece.piece: piece for piece in model.pieces}
+    for text in USER_PIECES:
+        piece = known.get(text) or model.pieces.add(piece=text)
+        piece.type = ModelProto.SentencePiece.USER_DEFINED
+
+
+@pytest.mark.parametrize("change", [id, as_unigram, with_normalisation])
+def test_user_defined_pieces_are_found_as_sentencepiece_finds_them(tmp_path, change):
+    model = ModelProto.FromString(vocabularies.default_model_path().read_bytes())
+    change(model)
+    with_user_pieces(model)
+    path = tmp_path / "changed.model"
+    path.write_bytes(model.SerializeToString())
+    expected = SentencePieceProcessor(model_file=str(path))
+    own = Transducer(vocabularies.read_model(path))
+    rng, parts = random.Random(1), [*USER_PIECES, *"<>| Ａﬁe\u0301\u0338", "turn", "str"]
+    for text in ("".join(rng.choices(parts, k=rng.randint(1, 8))) for _ in range(3000)):
+        assert own.shortest_path(own.normalise(text)) == expected.encode(text), text
+
+
+@pytest.mark.parametrize(
+    "change", [id, as_unigram, with_normalisation, without_bytes_or_prefix, with_user_pieces]
+)
 def test_ids_and_decoding_equal_those_of_sentencepiece(spark, tmp_path, change):
     model = ModelProto.FromString(vocabularies.default_model_path().read_bytes())
     change(model)
@@ -91,9 +119,9 @@ def test_odd_ids_decode(spark, processor):
 
 def test_a_model_with_other_features_is_refused(tmp_path):
     model = ModelProto.FromString(vocabularies.default_model_path().read_bytes())
-    model.pieces[300].type = ModelProto.SentencePiece.USER_DEFINED
+    model.pieces[300].type = ModelProto.SentencePiece.UNUSED
     (tmp_path / "m").write_bytes(model.SerializeToString())
-    with pytest.raises(ValueError, match="user-defined"):
+    with pytest.raises(ValueError, match="unused"):
         vocabularies.read_model(tmp_path / "m")
 
 
