@@ -2,10 +2,12 @@
 
 Below the root lie sections, paragraphs and, as leaves, sentences. A paragraph is a line with the
 blank lines after it. A section ends before a heading, and otherwise after about one paragraph in
-eight, picked by its hash, so that an insertion moves no border but the nearest.
+eight, picked by its hash, so that an insertion moves no border but the nearest. In the same way,
+text that runs on without a full stop, such as a list or a log, is cut into phrases after words.
 """
 
 import re
+import zlib
 from bisect import bisect_right
 from collections import Counter
 from hashlib import blake2b
@@ -18,9 +20,13 @@ from milepost.llm.columns import text_or_empty
 
 DIGEST_BYTES = 16
 SECTION_PARAGRAPHS = 8
+PHRASE_WORDS = 8
+MIN_PHRASE_CHARS = 32
+MAX_LEAF_CHARS = 256
 
 _PARAGRAPH = re.compile(r"[^\n]*+(?:\n(?:[^\S\n]*+\n)*+)|[^\n]++")
 _SENTENCE = re.compile(r"(?:[^.!?。]++|[.!?](?!\s))*+[.!?。]\s*+|(?s:.++)")
+_WORD = re.compile(r"\S{1,64}+\s?|\s{1,64}+")
 _HEADING = re.compile(r"#{1,6} ")
 
 _TREE = "root string, levels array<struct<digests: binary, ends: array<int>>>"
@@ -55,7 +61,7 @@ def merkle_tree(text: str) -> dict:
     sentences, leaves, paragraphs, sections = [], [], [], []
     lines = _PARAGRAPH.findall(text)
     for line in lines:
-        parts = _SENTENCE.findall(line)
+        parts = _leaves(line)
         hashed = [_digest(b"sentence", part.encode()) for part in parts]
         paragraphs.append(_digest(b"paragraph", b"".join(hashed)))
         sentences += parts
@@ -95,6 +101,27 @@ def compare_trees(old: dict | None, new: dict | None) -> dict | None:
     return {"equal": False, "likeness": likeness, "removed": removed, "added": added}
 
 
+def _leaves(line: str) -> list[str]:
+    sentences = _SENTENCE.findall(line)
+    if max(map(len, sentences)) <= MAX_LEAF_CHARS:
+        return sentences
+    return [phrase for sentence in sentences for phrase in _phrases(sentence)]
+
+
+def _phrases(sentence: str) -> list[str]:
+    """A sentence whole if it fits a leaf, and otherwise cut after words that their hash picks."""
+    if len(sentence) <= MAX_LEAF_CHARS:
+        return [sentence]
+    phrases, ended = [], True
+    for word in _WORD.findall(sentence):
+        if ended or len(phrases[-1]) + len(word) > MAX_LEAF_CHARS:
+            phrases.append("")
+        phrases[-1] += word
+        is_picked = zlib.crc32(word.encode()) % PHRASE_WORDS == 0
+        ended = is_picked and len(phrases[-1]) >= MIN_PHRASE_CHARS
+    return phrases
+
+
 def _digest(level: bytes, content: bytes) -> bytes:
     return blake2b(level + b":" + content, digest_size=DIGEST_BYTES).digest()
 

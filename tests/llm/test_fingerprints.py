@@ -1,16 +1,20 @@
 """Merkle trees: equality by the root, and edits by the branches."""
 
+from itertools import pairwise
+
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from milepost.llm.fingerprints import (
+    MAX_LEAF_CHARS,
     compare_fingerprints,
     compare_trees,
     merkle_tree,
     with_fingerprints,
 )
 from tests.compare import column
-from tests.llm.made_up import prose
+from tests.llm.made_up import prose, words
 from tests.made_up_fleet import frame
 
 TEXT = st.text("a.! \n\r#。😀", max_size=14)
@@ -45,6 +49,26 @@ def test_edits_are_located_to_the_sentence():
     assert comparison["likeness"] == 1 - (len(sentence) + 25) / (len(old) + len(new))
 
 
+def test_an_insertion_is_located_in_a_text_without_full_stops():
+    listed = words(3000, "list")
+    old, new = " ".join(listed), " ".join([*listed[:900], "inserted", *listed[900:]])
+    comparison = compare_trees(merkle_tree(old), merkle_tree(new))
+    [(start, end)] = comparison["added"]
+    assert "inserted" in new[start:end] and end - start <= 2 * MAX_LEAF_CHARS
+    assert comparison["likeness"] > 0.97
+
+
+@pytest.mark.parametrize("unit", ["x", " ", "again ", "東京", "a" * 70 + "\t\t"])
+def test_leaves_are_bounded_whatever_runs_on(unit):
+    text = unit * 5000
+    ends = merkle_tree(text)["levels"][-1]["ends"]
+    assert ends[-1] == len(text)
+    assert all(0 < end - start <= MAX_LEAF_CHARS for start, end in pairwise([0, *ends]))
+    half_edited = text[: len(text) // 2].ljust(len(text), "-")
+    likeness = compare_trees(merkle_tree(text), merkle_tree(half_edited))["likeness"]
+    assert 0.44 < likeness <= 0.5
+
+
 def test_an_insertion_changes_only_the_section_around_it():
     def sections(text: str) -> set[bytes]:
         digests = merkle_tree(text)["levels"][0]["digests"]
