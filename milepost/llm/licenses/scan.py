@@ -30,10 +30,11 @@ def find_licenses(
 ) -> DataFrame:
     """Add the ``licenses`` of each text, best first, and the name of the best as ``license``.
 
-    Each has its ``license``, ``dice``, ``start`` and ``end``. The passages compared are every
-    sentence, every run of up to ``run_length`` lines or paragraphs, and the whole text. Case and
-    punctuation are ignored. A licence is listed once, and not where a better match overlaps it;
-    ties go to the earlier and shorter passage, and then to the smaller name.
+    Each has its ``license``, ``dice``, ``start`` and ``end``. The passages compared are every run
+    of up to ``run_length`` sentences, lines or paragraphs, and the whole text, so a licence is also
+    found in a text that has lost its line breaks. Case and punctuation are ignored. A licence is
+    listed once, and not where a better match overlaps it; ties go to the earlier and shorter
+    passage, and then to the smaller name.
 
     ``templates`` has ``license`` and ``text``, and defaults to ``common_licenses``. Its rows
     without a name or without two words are ignored. Texts without a match, null and empty ones
@@ -180,7 +181,7 @@ def _runs(sentences: Column, words: Column, run_length: int) -> Column:
 
     starts = indices(sentences)
     return F.concat(
-        between(starts, 1),
+        between(starts, run_length),
         between(F.filter(starts, begins_line), run_length),
         between(F.filter(starts, follows_blank_line), run_length),
         between(F.array(), 1),

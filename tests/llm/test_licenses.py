@@ -28,6 +28,12 @@ CASES = {
     "a comment of many lines": (
         f"{prose(90, 3)}\n/*\n{COMMENTED_MIT}\n */\n{prose(90, 4)}", ["MIT"]
     ),
+    **{
+        f"{name} in a text without line breaks": (
+            " ".join(f"{prose(60, 5)} {TEXTS[name]} {prose(60, 6)}".split()), [name]
+        )
+        for name in ("MIT", "BSD-3-Clause", "Apache-2.0", "GPL-3.0")
+    },
     "a holder filled in": (
         TEXTS["BSD-3-Clause"].replace("copyright holder", "Acme"), ["BSD-3-Clause"]
     ),
