@@ -3,6 +3,7 @@
 import atexit
 import shutil
 import tempfile
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -13,6 +14,9 @@ from milepost.errors import ConfigurationError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Steps that run side by side must not each choose a folder of their own.
+_CHOOSING = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -22,15 +26,19 @@ def shared_folder(spark: SparkSession) -> str:
     required.
     """
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
-    if not folder:
-        if not context.master.startswith("local"):
-            raise ConfigurationError(f"set {CHECKPOINT_SETTING} to a folder that executors share")
-        folder = tempfile.mkdtemp(prefix="milepost-")
-        atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    if not in_use:
-        context.setCheckpointDir(folder)
+    with _CHOOSING:
+        in_use = context.getCheckpointDir()
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use or _local_folder(context.master)
+        if not in_use:
+            context.setCheckpointDir(folder)
+    return folder
+
+
+def _local_folder(master: str) -> str:
+    if not master.startswith("local"):
+        raise ConfigurationError(f"set {CHECKPOINT_SETTING} to a folder that executors share")
+    folder = tempfile.mkdtemp(prefix="milepost-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
     return folder
 
 
