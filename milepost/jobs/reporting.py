@@ -87,12 +87,13 @@ def rebuild_time_series(
     Replaces the table ``trucks_time_series`` once the new rows are all written. Returns its rows.
     """
     series = table_sink(Fleet.from_catalog(spark, database).series, database, "trucks_time_series")
-    log.info("trucks_time_series holds %d rows", series.count())
 
     def deliver(name: str) -> None:
         _deliver(checkpointed(TREND_REPORTS[name](series)), output, name, single_file)
 
-    run_together(spark, [partial(deliver, name) for name in TREND_REPORTS])
+    deliveries = [partial(deliver, name) for name in TREND_REPORTS]
+    rows, *_ = run_together(spark, [series.count, *deliveries])
+    log.info("trucks_time_series holds %d rows", rows)
     return series
 
 
