@@ -7,6 +7,7 @@ text that runs on without a full stop, such as a list or a log, is cut into phra
 """
 
 import re
+import struct
 import zlib
 from bisect import bisect_right
 from collections import Counter
@@ -56,16 +57,38 @@ def compare_fingerprints(old: Column | str, new: Column | str) -> Column:
     return value_udf(compare_trees, _COMPARISON)(old, new)
 
 
-def merkle_tree(text: str) -> dict:
-    """The tree of one text."""
-    sentences, leaves, paragraphs, sections = [], [], [], []
+def compare_versions(text: Column | str, *others: Column | str) -> Column:
+    """The ``root`` of a text, and for its other ``versions`` each one's root and comparison.
+
+    The results are those of ``compare_fingerprints``, with null texts as empty ones. But the trees
+    never leave the task, and a paragraph that versions share is hashed once.
+    """
+    ddl = f"root string, versions array<struct<root string, {_COMPARISON}>>"
+    return value_udf(compare_texts, ddl)(*map(text_or_empty, (text, *others)))
+
+
+def compare_texts(*texts: str) -> dict:
+    """Build the trees of some texts, and compare the first with each of the others."""
+    branches = {}
+    first, *others = (merkle_tree(text, branches) for text in texts)
+    versions = [{"root": tree["root"]} | compare_trees(first, tree) for tree in others]
+    return {"root": first["root"], "versions": versions}
+
+
+def merkle_tree(text: str, branches: dict | None = None) -> dict:
+    """The tree of one text. The branches of its paragraphs are kept in ``branches`` for reuse."""
+    branches = {} if branches is None else branches
+    lengths, leaves, paragraphs, sections = [], [], [], []
     lines = _PARAGRAPH.findall(text)
     for line in lines:
-        parts = _leaves(line)
-        hashed = [_digest(b"sentence", part.encode()) for part in parts]
-        paragraphs.append(_digest(b"paragraph", b"".join(hashed)))
-        sentences += parts
-        leaves += hashed
+        if line not in branches:
+            parts = _leaves(line)
+            hashed = b"".join([_digest(b"sentence", part.encode()) for part in parts])
+            branches[line] = _digest(b"paragraph", hashed), hashed, list(map(len, parts))
+        digest, hashed, sizes = branches[line]
+        paragraphs.append(digest)
+        leaves.append(hashed)
+        lengths += sizes
 
     line_ends, section_ends, first = list(accumulate(map(len, lines))), [], 0
     for stop, (digest, end) in enumerate(zip(paragraphs, line_ends), 1):
@@ -77,7 +100,7 @@ def merkle_tree(text: str) -> dict:
     levels = (
         (sections, section_ends),
         (paragraphs, line_ends),
-        (leaves, list(accumulate(map(len, sentences)))),
+        (leaves, list(accumulate(lengths))),
     )
     return {
         "root": _digest(b"root", b"".join(sections)).hex(),
@@ -93,6 +116,8 @@ def compare_trees(old: dict | None, new: dict | None) -> dict | None:
         return {"equal": True, "likeness": 1.0, "removed": [], "added": []}
 
     removed, added = ([(0, end) for end in tree["levels"][0]["ends"][-1:]] for tree in (old, new))
+    if _leaf_digests(old).isdisjoint(_leaf_digests(new)):
+        return {"equal": False, "likeness": 0.0, "removed": removed, "added": added}
     whole = _length(removed + added)
     for old_level, new_level in zip(old["levels"], new["levels"]):
         old_nodes, new_nodes = _nodes(old_level, removed), _nodes(new_level, added)
@@ -126,6 +151,10 @@ def _digest(level: bytes, content: bytes) -> bytes:
     return blake2b(level + b":" + content, digest_size=DIGEST_BYTES).digest()
 
 
+def _leaf_digests(tree: dict) -> set[tuple[bytes]]:
+    return set(struct.iter_unpack(f"{DIGEST_BYTES}s", tree["levels"][-1]["digests"]))
+
+
 def _nodes(level: dict, spans: list[tuple[int, int]]) -> list[_Node]:
     """The digest, start and end of the level's nodes within the spans."""
     digests, bounds = level["digests"], [0, *level["ends"]]

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from milepost.llm.fingerprints import (
     MAX_LEAF_CHARS,
     compare_fingerprints,
+    compare_texts,
     compare_trees,
     merkle_tree,
     with_fingerprints,
@@ -37,6 +38,14 @@ def test_each_level_covers_the_text_and_refines_the_one_above(text):
     assert set(sections) <= set(paragraphs) <= set(sentences)
 
 
+@settings(database=None, derandomize=True, deadline=None, max_examples=200)
+@given(TEXT, TEXT)
+def test_shared_branches_change_no_result(old, more):
+    first, second = merkle_tree(old), merkle_tree(old + more)
+    version = {"root": second["root"]} | compare_trees(first, second)
+    assert compare_texts(old, old + more) == {"root": first["root"], "versions": [version]}
+
+
 def test_edits_are_located_to_the_sentence():
     old = prose(600, 1)
     sentence = old.split("\n")[70].split(". ")[1] + ". "
