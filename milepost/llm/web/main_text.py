@@ -10,19 +10,17 @@ import re
 import zlib
 from collections.abc import Sequence
 from hashlib import blake2b
-from os.path import commonprefix
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.core.frames import unpacked, unused_name
+from milepost.core.joins import join_lookup
+from milepost.core.scratch import stored
 from milepost.llm.batches import value_udf
 from milepost.llm.columns import text_or_empty
-from milepost.llm.neighbours import with_neighbours
-from milepost.llm.web.alignment import common_positions
 from milepost.llm.web.markup import Line, read_page
-
-COPY_SHARE = 0.8
+from milepost.llm.web.partners import find_partners
 
 _COMMENTS_HEADING = re.compile(
     r"(?i)(\d+ |readers?'? )?(comments|responses|replies)( \(\d+\)|:)?|leave a (comment|reply)"
@@ -31,74 +29,63 @@ _URL = r"(?s)^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?([^/?#]*)([^?#]*)"
 _RESULT = "text string, n_chars long, partner_url string, n_lines int, n_shared_lines int"
 
 
-def extract_main_text(pages: DataFrame, reach: int = 2) -> DataFrame:
+def extract_main_text(pages: DataFrame) -> DataFrame:
     """Replace the ``html`` of pages with a ``page_id`` and ``url`` by their main ``text``.
 
     Character references are decoded, white space becomes single spaces, and blocks are joined by
     one space. Also added are ``n_chars``, the ``partner_url`` that the page was compared with, its
     ``n_lines`` and the ``n_shared_lines`` among them.
 
-    The partner is the page with the longest common path among the ``reach`` pages on either side in
-    the host's URL order, unless that is a copy of the page. Without a partner, as for a null URL or
-    a host of one page, the markup decides alone. Null and empty pages give the empty text. Pages
-    are shuffled once, in even ranges of URLs however large a host is.
+    The partner is the nearest page in the host's URL order that is no copy of the page, however
+    many copies lie between; of the two sides, that with the longer common path. Without a partner,
+    as for a null URL or a host of one page and its copies, the markup decides alone. Null and empty
+    pages give the empty text. Pages are parsed once and stored, and the hashes of their lines are
+    shuffled in even ranges of URLs, however large a host is.
     """
     url = text_or_empty("url")
     host, path = F.lower(F.regexp_extract(url, _URL, 1)), F.regexp_extract(url, _URL, 2)
-    parsed = value_udf(_parse, "heading long, hashes array<long>, lines binary")
+    parsed = value_udf(_parse, "heading long, hashes array<long>, sizes array<int>, lines binary")
     rows = pages.select(
         F.struct("*").dropFields("html").alias("row"),
         F.struct(host.alias("host"), path.alias("path"), url.alias("url")).alias("address"),
         F.concat_ws(" ", host, path, url, "page_id").alias("key"),
         parsed(text_or_empty("html")).alias("page"),
     )
-    outline = F.struct("address.*", "page.heading", "page.hashes")
-    rows = rows.select("row", "key", "page.lines", outline.alias("outline"))
-    steps = [sign * step for step in range(1, reach + 1) for sign in (1, -1)]
-    paired = with_neighbours(rows, F.col("outline"), steps, F.xxhash64("outline"))
+    outline = F.struct("address.*", "page.heading", "page.hashes", "page.sizes").alias("outline")
+    rows = rows.select("row", "key", "page.lines", outline)
+    rows = stored(rows.withColumn("id", F.monotonically_increasing_id()))
+    partners = find_partners(rows.select("id", "key", "outline")).withColumn("pages", F.lit(1))
+    paired = join_lookup(rows, partners, "id", weight="pages", spread_by="id")
 
     result = unused_name(pages, "_extracted")
-    extracted = value_udf(_difference, _RESULT)("lines", "outline", "neighbours")
+    extracted = value_udf(_difference, _RESULT)("lines", "partner_url", "shared")
     return unpacked(paired.select("row.*", extracted.alias(result)), result)
 
 
-def _parse(html: str) -> tuple[int | None, list[int], bytes]:
-    """The hashes of a page's heading and lines, which its neighbours need, and the lines packed.
+def _parse(html: str) -> tuple[int | None, list[int], list[int], bytes]:
+    """The hashes of a page's heading and lines, the lines' sizes as text, and the lines packed.
 
-    Packed, they cross the shuffle in far fewer bytes than rows of Spark would take.
+    Packed, they take far fewer bytes than rows of Spark would.
     """
     title, lines = read_page(html)
     heading = title + "".join(line.text for line in lines if line.is_headline)
     packed = zlib.compress(json.dumps(lines, ensure_ascii=False).encode(), level=3)
-    return _hash(heading) if heading else None, [_hash(line.text) for line in lines], packed
+    hashes = [_hash(line.text) for line in lines]
+    sizes = [0 if line.is_chrome or line.is_link else len(line.text) for line in lines]
+    return _hash(heading) if heading else None, hashes, sizes, packed
 
 
 def _hash(text: str) -> int:
     return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), signed=True)
 
 
-def _difference(packed: bytes, page: dict, neighbours: list[dict | None]) -> tuple:
+def _difference(packed: bytes, partner: str | None, positions: list[int] | None) -> tuple:
     lines = [Line(*fields) for fields in json.loads(zlib.decompress(packed))]
-    partner, shared = _nearest_partner(lines, page, neighbours)
+    shared = set(positions or ())
     text = " ".join(lines[at].text for at in _article_lines(lines, shared))
     return text, len(text), partner, len(lines), len(shared)
 
 
-def _nearest_partner(
-    lines: Sequence[Line], page: dict, neighbours: list[dict | None]
-) -> tuple[str | None, set[int]]:
-    """The URL of the nearest neighbour that is no copy, and the lines shared with it."""
-    on_host = [other for other in neighbours if other and other["host"] == page["host"] != ""]
-    on_host.sort(key=lambda other: -len(commonprefix([other["path"], page["path"]])))
-    sizes = [0 if line.is_chrome or line.is_link else len(line.text) for line in lines]
-    for other in on_host:
-        shared = common_positions(page["hashes"], other["hashes"])
-        same_heading = page["heading"] is not None and page["heading"] == other["heading"]
-        if sum(sizes[at] for at in shared) < (COPY_SHARE if same_heading else 1) * sum(sizes):
-            return other["url"], shared
-    return None, set()
-
-
 def _article_lines(lines: Sequence[Line], shared: set[int]) -> list[int]:
     """The lines that stay: the page's own, within the element that holds the article.
 

@@ -84,6 +84,32 @@ def test_the_partner_is_the_nearest_page_of_the_host_that_is_no_copy(spark):
     assert found[1].text == found[2].text == " ".join(parts(1)[:3])
 
 
+@pytest.mark.parametrize(
+    ("session", "stamp"),
+    [("spark", ""), ("strained_spark", "<title>Story</title><p>Visit {}")],
+    ids=["copies", "near copies under one title"],
+)
+def test_every_page_in_a_long_run_of_copies_is_differenced(request, session, stamp):
+    story, other = (LAYOUTS["flat"].format(*parts(seed)) for seed in (1, 2))
+    pages = [(n, f"http://a.example/1?ref={n}", story + stamp.format(n)) for n in range(40)]
+    pages += [(40, "http://a.example/2", other)]
+    pages += [(n, f"http://b.example/1?ref={n}", story) for n in range(41, 50)]
+    given = frame(request.getfixturevalue(session), PAGES, *pages)
+    found = in_order(extract_main_text(given), "page_id")
+    assert {(row.partner_url, row.n_shared_lines) for row in found[:40]} == {(pages[40][1], 3)}
+    assert all(row.text.startswith(" ".join(parts(1)[:3])) for row in found[:40])
+    assert stamp or {row.text for row in found[:40]} == {" ".join(parts(1)[:3])}
+    assert {row.partner_url for row in found[41:]} == {None}
+
+
+def test_the_search_passes_any_number_of_pages_that_hold_the_whole_page(spark):
+    story, other = (LAYOUTS["flat"].format(*parts(seed)) for seed in (1, 2))
+    bodies = [other, *(f"{story}<p>{prose(9, n)}" for n in range(5)), story]
+    pages = [(n, f"http://a.example/{n}", body) for n, body in enumerate(bodies)]
+    last = in_order(extract_main_text(frame(spark, PAGES, *pages)), "page_id")[-1]
+    assert (last.partner_url, last.text) == (pages[0][1], " ".join(parts(1)[:3]))
+
+
 def test_a_paragraph_that_two_articles_share_stays(spark):
     pages = [
         (n, f"http://a.example/{n}", f"<article><p>Said twice.<p>Page {n}.</article>")
