@@ -12,29 +12,38 @@ from pyspark.sql import functions as F
 from milepost.core.frames import with_known
 from milepost.core.joins import MAX_BROADCAST_BYTES, measured_bytes
 from milepost.core.scratch import checkpointed
-from milepost.llm.columns import indices, let, offsets, text_digest, text_or_empty, with_findings
+from milepost.llm.columns import (
+    indices,
+    let,
+    offsets,
+    running,
+    text_digest,
+    text_or_empty,
+    with_findings,
+)
 from milepost.llm.licenses.templates import common_licenses
 
 # Spellings that count as the same word.
 SPELLINGS = {"licence": "license", "licenced": "licensed", "licences": "licenses", "https": "http"}
 
 _SENTENCE = r"(?!\z)(?:[^\n.!?]++|[.!?](?! ))*+(?:\n|[.!?] |\z)"
+_STRIDES = [1 << bit for bit in range(29, -1, -1)]
+_ROUNDING_MARGIN = 1e-3
 
 
 def find_licenses(
     docs: DataFrame,
     templates: DataFrame | None = None,
     threshold: float = 0.85,
-    run_length: int = 8,
     text: str = "text",
 ) -> DataFrame:
     """Add the ``licenses`` of each text, best first, and the name of the best as ``license``.
 
     Each has its ``license``, ``dice``, ``start`` and ``end``. The passages compared are every run
-    of up to ``run_length`` sentences, lines or paragraphs, and the whole text, so a licence is also
-    found in a text that has lost its line breaks. Case and punctuation are ignored. A licence is
-    listed once, and not where a better match overlaps it; ties go to the earlier and shorter
-    passage, and then to the smaller name.
+    of sentences or lines, however many, so a licence is found whether it is hard-wrapped or has
+    lost its line breaks. Case and punctuation are ignored. A licence is listed once, and not where
+    a better match overlaps it; ties go to the earlier and shorter passage, and then to the smaller
+    name.
 
     ``templates`` has ``license`` and ``text``, and defaults to ``common_licenses``. Its rows
     without a name or without two words are ignored. Texts without a match, null and empty ones
@@ -44,7 +53,7 @@ def find_licenses(
     index = _bigram_index(templates)
     ratio = threshold / (2 - threshold) * (1 - 1e-12)
 
-    passages = _passages(docs, text, index, ratio, run_length)
+    passages = _passages(docs, text, index, ratio)
     passage = ["digest", "copies", "start", "end", "size"]
     sizes = F.col("size"), F.col("template_size")
     matches = (
@@ -105,40 +114,41 @@ def _bigram_index(templates: DataFrame) -> DataFrame:
     return index
 
 
-def _passages(
-    docs: DataFrame, text: str, index: DataFrame, ratio: float, run_length: int
-) -> DataFrame:
-    """The passages of a size that suits some template, and with enough of the templates' words."""
+def _passages(docs: DataFrame, text: str, index: DataFrame, ratio: float) -> DataFrame:
+    """The passages of a size that suits some template, and with enough of the templates' words.
+
+    Those with the same start leave their row together, as the words of the longest and their ends.
+    """
     [(least, most, vocabulary)] = (
         index.select("template_size", F.explode(F.split("bigram", " ")).alias("word"))
         .agg(F.min("template_size"), F.max("template_size"), F.collect_set("word"))
         .collect()
     )
+    uses = _words_by_uses(index)
     sentences, words = F.col("sentences"), F.col("words")
 
-    def within(totals: str, run: Column) -> Column:
-        return F.col(totals)[_stop(run)] - F.col(totals)[_first(run)]
+    def runs_from(first: Column) -> Column:
+        stops = _stops(first, F.lit(least) * ratio, F.lit(most) / ratio, ratio)
+        varied = let(stops, lambda stops: _without_repetition(first, stops, uses, ratio))
+        return F.struct(first.alias("first"), varied.alias("stops"))
 
-    def could_match(run: Column) -> Column:
-        size = within("word_totals", run) - 1
-        has_words = within("known_totals", run) - 1 >= ratio * size
-        return has_words & size.between(F.lit(least) * ratio, F.lit(most) / ratio)
+    def passage(runs: Column, places: Column) -> Column:
+        def ending(stop: Column) -> Column:
+            return F.struct(places[stop].alias("end"), _size(runs["first"], stop).alias("size"))
 
-    def passage(run: Column, places: Column) -> Column:
-        own = F.transform(F.sequence(_first(run), _stop(run) - 1), lambda at: words[at])
         return F.struct(
-            places[_first(run)].alias("start"),
-            places[_stop(run)].alias("end"),
-            _respelt(F.flatten(own)).alias("words"),
+            places[runs["first"]].alias("start"),
+            _words_between(runs["first"], F.array_max(runs["stops"])).alias("words"),
+            F.transform(runs["stops"], ending).alias("ends"),
         )
 
     def count_known(some: Column) -> Column:
         return F.size(F.filter(some, lambda word: word.isin([*vocabulary, *SPELLINGS])))
 
     split = F.regexp_extract_all(text_or_empty(text), F.lit(_SENTENCE), 0)
-    candidates = F.array_distinct(F.filter(_runs(sentences, words, run_length), could_match))
+    candidates = F.transform(_firsts(ratio), runs_from)
     lengths = F.transform(sentences, lambda sentence: F.length(sentence))
-    passages = let(offsets(lengths), lambda at: F.transform("runs", lambda run: passage(run, at)))
+    passages = let(offsets(lengths), lambda at: F.transform("runs", lambda runs: passage(runs, at)))
     return (
         docs.select(text_digest(text).alias("digest"), split.alias("sentences"))
         .withColumn("words", F.transform(sentences, _words))
@@ -148,52 +158,94 @@ def _passages(
                 "known_totals": offsets(F.transform(words, count_known)),
             }
         )
-        .withColumn("runs", candidates)
+        .withColumn("runs", F.filter(candidates, lambda runs: F.size(runs["stops"]) > 0))
         .select("digest", F.inline(F.when(F.size("runs") > 0, passages)))
-        .groupBy("digest", "start", "end", "words")
+        .groupBy("digest", "start", "words", "ends")
         .agg(F.count("*").alias("copies"))
-        .withColumn("size", F.size("words") - 1)
+        .select("digest", "copies", "start", "words", F.inline("ends"))
+        .withColumn("words", F.slice(words, 1, F.col("size") + 1))
     )
 
 
-def _runs(sentences: Column, words: Column, run_length: int) -> Column:
-    """The passages of a text, each as one number that holds its ``_first`` and ``_stop`` sentence.
+def _words_by_uses(index: DataFrame) -> dict[int, list[str]]:
+    """The templates' words, by the most bigrams that they begin in any one template."""
+    return dict(
+        index.groupBy("license", "template", F.substring_index("bigram", " ", 1).alias("word"))
+        .agg(F.sum("template_count").alias("uses"))
+        .groupBy("word")
+        .agg(F.max("uses").alias("uses"))
+        .groupBy("uses")
+        .agg(F.collect_list("word"))
+        .collect()
+    )
 
-    Spark removes repeated numbers from an array by hashing, but structs by comparing all pairs.
+
+def _firsts(ratio: float) -> Column:
+    """The sentences from which some run has enough of the templates' words. Prose has few.
+
+    Of those that differ only by wordless sentences, the earliest would win the tie.
     """
 
-    def begins_line(at: Column) -> Column:
-        return F.get(sentences, at - 1).endswith("\n")
+    def viable(surplus: Column, best_ahead: Column) -> Column:
+        def opens(at: Column) -> Column:
+            has_words = best_ahead[at + 1] - surplus[at] >= 1 - ratio - _ROUNDING_MARGIN
+            return has_words & ((at == 0) | _follows_words(at))
+
+        return F.filter(indices(F.col("words")), opens)
+
+    def by_surplus(surplus: Column) -> Column:
+        best_ahead = F.reverse(running(F.reverse(surplus), F.greatest))
+        return let(best_ahead, lambda best_ahead: viable(surplus, best_ahead))
 
-    def follows_blank_line(at: Column) -> Column:
-        return begins_line(at) & begins_line(at - 1) & (F.size(F.get(words, at - 1)) == 0)
+    surplus = F.zip_with("known_totals", "word_totals", lambda known, total: known - ratio * total)
+    return let(surplus, by_surplus)
 
-    def between(inner_cuts: Column, longest: int) -> Column:
-        def runs(cuts: Column) -> Column:
-            def starting(first: Column, at: Column) -> Column:
-                stops = F.array(*(F.get(cuts, at + parts) for parts in range(1, longest + 1)))
-                shifted = F.shiftleft(first.cast("long"), 32)
-                return F.transform(F.array_compact(stops), lambda stop: shifted + stop)
 
-            return F.flatten(F.transform(cuts, starting))
+def _stops(first: Column, least: Column, most: Column, ratio: float) -> Column:
+    """Where runs from a sentence stop with ``least`` to ``most`` bigrams and enough known words."""
 
-        return let(F.concat(F.lit([0]), inner_cuts, F.array(F.size(sentences))), runs)
+    def advance(stop: Column, stride: Column) -> Column:
+        return F.when(_size(first, stop + stride) <= most, stop + stride).otherwise(stop)
 
-    starts = indices(sentences)
-    return F.concat(
-        between(starts, run_length),
-        between(F.filter(starts, begins_line), run_length),
-        between(F.filter(starts, follows_blank_line), run_length),
-        between(F.array(), 1),
+    def could_match(stop: Column) -> Column:
+        size, known = _size(first, stop), F.col("known_totals")
+        has_words = known[stop] - known[first] - 1 >= ratio * size
+        return has_words & (size >= least) & _follows_words(stop)
+
+    return F.filter(F.sequence(first, F.aggregate(F.lit(_STRIDES), first, advance)), could_match)
+
+
+def _without_repetition(
+    first: Column, stops: Column, uses: dict[int, list[str]], ratio: float
+) -> Column:
+    """The stops of runs that are not too long for what their distinct words can share.
+
+    However often a word is repeated, it begins no more shared bigrams than it does in a template.
+    """
+
+    def add_uses(total: Column, word: Column) -> Column:
+        counts = (F.when(word.isin(words), count) for count, words in sorted(uses.items()))
+        return total + F.coalesce(*counts, F.lit(0))
+
+    distinct = F.array_distinct(_words_between(first, F.array_max(stops)))
+    return let(
+        F.aggregate(distinct, F.lit(0), add_uses),
+        lambda shared: F.filter(stops, lambda stop: shared >= ratio * _size(first, stop)),
     )
 
 
-def _first(run: Column) -> Column:
-    return F.shiftright(run, 32).cast("int")
+def _size(first: Column, stop: Column) -> Column:
+    """The number of bigrams in a run of sentences, or null if it stops beyond the text."""
+    return F.get("word_totals", stop) - F.get("word_totals", first) - 1
+
+
+def _follows_words(at: Column) -> Column:
+    return F.size(F.get("words", at - 1)) > 0
 
 
-def _stop(run: Column) -> Column:
-    return run.bitwiseAND((1 << 32) - 1).cast("int")
+def _words_between(first: Column, stop: Column) -> Column:
+    own = F.transform(F.sequence(first, stop - 1), lambda at: F.col("words")[at])
+    return _respelt(F.flatten(own))
 
 
 def _best_matches(matches: DataFrame) -> DataFrame:

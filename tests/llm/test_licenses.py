@@ -4,7 +4,7 @@ import random
 import re
 import textwrap
 from collections import Counter
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -34,6 +34,16 @@ CASES = {
         )
         for name in ("MIT", "BSD-3-Clause", "Apache-2.0", "GPL-3.0")
     },
+    **{
+        f"{name} wrapped at {width} between lines of prose": (
+            f"{prose(60, 7)}\n{textwrap.fill(TEXTS[name], width)}\n{prose(60, 8)}", [name]
+        )
+        for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause")
+        for width in (20, 80)
+    },
+    "a notice spread over blank lines": (
+        ("\n" * 3000).join([prose(9, 9), "All", "rights", "reserved", prose(9, 10)]), [RESERVED]
+    ),
     "a holder filled in": (
         TEXTS["BSD-3-Clause"].replace("copyright holder", "Acme"), ["BSD-3-Clause"]
     ),
@@ -88,6 +98,31 @@ def test_pruning_loses_no_match(spark):
         assert all(match.dice == reached[match.license] for match in row.licenses)
 
 
+def test_the_best_of_all_runs_of_lines_is_found(spark):
+    rng = random.Random(6)
+    template = " ".join(rng.choices("abcdefgh", k=24))
+
+    def best(text: str) -> list[tuple]:
+        cuts = [0, *(line.end() for line in re.finditer("\n", text))]
+        wanted, reached = Counter(pairwise(template.split())), []
+        for start, end in combinations(cuts, 2):
+            if (score := dice(text[start:end], template)) >= 0.75:
+                own = Counter(pairwise(text[start:end].split()))
+                reached.append((own.total() - 3 * (own & wanted).total(), start, end, score))
+        return [("L", score, start, end) for _, start, end, score in sorted(reached)[:1]]
+
+    def edited() -> str:
+        inner = [rng.choice([word] * 14 + ["", f"{word} x"]) for word in template.split()]
+        words = [*rng.choices("abxyz", k=12), *inner, *rng.choices("abxyz", k=12)]
+        return "".join(word + rng.choice([" ", "\n", "\n", "\n\n"]) for word in words) + "\n"
+
+    texts = [edited() for _ in range(40)]
+    given = frame(spark, "license string, text string", ("L", template))
+    found = in_order(find_licenses(documents(spark, texts), given, 0.75))
+    assert any(row.licenses for row in found)
+    assert [row.licenses for row in found] == [best(text) for text in texts]
+
+
 def test_templates_from_files_or_none_at_all(spark, tmp_path):
     (tmp_path / "Own-1.0.txt").write_text("Use this as you please,\nbut feed the cat.")
     docs = documents(spark, ["Use this as you please but feed the cat"])
