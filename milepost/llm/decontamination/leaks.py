@@ -19,7 +19,7 @@ from milepost.core.joins import broadcast_if_small
 from milepost.core.scratch import stored
 from milepost.llm.batches import bounds_of, lists_of, map_slices
 from milepost.llm.columns import text_digest, text_or_empty, with_findings
-from milepost.llm.decontamination.templates import Tokens, wording_and_template
+from milepost.llm.decontamination.templates import PLACEHOLDERS, Tokens, wording_and_template
 from milepost.llm.words import windows
 
 MAX_FILTER_CELLS = 1 << 22
@@ -33,6 +33,7 @@ class LeakRule:
     """What counts as a leak.
 
     An occurrence has to cover ``min_coverage`` of the item's tokens and at least ``min_tokens``.
+    A shorter item has to be covered whole, and to have ``min_plain_words`` that are no slots.
     Word for word, a passage of ``passage_words`` or the whole item is enough too. Items of fewer
     than ``min_item_words`` words cannot be told from chance, and match nothing.
     """
@@ -43,6 +44,7 @@ class LeakRule:
     passage_words: int = 13
     min_item_words: int = 4
     min_consistency: float = 0.8
+    min_plain_words: int = 3
 
 
 def find_leaks(
@@ -111,16 +113,20 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
 
     def item_windows(keys: pa.Array, texts: pa.Array) -> Iterator[dict]:
         for templated, tokens in enumerate(wording_and_template(texts.to_pylist())):
+            is_plain = ~np.isin(tokens.hashes, PLACEHOLDERS)
+            plain_words = np.bincount(tokens.owners[is_plain], minlength=len(texts))
             for width in range(min(rule.min_item_words, rule.window), rule.window + 1):
                 firsts, hashes = windows(tokens.hashes, tokens.owners, width)
-                item = keys.take(tokens.owners[firsts])
-                yield {"item": item} | _describe(tokens, templated, width, firsts, hashes)
+                owners = tokens.owners[firsts]
+                item = {"item": keys.take(owners), "plain_words": plain_words[owners]}
+                yield item | _describe(tokens, templated, width, firsts, hashes)
 
     key = F.struct("item_id", F.xxhash64("text").alias("version")).alias("item")
     items = benchmark.select(key, text_or_empty("text").alias("text")).distinct()
-    columns = f"item {items.schema['item'].dataType.simpleString()}, {_WINDOW_COLUMNS}"
+    key_type = items.schema["item"].dataType.simpleString()
+    columns = f"item {key_type}, plain_words int, {_WINDOW_COLUMNS}"
     # A window of little but slots would match any list of names or table of figures.
-    has_words = 3 * F.size("fillers") <= 2 * F.col("width")
+    has_words = (3 * F.size("fillers") <= 2 * F.col("width")) | _counts_when_whole(rule)
     is_widest = F.col("width") == F.least("length", F.lit(rule.window))
     return map_slices(items, item_windows, columns).where(has_words & is_widest)
 
@@ -196,7 +202,7 @@ def _occurrences(matches: DataFrame, rule: LeakRule) -> DataFrame:
     return (
         matches.withColumn("begins", begins)
         .withColumn("occurrence", F.count_if("begins").over(in_order))
-        .groupBy(*pair, "occurrence", "copies", "length")
+        .groupBy(*pair, "occurrence", "copies", "length", "plain_words")
         .agg(
             F.size(union(F.sequence("at", F.col("at") + F.col("width") - 1))).alias("covered"),
             union(F.arrays_zip("fillers", "text_fillers")).alias("pairs"),
@@ -211,8 +217,14 @@ def _occurrences(matches: DataFrame, rule: LeakRule) -> DataFrame:
     )
 
 
+def _counts_when_whole(rule: LeakRule) -> Column:
+    """Whether an item is too short to match in part, yet has the words to be told from chance."""
+    return (F.col("length") < rule.min_tokens) & (F.col("plain_words") >= rule.min_plain_words)
+
+
 def _is_leak(rule: LeakRule) -> Column:
     covered = F.col("covered")
     covers_item = (F.col("coverage") >= rule.min_coverage) & (covered >= rule.min_tokens)
+    covers_item |= _counts_when_whole(rule) & (covered == F.col("length"))
     is_quote = ~F.col("templated") & (covered >= F.least("length", F.lit(rule.passage_words)))
     return is_quote | (covers_item & (F.col("slot_consistency") >= rule.min_consistency))

@@ -10,6 +10,7 @@ import numpy as np
 from milepost.llm.words import Characters, Words, mix
 
 WORD, NUMBER, NAME, UNIT, PRONOUN, _UNIT_SYMBOL, _OPENER = range(7)
+PLACEHOLDERS = mix(np.arange(PRONOUN + 1, dtype=np.uint64))
 
 # English words by the part that they play in a template. A unit symbol is a unit only right after
 # a number, and an opener often begins a sentence, so its capital does not make it a name.
@@ -62,9 +63,8 @@ def wording_and_template(texts: list[str]) -> tuple[Tokens, Tokens]:
     firsts = np.flatnonzero(~(joined & ((parts == NUMBER) | (parts == NAME))))
     parts, values = parts[firsts], np.add.reduceat(words.hashes, firsts)
 
-    placeholders = mix(np.arange(PRONOUN + 1, dtype=np.uint64))
     template = Tokens(
-        hashes=np.where(parts == WORD, values, placeholders[parts]),
+        hashes=np.where(parts == WORD, values, PLACEHOLDERS[parts]),
         owners=words.owners[firsts],
         fillers=values * ((parts != WORD) & (parts != PRONOUN)),
     )

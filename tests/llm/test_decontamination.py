@@ -66,6 +66,28 @@ def test_equal_items_count_once_per_id(marked):
     assert (row.n_items, row.coverage, row.slot_consistency) == (2, 1.0, 1.0)
 
 
+def test_a_short_item_leaks_with_other_parameters_if_it_is_whole(spark):
+    texts = [
+        "What is 15 percent of 240 dollars?",
+        "Multiply 7 by 7 and add 7",
+        "Find the total: 3 km, 4 km, 5 km",
+        "She has 3 apples",
+    ]
+    expected = {
+        "Try this. What is 20 percent of 300 dollars? Good luck.": 0,
+        "What is 20 percent of 300 sheep?": None,
+        "Multiply 4 by 4 and add 4": 1,
+        "Multiply 4 by 5 and add 6": None,
+        "Find the total: 6 miles, 7 miles, 8 miles": 2,
+        "The stages: 6 miles, 7 miles, 8 miles": None,
+        "He has 9 apples": None,
+    }
+    short = frame(spark, "item_id long, text string", *enumerate(texts))
+    found = in_order(leaks.mark_contaminated(documents(spark, list(expected)), short))
+    assert {row.text: row.item_id for row in found} == expected
+    assert all(row.reparameterised for row in found if row.contaminated)
+
+
 def test_parameters_leave_the_template_as_it_is():
     templates = [wording_and_template([text])[1] for text in (ITEM, OTHER_PARAMETERS)]
     assert templates[0].hashes.tolist() == templates[1].hashes.tolist()
