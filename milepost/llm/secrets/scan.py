@@ -27,6 +27,13 @@ KINDS = (*PATTERNS, RANDOM)
 # What is tested for randomness: a long token, and a long part of one, such as a key within a path.
 TOKEN = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 TOKEN_PART = "(?<=[+/_-])[A-Za-z0-9]{20,}|(?<![A-Za-z0-9])[A-Za-z0-9]{20,}+(?=[+/_-])"
+# A token that mixes the signs of base64 and base64url has no encoding, but its runs of either do.
+# Those without any sign are parts already.
+ENCODED_RUNS = [
+    f"(?<![A-Za-z0-9{own}])(?=[A-Za-z0-9]*+[{own}])"
+    f"(?:(?<=[{other}])[A-Za-z0-9{own}]{{20,}}|[A-Za-z0-9{own}]{{20,}}+(?=[{other}]))"
+    for own, other in (("_-", "+/"), ("+/", "_-"))
+]
 FALSE_DISCOVERY_RATE = 0.01
 
 # P-values are counted on a grid of this many steps per halving, down to about 1e-30.
@@ -149,9 +156,14 @@ def _sortable(matches: Column, kind: str) -> Column:
 
 
 def _tokens(text: Column) -> Column:
+    def is_mixed(token: Column) -> Column:
+        return token["text"].rlike("[+/]") & token["text"].rlike("[_-]")
+
     def with_parts(tokens: Column) -> Column:
         parts = F.when(F.size(tokens) > 0, _located(text, TOKEN_PART)).otherwise(F.array())
-        return F.concat(tokens, parts)
+        runs = F.concat(*(_located(text, pattern) for pattern in ENCODED_RUNS))
+        runs = F.when(F.exists(tokens, is_mixed), runs).otherwise(F.array())
+        return F.concat(tokens, parts, runs)
 
     return let(_located(text, TOKEN), with_parts)
 

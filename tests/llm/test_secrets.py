@@ -94,6 +94,22 @@ def test_a_key_within_a_path_is_found(spark):
     assert column(find_secrets(docs), "secrets") == [[("random", len(path), len(path) + 24)]]
 
 
+def test_a_key_with_signs_is_found_among_the_signs_of_another_encoding(spark):
+    halves = [random_token("base62", 16, seed) for seed in (4, 5)]
+    cases = [
+        ("https://example.com/hooks/", "-".join(halves), "/messages"),
+        ("https://example.com/hooks/", "_".join(halves), ""),
+        ("", "-".join(halves), "/messages"),
+        ("backup_", "+".join(halves), "-old"),
+        ("backup-", "/".join(halves), ""),
+    ]
+    docs = documents(spark, ["".join(case) for case in cases])
+    for (before, key, _), row in zip(cases, in_order(find_secrets(docs)), strict=True):
+        start, end = len(before), len(before + key)
+        assert row.secrets.count(("random", start, end)) == 1
+        assert all(span.start < end and start < span.end for span in row.secrets)
+
+
 def test_a_very_long_token_is_tested_whole(spark):
     blob = random_token("base62", 200_000, 2)
     found = in_order(find_secrets(documents(spark, [blob, blob + "A" * 2000])))
