@@ -3,7 +3,7 @@
 An empty field is null, and a quoted empty field is empty text.
 
 Readers take ``multiline``. Set it only where quoted values hold line breaks: Spark then reads
-each file in one task instead of splitting it.
+each file in one task instead of splitting it, so write such data with ``rows_per_file``.
 """
 
 from collections.abc import Sequence
@@ -64,14 +64,23 @@ def csv_scan_inferred(spark: SparkSession, path: str, multiline: bool = False) -
 
 
 def csv_sink(
-    df: DataFrame, path: str, columns: Sequence[str] | None = None, single_file: bool = False
+    df: DataFrame,
+    path: str,
+    columns: Sequence[str] | None = None,
+    single_file: bool = False,
+    rows_per_file: int | None = None,
 ) -> None:
     """Replace the export at ``path``. Part files keep the frame's order, by their names.
 
     ``single_file`` sends every row through one task, so ask for it only for small results.
+    With ``rows_per_file``, a task begins a new file, with its own header, after that many rows.
     """
+    if single_file and rows_per_file:
+        raise ValueError("single_file and rows_per_file exclude each other")
     rows = df.select(*columns) if columns else df
     writer = (rows.coalesce(1) if single_file else rows).write.mode("overwrite")
+    if rows_per_file:
+        writer = writer.option("maxRecordsPerFile", rows_per_file)
     writer.options(**_DIALECT, timestampFormat=_MICROSECOND_TIMESTAMPS).csv(path)
 
 

@@ -47,6 +47,22 @@ def test_a_single_file_keeps_the_order_and_the_chosen_columns(strained_spark, tm
     assert export.read_text().split() == ["x,id", *(f"{-n},{n}" for n in reversed(range(500)))]
 
 
+def test_an_export_is_cut_into_files_between_rows(spark, tmp_path):
+    values = [(n, "two\nlines") for n in range(10)]
+    df = frame(spark, "n int, text string", *values).coalesce(1)
+    csv_files.csv_sink(df, str(tmp_path), rows_per_file=4)
+    parts = [
+        rows(csv_files.csv_scan_typed(spark, str(path), df.schema, multiline=True))
+        for path in sorted(tmp_path.glob("*.csv"))
+    ]
+    assert parts == [values[:4], values[4:8], values[8:]]
+
+
+def test_a_single_file_cannot_be_cut(spark, tmp_path):
+    with pytest.raises(ValueError, match="exclude each other"):
+        csv_files.csv_sink(spark.range(9), str(tmp_path), single_file=True, rows_per_file=4)
+
+
 def test_types_are_inferred_on_request(spark, tmp_path):
     (tmp_path / "a.csv").write_text("name,miles,mpg\nD1,10,5.5\n")
     found = csv_files.csv_scan_inferred(spark, str(tmp_path))
