@@ -13,6 +13,9 @@ from milepost.functions.status import OK, all_that_apply, first_that_applies
 
 MAX_VELOCITY = 120
 
+# Words of 64 bits in the filter of repeated fingerprints. So many still fit a broadcast.
+_FILTER_WORDS = 1 << 19
+
 
 def _lacks_id() -> Column:
     return F.col("driverid").isNull() | F.col("truckid").isNull()
@@ -45,22 +48,37 @@ def validate_readings(readings: DataFrame) -> DataFrame:
 def mark_resent(pings: DataFrame) -> DataFrame:
     """Add whether a ping is ``resent``: equal in all else to one with a lower ``seq``.
 
-    Only pings whose fingerprint occurs twice are compared in full. The first of their copies is
+    Only pings whose fingerprint may occur twice are compared in full. The first of their copies is
     found by an aggregation, so that a flood of them overloads no task, and joined back on ``seq``.
     """
     content = pings.drop("seq").columns
-    fingerprinted = pings.withColumn("fingerprint", F.xxhash64(*content))
-    repeated = fingerprinted.groupBy("fingerprint").count().where(F.col("count") > 1)
-    lookup = repeated.withColumn("suspect", F.lit(True))
-    marked = join_lookup(fingerprinted, lookup, "fingerprint", weight="count", spread_by="seq")
+    marked = _with_suspect(pings.withColumn("fingerprint", F.xxhash64(*content)))
 
     not_resent = F.lit(False).alias("resent")
     suspects = stored(marked.where("suspect").select(*pings.columns))
     originals = suspects.groupBy(*content).agg(F.min("seq").alias("seq")).select("seq", not_resent)
-    unique = marked.where(F.col("suspect").isNull()).select(*pings.columns, not_resent)
+    unique = marked.where(~F.col("suspect")).select(*pings.columns, not_resent)
     return unique.unionByName(suspects.join(originals, "seq", "left").fillna(True, "resent"))
 
 
+def _with_suspect(pings: DataFrame) -> DataFrame:
+    """Add ``suspect``: true for every ping whose ``fingerprint`` occurs twice, and a few others.
+
+    The repeated fingerprints are folded into a Bloom filter, each as three bits of one word. It can
+    be broadcast however many they are, so the log is neither shuffled nor sorted for the join.
+    """
+    word = F.pmod("fingerprint", F.lit(_FILTER_WORDS))
+    bit = "shiftleft(1L, int(shiftright(fingerprint, {}) & 63))"
+    bits = F.expr(" | ".join(map(bit.format, (40, 46, 52))))
+    repeated = pings.groupBy("fingerprint").count().where(F.col("count") > 1)
+    words = repeated.groupBy(word.alias("_word")).agg(
+        F.bit_or(bits).alias("_bits"), F.sum("count").alias("count")
+    )
+    keyed = pings.withColumn("_word", word)
+    marked = join_lookup(keyed, words, "_word", weight="count", spread_by="seq")
+    return marked.withColumn("suspect", is_true(F.col("_bits").bitwiseAND(bits) == bits))
+
+
 def validate_pings(pings: DataFrame, max_velocity: int = MAX_VELOCITY) -> DataFrame:
     """Every ping with its comma-separated ``issues``, which are empty for a clean one."""
     event = F.col("event")

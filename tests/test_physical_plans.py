@@ -1,16 +1,19 @@
 """Properties of the physical plans that decide how a query scales."""
 
 import uuid
+from functools import partial
 
 import pytest
 
 from milepost import Fleet
+from milepost.core import joins
 from milepost.jobs import scoring
 from milepost.operators import validation
 from milepost.plans.definitions import sql_definition
 from milepost.plans.index import QUERIES
+from milepost.sources.screened import screened_sink
 from tests import made_up_fleet
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, rows
 from tests.made_up_fleet import ping, reading, roster_row
 
 
@@ -47,8 +50,8 @@ def test_one_scan_and_few_shuffles(plan, name, shuffles):
     assert (count("Scan parquet", explained), count("Exchange", explained)) == (1, shuffles)
 
 
-def rows_read(spark, action) -> int:
-    """How many rows the stages of an action read from files, checkpoints included."""
+def stages_of(spark, action) -> list:
+    """Run an action, and return the metrics of its stages."""
     context = spark.sparkContext
     context.setJobGroup(group := uuid.uuid4().hex, "")
     action()
@@ -57,7 +60,12 @@ def rows_read(spark, action) -> int:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [store.lastStageAttempt(stage) for stage in stages]
+
+
+def rows_read(spark, action) -> int:
+    """How many rows the stages of an action read from files, checkpoints included."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, action))
 
 
 def checked_risk(fleet: Fleet):
@@ -84,6 +92,29 @@ def test_only_suspect_pings_are_shuffled_whole(spark, small_fleet, capsys):
     assert "FileScan" in unique and "Exchange hashpartitioning" not in unique
 
 
+def test_many_resent_pings_do_not_shuffle_the_log(spark, tmp_path, monkeypatch, capsys):
+    """The filter is so small here that it also lets many pings through that have no copy."""
+    monkeypatch.setattr(joins, "fits_broadcast", partial(joins.fits_broadcast, max_bytes=1000))
+    monkeypatch.setattr(validation, "_FILTER_WORDS", 8, raising=False)
+    log = [ping(seq, minute=seq % 700) for seq in range(1000)]
+    pings = Fleet.from_folder(spark, made_up_fleet.write(tmp_path, geolocation=log)).pings
+    marked = validation.mark_resent(pings)
+    marked.explain()
+    unique = capsys.readouterr().out.partition("\n   +- ")[0]
+    assert "FileScan" in unique and "Exchange hashpartitioning" not in unique
+    assert sorted(rows(marked, "seq", "resent")) == [(seq, seq >= 700) for seq in range(1000)]
+
+
+def test_screened_rows_are_written_without_being_held_in_memory(spark, tmp_path):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    df, folder, earlier = spark.range(1000), str(tmp_path), spark.conf.get(setting)
+    stages = stages_of(spark, lambda: screened_sink(df, folder, df.id % 3 > 0))
+    assert [stage.peakExecutionMemory() for stage in stages] == [0]
+    assert spark.conf.get(setting) == earlier
+    expected = [(n, "clean" if n % 3 else "quarantine") for n in range(1000)]
+    assert sorted(rows(spark.read.parquet(folder))) == expected
+
+
 @pytest.mark.parametrize(
     "name", ["city_risk", "model_risk", "velocity_by_event", "driver_event_mix"]
 )
