@@ -3,7 +3,8 @@
 An empty field is null, and a quoted empty field is empty text.
 
 Readers take ``multiline``. Set it only where quoted values hold line breaks: Spark then reads
-each file in one task instead of splitting it, so write such data with ``rows_per_file``.
+each file in one task instead of splitting it, so write such data with ``rows_per_file``. For a
+delivered dataset it may be set in doubt: an extra pass finds the large files that can be split.
 """
 
 from collections.abc import Sequence
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from milepost.core.frames import union_all
 from milepost.core.joins import broadcast_if_small
 from milepost.errors import SchemaMismatchError
 from milepost.sources import schemas
@@ -34,6 +36,12 @@ _STRICT_READING = {
 }
 _MICROSECOND_TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# Without pruning, even a count checks each header and the width of each row, as with multiline.
+_BY_LINE = _DIALECT | _STRICT_READING | {"multiLine": "false", "columnPruning": "false"}
+# A field that ends on the line where it begins: quoted, plain or empty.
+_FIELD = '(?:"(?:[^"]++|"")*+"|[^",][^,]*+|)'
+_UNSPLITTABLE_SUFFIX = r"\.(deflate|gz|lz4|snappy|zstd?)$"
+
 # Layouts that senders use in place of a dataset's declared schema.
 _OTHER_LAYOUTS = {
     "geolocation": schemas.DELIVERED_PINGS,
@@ -101,9 +109,44 @@ def delivered_schema(spark: SparkSession, path: str, dataset: str) -> StructType
 def read_csv_dataset(
     spark: SparkSession, path: str, dataset: str, multiline: bool = False
 ) -> DataFrame:
-    """Read a delivered dataset, in any of its layouts, under its declared schema."""
-    delivered = csv_scan_typed(spark, path, delivered_schema(spark, path, dataset), multiline)
-    return conform(delivered, dataset)
+    """Read a delivered dataset, in any of its layouts, under its declared schema.
+
+    With ``multiline``, a file larger than an input split is still shared among tasks if each of
+    its lines is a whole row.
+    """
+    schema = delivered_schema(spark, path, dataset)
+    delivered = csv_scan_typed(spark, path, schema, multiline)
+    splittable = _splittable_files(spark, path, schema) if multiline else []
+    if not splittable:
+        return conform(delivered, dataset)
+    by_line = spark.read.options(**_BY_LINE).schema(schema).csv(path)
+    is_split = F.col("_metadata.file_path").isin(splittable)
+    scans = by_line.where(is_split), delivered.where(~is_split)
+    return union_all(conform(scan, dataset) for scan in scans)
+
+
+def _splittable_files(spark: SparkSession, path: str, schema: StructType) -> list[str]:
+    """The large files in which each line is a whole row."""
+    by_file = _lines_of_large_files(spark, path).groupBy("_metadata.file_path")
+    files = by_file.agg(F.bool_and(_is_whole_row(schema)).alias("whole")).where("whole")
+    return [file for file, _ in files.collect()]
+
+
+def _lines_of_large_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the files that would fill several input splits. No other file is opened."""
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    size, name = F.col("_metadata.file_size"), F.col("_metadata.file_name")
+    return spark.read.text(path).where((size > split_bytes) & ~name.rlike(_UNSPLITTABLE_SUFFIX))
+
+
+def _is_whole_row(schema: StructType) -> Column:
+    """Whether a line has all fields of a schema and leaves no quote open, or is empty.
+
+    A row that begins with a byte order mark does not count: read as a line, it would lose that.
+    """
+    line = F.col("value")
+    has_all_fields = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}\z")
+    return (line == "") | (has_all_fields & ~line.startswith("\N{BYTE ORDER MARK}"))
 
 
 def conform(scan: DataFrame, dataset: str) -> DataFrame:
