@@ -58,14 +58,19 @@ def declare_datasets(
     datasets: Iterable[str],
     multiline: bool = False,
 ) -> dict[str, DataFrame]:
-    """Declare a typed table over each CSV or Parquet dataset, and return the tables by name."""
+    """Declare a typed table over each CSV or Parquet dataset, and return the tables by name.
+
+    With ``multiline``, a table of large CSV files that turn out to hold no line breaks in values
+    is declared so that Spark splits them. Declare it again after adding a file that holds some.
+    """
     tables = {}
     for dataset in datasets:
         with step(f"declaring {dataset}"):
             path = folders.require_dataset(spark, source, dataset)
             if folders.holds_csv(spark, path):
                 schema = csv_files.delivered_schema(spark, path, dataset)
-                file_format, options = "csv", csv_files.read_options(multiline)
+                file_format = "csv"
+                options = csv_files.table_options(spark, path, schema, multiline)
             else:
                 schema = folders.read_dataset(spark, path, dataset).schema
                 file_format, options = "parquet", {}

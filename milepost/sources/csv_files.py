@@ -59,6 +59,20 @@ def read_options(multiline: bool = False) -> dict[str, str]:
     return _DIALECT | _STRICT_READING | {"multiLine": str(multiline)}
 
 
+def table_options(
+    spark: SparkSession, path: str, schema: StructType, multiline: bool = False
+) -> dict[str, str]:
+    """Reader options for a table over the files that are now at ``path``.
+
+    A table reads all of its files in one way. So with ``multiline``, its large files are split
+    only if each line of every file is a whole row.
+    """
+    if not multiline or _lines_of_large_files(spark, path).isEmpty():
+        return read_options(multiline)
+    parts_of_rows = spark.read.text(path).where(~_is_whole_row(schema))
+    return dict(_BY_LINE) if parts_of_rows.isEmpty() else read_options(multiline)
+
+
 def csv_scan_typed(
     spark: SparkSession, path: str, schema: StructType | str, multiline: bool = False
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from milepost.errors import StepFailedError
 from milepost.jobs import ingest
-from milepost.sources import csv_files, schemas
+from milepost.sources import catalog, csv_files, schemas
 from tests.compare import assert_same_rows, column, rows
 from tests.made_up_fleet import PING_HEADER
 
@@ -92,3 +92,43 @@ def test_pings_keep_their_order_across_split_and_whole_files(session, tmp_path):
     numbers, places = zip(*sorted(rows(land(session, tmp_path, "geolocation"), "seq", "velocity")))
     assert len(numbers) == len(set(numbers)) == 602
     assert list(places) == sorted(places)
+
+
+def register(session: SparkSession, database: str, source: Path) -> DataFrame:
+    ingest.register_external_tables(session, database, str(source), ["city_risk"], multiline=True)
+    return catalog.catalog_scan(session, database, "city_risk")
+
+
+def test_a_table_shares_a_large_file_among_tasks(session, database, tmp_path):
+    deliver(tmp_path / "city_risk" / "large.csv", CITY_HEADER, *CITY_LINES)
+    deliver(tmp_path / "city_risk" / "small.csv", CITY_HEADER, ",", ",")
+    table = register(session, database, tmp_path)
+    assert_same_rows(rows(table), [*CITIES, (None, None), (None, None)])
+    counts = column(table.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(counts) == len(CITIES) + 2 and max(counts) <= CITIES_PER_SPLIT
+
+
+def test_counting_a_split_table_checks_every_header(session, database, tmp_path):
+    deliver(tmp_path / "city_risk" / "large.csv", CITY_HEADER, *CITY_LINES)
+    deliver(tmp_path / "city_risk" / "swapped.csv", "risky_event_count,city", "1,Ash")
+    with pytest.raises(Exception, match="header"):
+        register(session, database, tmp_path).count()
+
+
+def test_a_split_table_refuses_later_line_breaks_until_declared_again(session, database, tmp_path):
+    deliver(tmp_path / "city_risk" / "large.csv", CITY_HEADER, *CITY_LINES)
+    register(session, database, tmp_path)
+    deliver(tmp_path / "city_risk" / "later.csv", CITY_HEADER, '"Cedar\nFalls",1')
+    session.catalog.refreshTable(catalog.qualified(database, "city_risk"))
+    with pytest.raises(Exception, match="MALFORMED"):
+        catalog.catalog_scan(session, database, "city_risk").count()
+    assert_same_rows(rows(register(session, database, tmp_path)), [*CITIES, ("Cedar\nFalls", 1)])
+
+
+def test_a_table_of_small_files_takes_later_line_breaks(session, database, tmp_path):
+    deliver(tmp_path / "city_risk" / "small.csv", CITY_HEADER, "Ash,2")
+    register(session, database, tmp_path)
+    deliver(tmp_path / "city_risk" / "later.csv", CITY_HEADER, '"Cedar\nFalls",1')
+    session.catalog.refreshTable(catalog.qualified(database, "city_risk"))
+    table = catalog.catalog_scan(session, database, "city_risk")
+    assert_same_rows(rows(table), [("Ash", 2), ("Cedar\nFalls", 1)])
